@@ -3,7 +3,7 @@
 Scheduled jobs take the time from their caller or the clock. The queries pin it, so that their results repeat.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 REPORTING_TIME = datetime(2026, 4, 1, tzinfo=UTC)
 BACKLOG_LOAD_TIME = datetime(2026, 4, 5, tzinfo=UTC)
@@ -15,3 +15,13 @@ SNAPSHOT_RUNS = (datetime(2026, 3, 1, 21, 30, tzinfo=UTC), datetime(2026, 3, 15,
 
 # The bulk load that the raw tables start with.
 INITIAL_BATCH = "20260215_2340"
+
+# Where the objects in the landing_lines table were uploaded.
+LANDING_ORIGIN = "s3://example-landing"
+
+# The first and last signup day whose whole first week lies inside the recorded transactions.
+OBSERVED_SIGNUPS = (date(2026, 2, 8), date(2026, 3, 23))
+
+# Predictions are learnt from what came before these times and tested on the rest.
+SIGNUP_TEST_START = datetime(2026, 3, 10, tzinfo=UTC)
+TRANSACTION_TEST_START = datetime(2026, 3, 16, tzinfo=UTC)

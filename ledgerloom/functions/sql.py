@@ -28,8 +28,9 @@ def listed(expressions: Iterable[str]) -> str:
 
 
 def one_of(value: str, allowed: Iterable[str]) -> str:
-    """Null for a null value."""
-    return f"({value} IN ({listed(map(literal, allowed))}))"
+    """Null for a null value, unless nothing at all is allowed."""
+    choices = listed(map(literal, allowed))
+    return f"({value} IN ({choices}))" if choices else "false"
 
 
 def outside(value: str, allowed: Iterable[str]) -> str:

@@ -1,6 +1,6 @@
 """Which model reads which. Asking `Models` for one plans it together with everything it needs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from enum import StrEnum
 from threading import Lock
@@ -13,7 +13,7 @@ from ledgerloom.models import accounts, customers, export, finance, growth, prod
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.history import as_open_versions
 from ledgerloom.session import checkpoint_table, concurrently
-from ledgerloom.sources.lookups import as_lookup, code_list
+from ledgerloom.sources.lookups import LOOKUP_COLUMNS, as_lookup, code_list, lookup_table
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.tables import ParquetFolder, Tables
 
@@ -64,7 +64,7 @@ class Models:
                 self._resolved[name] = self.resolve(model)
             return self._resolved[name]
 
-    def get_all(self, names: list[str]) -> dict[str, DataFrame]:
+    def get_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Resolve several models at once. Each waits only for the models that it reads."""
         return dict(zip(names, concurrently(self.spark, self.get, names), strict=True))
 
@@ -73,7 +73,9 @@ class Models:
         return model.plan(self)
 
     def raw(self, table: str) -> DataFrame:
-        rows = self.sources.read(table)
+        return self.visible(self.sources.read(table))
+
+    def visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"loaded_at <= {literal(self.loaded_until)}") if self.loaded_until else rows
 
     def code_list(self, code_set: str) -> DataFrame:
@@ -82,15 +84,32 @@ class Models:
     def lookup(self, code_set: str) -> DataFrame:
         return as_lookup(self.code_list(code_set), code_set)
 
-    # Cheaper stand-ins for three staging models, for readers that need only ids or test the parent themselves.
+    def relation(self, name: str) -> DataFrame:
+        """A model, a lookup table or a raw table, by its name."""
+        code_sets = {lookup_table(code_set): code_set for code_set in LOOKUP_COLUMNS}
+        if name in code_sets:
+            return self.code_list(code_sets[name])
+        return self.get(name) if name in MODELS else self.raw(name)
+
+    def has_table(self, name: str) -> bool:
+        """Whether the model's rows are kept, so that reading it costs only a scan."""
+        return False
+
+    # The cheapest stand-ins for three staging models, for readers that need only ids or test the parent anyway.
 
     def known_customers(self) -> DataFrame:
+        if self.has_table("stg_customers"):
+            return self.stg_customers.selectExpr("customer_id")
         return staging.customer_ids(self.raw("raw_customers"))
 
     def candidate_transactions(self) -> DataFrame:
+        if self.has_table("stg_transactions"):
+            return self.stg_transactions
         return staging.latest_transactions(self.raw("raw_transactions"))
 
     def candidate_events(self) -> DataFrame:
+        if self.has_table("stg_product_events"):
+            return self.stg_product_events
         return staging.latest_events(self.raw("raw_product_events"))
 
     @Model(Layer.STAGING, "customer_id")
@@ -278,18 +297,12 @@ MODELS: dict[str, Model] = {name: value for name, value in vars(Models).items()
 class StagedModels(Models):
     """For work that reads the staging models several times: each is computed once, so its JSON is parsed once."""
 
+    def has_table(self, name: str) -> bool:
+        return MODELS[name].layer is Layer.STAGING
+
     def resolve(self, model: Model) -> DataFrame:
         rows = model.plan(self)
-        return checkpoint_table(rows) if model.layer is Layer.STAGING else rows
-
-    def known_customers(self) -> DataFrame:
-        return self.stg_customers
-
-    def candidate_transactions(self) -> DataFrame:
-        return self.stg_transactions
-
-    def candidate_events(self) -> DataFrame:
-        return self.stg_product_events
+        return checkpoint_table(rows) if self.has_table(model.name) else rows
 
 
 def model_named(name: str) -> Model:

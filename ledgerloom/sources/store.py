@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import CommitConflict, InvalidRequest
+from ledgerloom.functions.sql import listed
 from ledgerloom.operators.frames import from_rows, summarise
 from ledgerloom.operators.joins import with_parent, without_parent
 from ledgerloom.operators.schema import column_types, conform
@@ -105,7 +106,7 @@ class Transaction(StoreVersion):
         return self._scan(schema, added)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Put `rows` in place of all stored rows with the same non-null keys, and return them as stored.
+        """Put `rows` in place of all stored rows with the same keys, and return them as stored.
 
         The table takes on the columns of `rows`. New columns are null in the rows that stay.
         """
@@ -114,12 +115,14 @@ class Transaction(StoreVersion):
         self._follow_schema(name, rows.schema)
         earlier = self.files(name)
         stored = self.append(name, rows)
-        changed = stored.selectExpr(*keys).distinct()
+        # Inside a struct, null equals null.
+        key = f"struct({listed(keys)}) AS _key"
+        changed = stored.selectExpr(key).distinct()
         self.rewrite(
             name,
             earlier,
-            affected=lambda old: with_parent(old, changed, keys),
-            change=lambda old: without_parent(old, changed, keys),
+            affected=lambda old: with_parent(old.selectExpr("*", key), changed, ["_key"]),
+            change=lambda old: without_parent(old.selectExpr("*", key), changed, ["_key"]),
         )
         return stored
 
