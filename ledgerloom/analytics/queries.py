@@ -20,7 +20,7 @@ def usage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a session goes on from each kind of event to a completed transfer."""
-    return journeys.conversion_probability(open_models(spark, data_dir).stg_product_events)
+    return journeys.conversion_probability(open_models(spark, data_dir).plain_events())
 
 
 def customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and four-weekly active customers for every day with events."""
-    return estimates.rolling_active_customers(open_models(spark, data_dir).stg_product_events)
+    return estimates.rolling_active_customers(open_models(spark, data_dir).plain_events())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ class Models:
         """Whether the model's rows are kept, so that reading it costs only a scan."""
         return False
 
-    # The cheapest stand-ins for three staging models, for readers that need only ids or test the parent anyway.
+    # The cheapest stand-ins for staging models. Candidates may include orphans, for readers that join the parent
+    # anyway, and events may lack their properties.
 
     def known_customers(self) -> DataFrame:
         if self.has_table("stg_customers"):
@@ -110,7 +111,12 @@ class Models:
     def candidate_events(self) -> DataFrame:
         if self.has_table("stg_product_events"):
             return self.stg_product_events
-        return staging.latest_events(self.raw("raw_product_events"))
+        return staging.latest_events(self.raw("raw_product_events"), with_properties=False)
+
+    def plain_events(self) -> DataFrame:
+        if self.has_table("stg_product_events"):
+            return self.stg_product_events
+        return staging.stage_product_events(self.candidate_events(), self.known_customers())
 
     @Model(Layer.STAGING, "customer_id")
     def stg_customers(self) -> DataFrame:
@@ -137,7 +143,8 @@ class Models:
 
     @Model(Layer.STAGING, "event_id")
     def stg_product_events(self) -> DataFrame:
-        return staging.stage_product_events(self.raw("raw_product_events"), self.known_customers())
+        latest = staging.latest_events(self.raw("raw_product_events"))
+        return staging.stage_product_events(latest, self.known_customers())
 
     @Model(Layer.STAGING, "kyc_application_id")
     def stg_kyc_applications(self) -> DataFrame:
@@ -168,7 +175,7 @@ class Models:
 
     @Model(Layer.INTERMEDIATE, "activity_date", "customer_id", "platform")
     def daily_user_activity(self) -> DataFrame:
-        return product.daily_user_activity(self.stg_product_events)
+        return product.daily_user_activity(self.plain_events())
 
     @Model(Layer.INTERMEDIATE, "kyc_application_id")
     def kyc_funnel(self) -> DataFrame:
@@ -224,7 +231,7 @@ class Models:
 
     @Model(Layer.MART, "event_date")
     def daily_product_activity(self) -> DataFrame:
-        return product.daily_product_activity(self.stg_product_events)
+        return product.daily_product_activity(self.plain_events())
 
     @Model(Layer.MART, "submitted_date", "kyc_status", "kyc_level")
     def kyc_risk(self) -> DataFrame:

@@ -190,7 +190,9 @@ def stage_transactions(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_parent(latest.drop("version_at", "id"), accounts, ["account_id", "customer_id"])
 
 
-def event_versions(raw_product_events: DataFrame) -> DataFrame:
+def event_versions(raw_product_events: DataFrame, with_properties: bool = True) -> DataFrame:
+    """The nested properties are a third of the parsing cost, and most readers can do without them."""
+    properties = {"event_properties": json_value("event_properties")} if with_properties else {}
     return _versions(
         raw_product_events,
         event_id=text("event_id"),
@@ -204,17 +206,17 @@ def event_versions(raw_product_events: DataFrame) -> DataFrame:
         app_version=text("app_version"),
         screen_name=text("screen_name"),
         feature_name=text("feature_name"),
-        event_properties=json_value("event_properties"),
+        **properties,
     )
 
 
-def latest_events(raw_product_events: DataFrame) -> DataFrame:
+def latest_events(raw_product_events: DataFrame, with_properties: bool = True) -> DataFrame:
     """Each event's last delivery, before its customer is tested."""
-    return first_per_key(event_versions(raw_product_events), ["event_id"], LAST_LOADED).drop("id")
+    return first_per_key(event_versions(raw_product_events, with_properties), ["event_id"], LAST_LOADED).drop("id")
 
 
-def stage_product_events(raw_product_events: DataFrame, customers: DataFrame) -> DataFrame:
-    return with_parent(latest_events(raw_product_events), customers, ["customer_id"])
+def stage_product_events(latest: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_parent(latest, customers, ["customer_id"])
 
 
 def stage_kyc_applications(raw_kyc_applications: DataFrame, customers: DataFrame) -> DataFrame:

@@ -83,17 +83,20 @@ def stage_incrementally(transaction: Transaction, models: Models) -> DataFrame:
 
 def merge_latest(transaction: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
     """Store the arriving versions, one per transaction, that beat the stored one, and return them."""
-    if transaction.files(table):
+    if not transaction.parts(table):
+        return transaction.replace(table, arrivals)
+    ranks = transaction.read(table).selectExpr(*_KEY, f"{_VERSION_RANK} AS _to_beat")
+    if not transaction.is_small(transaction.parts(table)):
+        # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
         arrivals = checkpoint_table(arrivals)
-        ranks = transaction.read(table).selectExpr(*_KEY, f"{_VERSION_RANK} AS _to_beat")
-        compared = arrivals.join(with_parent(ranks, arrivals, _KEY), _KEY, "left")
-        arrivals = compared.where(f"_to_beat IS NULL OR {_VERSION_RANK} > _to_beat").drop("_to_beat")
-    return transaction.upsert(table, arrivals, _KEY)
+        ranks = with_parent(ranks, arrivals, _KEY)
+    winners = arrivals.join(ranks, _KEY, "left").where(f"_to_beat IS NULL OR {_VERSION_RANK} > _to_beat")
+    return transaction.upsert(table, winners.drop("_to_beat"), _KEY)
 
 
 def _greatest(transaction: Transaction, table: str, *values: str) -> tuple[int, ...] | None:
     """None if the table has no rows."""
-    if not transaction.files(table):
+    if not transaction.parts(table):
         return None
     greatest = transaction.read(table).selectExpr(*(f"max({value})" for value in values)).first()
     return None if greatest[0] is None else tuple(greatest)

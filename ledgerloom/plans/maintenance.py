@@ -1,6 +1,6 @@
 """Upkeep of the raw tables: retention, purging and migration. Each is one commit and touches no landed file."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from ledgerloom.operators.schema import conform
 from ledgerloom.session import concurrently
 from ledgerloom.sources.schemas import SOURCE_SYSTEM, raw_schema
 from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.tables import ParquetFolder
 
 RETENTION_DAYS = {
     TRANSACTIONS: 7,
@@ -90,3 +91,25 @@ def migrate_raw_table(store: TableStore, domain: Domain, now: datetime) -> DataF
         if unfilled:
             raise CheckFailed(f"{domain.raw_table} would have nulls in {', '.join(unfilled)}")
         return legacy if migrated is legacy else transaction.replace(domain.raw_table, migrated)
+
+
+def adopt_tables(source: ParquetFolder, store: TableStore, names: Iterable[str]) -> None:
+    """Take existing Parquet tables into a store that doesn't have them yet.
+
+    A table with the declared columns isn't copied, so its files must stay where they are. Any other is copied
+    as it is, ready for `migrate_raw_table`.
+    """
+    with store.transaction() as transaction:
+        for name in names:
+            if transaction.exists(name):
+                continue
+            if source.columns(name) == source.schema(name).names:
+                transaction.attach(source, name)
+            else:
+                transaction.replace(name, source.read_as_stored(name))
+
+
+def compact_tables(store: TableStore) -> None:
+    """Merge the small files of every table. No row changes."""
+    with store.transaction() as transaction:
+        concurrently(store.spark, transaction.compact, transaction.names())

@@ -31,7 +31,7 @@ def advance_history(transaction: Transaction, table: str, current: DataFrame, ke
     then ends there. Anything else changes nothing, and a key that is missing from `current` stays open.
     """
     candidates = as_open_versions(current, "updated_at")
-    earlier = transaction.files(table)
+    earlier = transaction.parts(table)
     if not earlier:
         return transaction.replace(table, candidates)
 

@@ -1,15 +1,14 @@
 """Parquet tables that change together or not at all.
 
-Spark writes every change as new Parquet files. A commit is one small JSON file that lists the files of each
-table, so readers see all of a transaction or none of it, and a job that stops leaves the previous version as
-it was. Files are never changed or removed. A store takes one writer at a time.
+Spark writes every change into a new folder. A commit is one small JSON file that lists the parts of each table,
+so readers see all of a transaction or none of it, and a job that stops leaves the previous version as it was.
+Files are never changed or removed. A store takes one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,10 @@ from ledgerloom.sources.tables import ParquetFolder
 SMALL_TABLE_BYTES_SETTING = "spark.ledgerloom.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 
+# Paths and their sizes in bytes. A path is a file or, if it ends with a slash, a folder of files. Those inside
+# the store are relative to it.
+Parts = dict[str, int]
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -54,18 +57,22 @@ class StoreVersion:
     def columns(self, name: str) -> list[str]:
         return self.schema(name).names
 
-    def files(self, name: str) -> dict[str, int]:
-        """The table's files and their sizes. Files inside the store are named relative to it."""
-        return dict(self._tables[name]["files"]) if self.exists(name) else {}
+    def parts(self, name: str) -> Parts:
+        """Empty if the table is missing or was emptied."""
+        return dict(self._tables[name]["parts"]) if self.exists(name) else {}
+
+    def is_small(self, parts: Parts) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return sum(parts.values()) <= limit
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(self.schema(name), self.files(name))
+        return self._scan(name, self.parts(name))
 
-    def _scan(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        paths = [escape_glob(file if ":/" in file else self._folder.uri_of(file)) for file in files]
+    def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
+        paths = [escape_glob(part if ":/" in part else self._folder.uri_of(part)) for part in parts]
         if not paths:
-            return from_rows(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*paths)
+            return from_rows(self.spark, [], self.schema(name).toDDL())
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
 
 class Transaction(StoreVersion):
@@ -81,7 +88,7 @@ class Transaction(StoreVersion):
             return
         in_folder = table.is_folder("")
         files = {table.uri_of(entry.name if in_folder else ""): entry.size for entry in entries}
-        self._set(name, source.read(name).schema, files)
+        self._set(name, source.schema(name), files)
 
     def create_if_missing(self, name: str, schema: str) -> None:
         if not self.exists(name):
@@ -100,20 +107,19 @@ class Transaction(StoreVersion):
         """Add `rows`, filling only the columns that the table has, and return them as stored."""
         if not self.exists(name):
             return self.replace(name, rows)
-        schema = self.schema(name)
-        added = self._write(name, conform(rows, schema))
-        self._set(name, schema, self.files(name) | added)
-        return self._scan(schema, added)
+        added = self._write(name, conform(rows, self.schema(name)))
+        self._exchange(name, [], added)
+        return self._scan(name, added)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put `rows` in place of all stored rows with the same keys, and return them as stored.
 
         The table takes on the columns of `rows`. New columns are null in the rows that stay.
         """
-        if not self.files(name):
+        if not self.parts(name):
             return self.replace(name, rows)
         self._follow_schema(name, rows.schema)
-        earlier = self.files(name)
+        earlier = self.parts(name)
         stored = self.append(name, rows)
         # Inside a struct, null equals null.
         key = f"struct({listed(keys)}) AS _key"
@@ -126,63 +132,73 @@ class Transaction(StoreVersion):
         )
         return stored
 
-    def rewrite(self, name: str, files: dict[str, int], affected: Transform, change: Transform) -> None:
-        """Pass through `change` those of the table's `files` in which the filter `affected` finds a row."""
-        small = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        touched = list(files)
-        if sum(files.values()) > small:
-            found = affected(self._with_file_names(name, files)).selectExpr("_file").distinct()
-            touched = _named(files, (row["_file"] for row in found.collect()))
-        self._swap(name, touched, change)
+    def rewrite(self, name: str, parts: Parts, affected: Transform, change: Transform) -> None:
+        """Pass through `change` those files of the table's `parts` in which the filter `affected` finds a row."""
+        if self.is_small(parts):
+            self._transform(name, list(parts), change)
+            return
+        found = affected(self._with_files(name, parts)).selectExpr("_file").distinct().collect()
+        self._transform(name, self._single_out(name, [row["_file"] for row in found]), change)
 
     def delete(self, name: str, condition: str) -> int:
         """Remove the rows that meet the condition and count them. Files that go whole aren't rewritten."""
-        files = self.files(name)
-        if not files:
+        if not self.parts(name):
             return 0
-        rows = self._with_file_names(name, files)
+        rows = self._with_files(name, self.parts(name))
         per_file = summarise(rows, ["_file"], doomed=f"count_if({condition})", held="count(*)")
         hits = per_file.where("doomed > 0").collect()
-        for file in _named(files, (hit["_file"] for hit in hits if hit.doomed == hit.held)):
-            del files[file]
-        self._set(name, self.schema(name), files)
-        mixed = _named(files, (hit["_file"] for hit in hits))
-        self._swap(name, mixed, lambda old: old.where(f"({condition}) IS NOT TRUE"))
+        files = dict(zip(self._single_out(name, [hit["_file"] for hit in hits]), hits, strict=True))
+        self._exchange(name, [file for file, hit in files.items() if hit.doomed == hit.held], {})
+        mixed = [file for file, hit in files.items() if hit.doomed < hit.held]
+        self._transform(name, mixed, lambda old: old.where(f"({condition}) IS NOT TRUE"))
         return sum(hit.doomed for hit in hits)
 
+    def compact(self, name: str) -> None:
+        """Merge the small parts that frequent loads leave behind."""
+        small = [part for part, size in self.parts(name).items() if self.is_small({part: size})]
+        if len(small) > 1:
+            self._transform(name, small, lambda rows: rows.hint("rebalance"))
+
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
 
     def _follow_schema(self, name: str, schema: StructType) -> None:
         if column_types(self.schema(name)).items() <= column_types(schema).items():
-            self._set(name, schema, self.files(name))
+            self._set(name, schema, self.parts(name))
         else:
             # Left in the old files, a dropped column would come back to life if it were ever added again.
             self.replace(name, conform(self.read(name), schema))
 
-    def _with_file_names(self, name: str, files: Iterable[str]) -> DataFrame:
-        return self._scan(self.schema(name), files).selectExpr("*", "_metadata.file_name AS _file")
+    def _with_files(self, name: str, parts: Parts) -> DataFrame:
+        """Add `_file`, the name of each row's folder and file."""
+        return self._scan(name, parts).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
 
-    def _swap(self, name: str, outgoing: Sequence[str], change: Transform) -> None:
-        if outgoing:
-            schema, files = self.schema(name), self.files(name)
-            incoming = self._write(name, conform(change(self._scan(schema, outgoing)), schema))
-            for file in outgoing:
-                del files[file]
-            self._set(name, schema, files | incoming)
+    def _single_out(self, name: str, files: Sequence[str]) -> list[str]:
+        """Make a part of its own of each `_file`, by listing the folders that hold them, and return those parts."""
+        wanted = [tuple(unquote(file).split("/")) for file in files]
+        for part in self.parts(name).keys() & {f"{name}/{folder}/" for folder, _ in wanted}:
+            self._exchange(name, [part], {part + entry.name: entry.size for entry in self._folder.entries(part)})
+        by_ending = {tuple(part.split("/")[-2:]): part for part in self.parts(name)}
+        return [by_ending[ending] for ending in wanted]
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
-        target = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.uri_of(target))
-        return {f"{target}/{entry.name}": entry.size for entry in self._folder.entries(target)}
+    def _transform(self, name: str, parts: Sequence[str], change: Transform) -> None:
+        if parts:
+            changed = conform(change(self._scan(name, parts)), self.schema(name))
+            self._exchange(name, parts, self._write(name, changed))
 
-    def _set(self, name: str, schema: StructType, files: dict[str, int]) -> None:
-        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "files": files}
+    def _write(self, name: str, rows: DataFrame) -> Parts:
+        part = f"{name}/{uuid.uuid4().hex}/"
+        rows.write.parquet(self._folder.uri_of(part))
+        return {part: self._folder.size_of(part)}
 
+    def _exchange(self, name: str, outgoing: Iterable[str], incoming: Parts) -> None:
+        parts = self._tables[name]["parts"]
+        for part in outgoing:
+            del parts[part]
+        parts.update(incoming)
 
-def _named(files: Iterable[str], file_names: Iterable[str]) -> list[str]:
-    wanted = {unquote(file_name) for file_name in file_names}
-    return [file for file in files if PurePosixPath(file).name in wanted]
+    def _set(self, name: str, schema: StructType, parts: Parts) -> None:
+        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
 
 class TableStore:
@@ -225,6 +241,19 @@ class TableStore:
         if after != before and not self._commits.publish_text(_commit_name(number + 1), after):
             raise CommitConflict(f"{self.folder.uri} changed during the transaction")
 
+    def unused_paths(self) -> Iterator[str]:
+        """What the latest version no longer reads. Once no job is running, removing it frees the space."""
+        version = self.current()
+        for name in filter(self.folder.exists, version.names()):
+            parts = version.parts(name)
+            partly_used = {part.rpartition("/")[0] for part in parts}
+            for folder in (f"{name}/{entry.name}" for entry in self.folder.entries(name)):
+                if folder not in partly_used:
+                    yield self.folder.uri_of(folder)
+                elif f"{folder}/" not in parts:
+                    files = (f"{folder}/{entry.name}" for entry in self.folder.entries(folder))
+                    yield from (self.folder.uri_of(file) for file in files if file not in parts)
+
     def _commit_count(self) -> int:
         return self._commits.count_matches("*.json")
 

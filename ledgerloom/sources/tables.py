@@ -3,9 +3,10 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import configure
-from ledgerloom.sources.files import Folder
+from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -32,8 +33,16 @@ class ParquetFolder:
     def uri_of(self, name: str) -> str:
         return self.folder.uri_of(f"{name}.parquet")
 
+    def schema(self, name: str) -> StructType:
+        """The table's declared schema."""
+        return StructType.fromDDL(SOURCE_SCHEMAS[name])
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.folder.pattern_of(f"{name}.parquet"))
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(escape_glob(self.uri_of(name)))
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """The table with the columns that its files have, which for a hand-made one aren't the declared ones."""
+        return self.spark.read.parquet(escape_glob(self.uri_of(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's rows as they arrive in new files."""
@@ -48,4 +57,4 @@ class ParquetFolder:
         return self.folder.exists(f"{name}.parquet")
 
     def columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(self.folder.pattern_of(f"{name}.parquet")).columns
+        return self.read_as_stored(name).columns

@@ -37,7 +37,7 @@ def deduplicate_events(raw_product_events: DataFrame, sink: StoreSink) -> Stream
     """Keep each event's last delivery, how often it was delivered and when first."""
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        versions = staging.event_versions(batch)
+        versions = staging.event_versions(batch, with_properties=False)
         deliveries = project(versions, "event_id", *_EVENT_COLUMNS, first_loaded_at="loaded_at", delivery_count="1L")
         merged = summarise(
             _with_stored(transaction, DISTINCT_EVENTS, deliveries, "event_id"),
@@ -64,7 +64,7 @@ def track_customer_history(raw_customers: DataFrame, sink: StoreSink) -> Streami
 
 def _with_stored(transaction: Transaction, table: str, arrivals: DataFrame, key: str) -> DataFrame:
     """The arrivals together with what the table holds for their keys."""
-    if not transaction.files(table):
+    if not transaction.parts(table):
         return arrivals
     arrivals = checkpoint_table(arrivals)
     stored = with_parent(transaction.read(table), arrivals.selectExpr(key).distinct(), [key])

@@ -24,7 +24,7 @@ FINANCE_CONTRIBUTIONS = "live_finance_contributions"
 def count_slot_activity(raw_product_events: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Count events by name in the 20-minute slot in which they happened. An exact redelivery counts once."""
     key = ["slot_start", "event_name"]
-    events = staging.event_versions(raw_product_events).where("event_timestamp IS NOT NULL")
+    events = staging.event_versions(raw_product_events, with_properties=False).where("event_timestamp IS NOT NULL")
     distinct = events.selectExpr("event_id", "event_name", "event_timestamp").dropDuplicates()
     slotted = project(distinct, "event_name", slot_start=slot_start("event_timestamp"))
     slots = project(
