@@ -17,7 +17,7 @@ from ledgerloom.models.graph import MODELS
 from ledgerloom.operators.frames import from_rows, project, summarise, union_all
 from ledgerloom.operators.sequences import with_row_number
 from ledgerloom.plans.warehouse import refresh_tables
-from ledgerloom.session import checkpoint, checkpoint_table
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import Tables
@@ -84,7 +84,7 @@ def send_backlog(
         request_number=f"(place - 1) DIV {size} + 1",
         position=f"int((place - 1) % {size} + 1)",
     )
-    queue = checkpoint_table(queue)
+    queue = checkpoint(queue)
     request_count = queue.selectExpr("coalesce(max(request_number), 1)").first()[0]
     senders = min(delivery.senders or store.spark.sparkContext.defaultParallelism, request_count)
     sent = []

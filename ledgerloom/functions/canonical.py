@@ -28,14 +28,14 @@ def sorted_struct(fields: Mapping[str, str]) -> str:
 def json_object(fields: Mapping[str, str]) -> str:
     """Canonical JSON for an object with known keys. Keys with null values are left out."""
     written = f"to_json({sorted_struct(fields)}, map('ignoreNullFields', 'true'))"
-    escape_start, escaped_backslash = literal("\\u00"), literal("\\\\")
+    backslash, escaped_backslash = literal("\\"), literal("\\\\")
     # Escaped backslashes are set aside as NUL, which JSON text never holds, so that they can't start a match.
-    repaired = f"replace({written}, {escaped_backslash}, chr(0))"
+    repaired = f"replace(it, {escaped_backslash}, chr(0))"
     for code in _LETTERED_ESCAPES:
         upper, lower = literal(f"\\u{code:04X}"), literal(f"\\u{code:04x}")
         repaired = f"replace({repaired}, {upper}, {lower})"
     repaired = f"replace({repaired}, chr(0), {escaped_backslash})"
-    return f"IF(contains({written}, {escape_start}), {repaired}, {written})"
+    return f"transform(array({written}), it -> IF(contains(it, {backslash}), {repaired}, it))[0]"
 
 
 def canonical_json(valid_json: str) -> Column:

@@ -38,13 +38,12 @@ def read_payload(rows: DataFrame, keep: Sequence[str] = (), /, **columns: str) -
     # second item is a seal exposes whatever follows it.
     seal = "string(xxhash64(payload))"
     sealed = f"""concat('{{"items":[', payload, ',{{"_seal":"', {seal}, '"}}]}}')"""
-    intact = f"_parsed.broken IS NULL AND size(_parsed.items) = 2 AND get(_parsed.items, 1)._seal = {seal}"
+    parsed = f"from_json({sealed}, '{schema}', {_STRICT_JSON})"
+    intact = f"it.broken IS NULL AND size(it.items) = 2 AND get(it.items, 1)._seal = {seal}"
     # Filters can't be pushed through explode. Through a plain projection each would parse the payload again.
-    return (
-        rows.selectExpr("*", f"explode(array(from_json({sealed}, '{schema}', {_STRICT_JSON}))) AS _parsed")
-        .selectExpr("*", f"explode(array(IF({intact}, get(_parsed.items, 0), NULL))) AS record")
-        .selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()), *keep)
-    )
+    record = f"explode(transform(array({parsed}), it -> IF({intact}, get(it.items, 0), NULL))) AS record"
+    named = [f"{expression} AS {name}" for name, expression in columns.items()]
+    return rows.selectExpr("*", record).selectExpr(*named, *keep)
 
 
 def text(*fields: str) -> str:

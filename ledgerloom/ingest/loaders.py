@@ -18,7 +18,7 @@ from ledgerloom.ingest.envelopes import Envelope, append_new, prepare, wrap
 from ledgerloom.operators.frames import derive, project, summarise, union_all
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.quality.integrity import batch_integrity, batch_verdicts
-from ledgerloom.session import checkpoint_table, concurrently
+from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.landing import (
     BATCH_KEY,
     Batch,
@@ -63,7 +63,7 @@ def load_folder(
     """`ingest_folder` as one step of a larger transaction."""
     started_at = datetime.now(UTC)
     lines = number_lines(prepare(landing.lines([domain.name if domain else "*"])), "domain")
-    objects = checkpoint_table(_judge_objects(lines))
+    objects = checkpoint(_judge_objects(lines))
     return _load(transaction, lines, objects, Envelope(landing.origin, loaded_at or started_at), started_at)
 
 
@@ -137,7 +137,7 @@ def ingest_objects(
     keys = [key for key in chosen if key]
     in_folders = landing.lines([key.rpartition("/")[0] for key in keys])
     lines = number_lines(prepare(in_folders.where(one_of("object_key", keys))), "domain")
-    objects = checkpoint_table(_judge_objects(lines))
+    objects = checkpoint(_judge_objects(lines))
     with store.transaction() as transaction:
         load = _load(transaction, lines, objects, Envelope(landing.origin, loaded_at or started_at), started_at)
         batch_ids = {domain: batch.batch_id for domain, batch in map(parse_object_key, keys)}
@@ -175,7 +175,7 @@ def ingest_customers(store: TableStore, landing: LandingFolder, loaded_at: datet
                          WHEN NOT {well_formed} THEN 'bad_customer_id' END""",
     )
     lines = number_lines(judged)
-    objects = checkpoint_table(_judge_objects(lines))
+    objects = checkpoint(_judge_objects(lines))
     with store.transaction() as transaction:
         load = _load(transaction, lines, objects, Envelope(landing.origin, loaded_at or started_at), started_at)
 
@@ -211,7 +211,7 @@ def _read_batches(landing: LandingFolder, batch: Batch | None) -> tuple[DataFram
                               ELSE 'loaded' END""",
     )
     refusal = "coalesce(error_message, 'the batch is ' || nullif(batch_status, 'loaded'))"
-    objects = checkpoint_table(derive(judged, error_message=refusal))
+    objects = checkpoint(derive(judged, error_message=refusal))
     if batch and objects.isEmpty():
         raise InvalidRequest(f"nothing has landed for batch {batch.batch_id} of {batch.dt}")
     # There are fewer of these than files in the listing that Spark has just planned from.

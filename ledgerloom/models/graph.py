@@ -12,7 +12,7 @@ from ledgerloom.functions.sql import literal
 from ledgerloom.models import accounts, customers, export, finance, growth, product, risk, staging, transactions
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.history import as_open_versions
-from ledgerloom.session import checkpoint_table, concurrently
+from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.lookups import LOOKUP_COLUMNS, as_lookup, code_list, lookup_table
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.tables import ParquetFolder, Tables
@@ -309,7 +309,7 @@ class StagedModels(Models):
 
     def resolve(self, model: Model) -> DataFrame:
         rows = model.plan(self)
-        return checkpoint_table(rows) if self.has_table(model.name) else rows
+        return checkpoint(rows) if self.has_table(model.name) else rows
 
 
 def model_named(name: str) -> Model:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import REPORTING_TIME
 from ledgerloom.models import customers, export, staging
-from ledgerloom.models.graph import open_models
+from ledgerloom.models.graph import StagedModels, open_models
+from ledgerloom.sources.tables import ParquetFolder
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its owner and each of its transactions, including accounts that have none."""
-    return open_models(spark, data_dir).customer_account_summary
+    return StagedModels(ParquetFolder(spark, data_dir)).customer_account_summary
 
 
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

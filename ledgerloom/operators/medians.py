@@ -1,22 +1,38 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size. Spark's own median gathers a group's values in one task's memory."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.frames import summarise
+from ledgerloom.functions.sql import listed
+from ledgerloom.operators.frames import derive, summarise
 from ledgerloom.operators.joins import join_dimension
 from ledgerloom.operators.sequences import with_row_number
+from ledgerloom.session import checkpoint
+
+# Each band is 1% wider than the one before, so under 9,000 of them cover every bigint.
+_BANDS_PER_E_FOLD = 100
 
 
 def summarise_with_median(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, **measures: str
 ) -> DataFrame:
-    """Per group, the named aggregates and `median`. Keys and values must not be null.
+    """Per group, the named aggregates and the `median` of an integer column. Keys and values must not be null.
 
-    The middle rows are found by rank. Spark's own median gathers a group's values in one task's memory.
+    A histogram finds the band or two in which the middle rows lie, and only the rows in those are ranked.
     """
-    ranked = with_row_number(rows, keys, [value, row_id], "_rank")
-    groups = summarise(ranked, keys, _size="count(*)", **measures)
-    middle = join_dimension(ranked, groups, keys, "inner").where("_rank IN ((_size + 1) DIV 2, _size DIV 2 + 1)")
-    return summarise(middle, [*keys, *measures], median=f"avg({value})")
+    rows = checkpoint(rows)
+    band = [*keys, "_band"]
+    banded = derive(rows, _band=f"int(signum({value}) * log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD})")
+    group = f"PARTITION BY {listed(keys)}"
+    histogram = derive(
+        summarise(banded, band, _held="count(*)"),
+        _before=f"sum(_held) OVER ({group} ORDER BY _band) - _held",
+        _low_rank=f"(sum(_held) OVER ({group}) + 1) DIV 2",
+        _high_rank=f"sum(_held) OVER ({group}) DIV 2 + 1",
+    )
+    middle_bands = histogram.where("_before < _high_rank AND _before + _held >= _low_rank")
+    candidates = join_dimension(banded, checkpoint(middle_bands), band, "inner")
+    ranked = with_row_number(candidates, band, [value, row_id], "_rank")
+    medians = summarise(ranked.where("_before + _rank IN (_low_rank, _high_rank)"), keys, median=f"avg({value})")
+    return summarise(rows, keys, **measures).join(medians, list(keys))

@@ -9,9 +9,8 @@ carries the rest across the cuts. The sample only balances the work: results are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledgerloom.functions.sql import listed
 from ledgerloom.operators.frames import derive, project, summarise
@@ -23,12 +22,13 @@ DEFAULT_MIN_PIECE_ROWS = 50_000
 
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1. Without keys, all rows form one group."""
+    if not keys:
+        return with_row_number(derive(rows, _all="0"), ["_all"], order, name).drop("_all")
     return _scan(
         rows,
         keys,
@@ -61,7 +61,7 @@ def with_last_known(
         order,
         name,
         inside=f"last({value}, true) OVER ({{window}} ROWS UNBOUNDED PRECEDING)",
-        summary=f"max_by({value}, struct({listed(order)})) FILTER (WHERE {value} IS NOT NULL)",
+        summary=f"max_by({value}, _place) FILTER (WHERE {value} IS NOT NULL)",
         carried=f"last(_summary, true) OVER ({{window}} {_EARLIER_ROWS})",
         result="coalesce(_inside, _carried)",
     )
@@ -78,7 +78,7 @@ def _with_neighbour(
         order,
         name,
         inside=f"{shift}({boxed}) OVER ({{window}})",
-        summary=f"{nearest}({boxed}, struct({listed(order)}))",
+        summary=f"{nearest}({boxed}, _place)",
         carried=f"{shift}(_summary) OVER ({{window}})",
         result="coalesce(_inside, _carried).value",
     )
@@ -97,53 +97,47 @@ def _scan(
 ) -> DataFrame:
     """Combine a window `inside` each piece with one `carried` over the `summary` rows of the group's pieces."""
     rows = checkpoint(rows)
-    columns = rows.columns
-    group = f"struct({listed(keys) or 0})"
-    position = f"named_struct('key', {group}, 'place', struct({listed(order)}))"
-    cuts = _find_cuts(rows, position)
+    group = f"struct({listed(keys)})"
+    placed = project(rows, "*", _group=group, _place=f"struct({listed(order)})")
+    max_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    cuts = _find_cuts(placed, max_pieces)
     if cuts is None:
         whole = derive(rows, _inside=inside.format(window=_window(keys, order)), _carried="NULL")
-        return project(whole, *columns, **{name: result})
+        return project(whole, *rows.columns, **{name: result})
 
-    pieces = _assign_pieces(rows, position, *cuts)
-    summaries = summarise(pieces.where("_piece IS NOT NULL"), [*keys, "_piece"], _summary=summary)
-    carries = project(summaries, "_piece", _carried=carried.format(window=_window(keys, ["_piece"])))
+    # The cuts and the carries have about one entry per piece, however many rows there are.
+    pieces = _with_piece(placed.join(F.broadcast(cuts), "_group", "left"), max_pieces)
+    summaries = summarise(pieces.where("_cuts IS NOT NULL"), ["_group", "_piece"], _summary=summary)
+    carries = project(summaries, "_group", "_piece", _carried=carried.format(window=_window(["_group"], ["_piece"])))
     scanned = derive(pieces, _inside=inside.format(window=_window([*keys, "_piece"], order)))
-    # There are at most two pieces per cut, and the number of cuts is bounded by the shuffle partitions.
-    return project(scanned.join(F.broadcast(carries), "_piece", "left"), *columns, **{name: result})
+    # Forming the group again here keeps a second copy of the keys out of the window's shuffle.
+    joined = derive(scanned, _group=group).join(F.broadcast(carries), ["_group", "_piece"], "left")
+    return project(joined, *rows.columns, **{name: result})
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    return (f"PARTITION BY {listed(keys)} " if keys else "") + f"ORDER BY {listed(order)}"
+    return f"PARTITION BY {listed(keys)} ORDER BY {listed(order)}"
 
 
-def _find_cuts(rows: DataFrame, position: str) -> tuple[Column, int] | None:
-    """The sorted positions at which large groups are cut, as an array literal and its length."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    piece_rows = max(
-        int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
-        row_count // (_PIECES_PER_PARTITION * shuffle_partitions(spark)),
-    )
+def _find_cuts(placed: DataFrame, max_pieces: int) -> DataFrame | None:
+    """For each large group, the sorted places at which it is cut. None if no group is large."""
+    row_count = placed.count()
+    min_piece_rows = int(placed.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    piece_rows = max(min_piece_rows, row_count // max_pieces)
     if row_count <= piece_rows:
         return None
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
-    sample = project(rows.sample(stride / piece_rows, seed=0), cut=position)
-    ranked = derive(sample, rank="row_number() OVER (PARTITION BY cut.key ORDER BY cut.place)")
-    cuts = ranked.where(f"rank % {stride} = 0").select(F.to_json("cut", _EXACT_TIMES)).collect()
-    if not cuts:
-        return None
-    as_json = F.lit(f"[{listed(cut for (cut,) in cuts)}]")
-    return F.sort_array(F.from_json(as_json, ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES)), len(cuts)
-
-
-def _assign_pieces(rows: DataFrame, position: str, cuts: Column, cut_count: int) -> DataFrame:
-    """Add `_piece`: unique across groups, rising along a group's order, and null in groups that aren't cut."""
-    steps = listed(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))
-    binary_search = f"""aggregate(
-        array({steps}), 0,
-        (passed, step) -> IF(get(_cuts, passed + step - 1) <= _position, passed + step, passed),
-        passed -> CASE WHEN get(_cuts, passed - 1).key = _position.key THEN 2 * passed
-                       WHEN get(_cuts, passed).key = _position.key THEN 2 * passed + 1 END)"""
-    located = rows.withColumns({"_cuts": cuts, "_position": F.expr(position)})
-    return project(located, *rows.columns, _piece=binary_search)
+    sample = placed.selectExpr("_group", "_place").sample(stride / piece_rows, seed=0)
+    ranked = derive(sample, rank="row_number() OVER (PARTITION BY _group ORDER BY _place)")
+    chosen = ranked.where(f"rank % {stride} = 0")
+    cuts = checkpoint(summarise(chosen, ["_group"], _cuts="sort_array(collect_list(_place))"))
+    return None if cuts.isEmpty() else cuts
+
+
+def _with_piece(rows: DataFrame, max_pieces: int) -> DataFrame:
+    """Add `_piece`, the number of cuts at or before the row. The binary search is unrolled so that it compiles."""
+    rows = derive(rows, _piece="0")
+    for bit in reversed(range(max_pieces.bit_length() + 1)):
+        further = f"_piece + {2**bit}"
+        rows = derive(rows, _piece=f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _piece)")
+    return rows

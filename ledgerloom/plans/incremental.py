@@ -13,7 +13,7 @@ from ledgerloom.models import staging
 from ledgerloom.models.graph import Models
 from ledgerloom.models.transactions import enrich_transactions, transaction_facts
 from ledgerloom.operators.joins import with_parent
-from ledgerloom.session import checkpoint_table
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import TableStore, Transaction
 
 LATEST_TRANSACTIONS = "latest_transactions"
@@ -88,7 +88,7 @@ def merge_latest(transaction: Transaction, table: str, arrivals: DataFrame) -> D
     ranks = transaction.read(table).selectExpr(*_KEY, f"{_VERSION_RANK} AS _to_beat")
     if not transaction.is_small(transaction.parts(table)):
         # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
-        arrivals = checkpoint_table(arrivals)
+        arrivals = checkpoint(arrivals)
         ranks = with_parent(ranks, arrivals, _KEY)
     winners = arrivals.join(ranks, _KEY, "left").where(f"_to_beat IS NULL OR {_VERSION_RANK} > _to_beat")
     return transaction.upsert(table, winners.drop("_to_beat"), _KEY)

@@ -33,7 +33,6 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
@@ -64,13 +63,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by spark.checkpoint.dir."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise InvalidRequest("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -82,14 +79,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once, into the shared space, where they survive the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once, into a table in the shared space, where they survive the loss of an executor.
 
-
-def checkpoint_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs only a part."""
+    Unlike `DataFrame.checkpoint`, Parquet is read column by column and tells Spark how large the rows really are.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     writer = rows.write.mode("append")

@@ -13,7 +13,7 @@ from ledgerloom.functions.sql import literal, matches
 from ledgerloom.functions.times import DATE_PATTERN
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension
-from ledgerloom.session import checkpoint_table, configure
+from ledgerloom.session import checkpoint, configure
 from ledgerloom.sources.files import Folder, escape_glob
 
 BATCH_KEY = ("dt", "batch_id")
@@ -122,7 +122,7 @@ def number_lines(lines: DataFrame, partition_by: str | None = None) -> DataFrame
     A task numbers the lines of a file split consecutively. Only one summary row per split is put in order,
     never the lines themselves.
     """
-    lines = checkpoint_table(lines, partition_by)
+    lines = checkpoint(lines, partition_by)
     split = ["_file", "_offset"]
     splits = summarise(lines, ["object_key", *split], line_count="count(*)", last_serial="max(_serial)")
     shifts = project(
@@ -131,6 +131,6 @@ def number_lines(lines: DataFrame, partition_by: str | None = None) -> DataFrame
         _id_shift="sum(line_count) OVER (ORDER BY object_key, _file, _offset) - last_serial",
         _number_shift="sum(line_count) OVER (PARTITION BY object_key ORDER BY _file, _offset) - last_serial",
     )
-    shifted = join_dimension(lines, checkpoint_table(shifts), split, "inner")
+    shifted = join_dimension(lines, checkpoint(shifts), split, "inner")
     kept = [column for column in lines.columns if not column.startswith("_")]
     return project(shifted, *kept, line_id="_serial + _id_shift", line_number="_serial + _number_shift")

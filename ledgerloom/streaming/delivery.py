@@ -9,7 +9,7 @@ from ledgerloom.models.export import as_exported, product_milestones
 from ledgerloom.models.staging import event_versions
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.operators.versions import first_per_key
-from ledgerloom.session import checkpoint_table
+from ledgerloom.session import checkpoint
 from ledgerloom.streaming.sink import StoreSink
 
 
@@ -21,11 +21,11 @@ def deliver_events(
     The log is the only state, so a micro-batch that is repeated after a stop resends just its unlogged events.
     Requests that fail are logged as such and left to the hourly job to retry.
     """
-    customers = checkpoint_table(customers.selectExpr("customer_id"))
+    customers = checkpoint(customers.selectExpr("customer_id"))
 
     def deliver(batch: DataFrame, _: int) -> None:
         exported = as_exported(product_milestones(with_parent(event_versions(batch), customers, ["customer_id"])))
-        events = checkpoint_table(first_per_key(exported, ["insert_id"], ["event_properties"]))
+        events = checkpoint(first_per_key(exported, ["insert_id"], ["event_properties"]))
         logged = with_parent(read_log(sink.store), events, ["insert_id"])
         send_backlog(pending_events(events, logged, delivery.start), sink.store, delivery)
 

@@ -9,7 +9,7 @@ from ledgerloom.models.customers import complete_history, customer_states
 from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.plans.incremental import merge_latest
-from ledgerloom.session import checkpoint_table
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Transaction
 from ledgerloom.streaming.sink import StoreSink
 
@@ -66,6 +66,6 @@ def _with_stored(transaction: Transaction, table: str, arrivals: DataFrame, key:
     """The arrivals together with what the table holds for their keys."""
     if not transaction.parts(table):
         return arrivals
-    arrivals = checkpoint_table(arrivals)
+    arrivals = checkpoint(arrivals)
     stored = with_parent(transaction.read(table), arrivals.selectExpr(key).distinct(), [key])
     return union_all([arrivals, stored.selectExpr(*arrivals.columns)])

@@ -11,7 +11,7 @@ from ledgerloom.models.transactions import transaction_facts
 from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension, with_parent
 from ledgerloom.plans.incremental import merge_latest
-from ledgerloom.session import checkpoint_table
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import StoreVersion, Transaction
 from ledgerloom.streaming.sink import StoreSink
 
@@ -62,7 +62,7 @@ def track_finance_kpis(raw_transactions: DataFrame, accounts: DataFrame, sink: S
     No day is ever added up again from its transactions.
     """
     holding = ["account_id", "customer_id"]
-    holdings = checkpoint_table(project(accounts, *holding, is_counted="true"))
+    holdings = checkpoint(project(accounts, *holding, is_counted="true"))
 
     def contribution(versions: DataFrame, sign: int) -> DataFrame:
         return project(finance.kpi_sums(transaction_facts(versions.where("is_counted"))), "*", sign=str(sign))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import start_session
+from ledgerloom.sources.store import TableStore
 from tests.dirty_bank import write_dirty_bank
 
 
@@ -30,13 +31,18 @@ def settings(spark):
             spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "a [store]"))
+
+
 @pytest.fixture(scope="session")
 def sample_bank() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

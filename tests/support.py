@@ -2,19 +2,24 @@
 
 import hashlib
 import inspect
+import io
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from ledgerloom.domains import Domain
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.specs import spec_files, spec_sql
 
@@ -119,3 +124,30 @@ def specified_queries(module: ModuleType, extra_roots: Iterable[Path] = ()) -> l
 
 def spec_result(name: str, folder: str, extra_roots: Iterable[Path] = ()) -> pa.Table:
     return run_sql(spec_sql(name, extra_roots), folder)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def land(folder: Path, objects: Mapping[str, Iterable[dict | str]]) -> str:
+    """Write JSON Lines objects under their keys. Text is taken as a line as it is."""
+    for key, lines in objects.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        text = "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines)
+        (folder / key).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Expect the block to fail as a job does that is killed after writing its files."""
+    with (
+        patch.object(Folder, "publish_text", side_effect=RuntimeError("stopped by the test")),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
