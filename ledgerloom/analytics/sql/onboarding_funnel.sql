@@ -1,5 +1,6 @@
 WITH registered AS (
-    SELECT distinct_id, registered_at: min(event_time) FROM events_export WHERE event_name = 'User Registered' GROUP BY ALL
+    SELECT distinct_id, registered_at: min(event_time)
+    FROM events_export WHERE event_name = 'User Registered' GROUP BY ALL
 ),
 submitted AS (
     SELECT *, kyc_submitted_at: (

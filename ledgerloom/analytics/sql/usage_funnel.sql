@@ -1,5 +1,6 @@
 WITH activated AS (
-    SELECT distinct_id, reached_at: min(event_time) FROM events_export WHERE event_name = 'Account Activated' GROUP BY ALL
+    SELECT distinct_id, reached_at: min(event_time)
+    FROM events_export WHERE event_name = 'Account Activated' GROUP BY ALL
 ),
 used AS (
     SELECT distinct_id, began_at: activated.reached_at, reached_at: min(event_time)

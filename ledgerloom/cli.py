@@ -102,7 +102,10 @@ def validate(
 def ingest_batch(landing: LandingFolder, raw: TableStore, dt: date | None = None, batch_id: str | None = None) -> None:
     """Load one batch, or all, into the six raw tables, all or nothing."""
     report = _show(loaders.ingest_batches(raw, landing, _batch(dt, batch_id)))
-    _require_none(report.where("status <> 'loaded'").selectExpr("dt", "batch_id").distinct(), "batches were refused")
+    batches = report.selectExpr("dt", "batch_id", "status = 'loaded' AS is_loaded").distinct()
+    if raw.current().exists(loaders.BATCH_INTEGRITY):
+        _show(raw.read(loaders.BATCH_INTEGRITY).join(batches.where("is_loaded"), "batch_id", "left_semi"))
+    _require_none(batches.where("NOT is_loaded"), "batches were refused")
 
 
 @command

@@ -4,6 +4,8 @@ SELECT
     first_event_time: min(event_time), last_event_time: max(event_time)
 FROM logged GROUP BY ALL
 UNION ALL
-SELECT 'event', event_name, count(*), min(event_time), max(event_time) FROM logged WHERE sync_status = 'success' GROUP BY ALL
+SELECT 'event', event_name, count(*), min(event_time), max(event_time)
+FROM logged WHERE sync_status = 'success' GROUP BY ALL
 UNION ALL
-SELECT 'window', 'success', count(*), min(event_time), max(event_time) FROM logged WHERE sync_status = 'success'
+SELECT 'window', 'success', count(*), min(event_time), max(event_time)
+FROM logged WHERE sync_status = 'success'

@@ -62,7 +62,7 @@ def run_hourly_sync(
     The export table is a model of the warehouse or any table in the session's catalog. Returns the log rows
     written or, in a dry run, the payloads that would have been sent.
     """
-    models = refresh_tables(sources, store, PRODUCT_TABLES)
+    models = refresh_tables(sources, store, PRODUCT_TABLES, full_refresh=False)
     models.register_views(PRODUCT_MARTS)
     model = delivery.export_table.removeprefix("marts.")
     exported = models.get(model) if model in MODELS else store.spark.table(delivery.export_table)

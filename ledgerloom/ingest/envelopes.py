@@ -5,6 +5,7 @@ from datetime import datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from ledgerloom.domains import DOMAINS, Domain, domain_named
 from ledgerloom.functions.canonical import canonical_json
@@ -12,6 +13,7 @@ from ledgerloom.functions.payload import IS_OBJECT, date, text, timestamp
 from ledgerloom.functions.sql import literal, translate
 from ledgerloom.ingest.triage import FIRST_BROKEN_RULE, IS_BLANK, triage
 from ledgerloom.operators.frames import from_rows, project, summarise, union_all
+from ledgerloom.operators.schema import conform
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import concurrently
 from ledgerloom.sources.schemas import SOURCE_SYSTEM, raw_schema
@@ -121,10 +123,9 @@ def _append_domain(transaction: Transaction, rows: DataFrame, extent: Row) -> Da
     transaction.marks[mark] = extent.last_line + id_shift
 
     labels = {"id": f"line_id + {id_shift}L", domain.raw_id_column: "raw_id", domain.id_field: "business_id"}
-    return transaction.append(domain.raw_table, project(new, "*", **labels)).selectExpr(
-        f"'{domain.raw_table}' AS table_name", *RECORD_KEY, f"{domain.raw_id_column} AS raw_id", "payload", "dt",
-        "batch_id",
-    )
+    stored = transaction.append(domain.raw_table, project(new, "*", **labels))
+    relabelled = stored.withColumnRenamed(domain.raw_id_column, "raw_id")
+    return conform(relabelled, StructType.fromDDL(_APPENDED), {"table_name": literal(domain.raw_table)})
 
 
 def _last_id_mark(domain: Domain) -> str:

@@ -32,11 +32,11 @@ def kpi_sums(facts: DataFrame) -> DataFrame:
     return summarise(facts, DAY_AND_CURRENCY, **KPI_SUMS)
 
 
-def kpis_from_sums(sums: DataFrame) -> DataFrame:
+def with_kpis(sums: DataFrame) -> DataFrame:
     amount_unknown = "approved = transactions AND approved_with_amount = 0"
     return project(
         sums,
-        *DAY_AND_CURRENCY,
+        "*",
         transaction_count="transactions",
         approved_transaction_count="approved",
         declined_transaction_count="declined",
@@ -49,7 +49,7 @@ def kpis_from_sums(sums: DataFrame) -> DataFrame:
 
 def daily_finance_kpis(facts: DataFrame) -> DataFrame:
     """The headline figures. Declines are counted apart from failures, and only approved money is added."""
-    return kpis_from_sums(kpi_sums(facts))
+    return with_kpis(kpi_sums(facts)).drop(*KPI_SUMS)
 
 
 def daily_finance_metrics(facts: DataFrame) -> DataFrame:

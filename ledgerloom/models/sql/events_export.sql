@@ -16,7 +16,8 @@ WITH milestones AS (
     FROM stg_kyc_applications
 )
 SELECT
-    insert_id: md5(array_to_string([source_event_id, event_name, distinct_id, event_time::VARCHAR, event_source], '||')),
+    insert_id:
+        md5(array_to_string([source_event_id, event_name, distinct_id, event_time::VARCHAR, event_source], '||')),
     source_event_id, event_name, distinct_id, event_time, event_source,
     event_properties: to_json(map_from_entries(list_filter(map_entries(MAP {
         'account_id': account_id, 'account_type': account_type, 'channel': channel, 'country': country,

@@ -212,11 +212,11 @@ def event_versions(raw_product_events: DataFrame, with_properties: bool = True)
 
 def latest_events(raw_product_events: DataFrame, with_properties: bool = True) -> DataFrame:
     """Each event's last delivery, before its customer is tested."""
-    return first_per_key(event_versions(raw_product_events, with_properties), ["event_id"], LAST_LOADED).drop("id")
+    return first_per_key(event_versions(raw_product_events, with_properties), ["event_id"], LAST_LOADED)
 
 
 def stage_product_events(latest: DataFrame, customers: DataFrame) -> DataFrame:
-    return with_parent(latest, customers, ["customer_id"])
+    return with_parent(latest.drop("id"), customers, ["customer_id"])
 
 
 def stage_kyc_applications(raw_kyc_applications: DataFrame, customers: DataFrame) -> DataFrame:

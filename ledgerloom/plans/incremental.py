@@ -9,22 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.models import staging
 from ledgerloom.models.graph import Models
 from ledgerloom.models.transactions import enrich_transactions, transaction_facts
-from ledgerloom.operators.joins import with_parent
-from ledgerloom.session import checkpoint
+from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.sources.store import TableStore, Transaction
 
-LATEST_TRANSACTIONS = "latest_transactions"
 INCREMENTAL_TRANSACTIONS = "incremental_transactions"
 ENRICHED_TRANSACTIONS = "transactions_enriched"
 
-_KEY = ["transaction_id"]
-
-# The staging order as one value. Structs compare field by field, with nulls lowest.
-_VERSION_RANK = "struct(version_at, loaded_at, dt, batch_id, id)"
-
 
 def run_incremental(
     models: Models,
@@ -39,9 +31,9 @@ def run_incremental(
     """
     with store.transaction() as transaction:
         if full_refresh:
-            transaction.truncate(LATEST_TRANSACTIONS)
+            transaction.truncate(TRANSACTION_WINNERS.table)
             transaction.truncate(INCREMENTAL_TRANSACTIONS)
-        advance(transaction, INCREMENTAL_TRANSACTIONS, model(stage_incrementally(transaction, models)))
+        advance(transaction, INCREMENTAL_TRANSACTIONS, model(TRANSACTION_WINNERS.catch_up(transaction, models)))
         if enrich:
             if full_refresh:
                 transaction.truncate(ENRICHED_TRANSACTIONS)
@@ -50,8 +42,9 @@ def run_incremental(
 
 def advance(transaction: Transaction, table: str, rows: DataFrame) -> DataFrame:
     """Upsert the rows loaded at or after the table's latest load, and return the whole table."""
-    mark = _greatest(transaction, table, "unix_micros(loaded_at)")
-    transaction.upsert(table, rows.where(f"loaded_at >= timestamp_micros({mark[0]})") if mark else rows, _KEY)
+    if mark := transaction.greatest(table, "unix_micros(loaded_at)"):
+        rows = rows.where(f"loaded_at >= timestamp_micros({mark[0]})")
+    transaction.upsert(table, rows, ["transaction_id"])
     return transaction.read(table)
 
 
@@ -65,38 +58,3 @@ def advance_enriched(transaction: Transaction, models: Models) -> DataFrame:
         models.lookup,
     )
     return advance(transaction, ENRICHED_TRANSACTIONS, enriched)
-
-
-def stage_incrementally(transaction: Transaction, models: Models) -> DataFrame:
-    """The staged transactions, parsing only the raw rows that no earlier run has seen.
-
-    A new row has to be ranked against all older versions of its transaction. Keeping the typed winners in a
-    table spares each run the JSON of the whole raw table.
-    """
-    raw = models.raw("raw_transactions")
-    mark = _greatest(transaction, LATEST_TRANSACTIONS, "unix_micros(loaded_at)", "id")
-    # The id also catches a slow load that committed rows with an earlier time after the last run.
-    unseen = raw.where(f"loaded_at >= timestamp_micros({mark[0]}) OR id > {mark[1]}") if mark else raw
-    merge_latest(transaction, LATEST_TRANSACTIONS, staging.latest_transactions(unseen))
-    return staging.stage_transactions(models.visible(transaction.read(LATEST_TRANSACTIONS)), models.stg_accounts)
-
-
-def merge_latest(transaction: Transaction, table: str, arrivals: DataFrame) -> DataFrame:
-    """Store the arriving versions, one per transaction, that beat the stored one, and return them."""
-    if not transaction.parts(table):
-        return transaction.replace(table, arrivals)
-    ranks = transaction.read(table).selectExpr(*_KEY, f"{_VERSION_RANK} AS _to_beat")
-    if not transaction.is_small(transaction.parts(table)):
-        # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
-        arrivals = checkpoint(arrivals)
-        ranks = with_parent(ranks, arrivals, _KEY)
-    winners = arrivals.join(ranks, _KEY, "left").where(f"_to_beat IS NULL OR {_VERSION_RANK} > _to_beat")
-    return transaction.upsert(table, winners.drop("_to_beat"), _KEY)
-
-
-def _greatest(transaction: Transaction, table: str, *values: str) -> tuple[int, ...] | None:
-    """None if the table has no rows."""
-    if not transaction.parts(table):
-        return None
-    greatest = transaction.read(table).selectExpr(*(f"max({value})" for value in values)).first()
-    return None if greatest[0] is None else tuple(greatest)

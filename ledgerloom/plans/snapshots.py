@@ -6,7 +6,7 @@ from ledgerloom.models.graph import Models
 from ledgerloom.operators.frames import derive
 from ledgerloom.operators.history import as_open_versions
 from ledgerloom.operators.joins import join_dimension, with_parent
-from ledgerloom.plans.incremental import stage_incrementally
+from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.sources.store import TableStore, Transaction
 
 CUSTOMER_HISTORY = "snapshot_customers"
@@ -20,7 +20,7 @@ def run_customer_snapshot(models: Models, store: TableStore) -> None:
 
 def run_transaction_snapshot(models: Models, store: TableStore) -> None:
     with store.transaction() as transaction:
-        staged = stage_incrementally(transaction, models)
+        staged = TRANSACTION_WINNERS.catch_up(transaction, models)
         advance_history(transaction, TRANSACTION_HISTORY, staged, "transaction_id")
 
 

@@ -14,7 +14,9 @@ all_taken AS (
     WHERE after_run = 3 AND loaded_at >= (SELECT ifnull(max(loaded_at), '-infinity') FROM second_taken)
 ),
 merchants AS (
-    SELECT run, named: ifnull(merchant_id, doc ->> 'merchant_id'), sent: arg_max_null(doc, (loaded_at, dt, batch_id, id))
+    SELECT
+        run, named: ifnull(merchant_id, doc ->> 'merchant_id'),
+        sent: arg_max_null(doc, (loaded_at, dt, batch_id, id))
     FROM raw_records
     JOIN scheduled_runs ON loaded_at <= loaded_until
     WHERE domain = 'merchants'

@@ -1,6 +1,7 @@
 SELECT
     table_name, retention_days, rows_deleted: count(*) FILTER (loaded_at < cut_off),
-    rows_kept: count(*) FILTER (loaded_at >= cut_off), oldest_kept_loaded_at: min(loaded_at) FILTER (loaded_at >= cut_off)
+    rows_kept: count(*) FILTER (loaded_at >= cut_off),
+    oldest_kept_loaded_at: min(loaded_at) FILTER (loaded_at >= cut_off)
 FROM (
     SELECT
         *,

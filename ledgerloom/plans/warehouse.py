@@ -10,6 +10,7 @@ from ledgerloom.models.graph import MODELS, Layer, Model, Models, model_named
 from ledgerloom.models.transactions import FACT_COLUMNS, transaction_facts
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans import incremental, snapshots
+from ledgerloom.plans.winners import WINNERS_BY_MODEL
 from ledgerloom.quality.data_tests import key_tests, run_tests, store_results
 from ledgerloom.session import concurrently
 from ledgerloom.sources.lookups import LOOKUP_COLUMNS, code_list, lookup_table
@@ -40,11 +41,14 @@ class WarehouseModels(Models):
         self.stored = stored
 
     def has_table(self, name: str) -> bool:
-        return self.stored.exists(name)
+        winners = WINNERS_BY_MODEL.get(name)
+        return self.stored.exists(name) or (winners is not None and self.stored.exists(winners.table))
 
     def resolve(self, model: Model) -> DataFrame:
-        if self.has_table(model.name):
+        if self.stored.exists(model.name):
             return self.stored.read(model.name)
+        if self.has_table(model.name):
+            return WINNERS_BY_MODEL[model.name].staged(self.stored, self)
         # The finance marts must agree with the enriched table, also when that is kept incrementally.
         if model is Models.transaction_facts and self.has_table("transactions_enriched"):
             return self.transactions_enriched.selectExpr(*FACT_COLUMNS)
@@ -68,8 +72,9 @@ class WarehouseModels(Models):
 class Build(WarehouseModels):
     """Stores each selected table the first time that it is asked for, and so always after those it reads.
 
-    Tables that aren't selected are read as they are stored. Without `full_refresh`, the transaction tables are
-    advanced instead of rebuilt. History is only ever added to.
+    Tables that aren't selected are read as they are stored. Without `full_refresh`, the enriched transactions are
+    advanced instead of rebuilt, and staged transactions and events become views on their winning versions.
+    History is only ever added to.
     """
 
     def __init__(
@@ -98,15 +103,15 @@ class Build(WarehouseModels):
                 return snapshots.advance_history(transaction, model.name, self.stg_customers, "customer_id")
             case Models.snapshot_transactions:
                 return snapshots.advance_history(transaction, model.name, self.stg_transactions, "transaction_id")
-            case Models.stg_transactions if not self._full_refresh:
-                return transaction.replace(model.name, incremental.stage_incrementally(transaction, self))
+            case Models.stg_transactions | Models.stg_product_events if not self._full_refresh:
+                transaction.drop(model.name)
+                return WINNERS_BY_MODEL[model.name].catch_up(transaction, self)
             case Models.transactions_enriched if not self._full_refresh:
                 facts = transaction_facts(self.stg_transactions)
                 incremental.advance(transaction, incremental.INCREMENTAL_TRANSACTIONS, facts)
                 return incremental.advance_enriched(transaction, self)
             case Models.transactions_enriched:
                 # After a full refresh, the next incremental run starts afresh too.
-                transaction.truncate(incremental.LATEST_TRANSACTIONS)
                 transaction.truncate(incremental.INCREMENTAL_TRANSACTIONS)
         return transaction.replace(model.name, model.plan(self))
 
@@ -144,9 +149,11 @@ def build_warehouse(
     return from_rows(store.spark, inventory, "model string, layer string, kind string").join(sizes, "model")
 
 
-def refresh_tables(sources: Tables, store: TableStore, names: Sequence[str]) -> WarehouseModels:
+def refresh_tables(
+    sources: Tables, store: TableStore, names: Sequence[str], full_refresh: bool = True
+) -> WarehouseModels:
     """Rebuild just the named models, without lookups or tests, and return the warehouse as it then stands."""
     with store.transaction() as transaction:
-        build = Build(sources, transaction, names)
+        build = Build(sources, transaction, names, full_refresh=full_refresh)
         build.get_all(names)
     return build

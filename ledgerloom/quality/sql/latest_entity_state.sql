@@ -24,7 +24,8 @@ SELECT entity: domain, entity_id, row_id: id, payload
 FROM winners AS own
 WHERE CASE domain
     WHEN 'accounts' THEN EXISTS (FROM named WHERE domain = 'customers' AND owner = own.owner)
-    WHEN 'transactions' THEN EXISTS (FROM named WHERE domain = 'accounts' AND owner = own.owner AND account = own.account)
+    WHEN 'transactions'
+        THEN EXISTS (FROM named WHERE domain = 'accounts' AND owner = own.owner AND account = own.account)
     ELSE true
 END
 QUALIFY row_number() OVER (PARTITION BY domain ORDER BY entity_id DESC)

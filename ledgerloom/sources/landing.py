@@ -87,8 +87,8 @@ class LandingFolder:
     def lines(self, patterns: Sequence[str] = ("*",)) -> DataFrame:
         """`object_key` and `line_text` of every line under the patterns. Large files are read in parallel.
 
-        Each file gets one more, blank, line at its end, so that an empty object is seen too. The columns that
-        start with an underscore let `number_lines` restore the order.
+        Each file adds a blank line at the end of its object, so that an empty object is seen too. The columns
+        that start with an underscore let `number_lines` restore the order.
         """
         paths = [self.folder.pattern_of(pattern) for pattern in patterns if self.folder.count_matches(pattern)]
         if paths:
@@ -97,7 +97,7 @@ class LandingFolder:
             text = from_rows(self.spark, [], "_file string, _offset bigint, value string")
         contents = project(text, "_file", "_offset", "value", _serial="monotonically_increasing_id()")
         names = from_rows(self.spark, [(file,) for file in text.inputFiles()], "_file string")
-        endings = project(names, "_file", _offset=f"{2**63 - 1}L", value="''", _serial="0L")
+        endings = project(names, "_file", _offset="-1L", value="''", _serial="0L")
         keyed = derive(union_all([contents, endings]), _file=self._key_of("_file"))
         return project(keyed, "_file", "_offset", "_serial", object_key=_object_of("_file"), line_text="value")
 
@@ -125,11 +125,13 @@ def number_lines(lines: DataFrame, partition_by: str | None = None) -> DataFrame
     lines = checkpoint(lines, partition_by)
     split = ["_file", "_offset"]
     splits = summarise(lines, ["object_key", *split], line_count="count(*)", last_serial="max(_serial)")
+    # The added blank lines, whose offset is negative, come after all parts of their object.
+    in_object = "_offset < 0, _file, _offset"
     shifts = project(
         splits,
         *split,
-        _id_shift="sum(line_count) OVER (ORDER BY object_key, _file, _offset) - last_serial",
-        _number_shift="sum(line_count) OVER (PARTITION BY object_key ORDER BY _file, _offset) - last_serial",
+        _id_shift=f"sum(line_count) OVER (ORDER BY object_key, {in_object}) - last_serial",
+        _number_shift=f"sum(line_count) OVER (PARTITION BY object_key ORDER BY {in_object}) - last_serial",
     )
     shifted = join_dimension(lines, checkpoint(shifts), split, "inner")
     kept = [column for column in lines.columns if not column.startswith("_")]

@@ -6,12 +6,13 @@ Files are never changed or removed. A store takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import CommitConflict, InvalidRequest
@@ -33,13 +34,15 @@ Parts = dict[str, int]
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PART_NAME = re.compile("[0-9a-f]{32}")
+
 
 class StoreVersion:
     """The tables as one commit left them. `marks` holds the bookmarks that jobs committed with their rows."""
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
         self.spark = spark
-        self.marks: dict[str, int] = manifest["marks"]
+        self.marks: dict[str, int | str] = manifest["marks"]
         self._folder = folder
         self._tables: dict[str, dict] = manifest["tables"]
 
@@ -50,13 +53,14 @@ class StoreVersion:
         return name in self._tables
 
     def schema(self, name: str) -> StructType:
-        if not self.exists(name):
-            raise InvalidRequest(f"no table {name!r} in {self._folder.uri}")
-        return StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._table(name)["schema"])
 
     def columns(self, name: str) -> list[str]:
         return self.schema(name).names
 
+    def epoch(self, name: str) -> str:
+        return self._table(name)["epoch"]
+
     def parts(self, name: str) -> Parts:
         """Empty if the table is missing or was emptied."""
         return dict(self._tables[name]["parts"]) if self.exists(name) else {}
@@ -68,6 +72,18 @@ class StoreVersion:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.parts(name))
 
+    def greatest(self, name: str, *values: str) -> Row | None:
+        """The maximum of each expression, which must not be null. None if the table is missing or empty."""
+        if not self.parts(name):
+            return None
+        found = self.read(name).selectExpr(*(f"max({value})" for value in values)).first()
+        return None if found[0] is None else found
+
+    def _table(self, name: str) -> dict:
+        if not self.exists(name):
+            raise InvalidRequest(f"no table {name!r} in {self._folder.uri}")
+        return self._tables[name]
+
     def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
         paths = [escape_glob(part if ":/" in part else self._folder.uri_of(part)) for part in parts]
         if not paths:
@@ -98,6 +114,9 @@ class Transaction(StoreVersion):
         if self.exists(name):
             self._set(name, self.schema(name), {})
 
+    def drop(self, name: str) -> None:
+        self._tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._set(name, rows.schema, self._write(name, rows))
@@ -134,6 +153,7 @@ class Transaction(StoreVersion):
 
     def rewrite(self, name: str, parts: Parts, affected: Transform, change: Transform) -> None:
         """Pass through `change` those files of the table's `parts` in which the filter `affected` finds a row."""
+        self._begin_epoch(name)
         if self.is_small(parts):
             self._transform(name, list(parts), change)
             return
@@ -147,6 +167,8 @@ class Transaction(StoreVersion):
         rows = self._with_files(name, self.parts(name))
         per_file = summarise(rows, ["_file"], doomed=f"count_if({condition})", held="count(*)")
         hits = per_file.where("doomed > 0").collect()
+        if hits:
+            self._begin_epoch(name)
         files = dict(zip(self._single_out(name, [hit["_file"] for hit in hits]), hits, strict=True))
         self._exchange(name, [file for file, hit in files.items() if hit.doomed == hit.held], {})
         mixed = [file for file, hit in files.items() if hit.doomed < hit.held]
@@ -199,6 +221,10 @@ class Transaction(StoreVersion):
 
     def _set(self, name: str, schema: StructType, parts: Parts) -> None:
         self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
+        self._begin_epoch(name)
+
+    def _begin_epoch(self, name: str) -> None:
+        self._tables[name]["epoch"] = uuid.uuid4().hex
 
 
 class TableStore:
@@ -244,10 +270,10 @@ class TableStore:
     def unused_paths(self) -> Iterator[str]:
         """What the latest version no longer reads. Once no job is running, removing it frees the space."""
         version = self.current()
-        for name in filter(self.folder.exists, version.names()):
+        for name in (entry.name for entry in self.folder.entries() if entry.is_folder):
             parts = version.parts(name)
             partly_used = {part.rpartition("/")[0] for part in parts}
-            for folder in (f"{name}/{entry.name}" for entry in self.folder.entries(name)):
+            for folder in (f"{name}/{e.name}" for e in self.folder.entries(name) if _PART_NAME.fullmatch(e.name)):
                 if folder not in partly_used:
                     yield self.folder.uri_of(folder)
                 elif f"{folder}/" not in parts:

@@ -22,9 +22,12 @@ class Tables(Protocol):
     def columns(self, name: str) -> list[str]:
         """The columns that the stored table really has."""
 
+    def epoch(self, name: str) -> str:
+        """A label that stays the same for as long as rows are only added to the table."""
+
 
 class ParquetFolder:
-    """Read-only source tables, each a file or folder called NAME.parquet."""
+    """Read-only source tables, each a file or folder called NAME.parquet. They are taken to only ever grow."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
@@ -53,6 +56,9 @@ class ParquetFolder:
         # A stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         return reader.parquet(self.folder.pattern_of(table if self.folder.is_folder(table) else f"{{{table}}}"))
 
+    def epoch(self, name: str) -> str:
+        return self.uri_of(name)
+
     def exists(self, name: str) -> bool:
         return self.folder.exists(f"{name}.parquet")
 

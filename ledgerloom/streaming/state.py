@@ -1,5 +1,7 @@
 """Streams that keep one stored row per key. The table is the state: each micro-batch is merged into it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from ledgerloom.models import staging
 from ledgerloom.models.customers import complete_history, customer_states
 from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import with_parent
-from ledgerloom.plans.incremental import merge_latest
+from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Transaction
 from ledgerloom.streaming.sink import StoreSink
@@ -26,9 +28,10 @@ _EVENT_COLUMNS = (
 
 def track_transactions(raw_transactions: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep each transaction's latest version. An older version that arrives later replaces nothing."""
+    winners = replace(TRANSACTION_WINNERS, table=TRANSACTION_STATE)
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        merge_latest(transaction, TRANSACTION_STATE, staging.latest_transactions(batch))
+        winners.merge(transaction, winners.pick(batch))
 
     return sink.merge(raw_transactions, TRANSACTION_STATE, merge)
 

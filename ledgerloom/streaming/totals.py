@@ -1,5 +1,7 @@
 """Streams that keep running figures per slot or day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,14 +12,14 @@ from ledgerloom.models import finance, staging
 from ledgerloom.models.transactions import transaction_facts
 from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension, with_parent
-from ledgerloom.plans.incremental import merge_latest
+from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import StoreVersion, Transaction
 from ledgerloom.streaming.sink import StoreSink
 
 SLOT_ACTIVITY = "live_slot_activity"
 DAILY_ACTIVITY = "live_daily_activity"
-FINANCE_SUMS = "live_finance_sums"
+FINANCE_KPIS = "live_finance_kpis"
 FINANCE_CONTRIBUTIONS = "live_finance_contributions"
 
 
@@ -56,32 +58,32 @@ def estimate_daily_activity(raw_product_events: DataFrame, sink: StoreSink) -> S
 
 
 def track_finance_kpis(raw_transactions: DataFrame, accounts: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Keep the sums behind the daily finance figures, against the staged accounts as they are at the start.
+    """Keep the daily finance figures and the sums behind them, against the accounts staged at the start.
 
     When a new version of a transaction wins, its predecessor's contribution is withdrawn and its own is added.
     No day is ever added up again from its transactions.
     """
     holding = ["account_id", "customer_id"]
     holdings = checkpoint(project(accounts, *holding, is_counted="true"))
+    winners = replace(TRANSACTION_WINNERS, table=FINANCE_CONTRIBUTIONS)
 
     def contribution(versions: DataFrame, sign: int) -> DataFrame:
         return project(finance.kpi_sums(transaction_facts(versions.where("is_counted"))), "*", sign=str(sign))
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         before = sink.store.current()
-        arrivals = join_dimension(staging.latest_transactions(batch), holdings, holding)
-        winners = merge_latest(transaction, FINANCE_CONTRIBUTIONS, arrivals)
-        terms = [contribution(winners, 1)]
-        if before.exists(FINANCE_SUMS):
-            beaten = with_parent(before.read(FINANCE_CONTRIBUTIONS), winners, ["transaction_id"])
-            terms += [contribution(beaten, -1), project(before.read(FINANCE_SUMS), "*", sign="1")]
+        newer = winners.merge(transaction, join_dimension(winners.pick(batch), holdings, holding))
+        terms = [contribution(newer, 1)]
+        if before.exists(FINANCE_KPIS):
+            beaten = with_parent(before.read(FINANCE_CONTRIBUTIONS), newer, ["transaction_id"])
+            terms += [contribution(beaten, -1), project(before.read(FINANCE_KPIS), "*", sign="1")]
         added = {name: f"sum(sign * {name})" for name in finance.KPI_SUMS}
-        sums = summarise(union_all(terms), finance.DAY_AND_CURRENCY, **added)
-        transaction.replace(FINANCE_SUMS, sums.where("transactions > 0"))
+        sums = summarise(union_all(terms, fill_missing=True), finance.DAY_AND_CURRENCY, **added)
+        transaction.replace(FINANCE_KPIS, finance.with_kpis(sums.where("transactions > 0")))
 
-    return sink.merge(raw_transactions, FINANCE_SUMS, merge)
+    return sink.merge(raw_transactions, FINANCE_KPIS, merge)
 
 
 def live_finance_kpis(stored: StoreVersion) -> DataFrame:
     """The daily finance figures as `track_finance_kpis` has them so far."""
-    return finance.kpis_from_sums(stored.read(FINANCE_SUMS))
+    return stored.read(FINANCE_KPIS).drop(*finance.KPI_SUMS)
