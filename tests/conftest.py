@@ -6,6 +6,7 @@ import pytest
 from ledgerloom.session import start_session
 from ledgerloom.sources.store import TableStore
 from tests.dirty_bank import write_dirty_bank
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +49,18 @@ def sample_bank() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_bank() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def dirty_bank(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("dirty bank")
+    folder = tmp_path_factory.mktemp("dirty") / "a bank"
     write_dirty_bank(folder)
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_bank", "dirty_bank"])
-def bank(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def empty_bank(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

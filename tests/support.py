@@ -18,11 +18,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerloom.domains import Domain
+from ledgerloom.domains import DOMAINS, Domain
+from ledgerloom.operators.sequences import MIN_PIECE_ROWS_SETTING
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
+from ledgerloom.sources.store import SMALL_TABLE_BYTES_SETTING
 from ledgerloom.specs import spec_files, spec_sql
 
+# Sends small tables down the paths of large ones: no broadcasts, cut groups and file-by-file rewrites.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_PIECE_ROWS_SETTING: 2, SMALL_TABLE_BYTES_SETTING: 0}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -151,3 +156,29 @@ def stopping_before_commit() -> Iterator[None]:
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+def sound_batch(batch_id: str) -> dict[str, list[dict]]:
+    """Six objects of one made-up record each, which refer to each other and pass every check."""
+    moment = f"{date.fromisoformat(batch_id[:8])}T00:00:00Z"
+    customer = {"customer_id": f"C{batch_id[:8]}"}
+    holding = {**customer, "account_id": f"A{batch_id[:8]}"}
+    merchant = {"merchant_id": f"M{batch_id[:8]}"}
+    records = [
+        {**customer, "signup_channel": "organic", "created_at": moment},
+        {**holding, "account_type": "plus"},
+        {**merchant, "risk_tier": "low"},
+        {
+            **holding, **merchant, "transaction_id": f"t{batch_id}", "transaction_type": "deposit", "amount": 12.5,
+            "currency": "eur", "status": "completed", "transaction_timestamp": moment,
+        },
+        {
+            **holding, "event_id": f"e{batch_id}", "event_name": "signup_completed", "event_timestamp": moment,
+            "event_properties": {},
+        },
+        {
+            **customer, "kyc_application_id": f"k{batch_id}", "kyc_status": "pending", "kyc_level": "basic",
+            "document_type": "passport", "review_channel": "manual", "reviewer_type": "system", "risk_score": 5,
+        },
+    ]
+    return {object_key(domain, batch_id): [record] for domain, record in zip(DOMAINS, records, strict=True)}
