@@ -10,12 +10,12 @@ from ledgerloom.sources.tables import ParquetFolder
 
 def onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each registered customer went on, in order, to identity submission, approval and an active account."""
-    return journeys.onboarding_funnel(open_models(spark, data_dir).events_export)
+    return journeys.onboarding_funnel(open_models(spark, data_dir).export_timeline())
 
 
 def usage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered conversion from an activated account to using a feature to a completed transaction."""
-    return journeys.conversion_funnel(open_models(spark, data_dir).events_export)
+    return journeys.conversion_funnel(open_models(spark, data_dir).export_timeline())
 
 
 def journey_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:

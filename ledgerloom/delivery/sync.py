@@ -1,5 +1,6 @@
 """Sending pending events and logging the outcome. An event is sent until one attempt is logged as a success."""
 
+import math
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -84,8 +85,9 @@ def send_backlog(
         request_number=f"(place - 1) DIV {size} + 1",
         position=f"int((place - 1) % {size} + 1)",
     )
-    queue = checkpoint(queue)
-    request_count = queue.selectExpr("coalesce(max(request_number), 1)").first()[0]
+    request_count = max(math.ceil(queue.count() / size), 1)
+    if request_count > step:
+        queue = checkpoint(queue)
     senders = min(delivery.senders or store.spark.sparkContext.defaultParallelism, request_count)
     sent = []
     for done in range(0, request_count, step):

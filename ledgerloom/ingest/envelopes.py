@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row
@@ -88,8 +89,8 @@ def wrap(records: DataFrame, envelope: Envelope) -> DataFrame:
     )
 
 
-def append_new(transaction: Transaction, rows: DataFrame) -> DataFrame:
-    """Append the envelope rows that aren't stored yet, each once, and return them with their `table_name`."""
+def append_records(transaction: Transaction, rows: DataFrame, skip_stored: bool = True) -> DataFrame:
+    """Append envelope rows to their raw tables, each record once, and return them with their `table_name`."""
     for domain in DOMAINS:
         transaction.create_if_missing(domain.raw_table, raw_schema(domain))
     per_domain = summarise(
@@ -100,7 +101,7 @@ def append_new(transaction: Transaction, rows: DataFrame) -> DataFrame:
         first_line="min(line_id)",
         last_line="max(line_id)",
     ).collect()
-    appended = concurrently(rows.sparkSession, lambda extent: _append_domain(transaction, rows, extent), per_domain)
+    appended = concurrently(rows.sparkSession, partial(_append_domain, transaction, rows, skip_stored), per_domain)
     return union_all(appended or [from_rows(transaction.spark, [], _APPENDED)])
 
 
@@ -108,13 +109,14 @@ def restart_ids(transaction: Transaction, domain: Domain) -> None:
     transaction.marks[_last_id_mark(domain)] = 0
 
 
-def _append_domain(transaction: Transaction, rows: DataFrame, extent: Row) -> DataFrame:
+def _append_domain(transaction: Transaction, rows: DataFrame, skip_stored: bool, extent: Row) -> DataFrame:
     domain = domain_named(extent.domain)
     table = transaction.read(domain.raw_table)
-    # Keys sort by date, so this range lets Parquet skip the files of all other loads.
-    nearby = table.where(f"source_object_key BETWEEN {literal(extent.first_key)} AND {literal(extent.last_key)}")
-    distinct = first_per_key(rows.where(f"domain = '{domain.name}'"), RECORD_KEY, ["line_id"])
-    new = distinct.join(nearby.selectExpr(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
+    new = first_per_key(rows.where(f"domain = '{domain.name}'"), RECORD_KEY, ["line_id"])
+    if skip_stored:
+        # Keys sort by date, so this range lets Parquet skip the files of all other loads.
+        nearby = table.where(f"source_object_key BETWEEN {literal(extent.first_key)} AND {literal(extent.last_key)}")
+        new = new.join(nearby.selectExpr(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
 
     mark = _last_id_mark(domain)
     if mark not in transaction.marks:

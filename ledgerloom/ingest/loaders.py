@@ -1,7 +1,7 @@
 """The ways of loading landed objects into the raw tables.
 
-Every loader commits once, so a stop leaves nothing half done, and skips records that are stored already, so it
-can be run again at any time. Each attempt on an object, refused or not, becomes a row of the ingestion log.
+Every loader commits once, so a stop leaves nothing half done, and skips or replaces what is stored already,
+so it can be run again at any time. Each attempt on an object, refused or not, becomes a row of the ingestion log.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from ledgerloom.domains import CUSTOMERS, DOMAINS, Domain
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.payload import text
 from ledgerloom.functions.sql import listed, literal, matches, one_of
-from ledgerloom.ingest.envelopes import Envelope, append_new, prepare, wrap
+from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import derive, project, summarise, union_all
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.quality.integrity import batch_integrity, batch_verdicts
@@ -107,7 +107,7 @@ def reload_batches(
     before = store.current()
     with store.transaction() as after:
         concurrently(store.spark, lambda domain: after.delete(domain.raw_table, is_replaced), DOMAINS)
-        _load(after, lines, objects, envelope, started_at)
+        _load(after, lines, objects, envelope, started_at, skip_stored=False)
 
     rows = union_all(
         project(version.read(domain.raw_table), "batch_id", table_name=f"'{domain.raw_table}'", is_old=is_old)
@@ -232,11 +232,16 @@ def _choose_object(landing: LandingFolder, domain: Domain, key: str) -> str | No
 
 
 def _load(
-    transaction: Transaction, lines: DataFrame, objects: DataFrame, envelope: Envelope, started_at: datetime
+    transaction: Transaction,
+    lines: DataFrame,
+    objects: DataFrame,
+    envelope: Envelope,
+    started_at: datetime,
+    skip_stored: bool = True,
 ) -> Load:
     """Append the records of the objects that have no `error_message`, and log every object."""
     accepted = with_parent(lines.where("NOT is_blank"), objects.where("error_message IS NULL"), ["object_key"])
-    appended = append_new(transaction, wrap(accepted, envelope))
+    appended = append_records(transaction, wrap(accepted, envelope), skip_stored)
     counts = summarise(appended, ["source_object_key AS object_key"], inserted="count(*)")
     attempts = project(
         objects.join(counts, "object_key", "left"),

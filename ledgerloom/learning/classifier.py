@@ -92,7 +92,8 @@ def _fit(problem: Problem, examples: DataFrame, row_count: int) -> PipelineModel
     # Half an example of each outcome makes the fit defined however few rows there are.
     smoothing = from_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / (row_count + 1), standardization=False, maxIter=60, tol=1e-5
+        weightCol="weight", regParam=_PRIOR_PRECISION / (row_count + 1), standardization=False, tol=1e-4
     )
-    fitted = regression.fit(hasher.transform(union_all([cells, smoothing], fill_missing=True)))
+    weighted = checkpoint(union_all([cells, smoothing], fill_missing=True).hint("rebalance"))
+    fitted = regression.fit(hasher.transform(weighted))
     return PipelineModel([extractor, hasher, fitted])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.canonical import json_object
 from ledgerloom.functions.payload import read_payload, text
 from ledgerloom.functions.sql import listed, one_of, translate
-from ledgerloom.operators.frames import project, summarise, union_all
+from ledgerloom.operators.frames import derive, project, summarise, union_all
 
 # The exported name of each product event. Events that aren't listed stay in the warehouse.
 PRODUCT_MILESTONES = {
@@ -33,23 +33,20 @@ ALLOWED_PROPERTIES = (
 )
 
 
-def product_milestones(events: DataFrame) -> DataFrame:
-    """The exportable product events, with each property in a column of its own."""
-    wanted = events.where(f"{one_of('event_name', PRODUCT_MILESTONES)} AND event_timestamp IS NOT NULL")
-    return read_payload(
-        wanted.withColumnRenamed("event_properties", "payload"),
-        ["platform", "feature_name", "session_id", "account_id"],
+def _product_milestones(events: DataFrame) -> DataFrame:
+    """The product events that are exported, under their exported names."""
+    return derive(
+        events.where(f"{one_of('event_name', PRODUCT_MILESTONES)} AND event_timestamp IS NOT NULL"),
         source_event_id="event_id",
+        raw_event_name="event_name",
         event_name=translate("event_name", PRODUCT_MILESTONES),
         distinct_id="customer_id",
         event_time="event_timestamp",
         event_source="'stg_product_events'",
-        raw_event_name="event_name",
-        **{name: text(name) for name in ("channel", "account_type", "product_area", "country")},
     )
 
 
-def kyc_milestones(applications: DataFrame) -> DataFrame:
+def _kyc_milestones(applications: DataFrame) -> DataFrame:
     """Each application's submission and, once it is approved or rejected, its decision."""
     decision = translate("kyc_status", KYC_DECISIONS)
     return project(
@@ -66,7 +63,7 @@ def kyc_milestones(applications: DataFrame) -> DataFrame:
     ).where("event_name IS NOT NULL AND event_time IS NOT NULL")
 
 
-def as_exported(milestones: DataFrame) -> DataFrame:
+def _as_exported(milestones: DataFrame) -> DataFrame:
     """Give milestones their JSON context and an insert id, by which the receiver recognises a resent event."""
     identity = ["source_event_id", "event_name", "distinct_id", "string(event_time) || '+00'", "event_source"]
     return project(
@@ -81,8 +78,20 @@ def as_exported(milestones: DataFrame) -> DataFrame:
     )
 
 
+def export_product_events(events: DataFrame) -> DataFrame:
+    milestones = _product_milestones(events).withColumnRenamed("event_properties", "payload")
+    nested = {name: text(name) for name in ("channel", "account_type", "product_area", "country")}
+    return _as_exported(read_payload(milestones, milestones.columns, **nested))
+
+
 def events_export(events: DataFrame, applications: DataFrame) -> DataFrame:
-    return union_all([as_exported(product_milestones(events)), as_exported(kyc_milestones(applications))])
+    return union_all([export_product_events(events), _as_exported(_kyc_milestones(applications))])
+
+
+def export_timeline(events: DataFrame, applications: DataFrame) -> DataFrame:
+    """Who did what and when in the export, for readers that can spare the cost of its context."""
+    sources = (_product_milestones(events), _kyc_milestones(applications))
+    return union_all(milestones.selectExpr("distinct_id", "event_name", "event_time") for milestones in sources)
 
 
 def export_properties(exported: DataFrame) -> DataFrame:

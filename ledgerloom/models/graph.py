@@ -1,6 +1,6 @@
 """Which model reads which. Asking `Models` for one plans it together with everything it needs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 from enum import StrEnum
 from threading import Lock
@@ -95,7 +95,7 @@ class Models:
         """Whether the model's rows are kept, so that reading it costs only a scan."""
         return False
 
-    # The cheapest stand-ins for staging models. Candidates may include orphans, for readers that join the parent
+    # The cheapest stand-ins for some models. Candidates may include orphans, for readers that join the parent
     # anyway, and events may lack their properties.
 
     def known_customers(self) -> DataFrame:
@@ -118,6 +118,9 @@ class Models:
             return self.stg_product_events
         return staging.stage_product_events(self.candidate_events(), self.known_customers())
 
+    def export_timeline(self) -> DataFrame:
+        return export.export_timeline(self.plain_events(), self.stg_kyc_applications)
+
     @Model(Layer.STAGING, "customer_id")
     def stg_customers(self) -> DataFrame:
         return staging.stage_customers(self.raw("raw_customers"))
@@ -301,11 +304,15 @@ class Models:
 MODELS: dict[str, Model] = {name: value for name, value in vars(Models).items() if isinstance(value, Model)}
 
 
-class StagedModels(Models):
-    """For work that reads the staging models several times: each is computed once, so its JSON is parsed once."""
+class SharedModels(Models):
+    """For work that reads some models several times: the `shared` ones are computed once, when first needed."""
+
+    def __init__(self, sources: Tables, shared: Collection[str], as_of: datetime | None = None):
+        super().__init__(sources, as_of)
+        self._shared = shared
 
     def has_table(self, name: str) -> bool:
-        return MODELS[name].layer is Layer.STAGING
+        return name in self._shared
 
     def resolve(self, model: Model) -> DataFrame:
         rows = model.plan(self)

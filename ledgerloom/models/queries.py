@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import REPORTING_TIME
 from ledgerloom.models import customers, export, staging
-from ledgerloom.models.graph import StagedModels, open_models
+from ledgerloom.models.graph import SharedModels, open_models
 from ledgerloom.sources.tables import ParquetFolder
 
 
@@ -103,7 +103,8 @@ def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its owner and each of its transactions, including accounts that have none."""
-    return StagedModels(ParquetFolder(spark, data_dir)).customer_account_summary
+    models = SharedModels(ParquetFolder(spark, data_dir), ["stg_accounts", "customer_accounts", "stg_transactions"])
+    return models.customer_account_summary
 
 
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,4 +204,4 @@ def events_export_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and time span of the exported events by name, to look over before they are sent."""
-    return export.export_summary(open_models(spark, data_dir).events_export)
+    return export.export_summary(open_models(spark, data_dir).export_timeline())

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import REPORTING_TIME
-from ledgerloom.models.graph import StagedModels, open_models
+from ledgerloom.models.graph import Layer, SharedModels, models_in, open_models
 from ledgerloom.quality import freshness, integrity, raw_reports, suite
 from ledgerloom.quality.assertions import assertion_failures
 from ledgerloom.quality.data_tests import failing_values, run_tests
@@ -70,13 +70,15 @@ def batch_number_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_not_null_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null and uniqueness tests on the columns that joins and reports depend on."""
-    results = run_tests(spark, StagedModels(ParquetFolder(spark, data_dir)).relation, suite.ESSENTIAL_TESTS)
+    models = SharedModels(ParquetFolder(spark, data_dir), models_in(Layer.STAGING))
+    results = run_tests(spark, models.relation, suite.ESSENTIAL_TESTS)
     return results.selectExpr("model", "column_name", "test_name", "failures", "passed")
 
 
 def test_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether staged codes are in their lookup lists and references reach their parents."""
-    results = run_tests(spark, StagedModels(ParquetFolder(spark, data_dir)).relation, suite.RELATIONSHIP_TESTS)
+    models = SharedModels(ParquetFolder(spark, data_dir), ["stg_customers", "stg_accounts", "stg_transactions"])
+    results = run_tests(spark, models.relation, suite.RELATIONSHIP_TESTS)
     return results.selectExpr("model", "column_name", "failures", "distinct_values", "passed")
 
 
@@ -92,4 +94,5 @@ def test_business_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_test_suite(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The outcome of every declared test, from sources to marts. `suite.require_passed` makes a gate of it."""
-    return suite.run_suite(StagedModels(ParquetFolder(spark, data_dir), as_of), TableStore.temporary(spark))
+    models = SharedModels(ParquetFolder(spark, data_dir), [*models_in(Layer.STAGING), "transactions_enriched"], as_of)
+    return suite.run_suite(models, TableStore.temporary(spark))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.delivery.payloads import pending_events
 from ledgerloom.delivery.sync import Delivery, read_log, send_backlog
-from ledgerloom.models.export import as_exported, product_milestones
+from ledgerloom.models.export import export_product_events
 from ledgerloom.models.staging import event_versions
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.operators.versions import first_per_key
@@ -24,7 +24,7 @@ def deliver_events(
     customers = checkpoint(customers.selectExpr("customer_id"))
 
     def deliver(batch: DataFrame, _: int) -> None:
-        exported = as_exported(product_milestones(with_parent(event_versions(batch), customers, ["customer_id"])))
+        exported = export_product_events(with_parent(event_versions(batch), customers, ["customer_id"]))
         events = checkpoint(first_per_key(exported, ["insert_id"], ["event_properties"]))
         logged = with_parent(read_log(sink.store), events, ["insert_id"])
         send_backlog(pending_events(events, logged, delivery.start), sink.store, delivery)

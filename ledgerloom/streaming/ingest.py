@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.ingest.envelopes import Envelope, append_new, prepare, wrap
+from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import derive, project, summarise, union_all
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import StoreVersion, Transaction
@@ -29,7 +29,7 @@ def ingest_lines(lines: DataFrame, sink: StoreSink, origin: str, name: str = "la
         prepared = derive(prepare(batch, line_text="payload"), line_text="nvl2(problem, line_text, NULL)")
         prepared = checkpoint(prepared, "domain")
         envelope = Envelope(origin, datetime.now(UTC), surrogate_ids=True, records_name_batch=True)
-        appended = append_new(transaction, wrap(prepared.where("verdict = 'ok' AND problem IS NULL"), envelope))
+        appended = append_records(transaction, wrap(prepared.where("verdict = 'ok' AND problem IS NULL"), envelope))
         bad = prepared.where("problem IS NOT NULL").selectExpr("line_id", "object_key", "line_text", "problem")
         transaction.upsert(QUARANTINE, bad, ["object_key", "line_id"])
         outcomes = [

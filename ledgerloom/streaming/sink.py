@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.session import configure
 from ledgerloom.sources.store import TableStore, Transaction
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StoreSink:
@@ -36,19 +33,13 @@ class StoreSink:
         return self.start(rows, name, apply_once)
 
     def upsert(self, totals: DataFrame, table: str, key: list[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation. Its state goes on disk, since it never expires."""
+        """Keep a table equal to a streaming aggregation. Writing the same totals twice does no harm."""
 
         def upsert_changes(batch: DataFrame, _: int) -> None:
             with self.store.transaction() as transaction:
                 transaction.upsert(table, batch, key)
 
-        settings = self.store.spark.conf
-        provider = settings.get(_STATE_STORE_SETTING)
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return self.start(totals, table, upsert_changes)
-        finally:
-            settings.set(_STATE_STORE_SETTING, provider)
+        return self.start(totals, table, upsert_changes)
 
     def start(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch to `handle`. After a stop, the last one may be handed over again."""

@@ -11,32 +11,48 @@ from ledgerloom.functions.times import batch_id_of, slot_start
 from ledgerloom.models import finance, staging
 from ledgerloom.models.transactions import transaction_facts
 from ledgerloom.operators.frames import project, summarise, union_all
-from ledgerloom.operators.joins import join_dimension, with_parent
+from ledgerloom.operators.joins import join_dimension, with_parent, without_parent
 from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import StoreVersion, Transaction
 from ledgerloom.streaming.sink import StoreSink
 
 SLOT_ACTIVITY = "live_slot_activity"
+COUNTED_EVENTS = "live_slot_events"
 DAILY_ACTIVITY = "live_daily_activity"
 FINANCE_KPIS = "live_finance_kpis"
 FINANCE_CONTRIBUTIONS = "live_finance_contributions"
 
 
 def count_slot_activity(raw_product_events: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Count events by name in the 20-minute slot in which they happened. An exact redelivery counts once."""
+    """Count events by name in the 20-minute slot in which they happened. An exact redelivery counts once.
+
+    The events counted so far are kept in a table. Streaming `dropDuplicates` would do without it, but sends
+    every copy of an event to the same task.
+    """
     key = ["slot_start", "event_name"]
-    events = staging.event_versions(raw_product_events, with_properties=False).where("event_timestamp IS NOT NULL")
-    distinct = events.selectExpr("event_id", "event_name", "event_timestamp").dropDuplicates()
-    slotted = project(distinct, "event_name", slot_start=slot_start("event_timestamp"))
-    slots = project(
-        summarise(slotted, key, events="count(*)"),
-        *key,
-        dt="date(slot_start)",
-        batch_id=batch_id_of("slot_start"),
-        event_count="events",
-    )
-    return sink.upsert(slots, SLOT_ACTIVITY, key)
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        events = staging.event_versions(batch, with_properties=False).where("event_timestamp IS NOT NULL")
+        arrivals = events.selectExpr("struct(event_id, event_name, event_timestamp) AS event").distinct()
+        if transaction.exists(COUNTED_EVENTS):
+            arrivals = checkpoint(arrivals)
+            repeats = with_parent(transaction.read(COUNTED_EVENTS), arrivals, ["event"])
+            arrivals = without_parent(arrivals, repeats, ["event"])
+        new = transaction.append(COUNTED_EVENTS, arrivals).selectExpr("event.*")
+        terms = [project(new, "event_name", slot_start=slot_start("event_timestamp"), event_count="1L")]
+        if transaction.exists(SLOT_ACTIVITY):
+            terms.append(transaction.read(SLOT_ACTIVITY))
+        slots = summarise(
+            union_all(terms, fill_missing=True),
+            key,
+            dt="date(slot_start)",
+            batch_id=batch_id_of("slot_start"),
+            event_count="sum(event_count)",
+        )
+        transaction.replace(SLOT_ACTIVITY, slots)
+
+    return sink.merge(raw_product_events, SLOT_ACTIVITY, merge)
 
 
 def estimate_daily_activity(raw_product_events: DataFrame, sink: StoreSink) -> StreamingQuery:

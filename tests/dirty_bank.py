@@ -197,7 +197,7 @@ def _object_lines(chance: random.Random, domain: Domain, flaw: str | None) -> li
 
 
 def _landing_lines(chance: random.Random, raw: dict[str, list[dict]]) -> list[dict]:
-    """Also puts half of the first batch into the raw tables, as a load that stopped would have."""
+    """Also puts half of the first batch into the raw tables, one row of each under another batch id."""
     flaws = {
         **{(place, domain.name): "values" for place in (1, 2) for domain in DOMAINS},
         (3, "merchants"): "absent",
@@ -218,6 +218,7 @@ def _landing_lines(chance: random.Random, raw: dict[str, list[dict]]) -> list[di
             raw_row(domain, 6000 + place, json.loads(line), batch_id=LANDED_BATCHES[0])
             for place, line in enumerate(half)
         ]
+        raw[domain.raw_table][-1]["batch_id"] = LOADED_BATCHES[0]
     objects |= {
         "customers/by hand+100%/customers.jsonl": ['{"id": "C00007"}', '{"customer_uuid": "C00007"}', "{}", "{ }"],
         "customers/customers.jsonl": ['{"customer_id": null, "id": "7"}'],

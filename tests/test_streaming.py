@@ -120,4 +120,10 @@ def test_event_delivery(spark, run_roughly, dirty_bank, tmp_path):
     expected = rows_of(spec_result("stream_event_delivery", dirty_bank), "insert_id")
     assert received == {insert_id: 1 for (insert_id,) in expected}
     assert max(map(len, requests)) == 25
+    deliveries = dict(rows_of(spec_result("stream_event_dedup", dirty_bank), "event_id", "delivery_count"))
+    assert {line for request in requests for line in request} >= {
+        payload
+        for (payload,) in rows_of(spec_result("pending_event_payloads", dirty_bank), "payload")
+        if deliveries.get(json.loads(payload)["properties"]["source_event_id"]) == 1
+    }
     assert_as_specified(store.read(SYNC_LOG).where("response_code = 200"), "stream_event_delivery", dirty_bank)
