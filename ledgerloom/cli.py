@@ -6,6 +6,7 @@ Each function below is one command, and each of its parameters one of the `OPTIO
 import argparse
 import importlib
 import inspect
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -27,6 +28,7 @@ from ledgerloom.sources.landing import Batch, LandingFolder
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
+from ledgerloom.streaming.ingest import ingest_files
 from ledgerloom.streaming.jobs import STREAMS
 from ledgerloom.streaming.sink import StoreSink
 
@@ -54,7 +56,7 @@ OPTIONS = {
     "name": {"help": "name of a ready-made query"},
     "job": {"choices": list(STREAMS)},
     "interval": {"help": "keep running with micro-batches this far apart, such as '1 minute'"},
-    "statement": {"help": "Spark SQL over the models"},
+    "statement": {"help": "a query in Spark SQL"},
     "now": {"type": datetime.fromisoformat, "help": "the current time, UTC unless it has an offset"},
     "until": {"type": datetime.fromisoformat, "help": "ignore raw rows loaded after this time"},
     "start": {"type": datetime.fromisoformat, "help": "send no events from before this time"},
@@ -143,7 +145,7 @@ def list_files(landing: LandingFolder, prefix: str = "") -> None:
 
 @command
 def publish_lines(source: ParquetFolder, landing: LandingFolder) -> None:
-    """Write the records of a landing_lines table into a landing zone."""
+    """Write the records of a landing_lines table into a landing zone, except for objects that it has."""
     publish.publish_records(source.read("landing_lines"), landing)
     _show(publish.folder_manifest(landing))
 
@@ -282,14 +284,25 @@ def compact(store: TableStore) -> None:
 
 @command
 def stream(job: str, source: ParquetFolder, store: TableStore, interval: str | None = None) -> None:
-    """Run a stream over a source table, resuming where it last stopped."""
+    """Run a stream over a raw table, resuming where it last stopped."""
     STREAMS[job](source, StoreSink(store, interval)).awaitTermination()
 
 
+@command
+def stream_landing(landing: LandingFolder, raw: TableStore, interval: str | None = None) -> None:
+    """Load files as they land, line by line, resuming where the stream last stopped."""
+    ingest_files(landing, StoreSink(raw, interval)).awaitTermination()
+
+
 @command
 def sql(raw: TableStore, warehouse: TableStore, statement: str) -> None:
-    """Query the warehouse's models by name."""
-    WarehouseModels(raw.current(), warehouse.current()).register_views([name for name in MODELS if name in statement])
+    """Query the models and the tables of both stores, such as the logs, by name."""
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    sources, stored = raw.current(), warehouse.current()
+    for version in (sources, stored):
+        for table in mentioned.intersection(version.names()):
+            version.read(table).createOrReplaceTempView(table)
+    WarehouseModels(sources, stored).register_views(sorted(mentioned & MODELS.keys()))
     _show(warehouse.spark.sql(statement))
 
 

@@ -1,26 +1,43 @@
 """Writing records into a landing zone, in the layout that the loaders read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerloom.domains import DOMAINS, Domain
 from ledgerloom.functions.canonical import canonical_json
 from ledgerloom.ingest.triage import records
 from ledgerloom.operators.frames import summarise
-from ledgerloom.session import concurrently
+from ledgerloom.operators.joins import without_parent
+from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.landing import BATCH_KEY, LandingFolder
 
 
+def batch_writer(lines: DataFrame, domain: Domain) -> DataFrameWriter:
+    """A writer of the domain's ok lines as canonical JSON Lines, to be saved to the domain's folder.
+
+    In overwrite mode it replaces the folders of the batches that it has records for, and no others.
+    """
+    own = records(lines.where(f"startswith(object_key, '{domain.name}/')"), line_text="payload")
+    # Rebalancing gives a small batch one file and spreads a huge one over many.
+    batches = own.select(*BATCH_KEY, canonical_json("line_text").alias("line")).hint("rebalance", *BATCH_KEY)
+    writer = batches.write.format("text").partitionBy(*BATCH_KEY)
+    return writer.options(partitionOverwriteMode="dynamic", compression="none")
+
+
 def publish_records(lines: DataFrame, destination: LandingFolder) -> None:
-    """Write the ok lines as canonical JSON Lines. A batch folder that gets records is replaced; others stay."""
+    """Write every domain's ok lines. Publishing twice leaves the same records as publishing once.
+
+    In a temporary landing zone, a batch that is there already is replaced. In any other it is left as it is,
+    because the library removes no files but its own. Use `batch_writer` to replace a batch there.
+    """
+    mode = "overwrite" if destination.is_temporary else "append"
+    if mode == "append":
+        present = checkpoint(destination.files().selectExpr("object_key").distinct())
+        lines = without_parent(lines, present, ["object_key"])
 
-    def publish_domain(domain: Domain) -> None:
-        own = records(lines.where(f"startswith(object_key, '{domain.name}/')"), line_text="payload")
-        # Rebalancing gives a small batch one file and spreads a huge one over many.
-        batches = own.select(*BATCH_KEY, canonical_json("line_text").alias("line")).hint("rebalance", *BATCH_KEY)
-        writer = batches.write.partitionBy(*BATCH_KEY).options(partitionOverwriteMode="dynamic", compression="none")
-        writer.mode("overwrite").text(destination.folder.uri_of(domain.name))
+    def publish(domain: Domain) -> None:
+        batch_writer(lines, domain).mode(mode).save(destination.folder.uri_of(domain.name))
 
-    concurrently(destination.spark, publish_domain, DOMAINS)
+    concurrently(destination.spark, publish, DOMAINS)
 
 
 def folder_manifest(landing: LandingFolder) -> DataFrame:

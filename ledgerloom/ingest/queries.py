@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.defaults import BACKLOG_LOAD_TIME, LANDING_ORIGIN
 from ledgerloom.ingest import line_checks, publish, triage, validation
 from ledgerloom.ingest.envelopes import Envelope, prepare, wrap
-from ledgerloom.session import scratch_folder
 from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
@@ -66,6 +65,6 @@ def landing_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readable records into a temporary landing zone, and list what each folder then holds."""
-    destination = LandingFolder(spark, scratch_folder(spark, "landing"))
+    destination = LandingFolder.temporary(spark)
     publish.publish_records(_lines(spark, data_dir), destination)
     return publish.folder_manifest(destination)

@@ -14,9 +14,9 @@ from ledgerloom.domains import (
     TRANSACTIONS,
     Domain,
 )
-from ledgerloom.functions.canonical import canonical_json
 from ledgerloom.functions.payload import read_payload, text
 from ledgerloom.functions.sql import listed, literal
+from ledgerloom.ingest.envelopes import prepare
 from ledgerloom.ingest.line_checks import KYC_CHECKS, TIME_CHECKS, VALUE_CHECKS
 from ledgerloom.ingest.triage import records, triage
 from ledgerloom.models.staging import LAST_LOADED, LOAD_COLUMNS
@@ -109,20 +109,15 @@ def unowned_transactions(lines: DataFrame, raw_accounts: DataFrame) -> DataFrame
 
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:
-    """Ids on several lines of one object, and whether those lines really differ.
-
-    The repeated ids are found first, so that only their lines have to be made canonical.
-    """
-    keys = ["object_key", "business_id"]
-    counted = summarise(records(lines), keys, line_count="count(*)", first_line_id="min(line_id)")
-    repeats = join_dimension(records(lines, line_text="payload"), counted.where("line_count > 1"), keys, "inner")
-    return summarise(
-        repeats.withColumn("canonical", canonical_json("line_text")),
-        keys,
-        line_count="max(line_count)",
-        distinct_records="count(DISTINCT sha2(canonical, 256))",
-        first_line_id="max(first_line_id)",
-    ).selectExpr("*", "distinct_records > 1 AS is_conflict")
+    """Ids on several lines of one object, and whether those lines are really different records."""
+    counted = summarise(
+        prepare(lines).where("verdict = 'ok'"),
+        ["object_key", "business_id"],
+        line_count="count(*)",
+        distinct_records="count(DISTINCT raw_record_hash)",
+        first_line_id="min(line_id)",
+    )
+    return derive(counted.where("line_count > 1"), is_conflict="distinct_records > 1")
 
 
 def _missing_files(lines: DataFrame, expected: Batch | None = None) -> DataFrame:

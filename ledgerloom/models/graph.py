@@ -13,7 +13,7 @@ from ledgerloom.models import accounts, customers, export, finance, growth, prod
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.history import as_open_versions
 from ledgerloom.session import checkpoint, concurrently
-from ledgerloom.sources.lookups import LOOKUP_COLUMNS, as_lookup, code_list, lookup_table
+from ledgerloom.sources.lookups import LOOKUP_COLUMNS, code_list, lookup, lookup_table
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.tables import ParquetFolder, Tables
 
@@ -78,17 +78,17 @@ class Models:
     def visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"loaded_at <= {literal(self.loaded_until)}") if self.loaded_until else rows
 
-    def code_list(self, code_set: str) -> DataFrame:
-        return code_list(self.sources, code_set)
+    def lookup_source(self, code_set: str) -> Tables:
+        return self.sources
 
     def lookup(self, code_set: str) -> DataFrame:
-        return as_lookup(self.code_list(code_set), code_set)
+        return lookup(self.lookup_source(code_set), code_set)
 
     def relation(self, name: str) -> DataFrame:
         """A model, a lookup table or a raw table, by its name."""
-        code_sets = {lookup_table(code_set): code_set for code_set in LOOKUP_COLUMNS}
-        if name in code_sets:
-            return self.code_list(code_sets[name])
+        for code_set in LOOKUP_COLUMNS:
+            if name == lookup_table(code_set):
+                return code_list(self.lookup_source(code_set), code_set)
         return self.get(name) if name in MODELS else self.raw(name)
 
     def has_table(self, name: str) -> bool:

@@ -54,9 +54,8 @@ class WarehouseModels(Models):
             return self.transactions_enriched.selectExpr(*FACT_COLUMNS)
         return model.plan(self)
 
-    def code_list(self, code_set: str) -> DataFrame:
-        table = lookup_table(code_set)
-        return self.stored.read(table) if self.stored.exists(table) else super().code_list(code_set)
+    def lookup_source(self, code_set: str) -> Tables:
+        return self.stored if self.stored.exists(lookup_table(code_set)) else self.sources
 
     def register_views(self, names: Sequence[str] = tuple(MODELS)) -> None:
         """Make the models queryable by name in the session's SQL."""

@@ -51,7 +51,7 @@ class Winners:
             return transaction.replace(self.table, arrivals)
         key = [self.domain.id_field]
         ranks = transaction.read(self.table).selectExpr(*key, f"{self.rank} AS _to_beat")
-        if not transaction.is_small(transaction.parts(self.table)):
+        if transaction.size_of(self.table) > transaction.small_bytes:
             # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
             arrivals = checkpoint(arrivals)
             ranks = with_parent(ranks, arrivals, key)

@@ -29,12 +29,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings that can only be chosen when a session starts.
+# Tuning for the sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM doesn't compile longer methods, and the widest checks would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

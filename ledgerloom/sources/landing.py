@@ -13,7 +13,7 @@ from ledgerloom.functions.sql import literal, matches
 from ledgerloom.functions.times import DATE_PATTERN
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension
-from ledgerloom.session import checkpoint, configure
+from ledgerloom.session import checkpoint, configure, scratch_folder
 from ledgerloom.sources.files import Folder, escape_glob
 
 BATCH_KEY = ("dt", "batch_id")
@@ -22,6 +22,8 @@ _BATCH_ID = r"\d{8}_\d{4}"
 _OBJECT_KEY = rf"({'|'.join(d.name for d in DOMAINS)})/dt=({DATE_PATTERN})/batch_id=({_BATCH_ID})/\1\.jsonl"
 _URI_PREFIX = r"\A[^:/]+:(?://[^/]*)?"
 _PART_FILE = r"/part-\d[^/]*\z"
+_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,17 @@ class LandingFolder:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.origin = origin or self.folder.uri
+        self.is_temporary = False
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, origin: str | None = None) -> "LandingFolder":
+        """An empty landing zone in the shared scratch space."""
+        landing = cls(spark, scratch_folder(spark, "landing"), origin)
+        landing.is_temporary = True
+        return landing
 
     def files(self, prefix: str = "") -> DataFrame:
-        """The `key`, `size_bytes`, `last_modified` and `object_key` of the files whose key has the prefix."""
+        """The `key`, `size_bytes`, `last_modified` and `object_key` of the non-empty files under a key prefix."""
         below = prefix.rpartition("/")[0]
         if self.folder.exists(below):
             found = self._load("binaryFile", [escape_glob(self.folder.uri_of(below))])
@@ -95,15 +105,21 @@ class LandingFolder:
             text = self._load("text", paths)
         else:
             text = from_rows(self.spark, [], "_file string, _offset bigint, value string")
-        contents = project(text, "_file", "_offset", "value", _serial="monotonically_increasing_id()")
         names = from_rows(self.spark, [(file,) for file in text.inputFiles()], "_file string")
-        endings = project(names, "_file", _offset="-1L", value="''", _serial="0L")
-        keyed = derive(union_all([contents, endings]), _file=self._key_of("_file"))
-        return project(keyed, "_file", "_offset", "_serial", object_key=_object_of("_file"), line_text="value")
+        endings = project(names.coalesce(1), "_file", _offset="-1L", value="''")
+        return union_all(with_serials(self._as_lines(part)) for part in (text, endings))
+
+    def stream(self) -> DataFrame:
+        """The lines of files as they land. A file is read once, so one that is uploaded again isn't noticed."""
+        text = self.spark.readStream.options(**_READ_OPTIONS).text(escape_glob(self.folder.uri))
+        return self._as_lines(text.selectExpr("*", *_SPLIT))
 
     def _load(self, file_format: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup="true", lineSep="\n")
-        return project(reader.load(paths), "*", _file="_metadata.file_path", _offset="_metadata.file_block_start")
+        return self.spark.read.format(file_format).options(**_READ_OPTIONS).load(paths).selectExpr("*", *_SPLIT)
+
+    def _as_lines(self, text: DataFrame) -> DataFrame:
+        keyed = project(text, "_offset", _file=self._key_of("_file"), line_text="value")
+        return derive(keyed, object_key=_object_of("_file"))
 
     def _key_of(self, file_uri: str) -> str:
         depth = re.sub(_URI_PREFIX, "", self.folder.uri).rstrip("/").count("/")
@@ -116,6 +132,11 @@ def _object_of(file_key: str) -> str:
     return f"regexp_replace(regexp_replace({file_key}, {part_of_batch}, '$1/$2.jsonl'), {literal(_PART_FILE)}, '')"
 
 
+def with_serials(lines: DataFrame) -> DataFrame:
+    """Record the order in which a task read its lines, for `number_lines`."""
+    return derive(lines, _serial="monotonically_increasing_id()")
+
+
 def number_lines(lines: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows made from `LandingFolder.lines` once, and add `line_number` in the object and a `line_id`.
 

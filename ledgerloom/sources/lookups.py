@@ -1,12 +1,16 @@
 """The hand-kept lists that give codes their labels and properties."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import project
 from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.schemas import CODE_LIST
 from ledgerloom.sources.tables import Tables
 
+ALL_CODES = "reference_codes"
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 # For each list, the names under which the models know its columns. The code itself is named after the list.
 LOOKUP_COLUMNS = {
     "account_type": {"account_type_label": "code_label", "account_type_group": "code_group"},
@@ -42,14 +46,19 @@ def lookup_table(code_set: str) -> str:
 
 def code_list(tables: Tables, code_set: str) -> DataFrame:
     """One list as it is stored: in a table of its own, or with all the others in `reference_codes`."""
-    if tables.exists(lookup_table(code_set)):
-        return tables.read(lookup_table(code_set))
-    return tables.read("reference_codes").where(f"code_set = '{code_set}'").drop("code_set")
+    table = _table_with(tables, code_set)
+    codes = tables.read(table)
+    return codes.where(f"code_set = '{code_set}'").drop("code_set") if table == ALL_CODES else codes
+
+
+def lookup(tables: Tables, code_set: str) -> DataFrame:
+    """A list under the column names that the models join on, marked for broadcast if its table is small."""
+    named = project(code_list(tables, code_set), **{code_set: "code_value"}, **LOOKUP_COLUMNS[code_set])
+    return F.broadcast(named) if tables.size_of(_table_with(tables, code_set)) <= MAX_BROADCAST_BYTES else named
 
 
-def as_lookup(codes: DataFrame, code_set: str) -> DataFrame:
-    """A stored list under the column names that the models join on."""
-    return project(codes, **{code_set: "code_value"}, **LOOKUP_COLUMNS[code_set])
+def _table_with(tables: Tables, code_set: str) -> str:
+    return lookup_table(code_set) if tables.exists(lookup_table(code_set)) else ALL_CODES
 
 
 def read_code_files(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -65,9 +66,12 @@ class StoreVersion:
         """Empty if the table is missing or was emptied."""
         return dict(self._tables[name]["parts"]) if self.exists(name) else {}
 
-    def is_small(self, parts: Parts) -> bool:
-        limit = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return sum(parts.values()) <= limit
+    def size_of(self, name: str) -> int:
+        return sum(self.parts(name).values())
+
+    @cached_property
+    def small_bytes(self) -> int:
+        return int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.parts(name))
@@ -154,7 +158,7 @@ class Transaction(StoreVersion):
     def rewrite(self, name: str, parts: Parts, affected: Transform, change: Transform) -> None:
         """Pass through `change` those files of the table's `parts` in which the filter `affected` finds a row."""
         self._begin_epoch(name)
-        if self.is_small(parts):
+        if sum(parts.values()) <= self.small_bytes:
             self._transform(name, list(parts), change)
             return
         found = affected(self._with_files(name, parts)).selectExpr("_file").distinct().collect()
@@ -177,7 +181,7 @@ class Transaction(StoreVersion):
 
     def compact(self, name: str) -> None:
         """Merge the small parts that frequent loads leave behind."""
-        small = [part for part, size in self.parts(name).items() if self.is_small({part: size})]
+        small = [part for part, size in self.parts(name).items() if size <= self.small_bytes]
         if len(small) > 1:
             self._transform(name, small, lambda rows: rows.hint("rebalance"))
 

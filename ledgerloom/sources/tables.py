@@ -22,6 +22,9 @@ class Tables(Protocol):
     def columns(self, name: str) -> list[str]:
         """The columns that the stored table really has."""
 
+    def size_of(self, name: str) -> int:
+        """The bytes of the table's files."""
+
     def epoch(self, name: str) -> str:
         """A label that stays the same for as long as rows are only added to the table."""
 
@@ -56,6 +59,9 @@ class ParquetFolder:
         # A stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         return reader.parquet(self.folder.pattern_of(table if self.folder.is_folder(table) else f"{{{table}}}"))
 
+    def size_of(self, name: str) -> int:
+        return self.folder.size_of(f"{name}.parquet")
+
     def epoch(self, name: str) -> str:
         return self.uri_of(name)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import derive, project, summarise, union_all
 from ledgerloom.session import checkpoint
+from ledgerloom.sources.landing import LandingFolder, number_lines, with_serials
 from ledgerloom.sources.store import StoreVersion, Transaction
 from ledgerloom.streaming.sink import StoreSink
 
@@ -22,21 +23,20 @@ _COUNTS = {
 }
 
 
-def ingest_lines(lines: DataFrame, sink: StoreSink, origin: str, name: str = "landing") -> StreamingQuery:
-    """Append new records to the raw tables and quarantine bad lines. A new `name` replays from the start."""
+def ingest_files(landing: LandingFolder, sink: StoreSink, name: str = "landing_files") -> StreamingQuery:
+    """Watch a landing zone. A new `name` replays it from the start, which appends nothing twice."""
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        prepared = derive(prepare(batch, line_text="payload"), line_text="nvl2(problem, line_text, NULL)")
-        prepared = checkpoint(prepared, "domain")
-        envelope = Envelope(origin, datetime.now(UTC), surrogate_ids=True, records_name_batch=True)
-        appended = append_records(transaction, wrap(prepared.where("verdict = 'ok' AND problem IS NULL"), envelope))
-        bad = prepared.where("problem IS NOT NULL").selectExpr("line_id", "object_key", "line_text", "problem")
-        transaction.upsert(QUARANTINE, bad, ["object_key", "line_id"])
-        outcomes = [
-            project(prepared, "object_key", outcome="nvl2(problem, 'quarantined', verdict)"),
-            project(appended, object_key="source_object_key", outcome="'appended'"),
-        ]
-        transaction.append(PROGRESS, summarise(union_all(outcomes), ["object_key"], **_COUNTS))
+        _load(transaction, number_lines(_prepare(with_serials(batch)), "domain"), landing.origin, "line_number")
+
+    return sink.merge(landing.stream(), name, load)
+
+
+def ingest_lines(lines: DataFrame, sink: StoreSink, origin: str, name: str = "landing_lines") -> StreamingQuery:
+    """Like `ingest_files`, for a stream of rows that have a `line_id`, `object_key` and `line_text`."""
+
+    def load(transaction: Transaction, batch: DataFrame) -> None:
+        _load(transaction, checkpoint(_prepare(batch), "domain"), origin, "line_id")
 
     return sink.merge(lines, name, load)
 
@@ -44,3 +44,20 @@ def ingest_lines(lines: DataFrame, sink: StoreSink, origin: str, name: str = "la
 def ingest_totals(stored: StoreVersion) -> DataFrame:
     """What has become of each object's lines so far."""
     return summarise(stored.read(PROGRESS), ["object_key"], **{name: f"sum({name})" for name in _COUNTS})
+
+
+def _prepare(lines: DataFrame) -> DataFrame:
+    return derive(prepare(lines, line_text="payload"), line_text="nvl2(problem, line_text, NULL)")
+
+
+def _load(transaction: Transaction, lines: DataFrame, origin: str, place: str) -> None:
+    """Append the new records, quarantine the bad lines under their `place` in the object, and count both."""
+    envelope = Envelope(origin, datetime.now(UTC), surrogate_ids=True, records_name_batch=True)
+    appended = append_records(transaction, wrap(lines.where("verdict = 'ok' AND problem IS NULL"), envelope))
+    bad = lines.where("problem IS NOT NULL").selectExpr("object_key", f"{place} AS place", "line_text", "problem")
+    transaction.upsert(QUARANTINE, bad, ["object_key", "place"])
+    outcomes = [
+        project(lines, "object_key", outcome="nvl2(problem, 'quarantined', verdict)"),
+        project(appended, object_key="source_object_key", outcome="'appended'"),
+    ]
+    transaction.append(PROGRESS, summarise(union_all(outcomes), ["object_key"], **_COUNTS))

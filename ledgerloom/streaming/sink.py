@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.session import configure
 from ledgerloom.sources.store import TableStore, Transaction
 
 
@@ -22,9 +21,10 @@ class StoreSink:
 
     def merge(self, rows: DataFrame, name: str, apply: Callable[[Transaction, DataFrame], None]) -> StreamingQuery:
         """Apply each micro-batch in one transaction. Its number is committed too, so a repeat is skipped."""
-        mark = f"stream:{name}"
 
         def apply_once(batch: DataFrame, batch_number: int) -> None:
+            # Batch numbers start again with a new checkpoint, and so does the query's id.
+            mark = f"stream:{name}:{self.store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
             with self.store.transaction() as transaction:
                 if batch_number > transaction.marks.get(mark, -1):
                     apply(transaction, batch)
@@ -43,14 +43,9 @@ class StoreSink:
 
     def start(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch to `handle`. After a stop, the last one may be handed over again."""
-
-        def handle_configured(batch: DataFrame, batch_number: int) -> None:
-            configure(batch.sparkSession)
-            handle(batch, batch_number)
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(handle_configured)
+            rows.writeStream.foreachBatch(handle)
             .outputMode("update")
             .option("checkpointLocation", self.store.folder.uri_of(f"_streams/{name}"))
             .trigger(**trigger)

@@ -3,13 +3,15 @@
 import os
 from collections import Counter
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, DOMAINS, MERCHANTS, TRANSACTIONS
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.ingest import loaders, publish, triage, validation
+from ledgerloom.functions.payload import text
+from ledgerloom.ingest import loaders, publish, queries, triage, validation
 from ledgerloom.ingest.code_lists import load_code_lists
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.quality.data_tests import TEST_RESULTS
@@ -47,7 +49,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(settings, landin
     )
     lines = number_lines(landing.lines())
     filled = rows_of(lines.where("line_text <> ''"), "object_key", "line_number", "line_text")
-    assert filled == [(key, int(text), text) for key in ("one file", "parts") for text in numbers]
+    assert filled == [(key, int(line), line) for key in ("one file", "parts") for line in numbers]
     assert rows_of(lines.where("object_key = 'empty'"), "line_text") == [("",)]
     ids = [line_id for *_, line_id in rows_of(lines, "object_key", "line_number", "line_id")]
     assert ids == list(range(1, len(ids) + 1))
@@ -166,23 +168,43 @@ def test_unreadable_lines_are_quarantined_with_their_text(spark, store):
     ]
 
 
-def test_published_folders_read_back_the_same_and_republishing_replaces_one_batch(spark, dirty_bank, tmp_path):
+def published_lines(folder: Path) -> Counter:
+    files = {file: str(file.parent.relative_to(folder)) for file in folder.rglob("part-*")}
+    return Counter((place, line) for file, place in files.items() for line in file.read_text().splitlines())
+
+
+def test_published_folders_read_back_the_same_however_often_they_are_published(spark, dirty_bank, tmp_path):
     lines = ParquetFolder(spark, dirty_bank).read("landing_lines")
     destination = LandingFolder(spark, str(tmp_path))
-    publish.publish_records(lines, destination)
     publish.publish_records(lines.where("object_key LIKE '%20260401_0600%'"), destination)
+    first_files = set(tmp_path.rglob("part-*"))
+    publish.publish_records(lines, destination)
+    assert first_files < set(tmp_path.rglob("part-*"))
 
-    envelopes = rows_of(spec_result("landing_envelopes", dirty_bank), "source_object_key", "payload")
-    expected = Counter((str(Path(key).parent), payload) for key, payload in envelopes)
-    files = {file: str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("part-*")}
-    assert Counter((files[file], line) for file in files for line in file.read_text().splitlines()) == expected
-
-    manifest = rows_of(publish.folder_manifest(destination), "folder", "record_count", "size_bytes")
-    assert {folder: count for folder, count, _ in manifest} == Counter(folder for folder, _ in expected.elements())
-    assert sum(size for *_, size in manifest) == sum(file.stat().st_size for file in files)
+    envelopes = rows_of(spec_result("landing_envelopes", dirty_bank), "source_object_key", "payload", "raw_id")
+    records = [(str(Path(key).parent), payload, raw_id) for key, payload, raw_id in envelopes]
+    assert published_lines(tmp_path) == Counter(record[:2] for record in records)
     listed = rows_of(destination.files("merchants/dt=2026-03"), "object_key")
     assert listed == [(object_key(MERCHANTS, "20260331_2340"),)]
 
+    expected = []
+    for folder, held in groupby(records, key=lambda record: record[0]):
+        _, payloads, ids = zip(*held, strict=True)
+        expected.append((folder, len(ids), len(set(ids)), sum(len(payload.encode()) + 1 for payload in payloads)))
+    assert rows_of(queries.publish_landing_files(spark, dirty_bank).drop("last_modified")) == expected
+
+
+def test_republishing_replaces_only_that_batch(spark):
+    def lines(city: str, *batch_ids: str):
+        rows = [(object_key(CUSTOMERS, batch), canonical({"customer_id": "C1", "city": city})) for batch in batch_ids]
+        return from_rows(spark, rows, "object_key string, line_text string")
+
+    destination = LandingFolder.temporary(spark)
+    publish.publish_records(lines("old", FIRST, FIRST, SECOND), destination)
+    publish.publish_records(lines("new", FIRST), destination)
+    held = triage.records(destination.lines(), city=text("city"))
+    assert rows_of(held, "batch_id", "city") == [(FIRST, "new"), (SECOND, "old")]
+
 
 def test_lookup_files_keep_their_values_and_have_their_codes_tested(store, tmp_path):
     header = "code_value,parent_code,code_label,code_group,tier_rank,is_paid,is_success,is_terminal,is_active"

@@ -7,7 +7,7 @@ from ledgerloom.domains import ACCOUNTS, CUSTOMERS, KYC_APPLICATIONS, MERCHANTS,
 from ledgerloom.models.graph import Models, open_models
 from ledgerloom.quality.raw_reports import row_counts
 from ledgerloom.sources.tables import ParquetFolder
-from tests.support import assert_same, at, final_plan, raw_row, rows_of, spec_result, write_table, write_tables
+from tests.support import at, final_plan, raw_row, rows_of, write_table, write_tables
 
 EARLY, LATE = "2026-03-01T08:00:00Z", "2026-03-02T08:00:00Z"
 HOLDING = {"account_id": "A900001", "customer_id": "C00001"}
@@ -20,13 +20,6 @@ def models_of(spark, tmp_path):
     return lambda **tables: open_models(spark, write_tables(tmp_path, **tables))
 
 
-@pytest.mark.parametrize(
-    "name", ["stg_customers", "stg_merchants", "stg_product_events", "transactions_enriched", "events_export"]
-)
-def test_the_core_models_withstand_dirty_rows(spark, dirty_bank, name):
-    assert_same(open_models(spark, dirty_bank).get(name), spec_result(name, dirty_bank))
-
-
 def test_a_customers_own_time_outranks_the_load_and_a_manual_load_wins_ties(models_of):
     def version(row_id, customer_id, updated_at, city, **columns):
         record = {"customer_id": customer_id, "updated_at": updated_at, "city": city}

@@ -10,16 +10,27 @@ import pytest
 from ledgerloom.defaults import DELIVERY_START
 from ledgerloom.delivery.receivers import FolderReceiver
 from ledgerloom.delivery.sync import SYNC_LOG, Delivery
-from ledgerloom.domains import DOMAINS
+from ledgerloom.domains import CUSTOMERS, DOMAINS
 from ledgerloom.models.customers import dim_customer_history
 from ledgerloom.models.graph import open_models
 from ledgerloom.sources.files import Folder
+from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from ledgerloom.streaming import ingest, state, totals
 from ledgerloom.streaming.delivery import deliver_events
 from ledgerloom.streaming.sink import StoreSink
-from tests.support import assert_same, read_table, rows_of, spec_result, stopping_before_commit, write_table
+from tests.support import (
+    assert_same,
+    final_plan,
+    land,
+    object_key,
+    read_table,
+    rows_of,
+    spec_result,
+    stopping_before_commit,
+    write_table,
+)
 
 COMMIT = Folder.publish_text
 
@@ -109,6 +120,31 @@ def test_landing_ingest_and_its_replay(spark, run_roughly, dirty_bank):
     assert store.read(ingest.QUARANTINE).count() == sum(count for (count,) in rows_of(once, "lines_quarantined"))
 
 
+def test_files_are_loaded_as_they_land_and_replayed_under_a_new_checkpoint(spark, store, tmp_path):
+    first, second = (object_key(CUSTOMERS, batch_id) for batch_id in ("20260401_0000", "20260401_0020"))
+    landing = LandingFolder(spark, land(tmp_path / "landing", {first: [{"customer_id": "C00001"}, "", "made up"]}))
+    ingest.ingest_files(landing, StoreSink(store)).awaitTermination()
+    land(tmp_path / "landing", {second: [{"customer_id": "C00002"}]})
+    ingest.ingest_files(landing, StoreSink(store)).awaitTermination()
+    assert rows_of(ingest.ingest_totals(store.current())) == [(first, 1, 0, 1, 1), (second, 1, 0, 0, 0)]
+
+    replay = ingest.ingest_files(landing, StoreSink(store), "replay")
+    replay.awaitTermination()
+    assert store.current().marks[f"stream:replay:{replay.id}"] == 0
+    assert rows_of(store.read("raw_customers"), "customer_id") == [("C00001",), ("C00002",)]
+    assert rows_of(store.read(ingest.QUARANTINE)) == [(first, 3, "made up", "bad_json")]
+
+
+def test_merges_can_split_skewed_joins(spark, store, dirty_bank):
+    plans = []
+
+    def explain(_, batch):
+        plans.append(final_plan(batch.groupBy("batch_id").count()))
+
+    StoreSink(store).merge(ParquetFolder(spark, dirty_bank).stream("raw_accounts"), "plans", explain).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_event_delivery(spark, run_roughly, dirty_bank, tmp_path):
     store = TableStore.copy_of(ParquetFolder(spark, dirty_bank), [SYNC_LOG])
     delivery = Delivery(FolderReceiver((tmp_path / "outbox").as_uri()), DELIVERY_START, request_size=25)
