@@ -1,9 +1,10 @@
 """Spark sessions, the shared scratch space, and running independent Spark actions side by side."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import ledgerloom
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.sources.files import Folder, escape_glob
+from ledgerloom.sources.files import TemporaryFolder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -39,6 +40,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_SCRATCH_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Leave `master` unset under spark-submit."""
@@ -75,12 +78,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared space. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a new folder in the shared space. It lasts until the application, or a `scratch_scope`, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _SCRATCH_SCOPE.get()) is not None:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block made when it ends, so that an endless job doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _SCRATCH_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, into a table in the shared space, where they survive the loss of an executor.
 
@@ -96,6 +113,6 @@ def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each thread needs its own copy of the caller's job group, hence one wrapper per item.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread needs its own copy of the caller's job group and scratch scope.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -71,12 +71,18 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._path(name))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
+    def _path(self, name: str) -> JavaObject:
+        return self._new_path(self.uri_of(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path(""))
         self._files.deleteOnExit(self._path(""))
 
-    def _path(self, name: str) -> JavaObject:
-        return self._new_path(self.uri_of(name))
+    def remove(self) -> None:
+        self._files.delete(self._path(""), True)
+        self._files.cancelDeleteOnExit(self._path(""))

@@ -8,6 +8,7 @@ Files are never changed or removed. A store takes one writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -179,10 +180,10 @@ class Transaction(StoreVersion):
         self._transform(name, mixed, lambda old: old.where(f"({condition}) IS NOT TRUE"))
         return sum(hit.doomed for hit in hits)
 
-    def compact(self, name: str) -> None:
-        """Merge the small parts that frequent loads leave behind."""
+    def compact(self, name: str, min_parts: int = 2) -> None:
+        """Merge the small parts that frequent loads leave behind, if there are enough of them."""
         small = [part for part, size in self.parts(name).items() if size <= self.small_bytes]
-        if len(small) > 1:
+        if len(small) >= min_parts:
             self._transform(name, small, lambda rows: rows.hint("rebalance"))
 
     def manifest(self) -> dict:
@@ -285,7 +286,15 @@ class TableStore:
                     yield from (self.folder.uri_of(file) for file in files if file not in parts)
 
     def _commit_count(self) -> int:
-        return self._commits.count_matches("*.json")
+        """Commits are numbered without gaps, so the last is found without listing years of them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.exists(_commit_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def _manifest(self, number: int) -> dict:
         if number == 0:

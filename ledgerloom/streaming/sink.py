@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.session import scratch_scope
 from ledgerloom.sources.store import TableStore, Transaction
 
+_COMPACT_AT_PARTS = 50
+
 
 @dataclass(frozen=True)
 class StoreSink:
@@ -29,6 +32,8 @@ class StoreSink:
                 if batch_number > transaction.marks.get(mark, -1):
                     apply(transaction, batch)
                     transaction.marks[mark] = batch_number
+                    for table in transaction.names():
+                        transaction.compact(table, _COMPACT_AT_PARTS)
 
         return self.start(rows, name, apply_once)
 
@@ -43,9 +48,14 @@ class StoreSink:
 
     def start(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch to `handle`. After a stop, the last one may be handed over again."""
+
+        def handle_and_tidy(batch: DataFrame, batch_number: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(handle)
+            rows.writeStream.foreachBatch(handle_and_tidy)
             .outputMode("update")
             .option("checkpointLocation", self.store.folder.uri_of(f"_streams/{name}"))
             .trigger(**trigger)

@@ -7,7 +7,8 @@ import pytest
 from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
-from ledgerloom.session import scratch_folder
+from ledgerloom.session import concurrently, scratch_folder, scratch_scope
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.store import SMALL_TABLE_BYTES_SETTING, TableStore
 from tests.support import rows_of, stopping_before_commit
 
@@ -38,6 +39,13 @@ def test_tables_change_together_and_only_on_commit(store):
     assert rows_of(before.read("first")) == [(1, "old")]
 
 
+def test_readers_find_the_last_commit(store):
+    for number in range(1, 19):
+        with store.transaction() as transaction:
+            transaction.marks["commits"] = transaction.marks.get("commits", 0) + 1
+        assert store.current().marks == {"commits": number}
+
+
 def test_a_stopped_job_changes_nothing(store):
     append(store, "pairs", [(1, "old")])
     with stopping_before_commit():
@@ -104,3 +112,11 @@ def test_scratch_space_is_where_the_session_says(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": tmp_path})
     assert scratch_folder(spark, "trial").startswith(f"file:{tmp_path}/trial-")
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = concurrently(spark, lambda label: scratch_folder(spark, label), ["one", "two"])
+        assert all(Folder(spark, path).exists() for path in inside)
+    assert [Folder(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
