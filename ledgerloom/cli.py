@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.delivery import sync
 from ledgerloom.delivery.payloads import pending_events
-from ledgerloom.delivery.receivers import FolderReceiver
-from ledgerloom.domains import CUSTOMERS, TRANSACTIONS, Domain, domain_named
+from ledgerloom.delivery.receivers import ACCEPTED, FolderReceiver
+from ledgerloom.domains import Domain, domain_named
 from ledgerloom.errors import CheckFailed, InvalidRequest, LedgerloomError
 from ledgerloom.ingest import code_lists, loaders, publish, validation
 from ledgerloom.models.graph import MODELS, Layer, Models, models_in
@@ -93,9 +93,7 @@ def validate(
     expected_transactions: int | None = None,
 ) -> None:
     """Check one landed batch, or all, and fail if there are errors."""
-    sizes = {CUSTOMERS: expected_customers, TRANSACTIONS: expected_transactions}
-    expected = {domain: size for domain, size in sizes.items() if size is not None}
-    report = validation.validate_batches(raw, landing, _batch(dt, batch_id), expected)
+    report = validation.validate_batches(raw, landing, _batch(dt, batch_id), expected_customers, expected_transactions)
     report.show(ROWS_SHOWN, truncate=False, vertical=True)
     _require_none(report.where("total_errors > 0"), "batches have errors")
 
@@ -152,7 +150,7 @@ def publish_lines(source: ParquetFolder, landing: LandingFolder) -> None:
 
 @command
 def load_lookups(csv: str, raw: TableStore) -> None:
-    """Replace the lookup lists by CSV files."""
+    """Replace the lookup lists by CSV files. A warehouse takes them over with its next build."""
     _show(code_lists.load_code_lists(raw, csv))
 
 
@@ -221,9 +219,11 @@ def sync_events(
     batch_size: int = sync.Delivery.request_size,
     dry_run: bool = False,
 ) -> None:
-    """Refresh the product models and send the oldest pending events."""
+    """Refresh the product models and send the oldest pending events. Fail if they aren't accepted."""
     delivery = sync.Delivery(FolderReceiver(outbox), start, export_table, batch_size)
-    _show(sync.run_hourly_sync(raw.current(), warehouse, delivery, dry_run=dry_run))
+    outcome = _show(sync.run_hourly_sync(raw.current(), warehouse, delivery, dry_run=dry_run))
+    if not dry_run:
+        _require_none(outcome.where("sync_status = 'failed'"), "events weren't accepted")
 
 
 @command
@@ -233,8 +233,9 @@ def sync_backlog(
     """Send every pending event, and show how delivery then stands."""
     exported = WarehouseModels(raw.current(), warehouse.current()).events_export
     delivery = sync.Delivery(FolderReceiver(outbox), start, request_size=batch_size)
-    sync.send_backlog(pending_events(exported, sync.read_log(warehouse), start), warehouse, delivery)
+    sent = sync.send_backlog(pending_events(exported, sync.read_log(warehouse), start), warehouse, delivery)
     _show(sync.status_report(sync.read_log(warehouse), start))
+    _require_none(sent.where(f"response_code IS DISTINCT FROM {ACCEPTED}"), "events weren't accepted")
 
 
 @command

@@ -36,12 +36,13 @@ def validate_batches(
     store: TableStore,
     landing: LandingFolder,
     batch: Batch | None = None,
-    expected_records: Mapping[Domain, int] | None = None,
+    expected_customers: int | None = None,
+    expected_transactions: int | None = None,
 ) -> DataFrame:
     """Run every check on one batch, or on all, and store and return a report with one row per batch.
 
     The report has a column per check and the record count of each domain. Missing objects are a batch's only
-    errors until they have arrived. Each of `expected_records` that is missed counts as one more error.
+    errors until they have arrived. Each expected record count that is missed is one more error.
     """
     key = list(BATCH_KEY)
     line_checks = {**TIME_CHECKS, **VALUE_CHECKS, **KYC_CHECKS}
@@ -52,10 +53,13 @@ def validate_batches(
     references = _broken_references(checked)
     counted = _missing_files(lines, batch).join(counts, key, "left").join(references, key, "left").fillna(0)
 
-    missed = [f"int({domain.name}_records <> {literal(size)})" for domain, size in (expected_records or {}).items()]
-    errors = [*line_checks, *references.drop(*key).columns, "missed_expectations"]
+    missed = {
+        f"expected_{domain.name}_mismatch": f"IF({domain.name}_records <> {literal(size)}, 1L, 0L)"
+        for domain, size in ((CUSTOMERS, expected_customers), (TRANSACTIONS, expected_transactions))
+    }
+    errors = [*line_checks, *references.drop(*key).columns, *missed]
     report = project(
-        derive(counted, missed_expectations=" + ".join(["0L", *missed])),
+        derive(counted, **missed),
         *key,
         "missing_files",
         *sizes,

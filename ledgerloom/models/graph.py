@@ -12,6 +12,7 @@ from ledgerloom.functions.sql import literal
 from ledgerloom.models import accounts, customers, export, finance, growth, product, risk, staging, transactions
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.history import as_open_versions
+from ledgerloom.operators.joins import with_parent
 from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.lookups import LOOKUP_COLUMNS, code_list, lookup, lookup_table
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
@@ -53,7 +54,7 @@ class Models:
         self.spark = sources.spark
         self.sources = sources
         self.as_of = as_of or loaded_until or datetime.now(UTC)
-        self.loaded_until = loaded_until
+        self.is_visible = f"loaded_at <= {literal(loaded_until)}" if loaded_until else "true"
         self._resolved: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in MODELS}
 
@@ -73,10 +74,7 @@ class Models:
         return model.plan(self)
 
     def raw(self, table: str) -> DataFrame:
-        return self.visible(self.sources.read(table))
-
-    def visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"loaded_at <= {literal(self.loaded_until)}") if self.loaded_until else rows
+        return self.sources.read(table).where(self.is_visible)
 
     def lookup_source(self, code_set: str) -> Tables:
         return self.sources
@@ -178,7 +176,9 @@ class Models:
 
     @Model(Layer.INTERMEDIATE, "activity_date", "customer_id", "platform")
     def daily_user_activity(self) -> DataFrame:
-        return product.daily_user_activity(self.plain_events())
+        """The customer is tested on the totals, which are far fewer than the events."""
+        activity = product.daily_user_activity(self.candidate_events())
+        return with_parent(activity, self.known_customers(), ["customer_id"])
 
     @Model(Layer.INTERMEDIATE, "kyc_application_id")
     def kyc_funnel(self) -> DataFrame:

@@ -42,8 +42,8 @@ def run_incremental(
 
 def advance(transaction: Transaction, table: str, rows: DataFrame) -> DataFrame:
     """Upsert the rows loaded at or after the table's latest load, and return the whole table."""
-    if mark := transaction.greatest(table, "unix_micros(loaded_at)"):
-        rows = rows.where(f"loaded_at >= timestamp_micros({mark[0]})")
+    if mark := transaction.greatest(table, load_micros="unix_micros(loaded_at)"):
+        rows = rows.where(f"loaded_at >= timestamp_micros({mark.load_micros})")
     transaction.upsert(table, rows, ["transaction_id"])
     return transaction.read(table)
 

@@ -109,8 +109,10 @@ class Build(WarehouseModels):
                 facts = transaction_facts(self.stg_transactions)
                 incremental.advance(transaction, incremental.INCREMENTAL_TRANSACTIONS, facts)
                 return incremental.advance_enriched(transaction, self)
+            # After a full refresh, the next incremental run starts afresh too.
+            case Models.stg_transactions | Models.stg_product_events:
+                transaction.drop(WINNERS_BY_MODEL[model.name].table)
             case Models.transactions_enriched:
-                # After a full refresh, the next incremental run starts afresh too.
                 transaction.truncate(incremental.INCREMENTAL_TRANSACTIONS)
         return transaction.replace(model.name, model.plan(self))
 

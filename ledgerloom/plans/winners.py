@@ -32,16 +32,18 @@ class Winners:
 
     def catch_up(self, transaction: Transaction, models: Models) -> DataFrame:
         """Merge the raw rows that no earlier run has seen, and return the staged rows."""
-        # If the raw table has lost rows since, a stored winner may be one of them.
-        epoch, epoch_mark = models.sources.epoch(self.domain.raw_table), f"source_epoch:{self.table}"
-        if transaction.marks.get(epoch_mark) != epoch:
-            transaction.truncate(self.table)
-            transaction.marks[epoch_mark] = epoch
-
-        unseen = models.raw(self.domain.raw_table)
-        if seen := transaction.greatest(self.table, "unix_micros(loaded_at)", "id"):
+        raw_table, epoch_mark = self.domain.raw_table, f"source_epoch:{self.table}"
+        seen = transaction.greatest(
+            self.table, load_micros="unix_micros(loaded_at)", row_id="id", too_much=f"NOT {models.is_visible}"
+        )
+        unseen = models.raw(raw_table)
+        if seen and not seen.too_much and transaction.marks.get(epoch_mark) == models.sources.epoch(raw_table):
             # The id also catches a slow load that committed rows with an earlier time after the last run.
-            unseen = unseen.where(f"loaded_at >= timestamp_micros({seen[0]}) OR id > {seen[1]}")
+            unseen = unseen.where(f"loaded_at >= timestamp_micros({seen.load_micros}) OR id > {seen.row_id}")
+        else:
+            # A stored winner may have been deleted from the raw table, or be newer than this run may see.
+            transaction.truncate(self.table)
+            transaction.marks[epoch_mark] = models.sources.epoch(raw_table)
         self.merge(transaction, self.pick(unseen))
         return self.staged(transaction, models)
 
@@ -59,7 +61,7 @@ class Winners:
         return transaction.upsert(self.table, better.drop("_to_beat"), key)
 
     def staged(self, stored: StoreVersion, models: Models) -> DataFrame:
-        return self.keep_with_parent(models.visible(stored.read(self.table)), models)
+        return self.keep_with_parent(stored.read(self.table), models)
 
 
 TRANSACTION_WINNERS = Winners(

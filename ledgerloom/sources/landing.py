@@ -94,12 +94,14 @@ class LandingFolder:
         listing = project(found, key=self._key_of("_file"), size_bytes="length", last_modified="modificationTime")
         return derive(listing, object_key=_object_of("key")).where(f"startswith(key, {literal(prefix)})")
 
-    def lines(self, patterns: Sequence[str] = ("*",)) -> DataFrame:
-        """`object_key` and `line_text` of every line under the patterns. Large files are read in parallel.
+    def lines(self, patterns: Sequence[str] = ("",)) -> DataFrame:
+        """`object_key` and `line_text` of the lines under the patterns, or of all. Large files are read in splits.
 
         Each file adds a blank line at the end of its object, so that an empty object is seen too. The columns
         that start with an underscore let `number_lines` restore the order.
         """
+        if not self.folder.exists():
+            raise InvalidRequest(f"there is no landing zone at {self.folder.uri}")
         paths = [self.folder.pattern_of(pattern) for pattern in patterns if self.folder.count_matches(pattern)]
         if paths:
             text = self._load("text", paths)

@@ -77,11 +77,11 @@ class StoreVersion:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.parts(name))
 
-    def greatest(self, name: str, *values: str) -> Row | None:
+    def greatest(self, name: str, **values: str) -> Row | None:
         """The maximum of each expression, which must not be null. None if the table is missing or empty."""
         if not self.parts(name):
             return None
-        found = self.read(name).selectExpr(*(f"max({value})" for value in values)).first()
+        found = summarise(self.read(name), **{label: f"max({value})" for label, value in values.items()}).first()
         return None if found[0] is None else found
 
     def _table(self, name: str) -> dict:

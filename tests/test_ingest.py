@@ -150,10 +150,10 @@ def test_legacy_customers_load_under_their_old_id_fields(store, landing_of):
 
 def test_validation_counts_missed_expectations_and_missing_objects(store, landing_of):
     landing = landing_of(sound_batch(FIRST))
-    validation.validate_batches(store, landing, batch_of(FIRST), {CUSTOMERS: 1, TRANSACTIONS: 5})
+    validation.validate_batches(store, landing, batch_of(FIRST), expected_customers=1, expected_transactions=5)
     validation.validate_batches(store, landing, batch_of(SECOND))
     report = store.read(validation.VALIDATION_REPORT)
-    columns = ("batch_id", "transactions_records", "missing_files", "missed_expectations", "total_errors")
+    columns = ("batch_id", "transactions_records", "missing_files", "expected_transactions_mismatch", "total_errors")
     assert rows_of(report, *columns) == [(FIRST, 1, 0, 1, 1), (SECOND, 0, 5, None, 5)]
 
 

@@ -11,6 +11,7 @@ from ledgerloom.models.graph import Models
 from ledgerloom.plans import cycles, maintenance, snapshots
 from ledgerloom.plans.incremental import INCREMENTAL_TRANSACTIONS, run_incremental
 from ledgerloom.plans.warehouse import WarehouseModels, build_warehouse, refresh_tables
+from ledgerloom.plans.winners import EVENT_WINNERS
 from ledgerloom.quality.data_tests import TEST_RESULTS
 from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
@@ -87,6 +88,10 @@ def test_incremental_staging_equals_a_full_refresh_whatever_happens_to_the_raw_t
         assert not any("/raw_product_events/" in file for file in staged.inputFiles())
         assert_same(staged, Models(raw.current()).stg_product_events)
 
+    looking_back = Models(raw.current(), loaded_until=at("2026-03-02"))
+    with store.transaction() as transaction:
+        assert_same(EVENT_WINNERS.catch_up(transaction, looking_back), looking_back.stg_product_events)
+
 
 def test_repeating_the_evening_cycle_changes_no_table(spark, store, late_account):
     cycles.run_evening_cycle(late_account, store, at("2026-03-02"))
@@ -118,6 +123,10 @@ def test_a_build_stores_its_tables_and_goes_on_past_failing_tests(spark, store,
 
 def test_a_reset_leaves_only_what_has_landed_and_restarts_the_ids(spark, store, dirty_bank, tmp_path):
     raw = TableStore.copy_of(ParquetFolder(spark, dirty_bank), RAW_TABLES)
+    with pytest.raises(InvalidRequest, match="no landing zone"):
+        cycles.reset_and_reload(LandingFolder(spark, str(tmp_path / "mistyped")), raw, store)
+    assert not raw.read("raw_accounts").isEmpty()
+
     landing = LandingFolder(spark, land(tmp_path / "landing", sound_batch("20260401_0000")))
     counts = cycles.reset_and_reload(landing, raw, store)
     assert rows_of(counts, "raw_rows", "staged_rows") == [(1, 1)] * 6
