@@ -101,7 +101,7 @@ def validate(
 @command
 def ingest_batch(landing: LandingFolder, raw: TableStore, dt: date | None = None, batch_id: str | None = None) -> None:
     """Load one batch, or all, into the six raw tables, all or nothing."""
-    report = _show(loaders.ingest_batches(raw, landing, _batch(dt, batch_id)))
+    report = _show(loaders.ingest_batches(raw, landing, _batch(dt, batch_id)).orderBy("batch_id", "table_name"))
     batches = report.selectExpr("dt", "batch_id", "status = 'loaded' AS is_loaded").distinct()
     if raw.current().exists(loaders.BATCH_INTEGRITY):
         _show(raw.read(loaders.BATCH_INTEGRITY).join(batches.where("is_loaded"), "batch_id", "left_semi"))
@@ -307,28 +307,31 @@ def sql(raw: TableStore, warehouse: TableStore, statement: str) -> None:
     _show(warehouse.spark.sql(statement))
 
 
+@command
+def list_queries() -> None:
+    """Show the ready-made queries and what each returns."""
+    for name, run in _queries().items():
+        print(f"{name:36}{run.__doc__}")
+
+
 @command
 def query(name: str, source: ParquetFolder, output: str | None = None) -> None:
     """Run a ready-made query over a folder of Parquet source tables."""
-    for package in QUERY_PACKAGES:
-        module = importlib.import_module(f"ledgerloom.{package}.queries")
-        found = getattr(module, name, None)
-        if inspect.getmodule(found) is module and not name.startswith("_"):
-            result = found(source.spark, source.folder.uri)
-            if output:
-                result.write.parquet(output)
-            else:
-                _show(result)
-            return
-    raise InvalidRequest(f"unknown query {name!r}")
+    if name not in _queries():
+        raise InvalidRequest(f"unknown query {name!r}")
+    result = _queries()[name](source.spark, source.folder.uri)
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     run = COMMANDS[options.pop("command")]
-    spark = start_session()
     try:
-        run(**{name: PLACES[name](spark, value) if name in PLACES else value for name, value in options.items()})
+        places = {name: PLACES[name](start_session(), options[name]) for name in options.keys() & PLACES.keys()}
+        run(**options | places)
     except LedgerloomError as error:
         print(f"ledgerloom: {error}", file=sys.stderr)
         return 1 if isinstance(error, CheckFailed) else 2
@@ -346,6 +349,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _queries() -> dict[str, Callable[..., DataFrame]]:
+    modules = [importlib.import_module(f"ledgerloom.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: run
+        for module in modules
+        for name, run in inspect.getmembers(module, inspect.isfunction)
+        if run.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _batch(dt: date | None, batch_id: str | None) -> Batch | None:
     if (dt is None) != (batch_id is None):
         raise InvalidRequest("give --dt and --batch-id together, or neither for all batches")

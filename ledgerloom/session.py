@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 import ledgerloom
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.sources.files import TemporaryFolder, escape_glob
+from ledgerloom.sources.files import Folder, TemporaryFolder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+TABLE_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, tracking the shuffle's blocks costs more than spilling larger partitions does.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
 # Settings that results or skew handling depend on. They are applied to any session that the library is given.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,7 +67,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Raise the number of shuffle partitions if a table of this size would overfill them. It is never lowered."""
+    needed = min(table_bytes // TABLE_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed and needed > shuffle_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, str(needed))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -107,6 +120,7 @@ def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "rows")
     writer = rows.write.mode("append")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    fit_shuffles(spark, Folder(spark, path).size_of())
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

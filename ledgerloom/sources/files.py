@@ -51,7 +51,7 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._files.getFileStatus(self._path(name)).isDirectory()
 
-    def size_of(self, name: str) -> int:
+    def size_of(self, name: str = "") -> int:
         return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:

@@ -22,7 +22,7 @@ from ledgerloom.functions.sql import listed
 from ledgerloom.operators.frames import from_rows, summarise
 from ledgerloom.operators.joins import with_parent, without_parent
 from ledgerloom.operators.schema import column_types, conform
-from ledgerloom.session import configure, scratch_folder
+from ledgerloom.session import configure, fit_shuffles, scratch_folder
 from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.tables import ParquetFolder
 
@@ -75,6 +75,7 @@ class StoreVersion:
         return int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
     def read(self, name: str) -> DataFrame:
+        fit_shuffles(self.spark, self.size_of(name))
         return self._scan(name, self.parts(name))
 
     def greatest(self, name: str, **values: str) -> Row | None:

@@ -5,7 +5,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.session import configure
+from ledgerloom.errors import InvalidRequest
+from ledgerloom.session import configure, fit_shuffles
 from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 
@@ -44,6 +45,7 @@ class ParquetFolder:
         return StructType.fromDDL(SOURCE_SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
+        fit_shuffles(self.spark, self.size_of(name))
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(escape_glob(self.uri_of(name)))
 
     def read_as_stored(self, name: str) -> DataFrame:
@@ -60,6 +62,8 @@ class ParquetFolder:
         return reader.parquet(self.folder.pattern_of(table if self.folder.is_folder(table) else f"{{{table}}}"))
 
     def size_of(self, name: str) -> int:
+        if not self.exists(name):
+            raise InvalidRequest(f"no table {name!r} in {self.folder.uri}")
         return self.folder.size_of(f"{name}.parquet")
 
     def epoch(self, name: str) -> str:

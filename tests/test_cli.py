@@ -67,7 +67,9 @@ def test_every_other_command_runs(spark, run, dirty_bank, tmp_path):
     assert set(rows_of(TableStore(spark, str(places["warehouse"])).read("sync_log"), "sync_status")) == {("success",)}
 
 
-def test_a_query_can_be_written_out(spark, run, sample_bank, tmp_path):
+def test_a_listed_query_can_be_written_out(spark, run, sample_bank, tmp_path, capsys):
+    assert run("list-queries") == 0
+    assert "max_id_numbers" in capsys.readouterr().out
     assert run("query", name="max_id_numbers", source=sample_bank, output=tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
 

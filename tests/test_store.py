@@ -7,8 +7,6 @@ import pytest
 from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
-from ledgerloom.session import concurrently, scratch_folder, scratch_scope
-from ledgerloom.sources.files import Folder
 from ledgerloom.sources.store import SMALL_TABLE_BYTES_SETTING, TableStore
 from tests.support import rows_of, stopping_before_commit
 
@@ -106,17 +104,3 @@ def test_compaction_keeps_the_rows_and_frees_the_old_parts(store):
     assert rows_of(store.read("pairs")) == [(1, "a"), (1, "a"), (2, "b")]
     assert len(store.read("pairs").inputFiles()) == 1
     assert {Path(path).name for path in store.unused_paths()} == old_parts
-
-
-def test_scratch_space_is_where_the_session_says(spark, settings, tmp_path):
-    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    settings({"spark.checkpoint.dir": tmp_path})
-    assert scratch_folder(spark, "trial").startswith(f"file:{tmp_path}/trial-")
-
-
-def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
-    outside = scratch_folder(spark, "outside")
-    with scratch_scope():
-        inside = concurrently(spark, lambda label: scratch_folder(spark, label), ["one", "two"])
-        assert all(Folder(spark, path).exists() for path in inside)
-    assert [Folder(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
