@@ -1,23 +1,22 @@
-"""The checks that one landed record can fail on its own. Each gives the number of violations on a line."""
+"""The checks that one landed record can fail on its own."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from ledgerloom import vocabulary
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, KYC_APPLICATIONS, PRODUCT_EVENTS, TRANSACTIONS, Domain
 from ledgerloom.functions.payload import json_value, number, text, timestamp
 from ledgerloom.functions.sql import outside, present, switch
 
+# For each domain that a check applies to: whether, or how many times, a record violates it.
+LineCheck = Mapping[Domain, str]
 
-def _check(domain: Domain, is_violated: str) -> str:
-    return f"IF(domain = '{domain.name}' AND ({is_violated}), 1, 0)"
 
-
-def _unlisted(domain: Domain, field: str, allowed: Iterable[str]) -> str:
-    return _check(domain, outside(text(field), allowed))
-
-
-def _application(status: str, is_violated: str) -> str:
-    return _check(KYC_APPLICATIONS, f"{text('kyc_status')} = '{status}' AND ({is_violated})")
+def violation_counts(checks: Mapping[str, LineCheck]) -> dict[str, str]:
+    """One column per check with its violations on a line, null on the lines of other domains."""
+    return {
+        name: switch("domain", {domain.name: f"int({violated})" for domain, violated in check.items()})
+        for name, check in checks.items()
+    }
 
 
 def _has(field: str) -> str:
@@ -28,68 +27,65 @@ def _has_more_than_spaces(field: str) -> str:
     return present(f"trim({text(field)})")
 
 
+def _is(field: str, value: str) -> str:
+    return f"({text(field)} <=> '{value}')"
+
+
 def _misdated(field: str) -> str:
     """Missing, unparsable or after the last whole second of the batch's day."""
     return f"(({timestamp(field)} <= timestamp(dt) + INTERVAL 86399 SECONDS) IS NOT TRUE)"
 
 
-_IS_INVESTMENT = f"({text('account_type')} <=> 'investment')"
-_UNKNOWN_CHANNEL = outside(f"lower(trim({text('signup_channel')}))", vocabulary.SIGNUP_CHANNELS)
+def _count_misdated(*fields: str) -> str:
+    return " + ".join(f"int({_has(field)} AND {_misdated(field)})" for field in fields)
 
-VALUE_CHECKS = {
-    "customers_with_null_signup_channel": _check(CUSTOMERS, f"NOT {_has_more_than_spaces('signup_channel')}"),
-    "customers_with_invalid_signup_channel": _check(
-        CUSTOMERS, f"{_has_more_than_spaces('signup_channel')} AND {_UNKNOWN_CHANNEL}"
-    ),
-    "invalid_account_type": _unlisted(ACCOUNTS, "account_type", vocabulary.ACCOUNT_TYPES),
-    "investment_accounts_without_valid_sub_type": _check(
-        ACCOUNTS, f"{_IS_INVESTMENT} AND {outside(text('investment_sub_type'), vocabulary.INVESTMENT_SUB_TYPES)}"
-    ),
-    "non_investment_accounts_with_investment_sub_type": _check(
-        ACCOUNTS, f"NOT {_IS_INVESTMENT} AND {_has('investment_sub_type')}"
-    ),
-    "invalid_transaction_type": _unlisted(TRANSACTIONS, "transaction_type", vocabulary.TRANSACTION_TYPES),
-    "invalid_product_event_name": _unlisted(PRODUCT_EVENTS, "event_name", vocabulary.EVENT_NAMES),
-    "invalid_product_event_properties": _check(
-        PRODUCT_EVENTS, f"startswith({json_value('event_properties')}, '{{') IS NOT TRUE"
-    ),
-}
-
-KYC_CHECKS = {
-    "null_kyc_status": _check(KYC_APPLICATIONS, f"NOT {_has_more_than_spaces('kyc_status')}"),
-    "invalid_kyc_status": _check(
-        KYC_APPLICATIONS,
-        f"{_has_more_than_spaces('kyc_status')} AND {outside(text('kyc_status'), vocabulary.KYC_STATUSES)}",
-    ),
-    "invalid_kyc_level": _unlisted(KYC_APPLICATIONS, "kyc_level", vocabulary.KYC_LEVELS),
-    "invalid_document_type": _unlisted(KYC_APPLICATIONS, "document_type", vocabulary.DOCUMENT_TYPES),
-    "invalid_review_channel": _unlisted(KYC_APPLICATIONS, "review_channel", vocabulary.REVIEW_CHANNELS),
-    "invalid_reviewer_type": _unlisted(KYC_APPLICATIONS, "reviewer_type", vocabulary.REVIEWER_TYPES),
-    "invalid_risk_score": _check(KYC_APPLICATIONS, f"({number('risk_score')} BETWEEN 0 AND 100) IS NOT TRUE"),
-    "approved_kyc_without_reviewed_at": _application("approved", f"NOT {_has('reviewed_at')}"),
-    "rejected_kyc_without_reviewed_at": _application("rejected", f"NOT {_has('reviewed_at')}"),
-    "rejected_kyc_without_rejection_reason": _application("rejected", f"NOT {_has('rejection_reason')}"),
-    "pending_kyc_with_review_or_rejection_reason": _application(
-        "pending", f"{_has('reviewed_at')} OR {_has('rejection_reason')}"
-    ),
-}
 
-# The fields that say when something happened, which can't be after the batch's day.
-_BUSINESS_TIMES = {
-    CUSTOMERS: ("created_at",),
-    ACCOUNTS: ("opened_at",),
-    TRANSACTIONS: ("transaction_timestamp",),
-    PRODUCT_EVENTS: ("event_timestamp",),
-    KYC_APPLICATIONS: ("submitted_at", "reviewed_at"),
+_IS_INVESTMENT = _is("account_type", "investment")
+_UNKNOWN_CHANNEL = outside(f"lower(trim({text('signup_channel')}))", vocabulary.SIGNUP_CHANNELS)
+_UNKNOWN_SUB_TYPE = outside(text("investment_sub_type"), vocabulary.INVESTMENT_SUB_TYPES)
+_UNKNOWN_KYC_STATUS = outside(text("kyc_status"), vocabulary.KYC_STATUSES)
+
+VALUE_CHECKS: dict[str, LineCheck] = {
+    "customers_with_null_signup_channel": {CUSTOMERS: f"NOT {_has_more_than_spaces('signup_channel')}"},
+    "customers_with_invalid_signup_channel": {
+        CUSTOMERS: f"{_has_more_than_spaces('signup_channel')} AND {_UNKNOWN_CHANNEL}"
+    },
+    "invalid_account_type": {ACCOUNTS: outside(text("account_type"), vocabulary.ACCOUNT_TYPES)},
+    "investment_accounts_without_valid_sub_type": {ACCOUNTS: f"{_IS_INVESTMENT} AND {_UNKNOWN_SUB_TYPE}"},
+    "non_investment_accounts_with_investment_sub_type": {
+        ACCOUNTS: f"NOT {_IS_INVESTMENT} AND {_has('investment_sub_type')}"
+    },
+    "invalid_transaction_type": {TRANSACTIONS: outside(text("transaction_type"), vocabulary.TRANSACTION_TYPES)},
+    "invalid_product_event_name": {PRODUCT_EVENTS: outside(text("event_name"), vocabulary.EVENT_NAMES)},
+    "invalid_product_event_properties": {
+        PRODUCT_EVENTS: f"startswith({json_value('event_properties')}, '{{') IS NOT TRUE"
+    },
 }
 
-TIME_CHECKS = {
-    "invalid_product_event_timestamp": _check(PRODUCT_EVENTS, _misdated("event_timestamp")),
-    "timestamps_after_dt": switch(
-        "domain",
-        {
-            domain.name: " + ".join(f"int({_has(field)} AND {_misdated(field)})" for field in fields)
-            for domain, fields in _BUSINESS_TIMES.items()
-        },
+_APPLICATION_FAULTS = {
+    "null_kyc_status": f"NOT {_has_more_than_spaces('kyc_status')}",
+    "invalid_kyc_status": f"{_has_more_than_spaces('kyc_status')} AND {_UNKNOWN_KYC_STATUS}",
+    "invalid_kyc_level": outside(text("kyc_level"), vocabulary.KYC_LEVELS),
+    "invalid_document_type": outside(text("document_type"), vocabulary.DOCUMENT_TYPES),
+    "invalid_review_channel": outside(text("review_channel"), vocabulary.REVIEW_CHANNELS),
+    "invalid_reviewer_type": outside(text("reviewer_type"), vocabulary.REVIEWER_TYPES),
+    "invalid_risk_score": f"({number('risk_score')} BETWEEN 0 AND 100) IS NOT TRUE",
+    "approved_kyc_without_reviewed_at": f"{_is('kyc_status', 'approved')} AND NOT {_has('reviewed_at')}",
+    "rejected_kyc_without_reviewed_at": f"{_is('kyc_status', 'rejected')} AND NOT {_has('reviewed_at')}",
+    "rejected_kyc_without_rejection_reason": f"{_is('kyc_status', 'rejected')} AND NOT {_has('rejection_reason')}",
+    "pending_kyc_with_review_or_rejection_reason": (
+        f"{_is('kyc_status', 'pending')} AND ({_has('reviewed_at')} OR {_has('rejection_reason')})"
     ),
 }
+KYC_CHECKS: dict[str, LineCheck] = {name: {KYC_APPLICATIONS: fault} for name, fault in _APPLICATION_FAULTS.items()}
+
+TIME_CHECKS: dict[str, LineCheck] = {
+    "invalid_product_event_timestamp": {PRODUCT_EVENTS: _misdated("event_timestamp")},
+    "timestamps_after_dt": {
+        CUSTOMERS: _count_misdated("created_at"),
+        ACCOUNTS: _count_misdated("opened_at"),
+        TRANSACTIONS: _count_misdated("transaction_timestamp"),
+        PRODUCT_EVENTS: _count_misdated("event_timestamp"),
+        KYC_APPLICATIONS: _count_misdated("submitted_at", "reviewed_at"),
+    },
+}

@@ -16,7 +16,7 @@ def batch_writer(lines: DataFrame, domain: Domain) -> DataFrameWriter:
 
     In overwrite mode it replaces the folders of the batches that it has records for, and no others.
     """
-    own = records(lines.where(f"startswith(object_key, '{domain.name}/')"), line_text="payload")
+    own = records(lines, [domain], line_text="payload")
     # Rebalancing gives a small batch one file and spreads a huge one over many.
     batches = own.select(*BATCH_KEY, canonical_json("line_text").alias("line")).hint("rebalance", *BATCH_KEY)
     writer = batches.write.format("text").partitionBy(*BATCH_KEY)

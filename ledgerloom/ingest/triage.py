@@ -1,8 +1,10 @@
 """Judging landed lines one by one."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from ledgerloom.domains import ACCOUNTS, CUSTOMERS, DOMAINS, MERCHANTS, TRANSACTIONS
+from ledgerloom.domains import ACCOUNTS, CUSTOMERS, DOMAINS, MERCHANTS, TRANSACTIONS, Domain
 from ledgerloom.functions.payload import IS_OBJECT, non_empty, read_payload, text
 from ledgerloom.functions.sql import listed, literal, matches, one_of, struct, switch
 from ledgerloom.operators.sequences import with_row_number
@@ -52,9 +54,10 @@ def triage(lines: DataFrame, **record_columns: str) -> DataFrame:
     return read_payload(keyed, kept, verdict=_VERDICT, business_id=_BUSINESS_ID, **record_columns)
 
 
-def records(lines: DataFrame, **record_columns: str) -> DataFrame:
-    """The triaged lines that are ok, which are those that have a business id."""
-    return triage(lines, **record_columns).where("business_id IS NOT NULL")
+def records(lines: DataFrame, domains: Iterable[Domain] = DOMAINS, **record_columns: str) -> DataFrame:
+    """The ok lines of the domains, triaged. The lines of other domains are dropped in the scan, unparsed."""
+    wanted = lines.where(" OR ".join(f"startswith(object_key, '{domain.name}/')" for domain in domains))
+    return triage(wanted, **record_columns).where("business_id IS NOT NULL")
 
 
 def rule_violations(lines: DataFrame) -> DataFrame:
@@ -63,8 +66,9 @@ def rule_violations(lines: DataFrame) -> DataFrame:
         struct({"rule": literal(rule), "found_value": text(rule), "is_broken": breaks})
         for rule, breaks in _BREAKS.items()
     )
-    suspects = records(lines, broken=FIRST_BROKEN_RULE, outcomes=f"array({outcomes})").where("broken IS NOT NULL")
-    violations = suspects.selectExpr("*", "inline(outcomes)").where("is_broken")
+    ruled = dict.fromkeys(domain for domains, _ in _RULES.values() for domain in domains)
+    checked = records(lines, ruled, broken=FIRST_BROKEN_RULE, outcomes=f"array({outcomes})")
+    violations = checked.where("broken IS NOT NULL").selectExpr("*", "inline(outcomes)").where("is_broken")
     return violations.selectExpr("line_id", "rule", "domain", "business_id", "found_value")
 
 

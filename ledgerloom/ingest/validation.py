@@ -17,7 +17,7 @@ from ledgerloom.domains import (
 from ledgerloom.functions.payload import read_payload, text
 from ledgerloom.functions.sql import listed, literal
 from ledgerloom.ingest.envelopes import prepare
-from ledgerloom.ingest.line_checks import KYC_CHECKS, TIME_CHECKS, VALUE_CHECKS
+from ledgerloom.ingest.line_checks import KYC_CHECKS, TIME_CHECKS, VALUE_CHECKS, LineCheck, violation_counts
 from ledgerloom.ingest.triage import records, triage
 from ledgerloom.models.staging import LAST_LOADED, LOAD_COLUMNS
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
@@ -45,7 +45,7 @@ def validate_batches(
     errors until they have arrived. Each expected record count that is missed is one more error.
     """
     key = list(BATCH_KEY)
-    line_checks = {**TIME_CHECKS, **VALUE_CHECKS, **KYC_CHECKS}
+    line_checks = violation_counts(TIME_CHECKS | VALUE_CHECKS | KYC_CHECKS)
     lines = number_lines(triage(landing.lines([batch_pattern(batch)]), **_PARENT_IDS, **line_checks))
     checked = lines.where("verdict = 'ok'")
     sizes = {f"{domain.name}_records": f"count_if(domain = '{domain.name}')" for domain in DOMAINS}
@@ -70,9 +70,11 @@ def validate_batches(
         return transaction.upsert(VALIDATION_REPORT, report, key)
 
 
-def line_violations(lines: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+def line_violations(lines: DataFrame, checks: Mapping[str, LineCheck]) -> DataFrame:
     """The violations of each check in each complete batch."""
-    counts = summarise(records(lines, **checks), BATCH_KEY, **{name: f"sum({name})" for name in checks})
+    domains = dict.fromkeys(domain for check in checks.values() for domain in check)
+    checked = records(lines, domains, **violation_counts(checks))
+    counts = summarise(checked, BATCH_KEY, **{name: f"sum({name})" for name in checks})
     return _per_batch_and_check(lines, counts)
 
 
@@ -83,8 +85,7 @@ def reference_violations(lines: DataFrame) -> DataFrame:
 
 def unowned_transactions(lines: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """Landed transactions whose account is unknown or someone else's. A landed account outranks a loaded one."""
-    landed = records(lines, **_PARENT_IDS)
-    landed_accounts = landed.where(f"domain = '{ACCOUNTS.name}'")
+    landed_accounts = records(lines, [ACCOUNTS], **_PARENT_IDS)
     accounts = union_all(
         [
             project(landed_accounts, *_PARENT_IDS, "batch_id", id="line_id", is_landed="true"),
@@ -94,7 +95,7 @@ def unowned_transactions(lines: DataFrame, raw_accounts: DataFrame) -> DataFrame
     )
     owners = first_per_key(accounts, ["account_id"], ["is_landed DESC", *LAST_LOADED])
     joined = join_dimension(
-        landed.where(f"domain = '{TRANSACTIONS.name}'"),
+        records(lines, [TRANSACTIONS], **_PARENT_IDS),
         project(owners, "account_id", expected_customer_id="customer_id", is_known="true"),
         ["account_id"],
     )

@@ -41,6 +41,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A megabyte of compressed payloads is enough parsing to be worth a task.
+    "spark.sql.files.openCostInBytes": str(2**20),
     # The JVM doesn't compile longer methods, and the widest checks would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, KYC_APPLICATIONS, MERCHANTS, PRODUCT_EVENTS, TRANSACTIONS
+from ledgerloom.ingest.queries import landing_kyc_checks
 from ledgerloom.models.graph import Models, open_models
 from ledgerloom.quality.raw_reports import row_counts
 from ledgerloom.sources.tables import ParquetFolder
@@ -107,3 +108,4 @@ def test_scans_read_only_what_they_need(spark, settings, sample_bank):
     assert plan.count("LessThanOrEqual(loaded_at") == plan.count("FileScan") == plan.count("from_json") == 3
     assert "raw_record_hash" not in plan
     assert "payload" not in final_plan(row_counts(sources))
+    assert "StringStartsWith(object_key,kyc_applications/)" in final_plan(landing_kyc_checks(spark, sample_bank))
