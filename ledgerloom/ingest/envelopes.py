@@ -13,8 +13,9 @@ from ledgerloom.functions.canonical import canonical_json
 from ledgerloom.functions.payload import IS_OBJECT, date, text, timestamp
 from ledgerloom.functions.sql import literal, translate
 from ledgerloom.ingest.triage import FIRST_BROKEN_RULE, IS_BLANK, triage
-from ledgerloom.operators.frames import from_rows, project, summarise, union_all
+from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.schema import conform
+from ledgerloom.operators.sequences import with_row_number
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import concurrently
 from ledgerloom.sources.schemas import SOURCE_SYSTEM, raw_schema
@@ -23,6 +24,9 @@ from ledgerloom.sources.store import Transaction
 # A record is stored once per object that delivered it.
 RECORD_KEY = ("source_object_key", "raw_record_hash")
 
+# Ids keep the gaps between line ids, which saves a sort, unless one load would use up more of them than this.
+_MAX_ID_SPAN = 2**40
+
 _APPENDED = """
     table_name string, source_object_key string, raw_record_hash string, raw_id string, payload string,
     dt date, batch_id string"""
@@ -100,6 +104,7 @@ def append_records(transaction: Transaction, rows: DataFrame, skip_stored: bool
         last_key="max(source_object_key)",
         first_line="min(line_id)",
         last_line="max(line_id)",
+        line_count="count(*)",
     ).collect()
     appended = concurrently(rows.sparkSession, partial(_append_domain, transaction, rows, skip_stored), per_domain)
     return union_all(appended or [from_rows(transaction.spark, [], _APPENDED)])
@@ -121,14 +126,22 @@ def _append_domain(transaction: Transaction, rows: DataFrame, skip_stored: bool,
     mark = _last_id_mark(domain)
     if mark not in transaction.marks:
         transaction.marks[mark] = table.selectExpr("greatest(max(id), 0)").first()[0]
-    id_shift = transaction.marks[mark] + 1 - extent.first_line
-    transaction.marks[mark] = extent.last_line + id_shift
+    new, transaction.marks[mark] = _with_ids(new, extent, transaction.marks[mark])
 
-    labels = {"id": f"line_id + {id_shift}L", domain.raw_id_column: "raw_id", domain.id_field: "business_id"}
-    stored = transaction.append(domain.raw_table, project(new, "*", **labels))
+    labels = {domain.raw_id_column: "raw_id", domain.id_field: "business_id"}
+    stored = transaction.append(domain.raw_table, derive(new, **labels))
     relabelled = stored.withColumnRenamed(domain.raw_id_column, "raw_id")
     return conform(relabelled, StructType.fromDDL(_APPENDED), {"table_name": literal(domain.raw_table)})
 
 
+def _with_ids(rows: DataFrame, extent: Row, last_id: int) -> tuple[DataFrame, int]:
+    """Add ids above `last_id` that rise with `line_id`. Also returns the highest id that may have been used."""
+    span = extent.last_line - extent.first_line + 1
+    if span <= _MAX_ID_SPAN:
+        return derive(rows, id=f"line_id - ({extent.first_line}L) + {last_id + 1}L"), last_id + span
+    numbered = with_row_number(rows, [], ["line_id"], "id")
+    return derive(numbered, id=f"id + {last_id}L"), last_id + extent.line_count
+
+
 def _last_id_mark(domain: Domain) -> str:
     return f"last_id:{domain.raw_table}"

@@ -1,4 +1,5 @@
 -- Writes out every node of a record's JSON tree, in the order of the paths that lead to them.
+-- DuckDB respells exponents and trailing zeros, so this holds only for records without them.
 WITH RECURSIVE nodes AS (
     SELECT line_id, path: []::VARCHAR[], opening: '', value: doc FROM parsed_lines WHERE doc IS NOT NULL
     UNION ALL

@@ -5,7 +5,7 @@ SELECT
     has_account: customer_id IN (SELECT customer_id FROM stg_accounts),
     has_completed_transaction: completions IS NOT NULL,
     first_transaction_at: earliest, activated_at: earliest,
-    days_to_activation: trunc((epoch_us(earliest) - epoch_us(created_at)) / 864e8)::INT
+    days_to_activation: ((epoch_us(earliest) - epoch_us(created_at)) // 86400000000)::INT
 FROM stg_customers
 LEFT JOIN (
     SELECT customer_id, completions: count(*), earliest: min(transaction_timestamp)

@@ -21,7 +21,7 @@ BATCH_KEY = ("dt", "batch_id")
 _BATCH_ID = r"\d{8}_\d{4}"
 _OBJECT_KEY = rf"({'|'.join(d.name for d in DOMAINS)})/dt=({DATE_PATTERN})/batch_id=({_BATCH_ID})/\1\.jsonl"
 _URI_PREFIX = r"\A[^:/]+:(?://[^/]*)?"
-_PART_FILE = r"/part-\d[^/]*\z"
+_PART_FILE = r"/part-\d{5,}-[0-9a-f-]{36}[^/]*\z"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
 

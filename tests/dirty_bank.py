@@ -224,6 +224,7 @@ def _landing_lines(chance: random.Random, raw: dict[str, list[dict]]) -> list[di
         "customers/customers.jsonl": ['{"customer_id": null, "id": "7"}'],
         "customers/dt=2026-02-30/batch_id=20260230_0000/customers.jsonl": ['{"customer_id": "C00008"}'],
         "accounts/dt=2026-04-01/batch_id=20260401_0600/customers.jsonl": ['{"customer_id": "C00009"}', ""],
+        "accounts/dt=2026-04-08/batch_id=20260408_0600/part-00001.jsonl": ['{"account_id": "A000009"}'],
     }
     lines = []
     for key, texts in objects.items():

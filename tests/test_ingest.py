@@ -1,6 +1,7 @@
 """The loaders on small landing zones. All records and broken lines are made up for the tests."""
 
 import os
+import uuid
 from collections import Counter
 from datetime import date
 from itertools import groupby
@@ -13,6 +14,7 @@ from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.payload import text
 from ledgerloom.ingest import loaders, publish, queries, triage, validation
 from ledgerloom.ingest.code_lists import load_code_lists
+from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.quality.data_tests import TEST_RESULTS
 from ledgerloom.sources.landing import Batch, LandingFolder, number_lines
@@ -44,9 +46,8 @@ def landing_of(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(settings, landing_of):
     settings({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
     numbers = [str(number) for number in range(1, 2001)]
-    landing = landing_of(
-        {"one file": numbers, "parts/part-00000": numbers[:30], "parts/part-00001": numbers[30:], "empty": []}
-    )
+    first, second = (f"parts/part-0000{task}-{uuid.uuid4()}-c000.txt" for task in range(2))
+    landing = landing_of({"one file": numbers, first: numbers[:30], second: numbers[30:], "empty": []})
     lines = number_lines(landing.lines())
     filled = rows_of(lines.where("line_text <> ''"), "object_key", "line_number", "line_text")
     assert filled == [(key, int(line), line) for key in ("one file", "parts") for line in numbers]
@@ -79,6 +80,16 @@ def test_a_folder_load_stores_each_record_once_and_refuses_bad_objects_whole(sto
     assert rows_of(attempts, "rows_read", "rows_inserted", "rows_skipped") == [(2, 1, 1), (2, 1, 1)]
 
 
+def test_ids_rise_with_line_ids_however_far_apart_those_are(spark, store):
+    line_ids = {"C00001": -(2**63), "C00002": 0, "C00003": 2**63 - 1}
+    key = object_key(CUSTOMERS, FIRST)
+    lines = [(line_id, key, canonical({"customer_id": name})) for name, line_id in line_ids.items()]
+    prepared = prepare(from_rows(spark, lines, "line_id long, object_key string, line_text string"))
+    with store.transaction() as transaction:
+        append_records(transaction, wrap(prepared, Envelope("s3://test-landing", at("2026-04-05"))))
+    assert rows_of(store.read("raw_customers"), "id", "customer_id") == list(enumerate(line_ids, start=1))
+
+
 def test_a_batch_reaches_all_six_tables_or_none(store, landing_of):
     objects = sound_batch(FIRST) | sound_batch(SECOND) | sound_batch(THIRD)
     landing = landing_of(objects | {object_key(MERCHANTS, SECOND): [], object_key(TRANSACTIONS, THIRD): ["[]"]})
