@@ -8,8 +8,9 @@ from ledgerloom.operators.frames import from_rows, project, summarise
 from ledgerloom.operators.joins import join_dimension
 from ledgerloom.session import checkpoint
 
-# A chain with up to this many states has at most a million moves, and is solved as one linear system.
-MAX_DIRECT_STATES = 1000
+# A chain within both limits is solved as one linear system. A larger one is iterated in Spark.
+MAX_DIRECT_STATES = 3000
+MAX_DIRECT_MOVES = 500_000
 TOLERANCE = 1e-12
 
 
@@ -19,7 +20,8 @@ def reach_probability(moves: DataFrame, goal: str, max_direct_states: int = MAX_
     `moves` has one row per `state` and `next_state` with a `move_count`, and should be checkpointed. A null
     next state is the end. Every walk must be able to end, as it can when the moves were counted on finite paths.
     """
-    if moves.selectExpr("state").distinct().count() <= max_direct_states:
+    size = summarise(moves, states="count(DISTINCT state)", moves="count(*)").first()
+    if size.states <= max_direct_states and size.moves <= MAX_DIRECT_MOVES:
         return _solve(moves, goal)
     return _narrow_bounds(moves, goal)
 

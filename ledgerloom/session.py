@@ -35,16 +35,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Tuning for the sessions that the library starts itself.
+# Tuning that is applied unless the session has made its own choice.
+PREFERRED_SETTINGS = {
+    # Spark judges skew by compressed size, and the rows of a hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # A megabyte of compressed payloads is enough parsing to be worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # The JVM doesn't compile longer methods, and the widest checks would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Settings that can only be chosen when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # A megabyte of compressed payloads is enough parsing to be worth a task.
-    "spark.sql.files.openCostInBytes": str(2**20),
-    # The JVM doesn't compile longer methods, and the widest checks would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _SCRATCH_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -63,6 +70,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Make a session fit for the library. Every source calls this when it is opened."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     # The few Python helpers travel with their tasks, so executors don't need the package installed.
     cloudpickle.register_pickle_by_value(ledgerloom)
     return spark

@@ -1,4 +1,4 @@
-"""Scratch space and the sizing of shuffles."""
+"""Session settings, scratch space and the sizing of shuffles."""
 
 from unittest.mock import Mock
 
@@ -32,6 +32,13 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
         session.shared_folder(cluster)
 
 
+def test_required_settings_are_enforced_and_preferred_ones_only_offered(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.files.openCostInBytes": "7m"})
+    session.configure(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "7m"
+
+
 def test_shuffles_widen_for_a_large_table_and_never_narrow(spark, settings):
     settings({session.INITIAL_PARTITIONS_SETTING: 8})
     for gigabytes in (10, 1, 0):
