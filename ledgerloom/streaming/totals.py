@@ -36,9 +36,7 @@ def count_slot_activity(raw_product_events: DataFrame, sink: StoreSink) -> Strea
         events = staging.event_versions(batch, with_properties=False).where("event_timestamp IS NOT NULL")
         arrivals = events.selectExpr("struct(event_id, event_name, event_timestamp) AS event").distinct()
         if transaction.exists(COUNTED_EVENTS):
-            arrivals = checkpoint(arrivals)
-            repeats = with_parent(transaction.read(COUNTED_EVENTS), arrivals, ["event"])
-            arrivals = without_parent(arrivals, repeats, ["event"])
+            arrivals = _not_yet_counted(checkpoint(arrivals), transaction.read(COUNTED_EVENTS))
         new = transaction.append(COUNTED_EVENTS, arrivals).selectExpr("event.*")
         terms = [project(new, "event_name", slot_start=slot_start("event_timestamp"), event_count="1L")]
         if transaction.exists(SLOT_ACTIVITY):
@@ -103,3 +101,10 @@ def track_finance_kpis(raw_transactions: DataFrame, accounts: DataFrame, sink: S
 def live_finance_kpis(stored: StoreVersion) -> DataFrame:
     """The daily finance figures as `track_finance_kpis` has them so far."""
     return stored.read(FINANCE_KPIS).drop(*finance.KPI_SUMS)
+
+
+def _not_yet_counted(arrivals: DataFrame, counted: DataFrame) -> DataFrame:
+    """Reads only the counted events from the earliest arrival on, and filters them instead of shuffling them."""
+    earliest = arrivals.selectExpr("unix_micros(min(event.event_timestamp))").first()[0]
+    recent = counted.where(f"event.event_timestamp >= timestamp_micros(bigint({literal(earliest)}))")
+    return without_parent(arrivals, with_parent(recent, arrivals, ["event"]), ["event"])
