@@ -22,6 +22,7 @@ DEFAULT_MIN_PIECE_ROWS = 50_000
 
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
+_CUTS_PER_LEVEL = 16
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -99,15 +100,16 @@ def _scan(
     rows = checkpoint(rows)
     group = f"struct({listed(keys)})"
     placed = project(rows, "*", _group=group, _place=f"struct({listed(order)})")
-    max_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = _find_cuts(placed, max_pieces)
-    if cuts is None:
+    cuts = _find_cuts(placed)
+    most_cuts = cuts.selectExpr("max(_cut)").first()[0] if cuts is not None else None
+    if not most_cuts:
         whole = derive(rows, _inside=inside.format(window=_window(keys, order)), _carried="NULL")
         return project(whole, *rows.columns, **{name: result})
 
-    # The cuts and the carries have about one entry per piece, however many rows there are.
-    pieces = _with_piece(placed.join(F.broadcast(cuts), "_group", "left"), max_pieces)
-    summaries = summarise(pieces.where("_cuts IS NOT NULL"), ["_group", "_piece"], _summary=summary)
+    # All that is broadcast has at most one entry per piece, and the shuffle partitions bound their number.
+    pieces = _with_piece(placed, cuts, most_cuts)
+    of_cut_groups = pieces.join(F.broadcast(cuts.where("_cut = 1")), "_group", "left_semi")
+    summaries = summarise(of_cut_groups, ["_group", "_piece"], _summary=summary)
     carries = project(summaries, "_group", "_piece", _carried=carried.format(window=_window(["_group"], ["_piece"])))
     scanned = derive(pieces, _inside=inside.format(window=_window([*keys, "_piece"], order)))
     # Forming the group again here keeps a second copy of the keys out of the window's shuffle.
@@ -119,25 +121,35 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {listed(keys)} ORDER BY {listed(order)}"
 
 
-def _find_cuts(placed: DataFrame, max_pieces: int) -> DataFrame | None:
-    """For each large group, the sorted places at which it is cut. None if no group is large."""
-    row_count = placed.count()
-    min_piece_rows = int(placed.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    piece_rows = max(min_piece_rows, row_count // max_pieces)
+def _find_cuts(placed: DataFrame) -> DataFrame | None:
+    """The places at which large groups are cut, numbered in each by `_cut`. None if all rows fit one piece."""
+    spark, row_count = placed.sparkSession, placed.count()
+    piece_rows = max(
+        int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))),
+        row_count // (_PIECES_PER_PARTITION * shuffle_partitions(spark)),
+    )
     if row_count <= piece_rows:
         return None
     stride = min(_SAMPLES_PER_PIECE, piece_rows)
     sample = placed.selectExpr("_group", "_place").sample(stride / piece_rows, seed=0)
     ranked = derive(sample, rank="row_number() OVER (PARTITION BY _group ORDER BY _place)")
-    chosen = ranked.where(f"rank % {stride} = 0")
-    cuts = checkpoint(summarise(chosen, ["_group"], _cuts="sort_array(collect_list(_place))"))
-    return None if cuts.isEmpty() else cuts
-
-
-def _with_piece(rows: DataFrame, max_pieces: int) -> DataFrame:
-    """Add `_piece`, the number of cuts at or before the row. The binary search is unrolled so that it compiles."""
-    rows = derive(rows, _piece="0")
-    for bit in reversed(range(max_pieces.bit_length() + 1)):
-        further = f"_piece + {2**bit}"
-        rows = derive(rows, _piece=f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _piece)")
+    return checkpoint(project(ranked.where(f"rank % {stride} = 0"), "_group", "_place", _cut=f"rank DIV {stride}"))
+
+
+def _with_piece(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_piece`, the number of the group's cuts at or before the row.
+
+    The cuts are searched from coarse to fine, one join per level, so a row only ever meets a few of them.
+    """
+    strides = [1]
+    while strides[-1] * _CUTS_PER_LEVEL <= most_cuts:
+        strides.append(strides[-1] * _CUTS_PER_LEVEL)
+    rows = derive(placed, _piece="0L")
+    for stride in reversed(strides):
+        span = stride * _CUTS_PER_LEVEL
+        level = cuts.where(f"_cut % {stride} = 0 AND _cut % {span} > 0")
+        nodes = summarise(level, ["_group", f"_cut - _cut % {span} AS _piece"], _cuts="collect_list(_place)")
+        passed = "coalesce(array_size(filter(_cuts, it -> it <= _place)), 0)"
+        with_cuts = rows.join(F.broadcast(nodes), ["_group", "_piece"], "left")
+        rows = derive(with_cuts, _piece=f"_piece + {stride} * {passed}").drop("_cuts")
     return rows

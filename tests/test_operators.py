@@ -16,6 +16,7 @@ from ledgerloom.operators.joins import join_dimension, with_parent, without_pare
 from ledgerloom.operators.markov import reach_probability
 from ledgerloom.operators.medians import summarise_with_median
 from ledgerloom.operators.versions import first_per_key
+from ledgerloom.session import MAX_SHUFFLE_PARTITIONS
 from tests.support import assert_same, at, final_plan, rows_of
 
 START = at("2026-03-01")
@@ -65,6 +66,14 @@ def test_numbering_all_rows_spreads_them_over_tasks(spark, settings):
     assert max(sizes) < 20_000 / 3
 
 
+def test_numbering_copes_with_as_many_pieces_as_a_large_cluster_has(spark, settings, monkeypatch):
+    settings({sequences.MIN_PIECE_ROWS_SETTING: 1})
+    monkeypatch.setattr(sequences, "shuffle_partitions", lambda _: MAX_SHUFFLE_PARTITIONS)
+    rows = spark.range(100_000).selectExpr("id", "IF(id < 70000, 0, id DIV 20) AS key")
+    expected = derive(rows, place="IF(key = 0, id, id % 20) + 1")
+    assert_same(sequences.with_row_number(rows, ["key"], ["id"], "place"), expected)
+
+
 def test_first_per_key_is_limited_before_the_shuffle(spark):
     versions = spark.range(1000).selectExpr("id % 3 AS key", "id")
     latest = first_per_key(versions, ["key"], ["id DESC"])
