@@ -8,7 +8,8 @@ from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
 from ledgerloom.sources.store import SMALL_TABLE_BYTES_SETTING, TableStore
-from tests.support import rows_of, stopping_before_commit
+from ledgerloom.sources.tables import ParquetFolder
+from tests.support import assert_same, rows_of, stopping_before_commit
 
 PAIRS = "key int, value string"
 
@@ -104,3 +105,15 @@ def test_compaction_keeps_the_rows_and_frees_the_old_parts(store):
     assert rows_of(store.read("pairs")) == [(1, "a"), (1, "a"), (2, "b")]
     assert len(store.read("pairs").inputFiles()) == 1
     assert {Path(path).name for path in store.unused_paths()} == old_parts
+
+
+@pytest.mark.parametrize("partition_by", [[], ["dt"]])
+def test_a_copy_of_a_table_in_many_files_changes_without_its_source(spark, dirty_bank, tmp_path, partition_by):
+    merchants = ParquetFolder(spark, dirty_bank).read("raw_merchants")
+    merchants.repartitionByRange(3, "id").write.partitionBy(partition_by).parquet(f"{tmp_path}/raw_merchants.parquet")
+    source = ParquetFolder(spark, str(tmp_path))
+    copy = TableStore.copy_of(source, ["raw_merchants"])
+    with copy.transaction() as transaction:
+        transaction.delete("raw_merchants", "id < 3000")
+    assert_same(copy.read("raw_merchants").select(merchants.columns), merchants.where("id >= 3000"))
+    assert_same(source.read("raw_merchants").select(merchants.columns), merchants)

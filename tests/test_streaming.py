@@ -17,7 +17,7 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
-from ledgerloom.streaming import ingest, state, totals
+from ledgerloom.streaming import ingest, queries, state, totals
 from ledgerloom.streaming.delivery import deliver_events
 from ledgerloom.streaming.sink import StoreSink
 from tests.support import (
@@ -91,12 +91,13 @@ def test_slot_activity(run_roughly, store, dirty_bank):
     assert_as_specified(store.read(totals.SLOT_ACTIVITY), "stream_slot_activity", dirty_bank)
 
 
-def test_daily_activity_estimates(run_roughly, store, dirty_bank):
+def test_daily_activity_estimates(spark, run_roughly, store, dirty_bank):
     run_roughly("raw_product_events", lambda rows: totals.estimate_daily_activity(rows, StoreSink(store)))
     exact = rows_of(spec_result("daily_event_deliveries", dirty_bank))
-    for estimated, counted in zip(rows_of(store.read(totals.DAILY_ACTIVITY)), exact, strict=True):
-        assert estimated[:2] == counted[:2]
-        assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
+    for days in (store.read(totals.DAILY_ACTIVITY), queries.stream_daily_active_estimate(spark, dirty_bank)):
+        for estimated, counted in zip(rows_of(days), exact, strict=True):
+            assert estimated[:2] == counted[:2]
+            assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 
 
 def test_finance_figures(spark, run_roughly, store, dirty_bank):
