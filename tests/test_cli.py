@@ -67,6 +67,16 @@ def test_every_other_command_runs(spark, run, dirty_bank, tmp_path):
     assert set(rows_of(TableStore(spark, str(places["warehouse"])).read("sync_log"), "sync_status")) == {("success",)}
 
 
+def test_a_new_store_can_be_fed_by_lookup_files_and_a_stream(run, store, tmp_path):
+    header = "code_value,parent_code,code_label,code_group,tier_rank,is_paid,is_success,is_terminal,is_active"
+    csv = land(tmp_path / "csv", {"plan_tier.csv": [header, "free,,Starter,,1,false,,,true"]})
+    landing = land(tmp_path / "landing", sound_batch(BATCH["batch_id"]))
+    assert run("load-lookups", csv=csv, raw=store.folder.uri) == 0
+    assert run("stream-landing", landing=landing, raw=store.folder.uri) == 0
+    assert rows_of(store.read("lookup_plan_tier"), "code_label") == [("Starter",)]
+    assert rows_of(store.read("raw_transactions"), "batch_id") == [(BATCH["batch_id"],)]
+
+
 def test_a_listed_query_can_be_written_out(spark, run, sample_bank, tmp_path, capsys):
     assert run("list-queries") == 0
     assert "max_id_numbers" in capsys.readouterr().out
