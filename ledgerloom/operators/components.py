@@ -6,24 +6,45 @@ runs from a `child` to a lesser `parent`.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.frames import project, summarise
 from ledgerloom.operators.joins import join_dimension
-from ledgerloom.session import checkpoint
+from ledgerloom.session import RollingCheckpoint
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """`node` and `component`, the least node it is connected to. Nodes that are their own least have no row."""
+def connected_components(edges: DataFrame, left: str, right: str, links_per_task: int = 1_000_000) -> DataFrame:
+    """`node` and `component`, the least node it is connected to. Nodes that are their own least have no row.
+
+    Before each pass, every task turns its share of about `links_per_task` links into stars, which saves passes
+    without a shuffle.
+    """
     proper_edges = edges.where(f"{left} <> {right}")
     links = project(proper_edges, child=f"greatest({left}, {right})", parent=f"least({left}, {right})")
+    state = RollingCheckpoint()
     while True:
-        links = checkpoint(links.distinct().mapInArrow(_flatten_batches, links.schema))
+        links = state.advance(links)
+        shares = links.coalesce(links.count() // links_per_task + 1)
+        links = state.advance(shares.mapInArrow(partial(_flatten_shares, most=links_per_task), links.schema))
         if _only_stars(links):
             return project(links, node="child", component="parent")
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links)).distinct()
+
+
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to `count` - 1, the least node that the links connect it to."""
+    least = np.arange(count)
+    while (apart := least[left] != least[right]).any():
+        left, right = least[left[apart]], least[right[apart]]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := least[least], least):
+            least = jumped
+    return least
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -43,25 +64,22 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every child has one parent and no children."""
     ends = links.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
     nodes = summarise(ends, ["node"], is_child="bool_or(is_child)", link_count="count(*)")
-    return nodes.where("is_child AND link_count > 1").isEmpty()
+    return nodes.where("is_child AND link_count > 1").count() == 0
 
 
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the links that happen to share an Arrow batch into stars, which saves passes without a shuffle."""
+def _flatten_shares(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    share: list[pa.RecordBatch] = []
     for batch in batches:
-        parents: dict = {}
-        for ends in zip(batch["child"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-            lesser, greater = sorted(_root(parents, end) for end in ends)
-            if lesser != greater:
-                parents[greater] = lesser
-        children = list(parents)
-        yield pa.record_batch([children, [_root(parents, child) for child in children]], schema=batch.schema)
-
-
-def _root(parents: dict, node: object) -> object:
-    path = []
-    while node in parents:
-        path.append(node)
-        node = parents[node]
-    parents.update(dict.fromkeys(path, node))
-    return node
+        share.append(batch)
+        if sum(map(len, share)) >= most:
+            yield _as_stars(pa.Table.from_batches(share))
+            share = []
+    if share:
+        yield _as_stars(pa.Table.from_batches(share))
+
+
+def _as_stars(links: pa.Table) -> pa.RecordBatch:
+    nodes = pc.unique(pa.chunked_array([*links["child"].chunks, *links["parent"].chunks])).sort()
+    least = least_connected(len(nodes), *(pc.index_in(ends, nodes).to_numpy() for ends in links.columns))
+    children = np.flatnonzero(least != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(children), nodes.take(least[children])], schema=links.schema)

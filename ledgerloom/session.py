@@ -1,5 +1,6 @@
 """Spark sessions, the shared scratch space, and running independent Spark actions side by side."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,6 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import ledgerloom
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.sources.files import Folder, TemporaryFolder, escape_glob
 
@@ -44,6 +44,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # The JVM doesn't compile longer methods, and the widest checks would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches for Python lie outside the heap twice, once in the executor and once in its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Settings that can only be chosen when a session starts.
@@ -54,7 +56,18 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-_SCRATCH_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+class _ScratchScope:
+    """The folders of the current `scratch_scope`. Code that is pickled for a task leaves them behind."""
+
+    def __init__(self) -> None:
+        self.folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_SCRATCH_SCOPE = _ScratchScope()
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -73,8 +86,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    # The few Python helpers travel with their tasks, so executors don't need the package installed.
-    cloudpickle.register_pickle_by_value(ledgerloom)
+    # Python helpers travel with their tasks, so executors don't need the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
@@ -104,21 +117,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared space. It lasts until the application, or a `scratch_scope`, ends."""
+    return _new_scratch(spark, label).uri
+
+
+def _new_scratch(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
-    if (scope := _SCRATCH_SCOPE.get()) is not None:
+    if (scope := _SCRATCH_SCOPE.folders.get()) is not None:
         scope.append(folder)
-    return folder.uri
+    return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that the block made when it ends, so that an endless job doesn't pile them up."""
     made: list[TemporaryFolder] = []
-    token = _SCRATCH_SCOPE.set(made)
+    token = _SCRATCH_SCOPE.folders.set(made)
     try:
         yield
     finally:
-        _SCRATCH_SCOPE.reset(token)
+        _SCRATCH_SCOPE.folders.reset(token)
         for folder in made:
             folder.remove()
 
@@ -128,8 +145,32 @@ def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike `DataFrame.checkpoint`, Parquet is read column by column and tells Spark how large the rows really are.
     """
-    spark = rows.sparkSession
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+def checkpoint_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint the result of a job of many steps, and remove the scratch folders that the steps made."""
     path = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _write_and_read(compute(), path)
+
+
+class RollingCheckpoint:
+    """The state of a loop. Each pass's table is removed as soon as the next one is written."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _new_scratch(rows.sparkSession, "pass")
+        written = _write_and_read(rows, self._folder.uri)
+        if previous is not None:
+            previous.remove()
+        return written
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    spark = rows.sparkSession
     writer = rows.write.mode("append")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     fit_shuffles(spark, Folder(spark, path).size_of())
