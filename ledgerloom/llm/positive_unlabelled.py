@@ -12,6 +12,7 @@ import numpy as np
 _STEPS = 300
 _LEARNING_RATE = 0.2
 _WEIGHT_DECAY = 2e-5
+_LEAST_NEGATIVE_SHARE = 0.1
 
 # The chance that the bound behind the estimate of the prior is allowed to fail.
 _DOUBT = 0.1
@@ -26,7 +27,8 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Rows are ranked by a classifier of positive against unlabelled that hasn't seen them. The top of the ranking holds
     only positives, so the share of unlabelled rows there over the share of known positives there is the prior. The cut
-    with the lowest upper confidence bound on that ratio is used. Fewer than two rows on a side give 1.
+    with the lowest upper confidence bound on that ratio is used. Negatives above the cut can only raise the ratio, so
+    it is lowered by one standard error. Fewer than two rows on a side give 1.
     """
     if min(len(positives), len(unlabelled)) < 2:
         return 1.0
@@ -38,17 +40,22 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     known_above, unknown_above = (1 - np.searchsorted(np.sort(side), cuts) / len(side) for side in (known, unknown))
     error = sum(np.sqrt(np.log(4 / _DOUBT) / (2 * len(side))) for side in (known, unknown))
     best = np.argmin((unknown_above + error) / known_above)
-    return float(min(unknown_above[best] / known_above[best], 1))
+    ratio = min(unknown_above[best] / known_above[best], 1)
+    return float(max(ratio - np.sqrt(ratio * (1 - ratio) / len(unknown)), 0))
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the sigmoid loss."""
+    """The weights and bias that minimise the non-negative risk under the sigmoid loss.
+
+    Both classes' risks weigh the same. Otherwise, where most rows are positive, descent settles on accepting all.
+    """
+    negative_share = max(1 - prior, _LEAST_NEGATIVE_SHARE)
 
     def slopes(known: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        on_known, on_unknown = prior * known * (1 - known), unknown * (1 - unknown)
+        on_known, on_unknown = known * (1 - known), unknown * (1 - unknown)
         if unknown.mean() - prior * known.mean() < 0:
             return -on_known, np.zeros_like(on_unknown)
-        return -2 * on_known, on_unknown
+        return -(1 + prior / negative_share) * on_known, on_unknown / negative_share
 
     return _descend(positives, unlabelled, slopes)
 
