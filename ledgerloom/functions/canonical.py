@@ -38,22 +38,31 @@ def json_object(fields: Mapping[str, str]) -> str:
     return f"transform(array({written}), it -> IF(contains(it, {backslash}), {repaired}, it))[0]"
 
 
-def canonical_json(valid_json: str) -> Column:
-    """Canonical JSON for a value of any shape, with nulls kept and numbers as they were written.
+def canonical_json(text: str, changes: str = "string(NULL)") -> Column:
+    """Canonical JSON for a value of any shape, with nulls kept and numbers as they were written. Null if it isn't JSON.
+
+    Where `changes` is a JSON object, its fields take the place of the value's own.
 
     This runs in Python on Arrow batches. The built-in way, through VARIANT, respells numbers, sorts keys by
     UTF-16 unit and is slower.
     """
-    return F.arrow_udf(_canonical_batch, "string")(F.expr(valid_json))
+    return F.arrow_udf(_canonical_batch, "string")(F.expr(f"binary({text})"), F.expr(changes))
 
 
-def _canonical_batch(texts: pa.Array) -> pa.Array:
+def _canonical_batch(texts: pa.Array, changes: pa.Array) -> pa.Array:
     sys.setrecursionlimit(max(sys.getrecursionlimit(), _CALL_DEPTH))
     # Numbers stay unparsed, as bytes, which tells them from strings.
     decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode).decode
-    # An unpaired surrogate has no UTF-8 form and stays an escape.
-    written = [text and _write(decode(text)).encode("utf-8", "backslashreplace") for text in texts.to_pylist()]
-    return pa.array(written, pa.string())
+
+    def rewrite(text: bytes | None, change: str | None) -> bytes | None:
+        try:
+            value = decode((text or b"").decode())
+        except (ValueError, RecursionError):
+            return None
+        # An unpaired surrogate has no UTF-8 form and stays an escape.
+        return _write(value | decode(change) if change else value).encode("utf-8", "backslashreplace")
+
+    return pa.array(map(rewrite, texts.to_pylist(), changes.to_pylist()), pa.string())
 
 
 def _write(value: object) -> str:

@@ -13,43 +13,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import listed, literal, matches
+from ledgerloom.functions.sql import listed, literal, matches, struct
 from ledgerloom.functions.times import parse_date, parse_timestamp
 
 IS_OBJECT = "(record IS NOT NULL)"
 
-_FIELD_USE = re.compile(r"\brecord\.(\w+)")
+_FIELD_USE = re.compile(r"\brecord\.`?(\w+)")
+_TEXT_USE = re.compile(r"\brecord\.(\w+)")
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?"
 _WHOLE_CENTS = r"-?\d+(?:\.\d{1,2})?"
 
+# What a JSON number, or a value with numbers inside, can look like once Spark has passed it through a double.
+_RESPELLED = r'(?m)^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")$)'
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def read_payload(rows: DataFrame, keep: Sequence[str] = (), /, **columns: str) -> DataFrame:
     """The given columns and then those in `keep`, from a single parse of the `payload` column.
 
-    Only the fields that the expressions use are extracted. A payload that isn't exactly one JSON object has
-    no fields.
+    Only the fields that the expressions use are extracted. A payload that isn't exactly one JSON object in valid
+    UTF-8 has no fields.
     """
-    fields = dict.fromkeys([*_FIELD_USE.findall(" ".join(columns.values())), "_seal"])
-    schema = f"items array<struct<{listed(f'{field}: string' for field in fields)}>>, broken string"
-    # Spark stops reading at the end of the first value. Parsing the payload as the first item of a list whose
-    # second item is a seal exposes whatever follows it.
+    used = " ".join(columns.values())
+    fields = list(dict.fromkeys([*_FIELD_USE.findall(used), "_seal"]))
+    # Spark stops reading at the end of the first value. Parsing the payload as the middle item of a list, between two
+    # seals that it can't know, exposes whatever else it holds.
     seal = "string(xxhash64(payload))"
-    sealed = f"""concat('{{"items":[', payload, ',{{"_seal":"', {seal}, '"}}]}}')"""
-    parsed = f"from_json({sealed}, '{schema}', {_STRICT_JSON})"
-    intact = f"it.broken IS NULL AND size(it.items) = 2 AND get(it.items, 1)._seal = {seal}"
+    sealed = f"""concat('{{"items":[{{"_seal":"', seal, '"}},', payload, ',{{"_seal":"', seal, '"}}]}}')"""
+    parsed = f"from_json({sealed}, 'items array<{_schema(fields)}>, broken string', {_STRICT_JSON})"
+    intact = """it.broken IS NULL AND size(it.items) = 3 AND is_valid_utf8(payload)
+                AND get(it.items, 0)._seal = seal AND get(it.items, 2)._seal = seal"""
+    found = _with_written_numbers("get(it.items, 1)", fields, list(dict.fromkeys(_TEXT_USE.findall(used))))
     # Filters can't be pushed through explode. Through a plain projection each would parse the payload again.
-    record = f"explode(transform(array({parsed}), it -> IF({intact}, get(it.items, 0), NULL))) AS record"
+    record = f"transform(array({parsed}), it -> IF({intact}, {found}, NULL))"
     named = [f"{expression} AS {name}" for name, expression in columns.items()]
-    return rows.selectExpr("*", record).selectExpr(*named, *keep)
+    exploded = rows.selectExpr("*", f"explode(flatten(transform(array({seal}), seal -> {record}))) AS record")
+    return exploded.selectExpr(*named, *keep)
 
 
 def text(*fields: str) -> str:
-    """A string's content, or the JSON text of any other value."""
-    values = [f"record.{field}" for field in fields]
-    return values[0] if len(values) == 1 else f"coalesce({listed(values)})"
+    """A string's content, or the JSON text of any other value, with numbers as they were written."""
+    return _first([f"record.{field}" for field in fields])
 
 
 def non_empty(*fields: str) -> str:
@@ -65,20 +72,20 @@ def uppered(field: str) -> str:
 
 
 def timestamp(*fields: str) -> str:
-    return parse_timestamp(text(*fields))
+    return parse_timestamp(_value(*fields))
 
 
 def date(field: str) -> str:
-    return parse_date(text(field))
+    return parse_date(_value(field))
 
 
 def boolean(field: str) -> str:
-    return f"CASE lower({text(field)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CASE lower({_value(field)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def number(field: str) -> str:
     """A JSON number or numeric text as a double."""
-    return f"IF({matches(text(field), _NUMBER)}, try_cast({text(field)} AS double), NULL)"
+    return f"IF({matches(_value(field), _NUMBER)}, try_cast({_value(field)} AS double), NULL)"
 
 
 def decimal(field: str) -> str:
@@ -87,8 +94,8 @@ def decimal(field: str) -> str:
     Spark passes a JSON fraction through a double on its way to text. That is exact for ordinary amounts; the
     rare very long or very large one is read again without the detour.
     """
-    digits = f"""CASE WHEN {matches(text(field), _WHOLE_CENTS)} THEN {text(field)}
-                      WHEN {matches(text(field), _NUMBER)} THEN string({_variant(field)}) END"""
+    digits = f"""CASE WHEN {matches(_value(field), _WHOLE_CENTS)} THEN {_value(field)}
+                      WHEN {matches(_value(field), _NUMBER)} THEN string({_variant(field)}) END"""
     return f"try_cast({digits} AS decimal(18, 2))"
 
 
@@ -96,12 +103,38 @@ def json_value(field: str) -> str:
     """The field's whole value as JSON text. Only values that may be strings need a second look, for quotes."""
     holds_string = literal(rf'"{field}"\s*:\s*"')
     escaped_letter = literal(r"\\u00[5-7]")
-    return f"""CASE WHEN {text(field)} IS NULL THEN NULL
+    return f"""CASE WHEN {_value(field)} IS NULL THEN NULL
                     WHEN payload RLIKE {holds_string} OR payload RLIKE {escaped_letter}
                     THEN to_json({_variant(field)})
-                    ELSE {text(field)} END"""
+                    ELSE {_value(field)} END"""
 
 
 def _variant(field: str) -> str:
     """Keeps the value's type and digits, at several times the cost of the shared parse."""
     return f"try_variant_get(try_parse_json(payload), '$.{field}')"
+
+
+def _value(*fields: str) -> str:
+    """Like `text`, for readers to which the spelling of a number doesn't matter. The quoting tells `read_payload`."""
+    return _first([f"record.`{field}`" for field in fields])
+
+
+def _first(values: Sequence[str]) -> str:
+    return values[0] if len(values) == 1 else f"coalesce({listed(values)})"
+
+
+def _schema(fields: Sequence[str]) -> str:
+    return f"struct<{listed(f'{field}: string' for field in fields)}>"
+
+
+def _with_written_numbers(record: str, fields: Sequence[str], text_fields: Sequence[str]) -> str:
+    """Spark respells fractions. The rare record that has one where text is expected is parsed again, with every number
+    put in quotes and seals, which are then taken off."""
+    if not text_fields:
+        return record
+    texts = f"concat_ws('\\n', {listed(f'{record}.{field}' for field in text_fields)})"
+    quoted = f"""regexp_replace(payload, {literal(_UP_TO_A_NUMBER)}, '$1"<' || seal || '>$2<' || seal || '>"')"""
+    sealed_number = """'"?<' || seal || '>([^<]*)<' || seal || '>"?'"""
+    restored = struct({name: f"regexp_replace(again.{name}, {sealed_number}, '$1')" for name in fields})
+    exact = f"transform(array(from_json({quoted}, '{_schema(fields)}')), again -> {restored})[0]"
+    return f"IF({texts} RLIKE {literal(_RESPELLED)}, {exact}, {record})"

@@ -40,6 +40,7 @@ def test_only_exactly_one_json_object_has_fields(spark):
         "", "null", '"f"', '[{"f": "x"}]', '{"f": "x"', '{"f": "x",}', "{'f': 'x'}", '{"f": "x", "g": NaN}',
         '{"f": "x"} junk', '{"f": "x"}{"f": "y"}', '{"f": "x"}, {"f": "y"}', '{"f": "x"}}', '{"f": "x"}]}',
         '{"f": "x", "g": "raw\ttab"}', '{"f": "x\t, "g": 1}', '{"f": "x"}, {"_seal": "0"}]}',
+        '{"g": 1}], "items": [{"f": "x"}', '{"g": 1}], "items": [{}, {"f": "x"}',
     ]
     assert_reads(spark, payload.text, {**dict.fromkeys(not_objects), ' \t{"f": "x"}\r': "x"})
 
@@ -56,6 +57,12 @@ def test_fields_are_top_level_keys_in_exact_case_and_the_last_repeat_counts(spar
     assert_reads(spark, payload.text, expected)
 
 
+def test_numbers_read_as_text_stay_as_they_were_written(spark):
+    numbers = ["2.10", "12345678.5", "1e400", "-1E-7", "-0", "0.1000000000000000000001", '[1.50,"2.50",{"a":1e2}]']
+    beside_strings = {'{"g": "\\" 1.0 \\\\", "f": 3.00, "h": true}': "3.00", '{"f": "2.10", "g": 1.0}': "2.10"}
+    assert_reads(spark, payload.text, as_field({number: number for number in numbers}) | beside_strings)
+
+
 def test_decimals_are_exact_and_halves_go_away_from_zero(spark):
     parsable = {
         "12.5": "12.50", '"12.5"': "12.50", "1.005": "1.01", "-1.005": "-1.01", "1e2": "100", '".5"': "0.50",
@@ -86,7 +93,7 @@ def test_json_values_keep_their_type(spark):
 def test_filters_dont_parse_the_payload_again(spark):
     payloads = spark.range(3).selectExpr("to_json(named_struct('a', id, 'b', id)) AS payload")
     read = payload.read_payload(payloads, a=payload.text("a"), b=payload.number("b")).where("a <> '0' AND b < 2")
-    assert final_plan(read).count("from_json") == 1
+    assert final_plan(read).count("from_json(StructField(items") == 1
 
 
 @FEW_LARGE_EXAMPLES
