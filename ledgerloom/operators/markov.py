@@ -1,66 +1,113 @@
-"""The chance of reaching a goal state in a Markov chain."""
+"""The chance of reaching a goal state in a Markov chain, by eliminating states (Grassmann, Taksar and Heyman 1985).
+
+Each state has one row: where a walk goes from it, and how likely. A pass takes a bounded block of states, works out
+where walks leave that block, and lets Spark substitute this into all other rows. When no state is left, every row says
+only how likely the goal and the end are. The result is exact, and the number of passes depends on the number of states,
+not on the length of walks. Nothing is ever subtracted, so a state that can't reach the goal gets exactly 0.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import literal
-from ledgerloom.operators.frames import from_rows, project, summarise
+from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension
-from ledgerloom.session import checkpoint
+from ledgerloom.operators.sequences import with_row_number
+from ledgerloom.session import RollingCheckpoint, checkpoint
 
-# A chain within both limits is solved as one linear system. A larger one is iterated in Spark.
-MAX_DIRECT_STATES = 3000
-MAX_DIRECT_MOVES = 500_000
-TOLERANCE = 1e-12
+# A block's equations, which are collected and broadcast, have at most this many numbers, or are a single row.
+BLOCK_CELLS = 2**22
 
+# States are numbered from 1, and these stand for the two outcomes.
+_GOAL, _END = 0, -1
 
-def reach_probability(moves: DataFrame, goal: str, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+
+def reach_probability(moves: DataFrame, goal: str, states_per_pass: int = 1024) -> DataFrame:
     """`state` and the `probability` that a walk from it reaches `goal` before it ends.
 
     `moves` has one row per `state` and `next_state` with a `move_count`, and should be checkpointed. A null
     next state is the end. Every walk must be able to end, as it can when the moves were counted on finite paths.
     """
-    size = summarise(moves, states="count(DISTINCT state)", moves="count(*)").first()
-    if size.states <= max_direct_states and size.moves <= MAX_DIRECT_MOVES:
-        return _solve(moves, goal)
-    return _narrow_bounds(moves, goal)
-
-
-def _solve(moves: DataFrame, goal: str) -> DataFrame:
-    counted = moves.selectExpr("state", "next_state", "move_count").collect()
-    states = sorted({state for state, _, _ in counted})
-    index = {state: place for place, state in enumerate(states)}
-    counts = np.zeros((len(states), len(states) + 1))
-    for state, next_state, move_count in counted:
-        counts[index[state], index.get(next_state, -1)] += move_count
-    step = (counts / counts.sum(axis=1, keepdims=True))[:, :-1]
-    is_goal = np.array([state == goal for state in states], dtype=bool)
-    step[is_goal] = 0
-
-    # Leaving out the states that can't reach the goal keeps their probability at exactly 0.
-    hopeful = is_goal
-    while (found := step[:, hopeful].any(axis=1) & ~hopeful).any():
-        hopeful = hopeful | found
-    probability = np.zeros(len(states))
-    equations = np.eye(hopeful.sum()) - step[np.ix_(hopeful, hopeful)]
-    probability[hopeful] = np.linalg.solve(equations, is_goal[hopeful].astype(float)).clip(0, 1)
-    probability[is_goal] = 1
-    solution = zip(states, probability.tolist(), strict=True)
-    return from_rows(moves.sparkSession, solution, "state string, probability double")
-
-
-def _narrow_bounds(moves: DataFrame, goal: str) -> DataFrame:
-    """Push a lower and an upper bound back along the moves until they meet."""
-    # Staying in a state delays the outcome without changing it.
-    moves = moves.where("state IS DISTINCT FROM next_state")
-    is_goal = f"state = {literal(goal)}"
-    bounds = project(moves.selectExpr("state").distinct(), "state", low=f"double({is_goal})", high="1d")
-    while True:
-        onward = join_dimension(moves, bounds.withColumnRenamed("state", "next_state"), ["next_state"])
-        narrowed = {
-            bound: f"IF({is_goal}, 1d, sum(move_count * coalesce({bound}, 0d)) / sum(move_count))"
-            for bound in ("low", "high")
-        }
-        bounds = checkpoint(summarise(onward, ["state"], **narrowed))
-        if bounds.where(f"high - low > {TOLERANCE}").isEmpty():
-            return project(bounds, "state", probability="low")
+    # States with few moves go first, which keeps the rows short.
+    degrees = summarise(moves, ["state"], degree="count(*)")
+    states = checkpoint(with_row_number(degrees, [], ["degree", "state"], "number").drop("degree"))
+    targets = project(states, next_state="state", target="number")
+    onward = join_dimension(moves.where(f"state <> {literal(goal)}"), targets, ["next_state"])
+    steps = [
+        project(join_dimension(onward, states, ["state"]), "number", "move_count", target=f"coalesce(target, {_END})"),
+        project(states.where(f"state = {literal(goal)}"), "number", move_count="1L", target=f"{_GOAL}L"),
+    ]
+    listed = summarise(union_all(steps), ["number"], steps="collect_list(struct(target, double(move_count) AS weight))")
+
+    latest = RollingCheckpoint()
+    rows = latest.advance(project(listed, "number", targets="steps.target", weights="steps.weight"))
+    first, count = 1, states.count()
+    while first <= count:
+        size = _block_size(rows, first, states_per_pass, count)
+        block = rows.where(f"number >= {first} AND number < {first + size}").toArrow().sort_by("number")
+        exits = moves.sparkSession.sparkContext.broadcast(_exits_of(block, first))
+        rows = latest.advance(_substituted(rows, first, exits))
+        exits.destroy()
+        first += size
+    reached = f"coalesce(try_element_at(map_from_arrays(targets, weights), {_GOAL}L), 0)"
+    return project(states.join(rows, "number"), "state", probability=reached)
+
+
+def _block_size(rows: DataFrame, first: int, most: int, count: int) -> int:
+    upcoming = rows.where(f"number >= {first} AND number < {first + most}").selectExpr("number", "size(targets)")
+    lengths = np.array([length for _, length in sorted(upcoming.collect())])
+    sizes = np.arange(1, len(lengths) + 1)
+    columns = np.minimum(np.cumsum(lengths) + sizes, count - first + 3)
+    return max(int((sizes * columns <= BLOCK_CELLS).sum()), 1)
+
+
+def _exits_of(block: pa.Table, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The targets outside the block, and for each of its states the chance of leaving it for each of them."""
+    numbers, targets = np.arange(first, first + len(block)), pc.list_flatten(block["targets"]).to_numpy()
+    columns = np.union1d(targets, numbers)
+    chances = np.zeros((len(block), len(columns)))
+    row = np.repeat(numbers - first, pc.list_value_length(block["targets"]).to_numpy())
+    np.add.at(chances, (row, np.searchsorted(columns, targets)), pc.list_flatten(block["weights"]).to_numpy())
+    for state, column in enumerate(np.searchsorted(columns, numbers)):
+        # Staying in a state delays the outcome without changing it.
+        chances[state, column] = 0
+        chances[state] /= chances[state].sum() or 1
+        entering, leaving = np.flatnonzero(chances[:, column]), np.flatnonzero(chances[state])
+        chances[np.ix_(entering, leaving)] += np.outer(chances[entering, column], chances[state, leaving])
+        chances[entering, column] = 0
+    is_outside = ~np.isin(columns, numbers)
+    return columns[is_outside], chances[:, is_outside]
+
+
+def _substituted(rows: DataFrame, first: int, exits: Broadcast) -> DataFrame:
+    def substitute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outside, chances = exits.value
+        step = max(BLOCK_CELLS // max(len(outside), 1), 1)
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            bypassed = [
+                _bypass(number.as_py(), targets.values.to_numpy(), weights.values.to_numpy(), first, outside, chances)
+                for number, targets, weights in zip(*part.columns, strict=True)
+            ]
+            yield pa.record_batch([part["number"], *map(list, zip(*bypassed, strict=True))], schema=part.schema)
+
+    return rows.mapInArrow(substitute, rows.schema)
+
+
+def _bypass(
+    number: int, targets: np.ndarray, weights: np.ndarray, first: int, outside: np.ndarray, chances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One state's row, with its moves into the block replaced by where they come out."""
+    if first <= number < first + len(chances):
+        targets, weights = np.array([number]), np.ones(1)
+    enters = (targets >= first) & (targets < first + len(chances))
+    if not enters.any():
+        return targets, weights
+    through = weights[enters] @ chances[targets[enters] - first]
+    targets, place = np.unique(np.concatenate([targets[~enters], outside[through > 0]]), return_inverse=True)
+    weights = np.bincount(place, np.concatenate([weights[~enters], through[through > 0]]), len(targets))
+    return targets, weights / (weights.sum() or 1)

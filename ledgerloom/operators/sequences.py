@@ -28,18 +28,13 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1. Without keys, all rows form one group."""
-    if not keys:
-        return with_row_number(derive(rows, _all="0"), ["_all"], order, name).drop("_all")
-    return _scan(
-        rows,
-        keys,
-        order,
-        name,
-        inside="bigint(row_number() OVER ({window}))",
-        summary="count(*)",
-        carried=f"sum(_summary) OVER ({{window}} {_EARLIER_ROWS})",
-        result="_inside + coalesce(_carried, 0)",
-    )
+    return _accumulate(rows, keys, order, name, inside="bigint(row_number() OVER ({window}))", summary="count(*)")
+
+
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of a value over the group up to and including each row. Without keys, all rows form one group."""
+    inside = f"sum({value}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)"
+    return _accumulate(rows, keys, order, name, inside, summary=f"sum({value})")
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -68,6 +63,23 @@ def with_last_known(
     )
 
 
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, inside: str, summary: str
+) -> DataFrame:
+    if not keys:
+        return _accumulate(derive(rows, _all="0"), ["_all"], order, name, inside, summary).drop("_all")
+    return _scan(
+        rows,
+        keys,
+        order,
+        name,
+        inside=inside,
+        summary=summary,
+        carried=f"sum(_summary) OVER ({{window}} {_EARLIER_ROWS})",
+        result="_inside + coalesce(_carried, 0)",
+    )
+
+
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, shift: str, nearest: str
 ) -> DataFrame:

@@ -152,9 +152,9 @@ def test_funnel_steps_count_only_in_order(spark):
     ]
 
 
-@pytest.mark.parametrize("links_per_batch", [3, 10_000])
-def test_components_match_a_search(spark, settings, links_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
+@pytest.mark.parametrize("share", [40, 10_000])
+def test_components_match_a_search(spark, settings, share):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": share})
     chance = random.Random(4)
     chain = chance.sample(range(200), 200)
     edges = [
@@ -174,19 +174,33 @@ def test_components_match_a_search(spark, settings, links_per_batch):
                 least[node] = start
                 frontier += neighbours[node]
 
-    components = connected_components(from_rows(spark, [*edges, (7, None)], "a int, b int"), "a", "b")
+    links = from_rows(spark, [*edges, (7, None)], "a int, b int").repartition(4)
+    components = connected_components(links, "a", "b", share)
     assert rows_of(components) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-@pytest.mark.parametrize("max_direct_states", [0, 1000])
-def test_reach_probability_solves_the_chain(spark, max_direct_states):
+@pytest.mark.parametrize("states_per_pass", [1, 1000])
+def test_reach_probability_solves_the_chain(spark, states_per_pass):
     moves = [
         ("home", "home", 500), ("home", "form", 1), ("home", "dead end", 99),
         ("form", "goal", 60), ("form", "home", 1), ("form", None, 39),
         ("goal", "dead end", 60), ("dead end", "dead end", 5), ("dead end", None, 159),
     ]
     table = from_rows(spark, moves, "state string, next_state string, move_count bigint")
-    solved = dict(rows_of(reach_probability(table, "goal", max_direct_states)))
+    solved = dict(rows_of(reach_probability(table, "goal", states_per_pass)))
     form = 0.6 / (1 - 0.01 * 0.01)
     assert solved == pytest.approx({"goal": 1, "dead end": 0, "form": form, "home": form / 100}, abs=1e-12)
     assert (solved["goal"], solved["dead end"]) == (1, 0)
+
+
+def test_a_long_loop_between_two_states_is_solved_exactly(spark):
+    moves = [("a", "b", 10**9), ("b", "a", 10**9), ("a", "goal", 1), ("b", None, 1), ("goal", None, 1)]
+    solved = reach_probability(from_rows(spark, moves, "state string, next_state string, move_count bigint"), "goal")
+    assert dict(rows_of(solved))["a"] == pytest.approx((10**9 + 1) / (2 * 10**9 + 1), rel=1e-12)
+
+
+def test_thousands_of_states_take_a_few_passes(spark):
+    # In a fair walk between the end at 0 and the goal at 3500, the chance is in proportion to the place.
+    moves = [(str(here), str(there) if there else None, 1) for here in range(1, 3501) for there in (here - 1, here + 1)]
+    solved = reach_probability(from_rows(spark, moves, "state string, next_state string, move_count bigint"), "3500")
+    assert dict(rows_of(solved)) == pytest.approx({str(place): place / 3500 for place in range(1, 3501)})
