@@ -9,24 +9,25 @@ import inspect
 import re
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.delivery import sync
 from ledgerloom.delivery.payloads import pending_events
-from ledgerloom.delivery.receivers import ACCEPTED, FolderReceiver
+from ledgerloom.delivery.receivers import FolderReceiver
 from ledgerloom.domains import Domain, domain_named
 from ledgerloom.errors import CheckFailed, InvalidRequest, LedgerloomError
-from ledgerloom.ingest import code_lists, loaders, publish, validation
+from ledgerloom.ingest import code_lists, loaders, publish, reconcile, validation
 from ledgerloom.models.graph import MODELS, Layer, Models, models_in
-from ledgerloom.plans import cycles, incremental, maintenance, snapshots
+from ledgerloom.plans import cycles, incremental, maintenance, marts, snapshots
 from ledgerloom.plans.warehouse import WarehouseModels, build_warehouse
 from ledgerloom.quality import freshness, integrity, suite
 from ledgerloom.session import start_session
 from ledgerloom.sources.landing import Batch, LandingFolder
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TARGET_FILE_BYTES, TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from ledgerloom.streaming.ingest import ingest_files
 from ledgerloom.streaming.jobs import STREAMS
@@ -34,17 +35,40 @@ from ledgerloom.streaming.sink import StoreSink
 
 QUERY_PACKAGES = ("ingest", "models", "plans", "quality", "delivery", "analytics", "streaming", "learning")
 ROWS_SHOWN = 200
+COLUMNS_SHOWN_ACROSS = 30
+
+
+@dataclass(frozen=True)
+class Output:
+    """Where a command's rows go: all of them to a folder, or else the first ones to the screen."""
+
+    folder: str | None = None
+
+    def __call__(self, rows: DataFrame, part: str = "") -> DataFrame:
+        """A command with several results names a `part` for each, which becomes a subfolder."""
+        if self.folder:
+            rows.write.parquet(f"{self.folder}/{part}")
+        else:
+            rows.show(ROWS_SHOWN, truncate=False, vertical=len(rows.columns) > COLUMNS_SHOWN_ACROSS)
+        return rows
+
 
 OPTIONS = {
     "landing": {"help": "folder of landed JSON Lines objects"},
     "raw": {"help": "store of the raw tables and lookup lists"},
     "warehouse": {"help": "store of the models"},
+    "delivery": {"help": "store of the delivery log and the product models"},
     "store": {"help": "any store"},
+    "location": {"help": "folder in which each mart is a Parquet folder of its name"},
     "source": {"help": "folder of Parquet source tables"},
     "csv": {"help": "folder with one NAME.csv per lookup list"},
     "outbox": {"help": "URI of the folder into which requests are dropped"},
-    "output": {"help": "write the result here as Parquet instead of showing it"},
+    "output": {"type": Output, "default": Output(), "required": False, "help": "write all rows here as Parquet"},
     "dt": {"type": date.fromisoformat, "help": "the batch's date"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
+    "tables": {"nargs": "+", "metavar": "TABLE"},
+    "target_bytes": {"type": int, "help": "the size of file to aim at"},
     "batch_id": {"help": "YYYYMMDD_HHMM"},
     "domain": {"type": domain_named},
     "key": {"help": "an object key, or 'latest'"},
@@ -64,6 +88,7 @@ OPTIONS = {
     "batch_size": {"type": int, "help": "events per request"},
     "full_refresh": {"action": "store_true"},
     "dry_run": {"action": "store_true"},
+    "replace": {"action": "store_true", "help": "put new records in place of a batch's published ones"},
 }
 
 # The options that name a place, and what the place is opened as.
@@ -71,6 +96,7 @@ PLACES = {
     "landing": LandingFolder,
     "raw": TableStore,
     "warehouse": TableStore,
+    "delivery": TableStore,
     "store": TableStore,
     "source": ParquetFolder,
 }
@@ -87,6 +113,7 @@ def command(run: Callable[..., None]) -> Callable[..., None]:
 def validate(
     landing: LandingFolder,
     raw: TableStore,
+    output: Output,
     dt: date | None = None,
     batch_id: str | None = None,
     expected_customers: int | None = None,
@@ -94,64 +121,84 @@ def validate(
 ) -> None:
     """Check one landed batch, or all, and fail if there are errors."""
     report = validation.validate_batches(raw, landing, _batch(dt, batch_id), expected_customers, expected_transactions)
-    report.show(ROWS_SHOWN, truncate=False, vertical=True)
+    output(report)
     _require_none(report.where("total_errors > 0"), "batches have errors")
 
 
 @command
-def ingest_batch(landing: LandingFolder, raw: TableStore, dt: date | None = None, batch_id: str | None = None) -> None:
+def ingest_batch(
+    landing: LandingFolder, raw: TableStore, output: Output, dt: date | None = None, batch_id: str | None = None
+) -> None:
     """Load one batch, or all, into the six raw tables, all or nothing."""
-    report = _show(loaders.ingest_batches(raw, landing, _batch(dt, batch_id)).orderBy("batch_id", "table_name"))
+    report = loaders.ingest_batches(raw, landing, _batch(dt, batch_id))
+    output(report.orderBy("batch_id", "table_name"), "tables")
     batches = report.selectExpr("dt", "batch_id", "status = 'loaded' AS is_loaded").distinct()
     if raw.current().exists(loaders.BATCH_INTEGRITY):
-        _show(raw.read(loaders.BATCH_INTEGRITY).join(batches.where("is_loaded"), "batch_id", "left_semi"))
+        output(raw.read(loaders.BATCH_INTEGRITY).join(batches.where("is_loaded"), "batch_id", "left_semi"), "integrity")
     _require_none(batches.where("NOT is_loaded"), "batches were refused")
 
 
 @command
-def reload_batch(landing: LandingFolder, raw: TableStore, dt: date, batch_id: str) -> None:
+def reload_batch(landing: LandingFolder, raw: TableStore, dt: date, batch_id: str, output: Output) -> None:
     """Replace what the raw tables hold under a batch id by what has landed."""
-    if _show(loaders.reload_batches(raw, landing, Batch(dt, batch_id)).where("replaced")).isEmpty():
+    if output(loaders.reload_batches(raw, landing, Batch(dt, batch_id)).where("replaced")).isEmpty():
         raise CheckFailed(f"batch {batch_id} was refused")
 
 
 @command
-def ingest_folder(landing: LandingFolder, raw: TableStore, domain: Domain | None = None) -> None:
+def ingest_folder(landing: LandingFolder, raw: TableStore, output: Output, domain: Domain | None = None) -> None:
     """Backfill from every landed object, and list those that were refused."""
-    _show(loaders.ingest_folder(raw, landing, domain).refused)
+    output(loaders.ingest_folder(raw, landing, domain).refused)
 
 
 @command
-def ingest_object(landing: LandingFolder, raw: TableStore, domain: Domain, key: str = loaders.LATEST) -> None:
+def ingest_object(
+    landing: LandingFolder, raw: TableStore, domain: Domain, output: Output, key: str = loaders.LATEST
+) -> None:
     """Load one object of a domain, and show the verdict on its batch."""
-    report = _show(loaders.ingest_objects(raw, landing, {domain: key}))
-    _show(raw.read(loaders.BATCH_VERDICTS).join(report, "batch_id", "left_semi"))
+    report = output(loaders.ingest_objects(raw, landing, {domain: key}), "object")
+    output(raw.read(loaders.BATCH_VERDICTS).join(report, "batch_id", "left_semi"), "verdict")
     _require_none(report.where("status = 'failed'"), "objects were refused")
 
 
 @command
-def ingest_customers(landing: LandingFolder, raw: TableStore) -> None:
+def ingest_customers(landing: LandingFolder, raw: TableStore, output: Output) -> None:
     """Load all customers objects, including hand-placed and legacy ones."""
-    _show(loaders.ingest_customers(raw, landing))
+    output(loaders.ingest_customers(raw, landing))
 
 
 @command
-def list_files(landing: LandingFolder, prefix: str = "") -> None:
+def list_files(landing: LandingFolder, output: Output, prefix: str = "") -> None:
     """List landed files with their size and modification time."""
-    _show(landing.files(prefix).orderBy("key"))
+    output(landing.files(prefix).orderBy("key"))
+
+
+@command
+def publish_lines(source: ParquetFolder, landing: LandingFolder, output: Output, replace: bool = False) -> None:
+    """Write the records of a landing_lines table into a landing zone. Changing a batch there takes --replace."""
+    publish.publish_records(source.read("landing_lines"), landing, replace)
+    output(publish.folder_manifest(landing))
 
 
 @command
-def publish_lines(source: ParquetFolder, landing: LandingFolder) -> None:
-    """Write the records of a landing_lines table into a landing zone, except for objects that it has."""
-    publish.publish_records(source.read("landing_lines"), landing)
-    _show(publish.folder_manifest(landing))
+def correct_accounts(
+    landing: LandingFolder, dt: date | None = None, batch_id: str | None = None, replace: bool = False
+) -> None:
+    """Fill in published accounts' missing sub types and tiers, and print the folders that were replaced."""
+    for folder in publish.fill_account_defaults(landing, _batch(dt, batch_id), replace):
+        print(folder)
 
 
 @command
-def load_lookups(csv: str, raw: TableStore) -> None:
+def reconcile_landing(landing: LandingFolder, raw: TableStore, output: Output) -> None:
+    """Compare every landed object with what the raw tables hold of it."""
+    output(reconcile.reconcile_objects(landing.all_lines(), raw.current()).orderBy("object_key"))
+
+
+@command
+def load_lookups(csv: str, raw: TableStore, output: Output) -> None:
     """Replace the lookup lists by CSV files. A warehouse takes them over with its next build."""
-    _show(code_lists.load_code_lists(raw, csv))
+    output(code_lists.load_code_lists(raw, csv))
 
 
 @command
@@ -164,6 +211,7 @@ def adopt_tables(source: ParquetFolder, store: TableStore) -> None:
 def build(
     raw: TableStore,
     warehouse: TableStore,
+    output: Output,
     layer: Layer | None = None,
     model: str | None = None,
     now: datetime | None = None,
@@ -172,13 +220,20 @@ def build(
     if layer and model:
         raise InvalidRequest("give a layer or a model, not both")
     names = [model] if model else models_in(layer) if layer else list(MODELS)
-    _show(build_warehouse(raw.current(), warehouse, names, now))
+    output(build_warehouse(raw.current(), warehouse, names, now))
 
 
 @command
-def evening(raw: TableStore, warehouse: TableStore, until: datetime | None = None) -> None:
+def evening(raw: TableStore, warehouse: TableStore, output: Output, until: datetime | None = None) -> None:
     """Run the evening cycle, and list the key tests that failed."""
-    _show(cycles.run_evening_cycle(raw.current(), warehouse, until).where("NOT passed"))
+    output(cycles.run_evening_cycle(raw.current(), warehouse, until).where("NOT passed"))
+
+
+@command
+def publish_marts(raw: TableStore, warehouse: TableStore, location: str, now: datetime | None = None) -> None:
+    """Put the warehouse's marts where any program can read them, and print their folders."""
+    for folder in marts.publish_marts(WarehouseModels(raw.current(), warehouse.current(), now), location).values():
+        print(folder)
 
 
 @command
@@ -196,52 +251,73 @@ def snapshot(raw: TableStore, warehouse: TableStore, until: datetime | None = No
 
 
 @command
-def landing_to_finance(landing: LandingFolder, raw: TableStore, warehouse: TableStore) -> None:
+def landing_to_finance(landing: LandingFolder, raw: TableStore, warehouse: TableStore, output: Output) -> None:
     """Load everything that has landed and refresh the daily finance figures."""
     run = cycles.landing_to_finance(landing, raw, warehouse)
-    _show(run.refused)
-    _show(run.figures.orderBy("transaction_date", "currency", ascending=[False, True]))
+    output(run.refused, "refused")
+    output(run.figures.orderBy("transaction_date", "currency", ascending=[False, True]), "figures")
 
 
 @command
-def reset(landing: LandingFolder, raw: TableStore, warehouse: TableStore) -> None:
+def reset(landing: LandingFolder, raw: TableStore, warehouse: TableStore, output: Output) -> None:
     """Replace the raw tables by what has landed and rebuild staging."""
-    _show(cycles.reset_and_reload(landing, raw, warehouse))
+    output(cycles.reset_and_reload(landing, raw, warehouse))
 
 
 @command
 def sync_events(
     raw: TableStore,
-    warehouse: TableStore,
+    delivery: TableStore,
     outbox: str,
     start: datetime,
+    output: Output,
     export_table: str = sync.Delivery.export_table,
     batch_size: int = sync.Delivery.request_size,
     dry_run: bool = False,
 ) -> None:
     """Refresh the product models and send the oldest pending events. Fail if they aren't accepted."""
-    delivery = sync.Delivery(FolderReceiver(outbox), start, export_table, batch_size)
-    outcome = _show(sync.run_hourly_sync(raw.current(), warehouse, delivery, dry_run=dry_run))
+    route = sync.Delivery(FolderReceiver(outbox), start, export_table, batch_size)
+    outcome = output(sync.run_hourly_sync(raw.current(), delivery, route, dry_run=dry_run))
     if not dry_run:
-        _require_none(outcome.where("sync_status = 'failed'"), "events weren't accepted")
+        sync.require_accepted(outcome)
 
 
 @command
 def sync_backlog(
-    raw: TableStore, warehouse: TableStore, outbox: str, start: datetime, batch_size: int = sync.Delivery.request_size
+    raw: TableStore,
+    delivery: TableStore,
+    outbox: str,
+    start: datetime,
+    output: Output,
+    batch_size: int = sync.Delivery.request_size,
 ) -> None:
     """Send every pending event, and show how delivery then stands."""
-    exported = WarehouseModels(raw.current(), warehouse.current()).events_export
-    delivery = sync.Delivery(FolderReceiver(outbox), start, request_size=batch_size)
-    sent = sync.send_backlog(pending_events(exported, sync.read_log(warehouse), start), warehouse, delivery)
-    _show(sync.status_report(sync.read_log(warehouse), start))
-    _require_none(sent.where(f"response_code IS DISTINCT FROM {ACCEPTED}"), "events weren't accepted")
+    exported = WarehouseModels(raw.current(), delivery.current()).events_export
+    route = sync.Delivery(FolderReceiver(outbox), start, request_size=batch_size)
+    sent = sync.send_backlog(pending_events(exported, sync.read_log(delivery), start), delivery, route)
+    output(sync.status_report(sync.read_log(delivery), start))
+    sync.require_accepted(sent)
+
+
+@command
+def retry_events(
+    raw: TableStore,
+    delivery: TableStore,
+    outbox: str,
+    start: datetime,
+    output: Output,
+    batch_size: int = sync.Delivery.request_size,
+) -> None:
+    """Send the failed events again and account for every event. Fail if any of them fails again."""
+    exported = WarehouseModels(raw.current(), delivery.current()).events_export
+    route = sync.Delivery(FolderReceiver(outbox), start, request_size=batch_size)
+    sync.require_accepted(output(sync.retry_failed(exported, delivery, route)).where("resent"))
 
 
 @command
-def check_freshness(raw: TableStore, now: datetime | None = None) -> None:
+def check_freshness(raw: TableStore, output: Output, now: datetime | None = None) -> None:
     """Fail if a raw table has gone too long without a load."""
-    freshness.require_fresh(_show(freshness.source_freshness(raw.current(), now or datetime.now(UTC))))
+    freshness.require_fresh(output(freshness.source_freshness(raw.current(), now or datetime.now(UTC))))
 
 
 @command
@@ -251,22 +327,34 @@ def check_batch(raw: TableStore, batch_id: str) -> None:
 
 
 @command
-def check_data(raw: TableStore, warehouse: TableStore) -> None:
+def check_data(raw: TableStore, warehouse: TableStore, output: Output) -> None:
     """Run every data test, store the results and fail if any test does."""
     results = suite.run_suite(WarehouseModels(raw.current(), warehouse.current()), warehouse)
-    suite.require_passed(_show(results.where("NOT passed")))
+    suite.require_passed(output(results.where("NOT passed")))
 
 
 @command
-def retention(raw: TableStore, now: datetime | None = None, dry_run: bool = False) -> None:
+def retention(raw: TableStore, output: Output, now: datetime | None = None, dry_run: bool = False) -> None:
     """Delete raw rows that are past their retention period."""
-    _show(maintenance.apply_retention(raw, now or datetime.now(UTC), dry_run))
+    output(maintenance.apply_retention(raw, now or datetime.now(UTC), dry_run))
 
 
 @command
-def keep_batch(raw: TableStore, batch_id: str) -> None:
+def keep_batch(raw: TableStore, batch_id: str, output: Output) -> None:
     """Delete all customers, accounts and transactions outside one batch."""
-    _show(maintenance.keep_single_batch(raw, batch_id))
+    output(maintenance.keep_single_batch(raw, batch_id))
+
+
+@command
+def withdraw(raw: TableStore, output: Output, batch_id: str | None = None, dt: date | None = None) -> None:
+    """Delete one batch, or one day, from all six raw tables."""
+    output(maintenance.withdraw(raw, batch_id, dt))
+
+
+@command
+def repair_duplicates(raw: TableStore, output: Output) -> None:
+    """Delete the surplus rows of records that are stored more than once, and list them."""
+    output(maintenance.remove_duplicates(raw))
 
 
 @command
@@ -276,9 +364,15 @@ def migrate(raw: TableStore, domain: Domain) -> None:
 
 
 @command
-def compact(store: TableStore) -> None:
-    """Merge small files, and print the paths that the store no longer needs."""
-    maintenance.compact_tables(store)
+def compact(
+    store: TableStore,
+    tables: list[str] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Fold upserts, merge small files day by day, and print the paths that the store no longer needs."""
+    maintenance.compact_tables(store, tables, target_bytes, first_day, last_day)
     for path in store.unused_paths():
         print(path)
 
@@ -296,7 +390,7 @@ def stream_landing(landing: LandingFolder, raw: TableStore, interval: str | None
 
 
 @command
-def sql(raw: TableStore, warehouse: TableStore, statement: str) -> None:
+def sql(raw: TableStore, warehouse: TableStore, statement: str, output: Output) -> None:
     """Query the models and the tables of both stores, such as the logs, by name."""
     mentioned = set(re.findall(r"\w+", statement.lower()))
     sources, stored = raw.current(), warehouse.current()
@@ -304,7 +398,7 @@ def sql(raw: TableStore, warehouse: TableStore, statement: str) -> None:
         for table in mentioned.intersection(version.names()):
             version.read(table).createOrReplaceTempView(table)
     WarehouseModels(sources, stored).register_views(sorted(mentioned & MODELS.keys()))
-    _show(warehouse.spark.sql(statement))
+    output(warehouse.spark.sql(statement))
 
 
 @command
@@ -315,15 +409,11 @@ def list_queries() -> None:
 
 
 @command
-def query(name: str, source: ParquetFolder, output: str | None = None) -> None:
+def query(name: str, source: ParquetFolder, output: Output) -> None:
     """Run a ready-made query over a folder of Parquet source tables."""
     if name not in _queries():
         raise InvalidRequest(f"unknown query {name!r}")
-    result = _queries()[name](source.spark, source.folder.uri)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    output(_queries()[name](source.spark, source.folder.uri))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -345,7 +435,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in inspect.signature(run).parameters.values():
             presence = {"required": True} if option.default is option.empty else {"default": option.default}
-            subparser.add_argument(f"--{option.name.replace('_', '-')}", **OPTIONS[option.name], **presence)
+            subparser.add_argument(f"--{option.name.replace('_', '-')}", **presence | OPTIONS[option.name])
     return parser
 
 
@@ -365,11 +455,6 @@ def _batch(dt: date | None, batch_id: str | None) -> Batch | None:
     return Batch(dt, batch_id) if dt else None
 
 
-def _show(result: DataFrame) -> DataFrame:
-    result.show(ROWS_SHOWN, truncate=False)
-    return result
-
-
 def _require_none(offenders: DataFrame, complaint: str) -> None:
     if count := offenders.count():
         raise CheckFailed(f"{count} {complaint}")

@@ -12,10 +12,15 @@ DELIVERY_START = datetime(2026, 3, 1, tzinfo=UTC)
 # Each replayed run sees the raw rows loaded up to its time. None stands for all rows.
 INCREMENTAL_RUNS = (datetime(2026, 3, 1, 21, tzinfo=UTC), datetime(2026, 3, 15, 21, tzinfo=UTC), None)
 SNAPSHOT_RUNS = (datetime(2026, 3, 1, 21, 30, tzinfo=UTC), datetime(2026, 3, 15, 21, 30, tzinfo=UTC), None)
+PUBLICATION_RUNS = INCREMENTAL_RUNS[1:]
 
 # The bulk load that the raw tables start with.
 INITIAL_BATCH = "20260215_2340"
 
+# An off-schedule batch and a day, on which a withdrawal is rehearsed.
+WITHDRAWN_BATCH = "20260313_1107"
+WITHDRAWN_DAY = date(2026, 3, 20)
+
 # Where the objects in the landing_lines table were uploaded.
 LANDING_ORIGIN = "s3://example-landing"
 

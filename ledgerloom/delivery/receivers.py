@@ -1,9 +1,9 @@
 """What takes delivery of events.
 
-A receiver is any picklable callable from one request's JSON payloads to a `Response`. It is called on the
+A receiver is any picklable callable from a `Request` to a `Response`. It is called on the
 executors, and can be called again with the same events if a task is retried or a job stops before it has logged
-them. The service is expected to recognise those by their insert id. A receiver that can't reach the service
-raises `OSError`, which is logged as a request without an answer.
+them. The service is expected to recognise those by their insert id. Whatever error a receiver raises is
+logged as a request without an answer, and the other requests go on.
 """
 
 import hashlib
@@ -16,12 +16,20 @@ from pyarrow.fs import FileSystem
 ACCEPTED = 200
 
 
+class Request(list[str]):
+    """The JSON payloads of one request, oldest first. `number` counts the requests of a run from 1."""
+
+    def __init__(self, payloads: list[str], number: int):
+        super().__init__(payloads)
+        self.number = number
+
+
 class Response(NamedTuple):
     code: int | None
     body: str
 
 
-Receiver = Callable[[list[str]], Response]
+Receiver = Callable[[Request], Response]
 
 
 @dataclass(frozen=True)

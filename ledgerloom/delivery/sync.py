@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerloom.delivery.payloads import pending_events, with_payloads
-from ledgerloom.delivery.receivers import ACCEPTED, Receiver
-from ledgerloom.errors import InvalidRequest
+from ledgerloom.delivery.receivers import ACCEPTED, Receiver, Request
+from ledgerloom.errors import CheckFailed, CommitConflict, InvalidRequest
 from ledgerloom.functions.sql import literal
 from ledgerloom.functions.times import floor_to_second
 from ledgerloom.models.graph import MODELS
 from ledgerloom.operators.frames import from_rows, project, summarise, union_all
 from ledgerloom.operators.sequences import with_row_number
 from ledgerloom.plans.warehouse import refresh_tables
-from ledgerloom.session import checkpoint
+from ledgerloom.session import checkpoint, scratch_folder
+from ledgerloom.sources.files import escape_glob
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import Tables
 
 SYNC_LOG = "sync_log"
 MAX_LOGGED_BODY = 2000
+LOG_ATTEMPTS = 5
 
 PRODUCT_TABLES = (
     "stg_customers", "stg_accounts", "stg_transactions", "stg_product_events", "stg_kyc_applications",
@@ -46,7 +48,7 @@ class Delivery:
     # How many requests may be under way at once. By default, one for each core of the cluster.
     senders: int | None = None
     # A backlog is logged after this many requests, which is the most that a stop can cause to be sent twice.
-    requests_per_commit: int = 50_000
+    requests_per_commit: int = 250
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.export_table):
@@ -71,7 +73,8 @@ def run_hourly_sync(
     oldest = pending.orderBy("event_time", "insert_id").limit(delivery.request_size)
     if dry_run:
         return with_payloads(oldest)
-    return _log(store, _send(project(oldest, "*", request_number="1L"), delivery.receiver), delivery, now)
+    answered = checkpoint(_send(project(oldest, "*", request_number="1L"), delivery.receiver))
+    return _log(store, answered, delivery, now)
 
 
 def send_backlog(
@@ -88,13 +91,44 @@ def send_backlog(
     request_count = max(math.ceil(queue.count() / size), 1)
     if request_count > step:
         queue = checkpoint(queue)
-    senders = min(delivery.senders or store.spark.sparkContext.defaultParallelism, request_count)
-    sent = []
+    senders = min(delivery.senders or store.spark.sparkContext.defaultParallelism, request_count, step)
+    answers = scratch_folder(store.spark, "answers")
     for done in range(0, request_count, step):
         wave = queue.where(f"request_number > {done} AND request_number <= {done + step}")
-        sent.append(_send(wave.repartition(senders, "request_number"), delivery.receiver))
-        _log(store, sent[-1], delivery, now)
-    return union_all(sent)
+        sent = _send(wave.repartition(senders, "request_number"), delivery.receiver)
+        sent.write.parquet(f"{answers}/{done}")
+        _log(store, store.spark.read.schema(sent.schema).parquet(escape_glob(f"{answers}/{done}")), delivery, now)
+    return store.spark.read.schema(sent.schema).parquet(f"{escape_glob(answers)}/*")
+
+
+def retry_failed(exported: DataFrame, store: TableStore, delivery: Delivery, now: datetime | None = None) -> DataFrame:
+    """Send once more the pending events that were tried before, and account for every exported or logged event.
+
+    Its `state` is orphaned if only the log has it, untried if only the export has it, and else delivered or failed.
+    """
+    exported = checkpoint(exported)
+    failed = pending_events(exported, read_log(store), delivery.start).where("was_retry")
+    sent = send_backlog(failed, store, delivery, now)
+    events = project(exported, "insert_id", exported_name="event_name", is_exported="true")
+    both = events.join(project(read_log(store), "*", is_logged="true"), "insert_id", "full")
+    return project(
+        both.join(sent.select("insert_id", "request_number"), "insert_id", "left"),
+        "insert_id",
+        event_name="coalesce(exported_name, event_name)",
+        state="""CASE WHEN is_exported IS NULL THEN 'orphaned'
+                      WHEN is_logged IS NULL THEN 'untried'
+                      WHEN sync_status = 'success' THEN 'delivered'
+                      ELSE 'failed' END""",
+        resent="request_number IS NOT NULL",
+        response_code="response_code",
+        response_body="response_body",
+    )
+
+
+def require_accepted(sent: DataFrame) -> None:
+    """Raise `CheckFailed` unless the receiver accepted all these events."""
+    if refused := sent.where(f"response_code IS DISTINCT FROM {ACCEPTED}").count():
+        raise CheckFailed(f"{refused} events weren't accepted")
 
 
 def read_log(store: TableStore) -> DataFrame:
@@ -122,25 +156,26 @@ def status_report(log: DataFrame, start: datetime) -> DataFrame:
 
 
 def _send(events: DataFrame, receiver: Receiver) -> DataFrame:
-    """Hand each request to the receiver. The answers are checkpointed so that reading them sends nothing again."""
+    """Hand each request to the receiver. Write the answers down at once: computing them again would send again."""
 
     def send_request(request: pa.Table) -> pa.Table:
         request = request.sort_by([("event_time", "ascending"), ("insert_id", "ascending")])
         try:
-            code, body = receiver(request["payload"].to_pylist())
-        except OSError as error:
+            code, body = receiver(Request(request["payload"].to_pylist(), request["request_number"][0].as_py()))
+            code, body = pa.scalar(code, pa.int32()).as_py(), str(body or "")
+        except Exception as error:
             code, body = None, str(error)
         if len(body) > MAX_LOGGED_BODY:
             body = f"{body[:MAX_LOGGED_BODY]}...(truncated)"
         return (
             request.drop_columns("payload")
             .append_column("response_code", pa.array([code] * len(request), pa.int32()))
-            .append_column("response_body", pa.array([body] * len(request), pa.string()))
+            .append_column("response_body", pa.array([body.encode(errors="replace")] * len(request), pa.string()))
         )
 
     requests = with_payloads(events)
     answered = [*requests.drop("payload").schema, *StructType.fromDDL("response_code int, response_body string")]
-    return checkpoint(requests.groupBy("request_number").applyInArrow(send_request, StructType(answered)))
+    return requests.groupBy("request_number").applyInArrow(send_request, StructType(answered))
 
 
 def _log(store: TableStore, answered: DataFrame, delivery: Delivery, now: datetime | None) -> DataFrame:
@@ -157,5 +192,11 @@ def _log(store: TableStore, answered: DataFrame, delivery: Delivery, now: dateti
         response_body="response_body",
         synced_at=literal(now or datetime.now(UTC)),
     )
-    with store.transaction() as transaction:
-        return transaction.upsert(SYNC_LOG, attempts, ["insert_id"])
+    # These events have gone out, so their rows must reach the log even if another sender commits first.
+    for attempts_left in reversed(range(LOG_ATTEMPTS)):
+        try:
+            with store.transaction() as transaction:
+                return transaction.upsert(SYNC_LOG, attempts, ["insert_id"])
+        except CommitConflict:
+            if not attempts_left:
+                raise

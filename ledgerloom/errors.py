@@ -14,4 +14,4 @@ class CheckFailed(LedgerloomError):
 
 
 class CommitConflict(LedgerloomError):
-    """Another writer committed to the same store first. Nothing was changed and the job can be run again."""
+    """Another writer changed what this job relied on. Nothing was changed and the job can be run again."""

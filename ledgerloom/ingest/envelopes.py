@@ -15,18 +15,15 @@ from ledgerloom.functions.sql import literal, translate
 from ledgerloom.ingest.triage import FIRST_BROKEN_RULE, IS_BLANK, triage
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.schema import conform
-from ledgerloom.operators.sequences import with_row_number
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import concurrently
 from ledgerloom.sources.schemas import SOURCE_SYSTEM, raw_schema
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.store import Transaction
 
 # A record is stored once per object that delivered it.
 RECORD_KEY = ("source_object_key", "raw_record_hash")
 
-# Ids keep the gaps between line ids, which saves a sort, unless one load would use up more of them than this.
-_MAX_ID_SPAN = 2**40
-
 _APPENDED = """
     table_name string, source_object_key string, raw_record_hash string, raw_id string, payload string,
     dt date, batch_id string"""
@@ -62,8 +59,9 @@ def prepare(lines: DataFrame, **record_columns: str) -> DataFrame:
         own_updated_at=timestamp("updated_at"),
         **record_columns,
     )
+    canonical = judged.withColumn("payload", canonical_json("payload"))
     return project(
-        judged.withColumn("payload", canonical_json("payload")),
+        derive(canonical, verdict="IF(verdict = 'ok' AND payload IS NULL, 'bad_json', verdict)"),
         "*",
         raw_record_hash="sha2(payload, 256)",
         problem="CASE verdict WHEN 'ok' THEN 'bad_' || broken_rule WHEN 'blank' THEN NULL ELSE verdict END",
@@ -94,7 +92,10 @@ def wrap(records: DataFrame, envelope: Envelope) -> DataFrame:
 
 
 def append_records(transaction: Transaction, rows: DataFrame, skip_stored: bool = True) -> DataFrame:
-    """Append envelope rows to their raw tables, each record once, and return them with their `table_name`."""
+    """Append envelope rows to their raw tables, each record once, and return them with their `table_name`.
+
+    `line_id` must number the load's lines, as `number_lines` does. Row ids rise with it, gaps and all.
+    """
     for domain in DOMAINS:
         transaction.create_if_missing(domain.raw_table, raw_schema(domain))
     per_domain = summarise(
@@ -104,7 +105,6 @@ def append_records(transaction: Transaction, rows: DataFrame, skip_stored: bool
         last_key="max(source_object_key)",
         first_line="min(line_id)",
         last_line="max(line_id)",
-        line_count="count(*)",
     ).collect()
     appended = concurrently(rows.sparkSession, partial(_append_domain, transaction, rows, skip_stored), per_domain)
     return union_all(appended or [from_rows(transaction.spark, [], _APPENDED)])
@@ -116,32 +116,23 @@ def restart_ids(transaction: Transaction, domain: Domain) -> None:
 
 def _append_domain(transaction: Transaction, rows: DataFrame, skip_stored: bool, extent: Row) -> DataFrame:
     domain = domain_named(extent.domain)
-    table = transaction.read(domain.raw_table)
     new = first_per_key(rows.where(f"domain = '{domain.name}'"), RECORD_KEY, ["line_id"])
     if skip_stored:
-        # Keys sort by date, so this range lets Parquet skip the files of all other loads.
-        nearby = table.where(f"source_object_key BETWEEN {literal(extent.first_key)} AND {literal(extent.last_key)}")
+        # Keys sort by date, so this span leaves out the files of all other days.
+        nearby = transaction.read(domain.raw_table, Span("source_object_key", extent.first_key, extent.last_key))
         new = new.join(nearby.selectExpr(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
 
     mark = _last_id_mark(domain)
     if mark not in transaction.marks:
-        transaction.marks[mark] = table.selectExpr("greatest(max(id), 0)").first()[0]
-    new, transaction.marks[mark] = _with_ids(new, extent, transaction.marks[mark])
+        transaction.marks[mark] = transaction.read(domain.raw_table).selectExpr("greatest(max(id), 0)").first()[0]
+    new = derive(new, id=f"line_id - {extent.first_line}L + {transaction.marks[mark] + 1}L")
+    transaction.marks[mark] += extent.last_line - extent.first_line + 1
 
     labels = {domain.raw_id_column: "raw_id", domain.id_field: "business_id"}
-    stored = transaction.append(domain.raw_table, derive(new, **labels))
+    stored = transaction.append(domain.raw_table, derive(new, **labels).hint("rebalance", "dt"))
     relabelled = stored.withColumnRenamed(domain.raw_id_column, "raw_id")
     return conform(relabelled, StructType.fromDDL(_APPENDED), {"table_name": literal(domain.raw_table)})
 
 
-def _with_ids(rows: DataFrame, extent: Row, last_id: int) -> tuple[DataFrame, int]:
-    """Add ids above `last_id` that rise with `line_id`. Also returns the highest id that may have been used."""
-    span = extent.last_line - extent.first_line + 1
-    if span <= _MAX_ID_SPAN:
-        return derive(rows, id=f"line_id - ({extent.first_line}L) + {last_id + 1}L"), last_id + span
-    numbered = with_row_number(rows, [], ["line_id"], "id")
-    return derive(numbered, id=f"id + {last_id}L"), last_id + extent.line_count
-
-
 def _last_id_mark(domain: Domain) -> str:
     return f"last_id:{domain.raw_table}"

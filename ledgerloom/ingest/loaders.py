@@ -15,9 +15,11 @@ from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.payload import text
 from ledgerloom.functions.sql import listed, literal, matches, one_of
 from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
+from ledgerloom.models.graph import Models
 from ledgerloom.operators.frames import derive, project, summarise, union_all
 from ledgerloom.operators.joins import with_parent
-from ledgerloom.quality.integrity import batch_integrity, batch_verdicts
+from ledgerloom.plans.winners import CUSTOMER_IDS
+from ledgerloom.quality.integrity import batch_integrity, batch_list, batch_verdicts
 from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.landing import (
     BATCH_KEY,
@@ -28,7 +30,8 @@ from ledgerloom.sources.landing import (
     parse_object_key,
     with_key_parts,
 )
-from ledgerloom.sources.schemas import SOURCE_SYSTEM
+from ledgerloom.sources.schemas import RAW_TABLES, SOURCE_SYSTEM
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.store import TableStore, Transaction
 
 INGESTION_LOG = "ingestion_log"
@@ -62,7 +65,7 @@ def load_folder(
 ) -> Load:
     """`ingest_folder` as one step of a larger transaction."""
     started_at = datetime.now(UTC)
-    lines = number_lines(prepare(landing.lines([domain.name if domain else "*"])), "domain")
+    lines = number_lines(prepare(landing.all_lines(domain.name if domain else "")), "domain")
     objects = checkpoint(_judge_objects(lines))
     return _load(transaction, lines, objects, Envelope(landing.origin, loaded_at or started_at), started_at)
 
@@ -76,11 +79,12 @@ def ingest_batches(
     """
     started_at = datetime.now(UTC)
     envelope = Envelope(landing.origin, loaded_at or started_at, surrogate_ids=True, records_name_batch=True)
-    lines, objects, batch_ids = _read_batches(landing, batch)
+    lines, objects, sound = _read_batches(landing, batch)
     with store.transaction() as transaction:
         load = _load(transaction, lines, objects, envelope, started_at)
-        if batch_ids:
-            transaction.upsert(BATCH_INTEGRITY, batch_integrity(transaction, batch_ids), ["batch_id"])
+        if not sound.isEmpty():
+            customers = CUSTOMER_IDS.catch_up(transaction, Models(transaction))
+            transaction.upsert(BATCH_INTEGRITY, batch_integrity(transaction, sound, customers), ["batch_id"])
 
     every_domain = f"explode(array({listed(literal(domain.name) for domain in DOMAINS)})) AS domain"
     expected = objects.selectExpr(*BATCH_KEY, "batch_status", every_domain)
@@ -98,30 +102,28 @@ def reload_batches(
 ) -> DataFrame:
     """Replace what the raw tables hold under the id of each sound batch. Other batches stay as they are.
 
-    Returns the rows before and after, per table and batch id.
+    Returns the rows before and after, per table and batch id: of the one batch that is given, or else of all.
     """
     started_at = datetime.now(UTC)
     envelope = Envelope(landing.origin, loaded_at or started_at, surrogate_ids=True)
-    lines, objects, batch_ids = _read_batches(landing, batch)
-    is_replaced = f"{one_of('batch_id', batch_ids)} IS TRUE"
+    lines, objects, sound = _read_batches(landing, batch)
     before = store.current()
     with store.transaction() as after:
-        concurrently(store.spark, lambda domain: after.delete(domain.raw_table, is_replaced), DOMAINS)
+        if span := Span.of(sound, "batch_id"):
+            concurrently(store.spark, lambda table: after.delete_matching(table, sound, span), RAW_TABLES)
         _load(after, lines, objects, envelope, started_at, skip_stored=False)
 
+    reported = [Span("batch_id", batch.batch_id, batch.batch_id)] if batch else []
     rows = union_all(
-        project(version.read(domain.raw_table), "batch_id", table_name=f"'{domain.raw_table}'", is_old=is_old)
+        project(version.read(table, *reported), "batch_id", table_name=f"'{table}'", is_old=is_old)
         for version, is_old in ((before, "true"), (after, "false"))
-        for domain in DOMAINS
-        if version.exists(domain.raw_table)
-    )
-    return summarise(
-        rows,
-        ["table_name", "batch_id"],
-        rows_before="count_if(is_old)",
-        rows_after="count_if(NOT is_old)",
-        replaced=is_replaced,
+        for table in RAW_TABLES
+        if version.exists(table)
     )
+    counts = {"rows_before": "count_if(is_old)", "rows_after": "count_if(NOT is_old)"}
+    counted = summarise(rows, ["table_name", "batch_id"], **counts)
+    flagged = counted.join(derive(sound, is_sound="true"), "batch_id", "left")
+    return project(flagged, "table_name", "batch_id", *counts, replaced="is_sound IS NOT NULL")
 
 
 def ingest_objects(
@@ -141,7 +143,8 @@ def ingest_objects(
     with store.transaction() as transaction:
         load = _load(transaction, lines, objects, Envelope(landing.origin, loaded_at or started_at), started_at)
         batch_ids = {domain: batch.batch_id for domain, batch in map(parse_object_key, keys)}
-        transaction.upsert(BATCH_VERDICTS, batch_verdicts(transaction, list(batch_ids.values())), ["batch_id"])
+        verdicts = batch_verdicts(transaction, batch_list(store.spark, batch_ids.values()))
+        transaction.upsert(BATCH_VERDICTS, verdicts, ["batch_id"])
 
     sizes = union_all(
         summarise(
@@ -165,7 +168,7 @@ def ingest_customers(store: TableStore, landing: LandingFolder, loaded_at: datet
     Returns this run's log rows, with the number of distinct customers that each object added.
     """
     started_at = datetime.now(UTC)
-    found = landing.lines([CUSTOMERS.name]).where("endswith(object_key, '/customers.jsonl')")
+    found = landing.all_lines(CUSTOMERS.name).where("endswith(object_key, '/customers.jsonl')")
     well_formed = matches("any_id", CUSTOMERS.id_pattern())
     judged = derive(
         prepare(found, any_id=text("customer_id", "id", "customer_uuid")),
@@ -200,7 +203,7 @@ def _judge_objects(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_batches(landing: LandingFolder, batch: Batch | None) -> tuple[DataFrame, DataFrame, list[str]]:
+def _read_batches(landing: LandingFolder, batch: Batch | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines, the objects judged batch by batch, and the ids of the batches that can be loaded."""
     lines = number_lines(prepare(landing.lines([batch_pattern(batch)])).where("domain IS NOT NULL"), "domain")
     in_batch = f"OVER (PARTITION BY {listed(BATCH_KEY)})"
@@ -214,9 +217,7 @@ def _read_batches(landing: LandingFolder, batch: Batch | None) -> tuple[DataFram
     objects = checkpoint(derive(judged, error_message=refusal))
     if batch and objects.isEmpty():
         raise InvalidRequest(f"nothing has landed for batch {batch.batch_id} of {batch.dt}")
-    # There are fewer of these than files in the listing that Spark has just planned from.
-    sound = objects.where(f"batch_status = 'loaded' AND domain = '{CUSTOMERS.name}'").selectExpr("batch_id")
-    return lines, objects, [row.batch_id for row in sound.collect()]
+    return lines, objects, objects.where("batch_status = 'loaded'").select("batch_id").distinct()
 
 
 def _choose_object(landing: LandingFolder, domain: Domain, key: str) -> str | None:
@@ -227,7 +228,7 @@ def _choose_object(landing: LandingFolder, domain: Domain, key: str) -> str | No
     if parse_object_key(key)[0] != domain.name:
         raise InvalidRequest(f"{key!r} isn't an object of {domain.name}")
     if landing.files(key.rpartition("/")[0] + "/").where(f"object_key = {literal(key)}").isEmpty():
-        raise InvalidRequest(f"{key!r} is missing or empty")
+        raise InvalidRequest(f"{key!r} is missing")
     return key
 
 

@@ -1,43 +1,56 @@
-"""Writing records into a landing zone, in the layout that the loaders read."""
+"""Writing records into a landing zone, in the layout that the loaders read, and correcting them there."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
-from ledgerloom.domains import DOMAINS, Domain
-from ledgerloom.functions.canonical import canonical_json
-from ledgerloom.ingest.triage import records
-from ledgerloom.operators.frames import summarise
-from ledgerloom.operators.joins import without_parent
+from ledgerloom.domains import ACCOUNTS
+from ledgerloom.errors import InvalidRequest
+from ledgerloom.functions.canonical import canonical_json, json_object
+from ledgerloom.functions.payload import IS_OBJECT, non_empty
+from ledgerloom.ingest.triage import records, triage
+from ledgerloom.models.staging import ACCOUNT_DEFAULTS
+from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
+from ledgerloom.operators.joins import with_parent
 from ledgerloom.session import checkpoint, concurrently
-from ledgerloom.sources.landing import BATCH_KEY, LandingFolder
+from ledgerloom.sources.landing import BATCH_KEY, Batch, LandingFolder, batch_pattern, with_key_parts
+from ledgerloom.sources.publishing import Publication
 
+_FOLDER = "substring_index(object_key, '/', 3)"
 
-def batch_writer(lines: DataFrame, domain: Domain) -> DataFrameWriter:
-    """A writer of the domain's ok lines as canonical JSON Lines, to be saved to the domain's folder.
 
-    In overwrite mode it replaces the folders of the batches that it has records for, and no others.
+def publish_records(lines: DataFrame, destination: LandingFolder, replace: bool = False) -> None:
+    """Write the ok lines as canonical JSON Lines. Publishing twice leaves the same records as publishing once.
+
+    A batch's folder that holds other records is replaced if that is asked for. If not, nothing at all is written, and
+    `InvalidRequest` names those folders. The files of all other folders stay untouched.
     """
-    own = records(lines, [domain], line_text="payload")
-    # Rebalancing gives a small batch one file and spreads a huge one over many.
-    batches = own.select(*BATCH_KEY, canonical_json("line_text").alias("line")).hint("rebalance", *BATCH_KEY)
-    writer = batches.write.format("text").partitionBy(*BATCH_KEY)
-    return writer.options(partitionOverwriteMode="dynamic", compression="none")
+    publication = Publication(destination.spark, destination.folder)
+    offered = checkpoint(_canonical_lines(records(lines, line_text="payload")))
+    folders = [folder for (folder,) in offered.selectExpr(_FOLDER).distinct().collect()]
+    sides = [project(offered, "*", is_offered="true")]
+    if present := [folder for folder in folders if destination.folder.exists(folder)]:
+        held = triage(destination.lines(present), line_text="payload").where("verdict <> 'blank'")
+        sides.append(project(_canonical_lines(held), "*", is_offered="false"))
+    differing = _differing_folders(union_all(sides), present) if present else []
+    _require_consent(differing, replace)
+    _publish(publication, offered, [*set(folders).difference(present), *differing])
 
 
-def publish_records(lines: DataFrame, destination: LandingFolder) -> None:
-    """Write every domain's ok lines. Publishing twice leaves the same records as publishing once.
+def fill_account_defaults(landing: LandingFolder, batch: Batch | None = None, replace: bool = False) -> list[str]:
+    """Give published accounts without a sub type or plan tier the ones that staging would assume.
 
-    In a temporary landing zone, a batch that is there already is replaced. In any other it is left as it is,
-    because the library removes no files but its own. Use `batch_writer` to replace a batch there.
+    Each folder with such a record, of one batch or of all, is published again whole, and those folders are returned.
+    Without `replace` nothing changes, and `InvalidRequest` names them.
     """
-    mode = "overwrite" if destination.is_temporary else "append"
-    if mode == "append":
-        present = checkpoint(destination.files().selectExpr("object_key").distinct())
-        lines = without_parent(lines, present, ["object_key"])
-
-    def publish(domain: Domain) -> None:
-        batch_writer(lines, domain).mode(mode).save(destination.folder.uri_of(domain.name))
-
-    concurrently(destination.spark, publish, DOMAINS)
+    publication = Publication(landing.spark, landing.folder)
+    fills = {field: f"IF({non_empty(field)} IS NULL, {default}, NULL)" for field, default in ACCOUNT_DEFAULTS.items()}
+    changes = f"IF({IS_OBJECT}, nullif({json_object(fills)}, '{{}}'), NULL)"
+    judged = triage(landing.lines([batch_pattern(batch, ACCOUNTS)]), line_text="payload", changes=changes)
+    lines = checkpoint(judged.where("verdict NOT IN ('blank', 'bad_key')"))
+    folders = [folder for (folder,) in lines.where("changes IS NOT NULL").selectExpr(_FOLDER).distinct().collect()]
+    _require_consent(folders, replace)
+    corrected = lines.withColumn("corrected", canonical_json("nvl2(changes, line_text, NULL)", "changes"))
+    _publish(publication, project(corrected, "object_key", line="coalesce(corrected, line_text)"), folders)
+    return sorted(folders)
 
 
 def folder_manifest(landing: LandingFolder) -> DataFrame:
@@ -46,5 +59,46 @@ def folder_manifest(landing: LandingFolder) -> DataFrame:
     storage = {"size_bytes": "sum(size_bytes)", "last_modified": "max(last_modified)"}
     held = summarise(records(landing.lines()), ["object_key"], **contents)
     return held.join(summarise(landing.files(), ["object_key"], **storage), "object_key").selectExpr(
-        "substring_index(object_key, '/', 3) AS folder", *contents, *storage
+        f"{_FOLDER} AS folder", *contents, *storage
     )
+
+
+def folder_records(landing: LandingFolder) -> DataFrame:
+    """How often each batch folder holds each record."""
+    held = records(landing.lines(), line_text="payload").withColumn("line", canonical_json("line_text"))
+    keys = [f"{_FOLDER} AS folder", "sha2(line, 256) AS raw_record_hash", "business_id"]
+    return summarise(held, keys, copies="count(*)")
+
+
+def _canonical_lines(lines: DataFrame) -> DataFrame:
+    return lines.select("object_key", canonical_json("line_text").alias("line"))
+
+
+def _differing_folders(lines: DataFrame, among: list[str]) -> list[str]:
+    """The folders in which some line isn't held exactly as often as it is offered."""
+    counts = summarise(lines, [f"{_FOLDER} AS folder", "sha2(line, 256)"], surplus="sum(IF(is_offered, 1, -1))")
+    unequal = {folder for (folder,) in counts.where("surplus <> 0").select("folder").distinct().collect()}
+    return [folder for folder in among if folder in unequal]
+
+
+def _require_consent(folders: list[str], replace: bool) -> None:
+    if folders and not replace:
+        raise InvalidRequest(f"replacing wasn't asked for, but records would differ in {', '.join(sorted(folders))}")
+
+
+def _publish(publication: Publication, lines: DataFrame, folders: list[str]) -> None:
+    """Write the `line` of each row whose `object_key` lies in one of the folders."""
+    if not folders:
+        return
+    wanted = from_rows(lines.sparkSession, [(folder,) for folder in folders], "folder string")
+    chosen = with_key_parts(with_parent(derive(lines, folder=_FOLDER), wanted, ["folder"]))
+    draft = publication.draft
+
+    def write(domain: str) -> None:
+        # Rebalancing gives a small batch one file and spreads a huge one over many.
+        batches = chosen.where(f"startswith(object_key, '{domain}/')").select(*BATCH_KEY, "line")
+        writer = batches.hint("rebalance", *BATCH_KEY).write.partitionBy(*BATCH_KEY)
+        writer.text(draft.uri_of(domain), compression="none")
+
+    concurrently(lines.sparkSession, write, {folder.partition("/")[0] for folder in folders})
+    publication.finish(folders)

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import BACKLOG_LOAD_TIME, LANDING_ORIGIN
-from ledgerloom.ingest import line_checks, publish, triage, validation
+from ledgerloom.ingest import line_checks, publish, reconcile, triage, validation
 from ledgerloom.ingest.envelopes import Envelope, prepare, wrap
+from ledgerloom.operators.frames import from_rows
 from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
@@ -68,3 +69,17 @@ def publish_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = LandingFolder.temporary(spark)
     publish.publish_records(_lines(spark, data_dir), destination)
     return publish.folder_manifest(destination)
+
+
+def correct_published_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records, fill in the accounts' missing sub types and tiers, and list what each folder then holds."""
+    landing = LandingFolder.temporary(spark)
+    publish.publish_records(_lines(spark, data_dir), landing)
+    replaced = [(folder, True) for folder in publish.fill_account_defaults(landing, replace=True)]
+    flags = from_rows(spark, replaced, "folder string, republished boolean")
+    return publish.folder_records(landing).join(flags, "folder", "left").fillna(False)
+
+
+def reconcile_landing_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which objects are loaded completely, partly or not at all, have changed since, or are gone."""
+    return reconcile.reconcile_objects(_lines(spark, data_dir), ParquetFolder(spark, data_dir))

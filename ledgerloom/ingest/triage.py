@@ -15,7 +15,7 @@ from ledgerloom.vocabulary import ACCOUNT_TYPES, INVESTMENT_SUB_TYPES, RISK_TIER
 TRIAGE_QUARANTINE = "triage_quarantine"
 
 _WHITE_SPACE = r"[ \t\r\n]*"
-IS_BLANK = f"(NOT {IS_OBJECT} AND {matches('payload', _WHITE_SPACE)})"
+IS_BLANK = f"(NOT {IS_OBJECT} AND {matches('payload', _WHITE_SPACE)} IS TRUE)"
 
 _BUSINESS_ID = switch("domain", {domain.name: non_empty(domain.id_field) for domain in DOMAINS})
 _VERDICT = f"""CASE WHEN domain IS NULL THEN 'bad_key'
@@ -73,11 +73,16 @@ def rule_violations(lines: DataFrame) -> DataFrame:
 
 
 def triage_and_quarantine(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Number and judge every line, and put the unreadable ones, with their text, into the store's quarantine."""
-    judged = triage(lines.drop("last_modified"), bad_text=f"IF({_VERDICT} IN ('ok', 'blank'), NULL, payload)")
+    """Number and judge every line, and put the unreadable ones, with their text, into the store's quarantine.
+
+    They take the place of all that it held for the same objects, so an object that was mended leaves it.
+    """
+    bad_text = f"IF({_VERDICT} IN ('ok', 'blank'), NULL, make_valid_utf8(payload))"
+    judged = triage(lines.drop("last_modified"), bad_text=bad_text)
     numbered = with_row_number(judged, ["object_key"], ["line_id"], "line_number")
     place = ("line_id", "object_key", "line_number")
     with store.transaction() as transaction:
         unreadable = numbered.where("bad_text IS NOT NULL").selectExpr(*place, "verdict", "bad_text AS line_text")
-        transaction.upsert(TRIAGE_QUARANTINE, unreadable, ["object_key"])
+        transaction.delete_matching(TRIAGE_QUARANTINE, lines.select("object_key").distinct())
+        transaction.append(TRIAGE_QUARANTINE, unreadable)
     return numbered.selectExpr(*place, "domain", "dt", "batch_id", "verdict", "business_id")

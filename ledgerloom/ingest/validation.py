@@ -14,16 +14,17 @@ from ledgerloom.domains import (
     TRANSACTIONS,
     Domain,
 )
+from ledgerloom.functions.canonical import canonical_json
 from ledgerloom.functions.payload import read_payload, text
 from ledgerloom.functions.sql import listed, literal
-from ledgerloom.ingest.envelopes import prepare
 from ledgerloom.ingest.line_checks import KYC_CHECKS, TIME_CHECKS, VALUE_CHECKS, LineCheck, violation_counts
 from ledgerloom.ingest.triage import records, triage
 from ledgerloom.models.staging import LAST_LOADED, LOAD_COLUMNS
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
-from ledgerloom.operators.joins import join_dimension
+from ledgerloom.operators.joins import join_dimension, with_parent
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.quality.mentions import count_mentions, orphans
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.landing import BATCH_KEY, Batch, LandingFolder, batch_pattern, number_lines, with_key_parts
 from ledgerloom.sources.store import TableStore
 
@@ -115,14 +116,17 @@ def unowned_transactions(lines: DataFrame, raw_accounts: DataFrame) -> DataFrame
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:
     """Ids on several lines of one object, and whether those lines are really different records."""
+    key = ["object_key", "business_id"]
+    landed = checkpoint(records(lines, line_text="payload").select(*key, "line_id", "line_text"))
+    repeated = summarise(landed, key, line_count="count(*)").where("line_count > 1")
     counted = summarise(
-        prepare(lines).where("verdict = 'ok'"),
-        ["object_key", "business_id"],
+        with_parent(landed, repeated, key).withColumn("record", canonical_json("line_text")),
+        key,
         line_count="count(*)",
-        distinct_records="count(DISTINCT raw_record_hash)",
+        distinct_records="count(DISTINCT sha2(record, 256))",
         first_line_id="min(line_id)",
     )
-    return derive(counted.where("line_count > 1"), is_conflict="distinct_records > 1")
+    return derive(counted, is_conflict="distinct_records > 1")
 
 
 def _missing_files(lines: DataFrame, expected: Batch | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from ledgerloom.operators.joins import with_parent
 from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.lookups import LOOKUP_COLUMNS, code_list, lookup, lookup_table
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.tables import ParquetFolder, Tables
 
 
@@ -54,7 +55,7 @@ class Models:
         self.spark = sources.spark
         self.sources = sources
         self.as_of = as_of or loaded_until or datetime.now(UTC)
-        self.is_visible = f"loaded_at <= {literal(loaded_until)}" if loaded_until else "true"
+        self.loaded_until = loaded_until
         self._resolved: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in MODELS}
 
@@ -73,8 +74,9 @@ class Models:
         """Subclasses store a model here, or read what was stored."""
         return model.plan(self)
 
-    def raw(self, table: str) -> DataFrame:
-        return self.sources.read(table).where(self.is_visible)
+    def raw(self, table: str, *spans: Span) -> DataFrame:
+        rows = self.sources.read(table, *spans)
+        return rows.where(f"loaded_at <= {literal(self.loaded_until)}") if self.loaded_until else rows
 
     def lookup_source(self, code_set: str) -> Tables:
         return self.sources

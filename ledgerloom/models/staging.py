@@ -41,6 +41,15 @@ DEFAULT_SUB_TYPES = {
     "salary": "salary_account",
 }
 
+# What an account without these fields is taken to have.
+ACCOUNT_DEFAULTS = {
+    "account_sub_type": switch(
+        lowered("account_type"),
+        {"investment": lowered("investment_sub_type"), **{kind: literal(it) for kind, it in DEFAULT_SUB_TYPES.items()}},
+    ),
+    "plan_tier": f"IF({lowered('account_type')} = 'plus', 'plus', 'free')",
+}
+
 MERCHANT_SOURCE_COLUMNS = {"raw_merchant_id", "merchant_id", "payload", "source_file_path", *LOAD_COLUMNS}
 
 _OBJECT_KEY = "IF(source_object_key = '', NULL, source_object_key)"
@@ -51,9 +60,13 @@ def _versions(raw: DataFrame, **columns: str) -> DataFrame:
     return read_payload(raw, LOAD_COLUMNS, **columns).where(f"{next(iter(columns))} IS NOT NULL")
 
 
+def customer_sightings(raw_customers: DataFrame) -> DataFrame:
+    return _versions(raw_customers, customer_id=text("customer_id"))
+
+
 def customer_ids(raw_customers: DataFrame) -> DataFrame:
     """The ids that `stage_customers` would return, without the cost of ranking versions."""
-    return _versions(raw_customers, customer_id=text("customer_id")).selectExpr("customer_id").distinct()
+    return customer_sightings(raw_customers).selectExpr("customer_id").distinct()
 
 
 def customer_versions(raw_customers: DataFrame) -> DataFrame:
@@ -86,16 +99,12 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def account_versions(raw_accounts: DataFrame, **more_columns: str) -> DataFrame:
-    account_type = lowered("account_type")
-    defaults = {kind: literal(sub_type) for kind, sub_type in DEFAULT_SUB_TYPES.items()}
-    default_sub_type = switch(account_type, {"investment": lowered("investment_sub_type"), **defaults})
     return _versions(
         raw_accounts,
         account_id=text("account_id"),
         customer_id=text("customer_id"),
-        account_type=account_type,
-        account_sub_type=f"coalesce({lowered('account_sub_type')}, {default_sub_type})",
-        plan_tier=f"coalesce({lowered('plan_tier')}, IF({account_type} = 'plus', 'plus', 'free'))",
+        account_type=lowered("account_type"),
+        **{field: f"coalesce({lowered(field)}, {default})" for field, default in ACCOUNT_DEFAULTS.items()},
         currency=uppered("currency"),
         account_status=lowered("account_status"),
         opened_at=timestamp("opened_at"),
@@ -219,8 +228,8 @@ def stage_product_events(latest: DataFrame, customers: DataFrame) -> DataFrame:
     return with_parent(latest.drop("id"), customers, ["customer_id"])
 
 
-def stage_kyc_applications(raw_kyc_applications: DataFrame, customers: DataFrame) -> DataFrame:
-    versions = _versions(
+def kyc_versions(raw_kyc_applications: DataFrame) -> DataFrame:
+    return _versions(
         raw_kyc_applications,
         kyc_application_id=text("kyc_application_id"),
         customer_id=text("customer_id"),
@@ -235,5 +244,8 @@ def stage_kyc_applications(raw_kyc_applications: DataFrame, customers: DataFrame
         review_channel=non_empty("review_channel"),
         reviewer_type=non_empty("reviewer_type"),
     )
-    latest = first_per_key(versions, ["kyc_application_id"], LAST_LOADED).drop("id")
+
+
+def stage_kyc_applications(raw_kyc_applications: DataFrame, customers: DataFrame) -> DataFrame:
+    latest = first_per_key(kyc_versions(raw_kyc_applications), ["kyc_application_id"], LAST_LOADED).drop("id")
     return with_parent(latest, customers, ["customer_id"])

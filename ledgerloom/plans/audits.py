@@ -1,9 +1,10 @@
-"""How far the incrementally kept tables are from a full refresh. Differences are reported, not repaired."""
+"""How tables differ from a full refresh, or from their earlier selves. Differences are reported, not repaired."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.domains import DOMAINS
 from ledgerloom.functions.sql import listed, literal, total
 from ledgerloom.models.finance import daily_finance_kpis
 from ledgerloom.models.graph import Models
@@ -39,6 +40,27 @@ def drift(incremental: DataFrame, refreshed: DataFrame) -> DataFrame:
     ).where("drift IS NOT NULL")
 
 
+def staging_changes(before: Models, after: Models) -> DataFrame:
+    """The staged entities that withdrawing whole batches or days has removed, added, or reverted to another row."""
+
+    def winners(models: Models, side: str) -> DataFrame:
+        staged = models.get_all([domain.staging_model for domain in DOMAINS])
+        return union_all(
+            project(rows, model=literal(name), entity_id=domain.id_field, **{side: "struct(dt, batch_id)"})
+            for domain, (name, rows) in zip(DOMAINS, staged.items(), strict=True)
+        )
+
+    paired = winners(before, "old").join(winners(after, "new"), ["model", "entity_id"], "full")
+    return project(
+        paired.where("old IS DISTINCT FROM new"),
+        "model",
+        "entity_id",
+        change="CASE WHEN new IS NULL THEN 'removed' WHEN old IS NULL THEN 'added' ELSE 'reverted' END",
+        batch_id_before="old.batch_id",
+        batch_id_after="new.batch_id",
+    )
+
+
 def lineage_counts(models: Models, stored: StoreVersion) -> DataFrame:
     """Transactions at each step from staging to the daily figures, and enriched rows whose parent is gone."""
     enriched = stored.read(ENRICHED_TRANSACTIONS)

@@ -6,12 +6,15 @@ measures the drift, and a full refresh removes it.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.domains import LEDGER_DOMAINS
 from ledgerloom.models.graph import Models
 from ledgerloom.models.transactions import enrich_transactions, transaction_facts
-from ledgerloom.plans.winners import TRANSACTION_WINNERS
+from ledgerloom.plans.winners import WINNERS_BY_MODEL, IncrementalModels
+from ledgerloom.sources.spans import Span, plain, within
 from ledgerloom.sources.store import TableStore, Transaction
 
 INCREMENTAL_TRANSACTIONS = "incremental_transactions"
@@ -29,22 +32,28 @@ def run_incremental(
 
     `model` shapes staged transactions into the table's rows. If its columns change, the table follows.
     """
+    ledger = [domain.staging_model for domain in LEDGER_DOMAINS]
     with store.transaction() as transaction:
         if full_refresh:
-            transaction.truncate(TRANSACTION_WINNERS.table)
+            for name in ledger:
+                WINNERS_BY_MODEL[name].drop(transaction)
             transaction.truncate(INCREMENTAL_TRANSACTIONS)
-        advance(transaction, INCREMENTAL_TRANSACTIONS, model(TRANSACTION_WINNERS.catch_up(transaction, models)))
+        staged = IncrementalModels(models, transaction)
+        staged.get_all(ledger)
+        advance(transaction, INCREMENTAL_TRANSACTIONS, model(staged.stg_transactions))
         if enrich:
             if full_refresh:
                 transaction.truncate(ENRICHED_TRANSACTIONS)
-            advance_enriched(transaction, models)
+            advance_enriched(transaction, staged)
 
 
 def advance(transaction: Transaction, table: str, rows: DataFrame) -> DataFrame:
     """Upsert the rows loaded at or after the table's latest load, and return the whole table."""
-    if mark := transaction.greatest(table, load_micros="unix_micros(loaded_at)"):
-        rows = rows.where(f"loaded_at >= timestamp_micros({mark.load_micros})")
-    transaction.upsert(table, rows, ["transaction_id"])
+    mark = transaction.notes(table).get("latest_load")
+    if mark is None and transaction.parts(table):
+        mark = _latest_load(transaction.read(table))
+    new = within(rows, [Span("loaded_at", datetime.fromisoformat(mark))] if mark else [])
+    transaction.note(table, latest_load=_latest_load(transaction.upsert(table, new, ["transaction_id"])) or mark)
     return transaction.read(table)
 
 
@@ -58,3 +67,8 @@ def advance_enriched(transaction: Transaction, models: Models) -> DataFrame:
         models.lookup,
     )
     return advance(transaction, ENRICHED_TRANSACTIONS, enriched)
+
+
+def _latest_load(rows: DataFrame) -> str | None:
+    loads = Span.of(rows, "loaded_at")
+    return plain(loads.high) if loads else None

@@ -1,7 +1,7 @@
-"""Upkeep of the raw tables: retention, purging and migration. Each is one commit and touches no landed file."""
+"""Upkeep of the raw tables: retention, repairs and migration. Each is one commit and touches no landed file."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,13 +16,17 @@ from ledgerloom.domains import (
     TRANSACTIONS,
     Domain,
 )
-from ledgerloom.errors import CheckFailed
-from ledgerloom.functions.sql import as_utc, literal
-from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.errors import CheckFailed, InvalidRequest
+from ledgerloom.functions.sql import as_utc, literal, total
+from ledgerloom.ingest.envelopes import RECORD_KEY
+from ledgerloom.operators.frames import from_rows, project, summarise, union_all
+from ledgerloom.operators.joins import join_dimension
 from ledgerloom.operators.schema import conform
-from ledgerloom.session import concurrently
-from ledgerloom.sources.schemas import SOURCE_SYSTEM, raw_schema
-from ledgerloom.sources.store import TableStore
+from ledgerloom.quality.raw_reports import duplicate_records
+from ledgerloom.session import checkpoint, concurrently
+from ledgerloom.sources.schemas import RAW_TABLES, SOURCE_SYSTEM, raw_schema
+from ledgerloom.sources.spans import Span
+from ledgerloom.sources.store import TARGET_FILE_BYTES, StoreVersion, TableStore
 from ledgerloom.sources.tables import ParquetFolder
 
 RETENTION_DAYS = {
@@ -43,8 +47,9 @@ def apply_retention(
 
         def clean(domain: Domain) -> DataFrame:
             table, days = domain.raw_table, retention_days[domain]
-            expired = f"loaded_at < {literal(as_utc(now) - timedelta(days=days))}"
-            deleted = f"count_if({expired})" if dry_run else f"{transaction.delete(table, expired)}L"
+            cut_off = as_utc(now) - timedelta(days=days)
+            expired = f"loaded_at < {literal(cut_off)}"
+            deleted = f"count_if({expired})" if dry_run else f"{transaction.expire(table, cut_off)}L"
             return summarise(
                 transaction.read(table),
                 table_name=literal(table),
@@ -74,6 +79,41 @@ def keep_single_batch(store: TableStore, batch_id: str) -> DataFrame:
         return union_all(concurrently(store.spark, purge, LEDGER_DOMAINS))
 
 
+def withdraw(store: TableStore, batch_id: str | None = None, day: date | None = None) -> DataFrame:
+    """Take one batch, or one day, out of all six raw tables, and count each table's deleted rows.
+
+    Only the `batch_id` or `dt` column decides. The files of other days are neither read nor rewritten.
+    """
+    if (batch_id is None) == (day is None):
+        raise InvalidRequest("give either a batch id or a day")
+    span = Span("dt", day, day) if day else Span("batch_id", batch_id, batch_id)
+    with store.transaction() as transaction:
+        counts = concurrently(store.spark, lambda table: (table, transaction.delete(table, span)), RAW_TABLES)
+    return from_rows(store.spark, counts, "table_name string, rows_deleted bigint")
+
+
+def remove_duplicates(store: TableStore) -> DataFrame:
+    """Delete all but the first loaded row of each object and hash, and return the deleted rows with the `kept_id`.
+
+    Raises `CheckFailed` and changes nothing if a record would still be there twice.
+    """
+    with store.transaction() as transaction:
+
+        def repair(table: str) -> DataFrame:
+            rows = transaction.read(table).select("id", "loaded_at", *RECORD_KEY)
+            records = summarise(rows, RECORD_KEY, copies="count(*)", kept_id="min(struct(loaded_at, id)).id")
+            copies = join_dimension(rows, records.where("copies > 1"), RECORD_KEY, "inner")
+            surplus = checkpoint(copies.where("id <> kept_id"))
+            if objects := Span.of(surplus, "source_object_key"):
+                transaction.delete_matching(table, surplus.select("id"), objects)
+            return surplus.selectExpr(f"{literal(table)} AS table_name", "id", *RECORD_KEY, "kept_id")
+
+        deleted = union_all(concurrently(store.spark, repair, RAW_TABLES))
+        if not duplicate_records(transaction).isEmpty():
+            raise CheckFailed("some records are stored twice under one id")
+    return deleted
+
+
 def migrate_raw_table(store: TableStore, domain: Domain, now: datetime) -> DataFrame:
     """Add the envelope columns that a hand-made raw table lacks, and return the table.
 
@@ -94,22 +134,57 @@ def migrate_raw_table(store: TableStore, domain: Domain, now: datetime) -> DataF
 
 
 def adopt_tables(source: ParquetFolder, store: TableStore, names: Iterable[str]) -> None:
-    """Take existing Parquet tables into a store that doesn't have them yet.
+    """Copy existing Parquet tables into a store that doesn't have them yet, raw tables day by day.
 
-    A table with the declared columns isn't copied, so its files must stay where they are. Any other is copied
-    as it is, ready for `migrate_raw_table`.
+    A table keeps the columns that it has. If they aren't the declared ones, it is ready for `migrate_raw_table`.
     """
     with store.transaction() as transaction:
-        for name in names:
-            if transaction.exists(name):
-                continue
-            if source.columns(name) == source.schema(name).names:
-                transaction.attach(source, name)
-            else:
-                transaction.replace(name, source.read_as_stored(name))
 
+        def adopt(name: str) -> None:
+            rows = source.read_as_stored(name)
+            transaction.replace(name, rows.hint("rebalance", "dt") if "dt" in rows.columns else rows)
 
-def compact_tables(store: TableStore) -> None:
-    """Merge the small files of every table. No row changes."""
+        concurrently(store.spark, adopt, [name for name in names if not transaction.exists(name)])
+
+
+def compact_tables(
+    store: TableStore,
+    names: Iterable[str] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Fold the upserts and merge the small files of the named tables, or of all. No row changes.
+
+    Raw tables are merged within each day, and only in the given range of days if there is one.
+    """
+    if target_bytes < 1:
+        raise InvalidRequest("the target size must be positive")
+    days = Span("dt", first_day, last_day) if first_day or last_day else None
     with store.transaction() as transaction:
-        concurrently(store.spark, transaction.compact, transaction.names())
+        tables = transaction.names() if names is None else names
+        concurrently(store.spark, lambda name: transaction.compact(name, target_bytes, days), tables)
+
+
+def raw_days(before: StoreVersion, after: StoreVersion) -> DataFrame:
+    """What each day of each raw table holds in a version, and in how many files it lies there and in an earlier one."""
+    files = [
+        (table, day and date.fromisoformat(day), version is after, part["files"])
+        for version in (before, after)
+        for table in RAW_TABLES
+        for part in version.parts(table).values()
+        for day in part.get("extents", {}).get("dt", [])[:1]
+    ]
+    columns = "table_name string, dt date, is_after boolean, files bigint"
+    rows = [project(after.read(name), "dt", "batch_id", "id", "payload", table_name=f"'{name}'") for name in RAW_TABLES]
+    return summarise(
+        union_all([*rows, from_rows(after.spark, files, columns)], fill_missing=True),
+        ["table_name", "dt"],
+        row_count="count(id)",
+        batch_count="count(DISTINCT batch_id)",
+        payload_characters="sum(length(payload))",
+        min_id="min(id)",
+        max_id="max(id)",
+        files_before=total("files", "NOT is_after"),
+        files_after=total("files", "is_after"),
+    )

@@ -4,19 +4,32 @@ Scheduled jobs are replayed: one run for each of `runs`, seeing only the raw row
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.defaults import INCREMENTAL_RUNS, INITIAL_BATCH, REPORTING_TIME, SNAPSHOT_RUNS
-from ledgerloom.domains import DOMAINS, LEDGER_DOMAINS
+from ledgerloom.defaults import (
+    INCREMENTAL_RUNS,
+    INITIAL_BATCH,
+    PUBLICATION_RUNS,
+    REPORTING_TIME,
+    SNAPSHOT_RUNS,
+    WITHDRAWN_BATCH,
+    WITHDRAWN_DAY,
+)
+from ledgerloom.domains import LEDGER_DOMAINS
+from ledgerloom.functions.sql import literal
 from ledgerloom.models import risk
 from ledgerloom.models.customers import dim_customer_history
 from ledgerloom.models.graph import Layer, Models, models_in, open_models
 from ledgerloom.models.transactions import transaction_status_history
-from ledgerloom.plans import audits, cycles, maintenance, snapshots, warehouse
+from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.plans import audits, cycles, maintenance, marts, snapshots, warehouse
 from ledgerloom.plans.incremental import ENRICHED_TRANSACTIONS, INCREMENTAL_TRANSACTIONS, run_incremental
+from ledgerloom.session import checkpoint, concurrently, scratch_folder
+from ledgerloom.sources.files import escape_glob
+from ledgerloom.sources.schemas import RAW_TABLES
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 
@@ -94,7 +107,7 @@ def customer_risk_summary(spark: SparkSession, data_dir: str, runs: Runs = SNAPS
 
 def raw_retention_cleanup(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """Apply the retention periods to a copy of the raw tables, and count what went and what stayed."""
-    store = TableStore.copy_of(ParquetFolder(spark, data_dir), [domain.raw_table for domain in DOMAINS])
+    store = TableStore.copy_of(ParquetFolder(spark, data_dir), RAW_TABLES)
     return maintenance.apply_retention(store, now)
 
 
@@ -102,3 +115,46 @@ def keep_single_batch(spark: SparkSession, data_dir: str, batch_id: str = INITIA
     """Purge a copy of the customer, account and transaction tables down to one batch."""
     store = TableStore.copy_of(ParquetFolder(spark, data_dir), [domain.raw_table for domain in LEDGER_DOMAINS])
     return maintenance.keep_single_batch(store, batch_id)
+
+
+def withdraw_raw_batches(
+    spark: SparkSession, data_dir: str, batch_id: str = WITHDRAWN_BATCH, day: date = WITHDRAWN_DAY
+) -> DataFrame:
+    """Withdraw a batch and a day from a copy of the raw tables, and list the staged entities that this changes."""
+    sources, store = ParquetFolder(spark, data_dir), TableStore.temporary(spark)
+    maintenance.adopt_tables(sources, store, RAW_TABLES)
+    maintenance.withdraw(store, batch_id=batch_id)
+    maintenance.withdraw(store, day=day)
+    return audits.staging_changes(Models(sources), Models(store.current()))
+
+
+def repair_raw_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the records that a copy of the raw tables holds more than once, and list the rows that went."""
+    return maintenance.remove_duplicates(TableStore.copy_of(ParquetFolder(spark, data_dir), RAW_TABLES))
+
+
+def publish_marts(spark: SparkSession, data_dir: str, runs: Runs = PUBLICATION_RUNS) -> DataFrame:
+    """Build and publish the marts once for each run, and count what an outside reader finds after each."""
+    sources, store = ParquetFolder(spark, data_dir), TableStore.temporary(spark)
+    tables = models_in(Layer.STAGING, Layer.INTERMEDIATE, Layer.HISTORY)
+    location, reports = scratch_folder(spark, "marts"), []
+    for number, loaded_until in enumerate(runs, start=1):
+        with store.transaction() as transaction:
+            build = warehouse.Build(sources, transaction, tables, REPORTING_TIME, loaded_until)
+            build.get_all(tables)
+        published = marts.publish_marts(build, location).items()
+        reports.append(checkpoint(union_all(concurrently(spark, partial(_read_back, spark, number), published))))
+    return union_all(reports)
+
+
+def _read_back(spark: SparkSession, publication: int, mart: tuple[str, str]) -> DataFrame:
+    name, address = mart
+    rows = spark.read.parquet(escape_glob(address))
+    return summarise(
+        rows,
+        publication=literal(publication),
+        mart=literal(name),
+        row_count="count(*)",
+        amount_total=f"CAST({'sum(amount)' if 'amount' in rows.columns else 'NULL'} AS decimal(28, 2))",
+        address=literal(address),
+    )

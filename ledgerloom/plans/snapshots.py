@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.domains import LEDGER_DOMAINS
 from ledgerloom.models.graph import Models
-from ledgerloom.operators.frames import derive
+from ledgerloom.operators.frames import project
 from ledgerloom.operators.history import as_open_versions
-from ledgerloom.operators.joins import join_dimension, with_parent
-from ledgerloom.plans.winners import TRANSACTION_WINNERS
+from ledgerloom.operators.joins import join_dimension
+from ledgerloom.plans.winners import IncrementalModels
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import TableStore, Transaction
 
 CUSTOMER_HISTORY = "snapshot_customers"
@@ -15,36 +17,31 @@ TRANSACTION_HISTORY = "snapshot_transactions"
 
 def run_customer_snapshot(models: Models, store: TableStore) -> None:
     with store.transaction() as transaction:
-        advance_history(transaction, CUSTOMER_HISTORY, models.stg_customers, "customer_id")
+        staged = IncrementalModels(models, transaction)
+        advance_history(transaction, CUSTOMER_HISTORY, staged.stg_customers, "customer_id")
 
 
 def run_transaction_snapshot(models: Models, store: TableStore) -> None:
     with store.transaction() as transaction:
-        staged = TRANSACTION_WINNERS.catch_up(transaction, models)
-        advance_history(transaction, TRANSACTION_HISTORY, staged, "transaction_id")
+        staged = IncrementalModels(models, transaction)
+        staged.get_all([domain.staging_model for domain in LEDGER_DOMAINS])
+        advance_history(transaction, TRANSACTION_HISTORY, staged.stg_transactions, "transaction_id")
 
 
 def advance_history(transaction: Transaction, table: str, current: DataFrame, key: str) -> DataFrame:
     """Merge the current rows, one per key, into a history table, and return the whole history.
 
     A row opens a version if its key is new or its `updated_at` is after the start of the open version, which
-    then ends there. Anything else changes nothing, and a key that is missing from `current` stays open.
+    then ends there. Anything else changes nothing, and a key that is missing from `current` stays open. Only the
+    versions that open or end are written.
     """
     candidates = as_open_versions(current, "updated_at")
-    earlier = transaction.parts(table)
-    if not earlier:
+    if not transaction.parts(table):
         return transaction.replace(table, candidates)
 
-    def still_open(history: DataFrame) -> DataFrame:
-        return history.where("valid_to IS NULL")
-
-    open_since = still_open(transaction.read(table)).selectExpr(key, "valid_from AS _open_since")
-    changed = candidates.join(open_since, key, "left").where("_open_since IS NULL OR valid_from > _open_since")
-    ends = transaction.append(table, changed).selectExpr(key, "valid_from AS _ends_at")
-    transaction.rewrite(
-        table,
-        earlier,
-        affected=lambda old: with_parent(still_open(old), ends, [key]),
-        change=lambda old: derive(join_dimension(old, ends, [key]), valid_to="coalesce(valid_to, _ends_at)"),
-    )
+    still_open = transaction.read(table).where("valid_to IS NULL")
+    compared = candidates.join(project(still_open, key, _open_since="valid_from"), key, "left")
+    opened = checkpoint(compared.where("_open_since IS NULL OR valid_from > _open_since").drop("_open_since"))
+    ended = join_dimension(still_open.drop("valid_to"), project(opened, key, valid_to="valid_from"), [key], "inner")
+    transaction.upsert(table, opened.unionByName(ended, allowMissingColumns=True), [key, "valid_from"])
     return transaction.read(table)

@@ -72,7 +72,7 @@ class Build(WarehouseModels):
     """Stores each selected table the first time that it is asked for, and so always after those it reads.
 
     Tables that aren't selected are read as they are stored. Without `full_refresh`, the enriched transactions are
-    advanced instead of rebuilt, and staged transactions and events become views on their winning versions.
+    advanced instead of rebuilt, and most staging models become views on their winning versions.
     History is only ever added to.
     """
 
@@ -102,7 +102,7 @@ class Build(WarehouseModels):
                 return snapshots.advance_history(transaction, model.name, self.stg_customers, "customer_id")
             case Models.snapshot_transactions:
                 return snapshots.advance_history(transaction, model.name, self.stg_transactions, "transaction_id")
-            case Models.stg_transactions | Models.stg_product_events if not self._full_refresh:
+            case _ if model.name in WINNERS_BY_MODEL and not self._full_refresh:
                 transaction.drop(model.name)
                 return WINNERS_BY_MODEL[model.name].catch_up(transaction, self)
             case Models.transactions_enriched if not self._full_refresh:
@@ -110,8 +110,8 @@ class Build(WarehouseModels):
                 incremental.advance(transaction, incremental.INCREMENTAL_TRANSACTIONS, facts)
                 return incremental.advance_enriched(transaction, self)
             # After a full refresh, the next incremental run starts afresh too.
-            case Models.stg_transactions | Models.stg_product_events:
-                transaction.drop(WINNERS_BY_MODEL[model.name].table)
+            case _ if model.name in WINNERS_BY_MODEL:
+                WINNERS_BY_MODEL[model.name].drop(transaction)
             case Models.transactions_enriched:
                 transaction.truncate(incremental.INCREMENTAL_TRANSACTIONS)
         return transaction.replace(model.name, model.plan(self))

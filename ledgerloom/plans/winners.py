@@ -1,22 +1,30 @@
-"""Staging the two large domains incrementally.
+"""Staging incrementally.
 
 A newly loaded row has to be ranked against all older versions of its record. Keeping the typed winners in a table
-spares each scheduled run the JSON of the whole raw table. Parents are still tested afresh, so the staged rows are
-those that a full refresh would give.
+spares each scheduled run the JSON of the whole raw table, also after retention has deleted from it. Parents are still
+tested afresh, so the staged rows are those that a full refresh would give.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.domains import PRODUCT_EVENTS, TRANSACTIONS, Domain
+from ledgerloom.domains import ACCOUNTS, CUSTOMERS, KYC_APPLICATIONS, PRODUCT_EVENTS, TRANSACTIONS, Domain
+from ledgerloom.functions.sql import literal
 from ledgerloom.models import staging
-from ledgerloom.models.graph import Models
-from ledgerloom.operators.joins import with_parent
+from ledgerloom.models.graph import Model, Models
+from ledgerloom.operators.frames import project, summarise, union_all
+from ledgerloom.operators.joins import join_dimension, with_parent
+from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import checkpoint
+from ledgerloom.sources.spans import Span, plain
 from ledgerloom.sources.store import StoreVersion, Transaction
 
+# `staging.LAST_LOADED` as the fields of one value. Structs compare field by field, with nulls lowest.
+_LOAD_RANK = "loaded_at, dt IS NULL, dt, batch_id IS NULL, batch_id, id"
+
 
 @dataclass(frozen=True)
 class Winners:
@@ -24,60 +32,135 @@ class Winners:
 
     table: str
     domain: Domain
-    # Picks the winners among raw rows.
-    pick: Callable[[DataFrame], DataFrame]
-    # The same order as one value. Structs compare field by field, with nulls lowest.
-    rank: str
-    keep_with_parent: Callable[[DataFrame, Models], DataFrame]
+    # Turns raw rows into typed versions.
+    parse: Callable[[DataFrame], DataFrame]
+    # Turns the winners into the staged rows.
+    stage: Callable[[DataFrame, Models], DataFrame]
+    # Whether `version_at` decides before the load does.
+    is_dated: bool = False
+
+    @property
+    def runners_up(self) -> str:
+        """The table of stale versions that were loaded after their winner, and so step in when it expires."""
+        return f"{self.table}_runners_up"
+
+    def pick(self, raw: DataFrame) -> DataFrame:
+        """The winners among raw rows."""
+        return self._best(self.parse(raw))
 
     def catch_up(self, transaction: Transaction, models: Models) -> DataFrame:
         """Merge the raw rows that no earlier run has seen, and return the staged rows."""
-        raw_table, epoch_mark = self.domain.raw_table, f"source_epoch:{self.table}"
-        seen = transaction.greatest(
-            self.table, load_micros="unix_micros(loaded_at)", row_id="id", too_much=f"NOT {models.is_visible}"
-        )
-        unseen = models.raw(raw_table)
-        if seen and not seen.too_much and transaction.marks.get(epoch_mark) == models.sources.epoch(raw_table):
+        raw_table, seen = self.domain.raw_table, transaction.notes(self.table)
+        source = {"epoch": models.sources.epoch(raw_table), "expired_before": models.sources.expired_before(raw_table)}
+        sees_less = models.loaded_until and (seen.get("loaded_at") or "") > plain(models.loaded_until)
+        if seen.get("epoch") != source["epoch"] or seen["loaded_at"] is None or sees_less:
+            self.drop(transaction)
+            unseen, seen = models.raw(raw_table), source
+        else:
             # The id also catches a slow load that committed rows with an earlier time after the last run.
-            unseen = unseen.where(f"loaded_at >= timestamp_micros({seen.load_micros}) OR id > {seen.row_id}")
+            since = Span("loaded_at", datetime.fromisoformat(seen["loaded_at"])), Span("id", seen["id"] + 1)
+            unseen = models.raw(raw_table, *since)
+
+        versions = self.parse(unseen)
+        if seen["expired_before"] != source["expired_before"]:
+            versions = union_all([versions, *self._expire(transaction, models)])
+        if self.is_dated:
+            self._merge_keeping_runners_up(transaction, versions)
         else:
-            # A stored winner may have been deleted from the raw table, or be newer than this run may see.
-            transaction.truncate(self.table)
-            transaction.marks[epoch_mark] = models.sources.epoch(raw_table)
-        self.merge(transaction, self.pick(unseen))
+            self.merge(transaction, self._best(versions))
+
+        newest = summarise(unseen, loaded_at="max(loaded_at)", id="max(id)").toArrow().to_pylist()[0]
+        marks = {name: max({plain(value), seen.get(name)} - {None}, default=None) for name, value in newest.items()}
+        transaction.note(self.table, **source, **marks)
         return self.staged(transaction, models)
 
     def merge(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
         """Store the arriving versions, one per record, that beat the stored one, and return them."""
+        better = self._against_stored(transaction, arrivals).where("_standing > 0").drop("_standing")
+        return transaction.upsert(self.table, better, [self.domain.id_field])
+
+    def staged(self, stored: StoreVersion, models: Models) -> DataFrame:
+        return self.stage(stored.read(self.table), models)
+
+    def drop(self, transaction: Transaction) -> None:
+        transaction.drop(self.table)
+        transaction.drop(self.runners_up)
+
+    def _best(self, versions: DataFrame) -> DataFrame:
+        order = staging.LAST_CHANGED if self.is_dated else staging.LAST_LOADED
+        return first_per_key(versions, [self.domain.id_field], order)
+
+    def _against_stored(self, transaction: Transaction, versions: DataFrame) -> DataFrame:
+        """Add `_standing`: 1 if a version beats the stored winner or there is none, 0 if it is that row, else -1."""
         if not transaction.parts(self.table):
-            return transaction.replace(self.table, arrivals)
-        key = [self.domain.id_field]
-        ranks = transaction.read(self.table).selectExpr(*key, f"{self.rank} AS _to_beat")
+            return project(versions, "*", _standing="1")
+        key, rank = [self.domain.id_field], f"struct({'version_at, ' * self.is_dated}{_LOAD_RANK})"
+        ranks = transaction.read(self.table).selectExpr(*key, f"{rank} AS _to_beat")
         if transaction.size_of(self.table) > transaction.small_bytes:
             # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
-            arrivals = checkpoint(arrivals)
-            ranks = with_parent(ranks, arrivals, key)
-        better = arrivals.join(ranks, key, "left").where(f"_to_beat IS NULL OR {self.rank} > _to_beat")
-        return transaction.upsert(self.table, better.drop("_to_beat"), key)
+            versions = checkpoint(versions)
+            ranks = with_parent(ranks, versions.select(key).distinct(), key)
+        standing = f"CASE WHEN {rank} < _to_beat THEN -1 WHEN {rank} = _to_beat THEN 0 ELSE 1 END"
+        return project(join_dimension(versions, ranks, key), *versions.columns, _standing=standing)
 
-    def staged(self, stored: StoreVersion, models: Models) -> DataFrame:
-        return self.keep_with_parent(stored.read(self.table), models)
+    def _merge_keeping_runners_up(self, transaction: Transaction, versions: DataFrame) -> None:
+        key = [self.domain.id_field]
+        contest = checkpoint(self._against_stored(transaction, versions).where("_standing <> 0"))
+        winners = transaction.upsert(self.table, self._best(contest.where("_standing > 0").drop("_standing")), key)
+        placed = join_dimension(contest, project(winners, *key, _won_at="loaded_at"), key)
+        outlasting = placed.where("_won_at IS NULL OR loaded_at > _won_at").select(versions.columns)
+        transaction.upsert(self.runners_up, outlasting, ["id"])
+
+    def _expire(self, transaction: Transaction, models: Models) -> list[DataFrame]:
+        """Delete the winners that retention has taken from the raw table, and hand back the remaining runners-up."""
+        kept = f"loaded_at >= {literal(datetime.fromisoformat(models.sources.expired_before(self.domain.raw_table)))}"
+        transaction.replace(self.table, transaction.read(self.table).where(kept))
+        remaining = [transaction.read(self.runners_up).where(kept)] if self.is_dated else []
+        transaction.drop(self.runners_up)
+        return remaining
 
 
+def _of_known_customers(latest: DataFrame, models: Models) -> DataFrame:
+    return with_parent(latest.drop("id"), models.known_customers(), ["customer_id"])
+
+
+CUSTOMER_WINNERS = Winners(
+    "latest_customers",
+    CUSTOMERS,
+    staging.customer_versions,
+    lambda latest, _: latest.drop("version_at", "id"),
+    is_dated=True,
+)
 TRANSACTION_WINNERS = Winners(
-    table="latest_transactions",
-    domain=TRANSACTIONS,
-    pick=staging.latest_transactions,
-    rank="struct(version_at, loaded_at, dt, batch_id, id)",
-    keep_with_parent=lambda latest, models: staging.stage_transactions(latest, models.stg_accounts),
+    "latest_transactions",
+    TRANSACTIONS,
+    staging.transaction_versions,
+    lambda latest, models: staging.stage_transactions(latest, models.stg_accounts),
+    is_dated=True,
 )
+ACCOUNT_WINNERS = Winners("latest_accounts", ACCOUNTS, staging.account_versions, _of_known_customers)
+EVENT_WINNERS = Winners("latest_product_events", PRODUCT_EVENTS, staging.event_versions, _of_known_customers)
+KYC_WINNERS = Winners("latest_kyc_applications", KYC_APPLICATIONS, staging.kyc_versions, _of_known_customers)
 
-EVENT_WINNERS = Winners(
-    table="latest_product_events",
-    domain=PRODUCT_EVENTS,
-    pick=staging.latest_events,
-    rank="struct(loaded_at, dt, batch_id, id)",
-    keep_with_parent=lambda latest, models: staging.stage_product_events(latest, models.known_customers()),
-)
+WINNERS_BY_MODEL = {
+    winners.domain.staging_model: winners
+    for winners in (CUSTOMER_WINNERS, ACCOUNT_WINNERS, TRANSACTION_WINNERS, EVENT_WINNERS, KYC_WINNERS)
+}
+
+# Kept beside the raw tables, so that a load can check references without parsing every customer.
+CUSTOMER_IDS = Winners("customer_ids", CUSTOMERS, staging.customer_sightings, lambda ids, _: ids.select("customer_id"))
+
+
+class IncrementalModels(Models):
+    """The same models, with those staging models that are asked for brought up to date in a transaction."""
+
+    def __init__(self, models: Models, transaction: Transaction):
+        super().__init__(models.sources, models.as_of, models.loaded_until)
+        self._transaction = transaction
+
+    def has_table(self, name: str) -> bool:
+        return name in WINNERS_BY_MODEL
 
-WINNERS_BY_MODEL = {winners.domain.staging_model: winners for winners in (TRANSACTION_WINNERS, EVENT_WINNERS)}
+    def resolve(self, model: Model) -> DataFrame:
+        winners = WINNERS_BY_MODEL.get(model.name)
+        return winners.catch_up(self._transaction, self) if winners else model.plan(self)

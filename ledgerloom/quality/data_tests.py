@@ -18,6 +18,7 @@ TEST_RESULTS = "test_results"
 Relations = Callable[[str], DataFrame]
 
 _LABELS = ("model", "column_name", "test_name")
+_NULLS = -1
 
 
 @dataclass(frozen=True)
@@ -94,14 +95,27 @@ def store_results(transaction: Transaction, results: DataFrame, checked_at: date
 
 
 def _test_model(relation: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """Count the rows of each suspect value, together with the parent rows that vouch for it."""
-    suspects = f"posexplode(array({listed(test.suspect for test in tests)})) AS (test, value)"
-    rows = [relation(tests[0].model).selectExpr(suspects, "false AS vouches")]
+    """Count the rows of each suspect value, together with the parent rows that vouch for it.
+
+    All null tests of a row share one value, a digit for each. It has so few variants that they are summed up inside
+    the scan, so only the other tests make rows to shuffle.
+    """
+    null_tests = {place: test for place, test in enumerate(tests) if test.test_name == "not_null"}
+    suspects = {place: test.suspect for place, test in enumerate(tests) if place not in null_tests}
+    suspects[_NULLS] = "concat(" + listed(f"nvl2({test.column_name}, '0', '1')" for test in null_tests.values()) + ")"
+    stacked = f"stack({len(suspects)}, {listed(f'{place}, {suspect}' for place, suspect in suspects.items())})"
+    rows = [relation(tests[0].model).selectExpr(f"{stacked} AS (test, value)", "false AS vouches")]
     for place, test in enumerate(tests):
         if test.parent:
             parent, column = test.parent
             rows.append(project(relation(parent), test=str(place), value=f"string({column})", vouches="true"))
     values = summarise(union_all(rows), ["test", "value"], held="count_if(NOT vouches)", vouched="bool_or(vouches)")
+    each_null = listed(
+        f"struct({place} AS test, IF(substring(value, {digit}, 1) = '1', '', NULL) AS value)"
+        for digit, place in enumerate(null_tests, start=1)
+    )
+    outcomes = f"IF(test = {_NULLS}, array({each_null}), array(struct(test, value)))"
+    values = values.selectExpr("held", "vouched", f"inline({outcomes})")
 
     labels = {
         label: f"elt(test + 1, {listed(literal(getattr(test, label)) for test in tests)})" for label in _LABELS

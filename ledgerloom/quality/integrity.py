@@ -1,8 +1,8 @@
 """Whether each loaded batch is whole and refers only to itself."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.domains import (
     ACCOUNTS,
@@ -17,31 +17,39 @@ from ledgerloom.domains import (
 )
 from ledgerloom.errors import CheckFailed
 from ledgerloom.functions.payload import read_payload, text
-from ledgerloom.functions.sql import one_of, total
+from ledgerloom.functions.sql import total
 from ledgerloom.models.staging import customer_ids
-from ledgerloom.operators.frames import derive, project, summarise, union_all
-from ledgerloom.operators.joins import without_parent
+from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
+from ledgerloom.operators.joins import with_parent, without_parent
 from ledgerloom.quality.mentions import count_mentions, orphans
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.tables import Tables
 
 
-def batch_integrity(raw: Tables, batch_ids: Sequence[str] | None = None) -> DataFrame:
-    """Rows and broken references of the given batches, or of all.
+def batch_list(spark: SparkSession, batch_ids: Iterable[str]) -> DataFrame:
+    return from_rows(spark, [(batch_id,) for batch_id in set(batch_ids)], "batch_id string")
 
-    Parents are sought in the same batch. Only an identity application may belong to a customer of any batch.
+
+def batch_integrity(raw: Tables, batches: DataFrame | None = None, customers: DataFrame | None = None) -> DataFrame:
+    """Rows and broken references of the batches with the given distinct ids, or of all.
+
+    Parents are sought in the same batch. Only an identity application may belong to a customer of any batch. Their ids
+    are read from the raw table unless `customers` has them.
     """
-    applications = _records(raw, [KYC_APPLICATIONS], batch_ids)
-    strays = without_parent(applications, customer_ids(raw.read(CUSTOMERS.raw_table)), ["customer_id"])
+    spans = _spans_of(batches)
+    if customers is None:
+        customers = customer_ids(raw.read(CUSTOMERS.raw_table))
+    strays = without_parent(_records(raw, [KYC_APPLICATIONS], batches, spans), customers, ["customer_id"])
     stray_counts = summarise(strays, ["batch_id"], stray_count="count(*)")
-    joined = _count_inside_batches(raw, DOMAINS, batch_ids).join(stray_counts, "batch_id", "left")
+    joined = _count_inside_batches(_records(raw, DOMAINS, batches, spans)).join(stray_counts, "batch_id", "left")
     return derive(joined, kyc_applications_without_customer="coalesce(stray_count, 0)").drop("stray_count")
 
 
-def batch_verdicts(raw: Tables, batch_ids: Sequence[str] | None = None) -> DataFrame:
+def batch_verdicts(raw: Tables, batches: DataFrame | None = None) -> DataFrame:
     """A batch passes if it holds customers, accounts and transactions that refer only to each other."""
     broken = "accounts_without_customer + transactions_without_account + transaction_customer_mismatch"
     return project(
-        _count_inside_batches(raw, LEDGER_DOMAINS, batch_ids),
+        _count_inside_batches(_records(raw, LEDGER_DOMAINS, batches, _spans_of(batches))),
         "batch_id",
         verdict=f"""CASE WHEN customer_rows = 0 THEN 'no_customers'
                          WHEN account_rows = 0 THEN 'no_accounts'
@@ -54,24 +62,29 @@ def batch_verdicts(raw: Tables, batch_ids: Sequence[str] | None = None) -> DataF
 
 def require_sound_batch(raw: Tables, batch_id: str) -> None:
     """Raise `CheckFailed` unless the batch passes."""
-    found = batch_verdicts(raw, [batch_id]).first()
+    found = batch_verdicts(raw, batch_list(raw.spark, [batch_id])).first()
     if found is None:
         raise CheckFailed(f"batch {batch_id} isn't loaded")
     if found.verdict != "passed":
         raise CheckFailed(f"batch {batch_id}: {found.verdict} ({found.broken_references} broken references)")
 
 
-def _records(raw: Tables, domains: Sequence[Domain], batch_ids: Sequence[str] | None) -> DataFrame:
+def _spans_of(batches: DataFrame | None) -> list[Span]:
+    span = None if batches is None else Span.of(batches, "batch_id")
+    return [span] if span else []
+
+
+def _records(raw: Tables, domains: Sequence[Domain], batches: DataFrame | None, spans: Sequence[Span]) -> DataFrame:
     rows = union_all(
-        project(raw.read(domain.raw_table), "batch_id", "payload", position="id", domain=f"'{domain.name}'")
+        project(raw.read(domain.raw_table, *spans), "batch_id", "payload", position="id", domain=f"'{domain.name}'")
         for domain in domains
     )
-    wanted = rows.where("batch_id IS NOT NULL" if batch_ids is None else one_of("batch_id", batch_ids))
+    wanted = rows.where("batch_id IS NOT NULL") if batches is None else with_parent(rows, batches, ["batch_id"])
     parent_ids = {field: text(field) for field in ("customer_id", "account_id", "merchant_id")}
     return read_payload(wanted, ["batch_id", "position", "domain"], **parent_ids)
 
 
-def _count_inside_batches(raw: Tables, domains: Sequence[Domain], batch_ids: Sequence[str] | None) -> DataFrame:
+def _count_inside_batches(records: DataFrame) -> DataFrame:
     def pairs_with_other_owner(child: Domain) -> str:
         """All pairs of an account row and a child row, less those that agree, without forming any pair."""
         named = "parent_id IS NOT NULL AND owner IS NOT NULL"
@@ -82,7 +95,7 @@ def _count_inside_batches(raw: Tables, domains: Sequence[Domain], batch_ids: Seq
         return total(domain.name, f"parent = '{counted_under.name}'")
 
     mentions = count_mentions(
-        _records(raw, domains, batch_ids),
+        records,
         ["batch_id"],
         foreign_transactions=pairs_with_other_owner(TRANSACTIONS),
         foreign_events=pairs_with_other_owner(PRODUCT_EVENTS),

@@ -9,6 +9,7 @@ from ledgerloom.models.graph import Layer, SharedModels, models_in, open_models
 from ledgerloom.quality import freshness, integrity, raw_reports, suite
 from ledgerloom.quality.assertions import assertion_failures
 from ledgerloom.quality.data_tests import failing_values, run_tests
+from ledgerloom.quality.payload_fields import payload_fields
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 
@@ -33,6 +34,11 @@ def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.row_counts(ParquetFolder(spark, data_dir))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and value types in the raw payloads, how common each is, and when it was first and last loaded."""
+    return payload_fields(ParquetFolder(spark, data_dir))
+
+
 def duplicate_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that one object got into a raw table more than once."""
     return raw_reports.duplicate_records(ParquetFolder(spark, data_dir))

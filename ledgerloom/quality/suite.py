@@ -113,7 +113,7 @@ def run_suite(models: Models, store: TableStore) -> DataFrame:
     """Run every column test and business assertion, and store and return one row for each."""
     results = [run_tests(models.spark, models.relation, ALL_TESTS), _assertion_results(models)]
     with store.transaction() as transaction:
-        return store_results(transaction, union_all(results, fill_missing=True), models.as_of)
+        return store_results(transaction, union_all(results), models.as_of)
 
 
 def require_passed(results: DataFrame) -> None:
@@ -132,9 +132,11 @@ def _assertion_results(models: Models) -> DataFrame:
         failed_values="count(DISTINCT struct(found_value))",
     )
     labels = from_rows(models.spark, declared, "model string, column_name string, test_name string")
+    sizes = union_all(summarise(models.get(name), model=f"'{name}'", rows_tested="count(*)") for name in ASSERTIONS)
     return project(
-        labels.join(found, "test_name", "left"),
+        labels.join(sizes, "model").join(found, "test_name", "left"),
         *labels.columns,
+        "rows_tested",
         failures="coalesce(failed_rows, 0)",
         distinct_values="coalesce(failed_values, 0)",
         passed="failed_rows IS NULL",

@@ -42,6 +42,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # A megabyte of compressed payloads is enough parsing to be worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # A month or two of day folders is listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # The JVM doesn't compile longer methods, and the widest checks would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches for Python lie outside the heap twice, once in the executor and once in its worker.

@@ -19,11 +19,22 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+    modified_millis: int
+
+
+# How Hadoop prints a file's status.
+_STATUS = re.compile(r"(?s)\{path=(.*?); isDirectory=(true|false)(?:; length=(\d+))?.*?; modification_time=(-?\d+)")
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it, and the empty name is the folder itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(given).toString()
@@ -43,11 +54,22 @@ class Folder:
     def entries(self, name: str = "") -> list[Entry]:
         """What lies directly in a folder, without the hidden and marker files that Spark's readers skip."""
         found = [
-            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-            for status in self._files.listStatus(self._path(name))
+            Entry(uri.rpartition("/")[2], int(size or 0), is_folder == "true")
+            for uri, is_folder, size, _ in self._described(self._files.listStatus(self._path(name)))
         ]
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
+    def all_files(self, name: str = "") -> list[File]:
+        """Every file at any depth below a folder, the hidden and the empty ones too."""
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        level = self._files.listStatus(self._path(name))
+        while any(is_folder == "true" for _, is_folder, _, _ in self._described(level)):
+            level = self._files.listStatus(to_paths(level))
+        return [
+            File(uri.removeprefix(self.uri).lstrip("/"), int(size), int(millis))
+            for uri, _, size, millis in self._described(level)
+        ]
+
     def is_folder(self, name: str) -> bool:
         return self._files.getFileStatus(self._path(name)).isDirectory()
 
@@ -71,18 +93,35 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._path(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is free."""
+        self._files.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"couldn't rename {self.uri_of(name)} to {new_name}")
+
+    def _described(self, statuses: JavaObject) -> list[tuple[str, ...]]:
+        """All statuses of an array, fetched from the JVM in one call instead of several for each."""
+        described = _STATUS.findall(getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(statuses))
+        if len(described) != len(statuses):
+            raise OSError(f"couldn't read the listing of {self.uri}")
+        return described
+
     def _path(self, name: str) -> JavaObject:
         return self._new_path(self.uri_of(name))
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a unique name, which is removed when the application ends at the latest."""
+    """A new folder with a unique name. Unless it is kept, it is removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._path(""))
         self._files.deleteOnExit(self._path(""))
 
+    def keep(self) -> None:
+        self._files.cancelDeleteOnExit(self._path(""))
+
     def remove(self) -> None:
         self._files.delete(self._path(""), True)
         self._files.cancelDeleteOnExit(self._path(""))

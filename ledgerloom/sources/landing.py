@@ -4,17 +4,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.domains import DOMAINS
+from ledgerloom.domains import DOMAINS, Domain
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.sql import literal, matches
 from ledgerloom.functions.times import DATE_PATTERN
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension
+from ledgerloom.operators.sequences import with_running_sum
 from ledgerloom.session import checkpoint, configure, scratch_folder
-from ledgerloom.sources.files import Folder, escape_glob
+from ledgerloom.sources.files import File, Folder, escape_glob
+from ledgerloom.sources.publishing import DRAFTS, SUPERSEDED
 
 BATCH_KEY = ("dt", "batch_id")
 
@@ -22,6 +25,10 @@ _BATCH_ID = r"\d{8}_\d{4}"
 _OBJECT_KEY = rf"({'|'.join(d.name for d in DOMAINS)})/dt=({DATE_PATTERN})/batch_id=({_BATCH_ID})/\1\.jsonl"
 _URI_PREFIX = r"\A[^:/]+:(?://[^/]*)?"
 _PART_FILE = r"/part-\d{5,}-[0-9a-f-]{36}[^/]*\z"
+_ESCAPED_REST = r"(?:\A|(?<=/))escaped=([^/]*)\z"
+_HIDDEN = re.compile(r"(\A|/)[._]")
+# What writers keep beside the objects: markers, checksums, unfinished and superseded files.
+_NO_OBJECT = re.compile(rf"\A({DRAFTS}|{SUPERSEDED})/|(\A|/)(_temporary/|\.spark-staging-|_SUCCESS\Z|\.[^/]*\.crc\Z)")
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
 
@@ -36,9 +43,10 @@ class Batch:
             raise InvalidRequest(f"batch id {self.batch_id!r} isn't of the form YYYYMMDD_HHMM")
 
 
-def batch_pattern(batch: Batch | None) -> str:
-    """Matches the folders of one batch, or of all batches."""
-    return f"*/dt={batch.dt}/batch_id={batch.batch_id}" if batch else "*/dt=*/batch_id=*"
+def batch_pattern(batch: Batch | None, domain: Domain | None = None) -> str:
+    """Matches the folders of one batch or of all, in one domain or in all."""
+    top = domain.name if domain else "*"
+    return f"{top}/dt={batch.dt}/batch_id={batch.batch_id}" if batch else f"{top}/dt=*/batch_id=*"
 
 
 def parse_object_key(key: str) -> tuple[str, Batch]:
@@ -68,56 +76,67 @@ class LandingFolder:
     """A landing zone on a file system. `origin` is the address recorded as lineage, by default the folder's own.
 
     An object is one file, or several part files as Spark writes them, either in a folder that has the object's
-    name or directly in the batch's folder. Names that start with a dot or an underscore are ignored.
+    name or directly in the batch's folder. Where a key can't be a path, as with an empty segment, the name
+    `escaped=REST` stands for the percent-encoded rest of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.origin = origin or self.folder.uri
-        self.is_temporary = False
 
     @classmethod
     def temporary(cls, spark: SparkSession, origin: str | None = None) -> "LandingFolder":
         """An empty landing zone in the shared scratch space."""
-        landing = cls(spark, scratch_folder(spark, "landing"), origin)
-        landing.is_temporary = True
-        return landing
+        return cls(spark, scratch_folder(spark, "landing"), origin)
 
     def files(self, prefix: str = "") -> DataFrame:
-        """The `key`, `size_bytes`, `last_modified` and `object_key` of the non-empty files under a key prefix."""
-        below = prefix.rpartition("/")[0]
-        if self.folder.exists(below):
-            found = self._load("binaryFile", [escape_glob(self.folder.uri_of(below))])
-        else:
-            found = from_rows(self.spark, [], "_file string, length bigint, modificationTime timestamp")
-        listing = project(found, key=self._key_of("_file"), size_bytes="length", last_modified="modificationTime")
-        return derive(listing, object_key=_object_of("key")).where(f"startswith(key, {literal(prefix)})")
+        """The `key`, `size_bytes`, `last_modified` and `object_key` of every file under a key prefix."""
+        found = from_rows(self.spark, self._list(prefix), "key string, size_bytes bigint, millis bigint")
+        last_modified = "timestamp_millis(millis)"
+        return project(found, "key", "size_bytes", last_modified=last_modified, object_key=_object_of("key"))
 
     def lines(self, patterns: Sequence[str] = ("",)) -> DataFrame:
         """`object_key` and `line_text` of the lines under the patterns, or of all. Large files are read in splits.
 
         Each file adds a blank line at the end of its object, so that an empty object is seen too. The columns
-        that start with an underscore let `number_lines` restore the order.
+        that start with an underscore let `number_lines` restore the order. Like all of Spark's readers, this skips
+        names that start with a dot or an underscore, which no valid key has.
         """
-        if not self.folder.exists():
-            raise InvalidRequest(f"there is no landing zone at {self.folder.uri}")
-        paths = [self.folder.pattern_of(pattern) for pattern in patterns if self.folder.count_matches(pattern)]
-        if paths:
-            text = self._load("text", paths)
-        else:
-            text = from_rows(self.spark, [], "_file string, _offset bigint, value string")
-        names = from_rows(self.spark, [(file,) for file in text.inputFiles()], "_file string")
-        endings = project(names.coalesce(1), "_file", _offset="-1L", value="''")
-        return union_all(with_serials(self._as_lines(part)) for part in (text, endings))
+        return self._lines_of(self._matching(patterns), unreadable=[])
+
+    def all_lines(self, folder: str = "") -> DataFrame:
+        """Like `lines`, for every object in a folder however odd its key. One that can't be read has a null line."""
+        paths = self._matching([escape_glob(folder)])
+        hidden = [file.name for file in self._list(folder and f"{folder}/") if _HIDDEN.search(file.name)]
+        unreadable = [key for key in hidden if _HIDDEN.search(key.rpartition("/")[2])]
+        paths += [escape_glob(self.folder.uri_of(key)) for key in set(hidden).difference(unreadable)]
+        return self._lines_of(paths, unreadable)
 
     def stream(self) -> DataFrame:
         """The lines of files as they land. A file is read once, so one that is uploaded again isn't noticed."""
         text = self.spark.readStream.options(**_READ_OPTIONS).text(escape_glob(self.folder.uri))
         return self._as_lines(text.selectExpr("*", *_SPLIT))
 
-    def _load(self, file_format: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.format(file_format).options(**_READ_OPTIONS).load(paths).selectExpr("*", *_SPLIT)
+    def _list(self, prefix: str) -> list[File]:
+        below = prefix.rpartition("/")[0]
+        found = self.folder.all_files(below) if self.folder.exists(below) else []
+        return [file for file in found if file.name.startswith(prefix) and not _NO_OBJECT.search(file.name)]
+
+    def _matching(self, patterns: Sequence[str]) -> list[str]:
+        if not self.folder.exists():
+            raise InvalidRequest(f"there is no landing zone at {self.folder.uri}")
+        return [self.folder.pattern_of(pattern) for pattern in patterns if self.folder.count_matches(pattern)]
+
+    def _lines_of(self, paths: list[str], unreadable: list[str]) -> DataFrame:
+        columns = "_file string, _offset bigint, value string"
+        if paths:
+            text = self.spark.read.options(**_READ_OPTIONS).text(paths).selectExpr("*", *_SPLIT)
+        else:
+            text = from_rows(self.spark, [], columns)
+        endings = [(file, -1, "") for file in text.inputFiles()]
+        endings += [(self.folder.uri_of(quote(key)), -1, None) for key in unreadable]
+        return union_all(with_serials(self._as_lines(part)) for part in (text, from_rows(self.spark, endings, columns)))
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
         keyed = project(text, "_offset", _file=self._key_of("_file"), line_text="value")
@@ -131,7 +150,10 @@ class LandingFolder:
 
 def _object_of(file_key: str) -> str:
     part_of_batch = literal(rf"\A((\w+)/dt=[^/]*/batch_id=[^/]*){_PART_FILE}")
-    return f"regexp_replace(regexp_replace({file_key}, {part_of_batch}, '$1/$2.jsonl'), {literal(_PART_FILE)}, '')"
+    path = f"regexp_replace(regexp_replace({file_key}, {part_of_batch}, '$1/$2.jsonl'), {literal(_PART_FILE)}, '')"
+    rest = f"try_url_decode(replace(regexp_extract({path}, {literal(_ESCAPED_REST)}), '+', '%2B'))"
+    unescaped = f"regexp_replace({path}, {literal(_ESCAPED_REST)}, '') || {rest}"
+    return f"coalesce(IF(contains({file_key}, 'escaped='), {unescaped}, NULL), {path})"
 
 
 def with_serials(lines: DataFrame) -> DataFrame:
@@ -149,12 +171,13 @@ def number_lines(lines: DataFrame, partition_by: str | None = None) -> DataFrame
     split = ["_file", "_offset"]
     splits = summarise(lines, ["object_key", *split], line_count="count(*)", last_serial="max(_serial)")
     # The added blank lines, whose offset is negative, come after all parts of their object.
-    in_object = "_offset < 0, _file, _offset"
+    order = ["object_key", "is_ending", *split]
+    placed = with_running_sum(derive(splits, is_ending="_offset < 0"), [], order, "line_count", "last_id")
     shifts = project(
-        splits,
+        placed,
         *split,
-        _id_shift=f"sum(line_count) OVER (ORDER BY object_key, {in_object}) - last_serial",
-        _number_shift=f"sum(line_count) OVER (PARTITION BY object_key ORDER BY {in_object}) - last_serial",
+        _id_shift="last_id - last_serial",
+        _number_shift="last_id - last_serial - min(last_id - line_count) OVER (PARTITION BY object_key)",
     )
     shifted = join_dimension(lines, checkpoint(shifts), split, "inner")
     kept = [column for column in lines.columns if not column.startswith("_")]

@@ -4,6 +4,8 @@ from ledgerloom.domains import DOMAINS, Domain
 
 SOURCE_SYSTEM = "object_store"
 
+RAW_TABLES = tuple(domain.raw_table for domain in DOMAINS)
+
 LANDING_LINES = "line_id bigint, object_key string, last_modified timestamp, line_text string"
 
 SYNC_LOG = """

@@ -2,49 +2,72 @@
 
 Spark writes every change into a new folder. A commit is one small JSON file that lists the parts of each table,
 so readers see all of a transaction or none of it, and a job that stops leaves the previous version as it was.
-Files are never changed or removed. A store takes one writer at a time.
+Files are never changed or removed.
+
+Raw tables are partitioned by day, and the commit records each part's least and greatest batch, object key, load time
+and id. So work on one batch opens no file of another day. An upsert only writes its own rows. Readers pass over the
+rows that it replaced, until `compact` drops them.
 """
 
-import json
+import math
 import re
 import uuid
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import cached_property
+from typing import TypedDict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from ledgerloom.errors import CommitConflict, InvalidRequest
+from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.sql import listed
-from ledgerloom.operators.frames import from_rows, summarise
-from ledgerloom.operators.joins import with_parent, without_parent
+from ledgerloom.operators.frames import from_rows, project, summarise
+from ledgerloom.operators.joins import join_dimension, with_parent, without_parent
 from ledgerloom.operators.schema import column_types, conform
 from ledgerloom.session import configure, fit_shuffles, scratch_folder
+from ledgerloom.sources.commits import CommitLog
 from ledgerloom.sources.files import Folder, escape_glob
+from ledgerloom.sources.schemas import RAW_TABLES
+from ledgerloom.sources.spans import Span, plain, within
 from ledgerloom.sources.tables import ParquetFolder
 
-# Tables up to this size are rewritten whole, which is quicker than first finding the files that change.
+# Up to this size, joining a whole table is quicker than first narrowing it down to the keys that are wanted.
 SMALL_TABLE_BYTES_SETTING = "spark.ledgerloom.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 
-# Paths and their sizes in bytes. A path is a file or, if it ends with a slash, a folder of files. Those inside
-# the store are relative to it.
-Parts = dict[str, int]
-
-Transform = Callable[[DataFrame], DataFrame]
+TARGET_FILE_BYTES = 256 * 2**20
 
+_SPANNED_COLUMNS = ("dt", "batch_id", "source_object_key", "loaded_at", "id")
 _PART_NAME = re.compile("[0-9a-f]{32}")
 
 
+class Part(TypedDict, total=False):
+    bytes: int
+    # Of a raw table: the number of files, and the least and greatest value of some columns.
+    files: int
+    extents: dict[str, list]
+    # Of an upsert: its number among the table's upserts.
+    turn: int
+    # Of a compaction: the file size that it aimed at.
+    merged_to: int
+
+
+# A path is a file or, if it ends with a slash, a folder of files. Those inside the store are relative to it.
+Parts = dict[str, Part]
+
+
 class StoreVersion:
     """The tables as one commit left them. `marks` holds the bookmarks that jobs committed with their rows."""
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
         self.spark = spark
         self.marks: dict[str, int | str] = manifest["marks"]
+        self.tables_read: set[str] = set()
         self._folder = folder
         self._tables: dict[str, dict] = manifest["tables"]
 
@@ -63,38 +86,55 @@ class StoreVersion:
     def epoch(self, name: str) -> str:
         return self._table(name)["epoch"]
 
-    def parts(self, name: str) -> Parts:
-        """Empty if the table is missing or was emptied."""
-        return dict(self._tables[name]["parts"]) if self.exists(name) else {}
+    def expired_before(self, name: str) -> str | None:
+        return self.notes(name).get("expired_before")
+
+    def notes(self, name: str) -> dict:
+        """What jobs have recorded about the table's rows. It is forgotten when the table is replaced or emptied."""
+        return dict(self._tables.get(name, {}).get("notes", {}))
+
+    def parts(self, name: str, *spans: Span) -> Parts:
+        """The parts that may hold rows in any of the spans, or all. Empty if the table is missing or was emptied."""
+        return {
+            path: part
+            for path, part in self._tables.get(name, {}).get("parts", {}).items()
+            if not spans or any(span.overlaps(part.get("extents", {})) for span in spans)
+        }
 
     def size_of(self, name: str) -> int:
-        return sum(self.parts(name).values())
+        return _bytes_of(self.parts(name))
 
     @cached_property
     def small_bytes(self) -> int:
         return int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
 
-    def read(self, name: str) -> DataFrame:
-        fit_shuffles(self.spark, self.size_of(name))
-        return self._scan(name, self.parts(name))
-
-    def greatest(self, name: str, **values: str) -> Row | None:
-        """The maximum of each expression, which must not be null. None if the table is missing or empty."""
-        if not self.parts(name):
-            return None
-        found = summarise(self.read(name), **{label: f"max({value})" for label, value in values.items()}).first()
-        return None if found[0] is None else found
+    def read(self, name: str, *spans: Span) -> DataFrame:
+        self.tables_read.add(name)
+        return within(self._live_rows(name, self.parts(name, *spans)), spans)
 
     def _table(self, name: str) -> dict:
         if not self.exists(name):
             raise InvalidRequest(f"no table {name!r} in {self._folder.uri}")
         return self._tables[name]
 
-    def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
+    def _upserts(self, name: str) -> Parts:
+        return {path: part for path, part in self.parts(name).items() if "turn" in part}
+
+    def _live_rows(self, name: str, parts: Parts) -> DataFrame:
+        """The rows of the parts, but for those whose key a later upsert has."""
+        fit_shuffles(self.spark, _bytes_of(parts))
+        if not (upserts := self._upserts(name)):
+            return self._scan(name, parts)
+        # Inside a struct, null equals null.
+        key = f"struct({listed(self._table(name)['key'])}) AS _key"
+        last_turns = summarise(self._scan(name, upserts, with_turn=True), [key], _last_turn="max(_turn)")
+        rows = join_dimension(self._scan(name, parts, with_turn=True).selectExpr("*", key), last_turns, ["_key"])
+        return rows.where("_last_turn IS NULL OR _turn = _last_turn").drop("_key", "_turn", "_last_turn")
+
+    def _scan(self, name: str, parts: Iterable[str], with_turn: bool = False) -> DataFrame:
+        schema = self.schema(name).add("_turn", LongType()) if with_turn else self.schema(name)
         paths = [escape_glob(part if ":/" in part else self._folder.uri_of(part)) for part in parts]
-        if not paths:
-            return from_rows(self.spark, [], self.schema(name).toDDL())
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else from_rows(self.spark, [], schema.toDDL())
 
 
 class Transaction(StoreVersion):
@@ -109,137 +149,186 @@ class Transaction(StoreVersion):
             self.replace(name, source.read(name))
             return
         in_folder = table.is_folder("")
-        files = {table.uri_of(entry.name if in_folder else ""): entry.size for entry in entries}
-        self._set(name, source.schema(name), files)
+        files = {table.uri_of(entry.name if in_folder else ""): Part(bytes=entry.size) for entry in entries}
+        self._start_over(name, source.schema(name), files)
 
-    def create_if_missing(self, name: str, schema: str) -> None:
+    def create_if_missing(self, name: str, schema: str | StructType) -> None:
         if not self.exists(name):
-            self._set(name, StructType.fromDDL(schema), {})
+            self._start_over(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
 
     def truncate(self, name: str) -> None:
         if self.exists(name):
-            self._set(name, self.schema(name), {})
+            self._start_over(name, self.schema(name), {})
 
     def drop(self, name: str) -> None:
         self._tables.pop(name, None)
 
+    def note(self, name: str, **notes: object) -> None:
+        if self.notes(name) | notes != self.notes(name):
+            self._revise(name, notes=self.notes(name) | notes)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._set(name, rows.schema, self._write(name, rows))
+        self._start_over(name, rows.schema, self._write(name, rows))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, filling only the columns that the table has, and return them as stored."""
         if not self.exists(name):
             return self.replace(name, rows)
+        self._fold(name)
         added = self._write(name, conform(rows, self.schema(name)))
-        self._exchange(name, [], added)
+        self._revise(name, parts=self.parts(name) | added)
         return self._scan(name, added)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put `rows` in place of all stored rows with the same keys, and return them as stored.
 
-        The table takes on the columns of `rows`. New columns are null in the rows that stay.
+        Nothing stored is read or rewritten. The table takes on the columns of `rows`, and new ones are null elsewhere.
         """
         if not self.parts(name):
             return self.replace(name, rows)
-        self._follow_schema(name, rows.schema)
-        earlier = self.parts(name)
-        stored = self.append(name, rows)
-        # Inside a struct, null equals null.
-        key = f"struct({listed(keys)}) AS _key"
-        changed = stored.selectExpr(key).distinct()
-        self.rewrite(
+        if self._table(name).get("key") != list(keys):
+            self._fold(name)
+        if not column_types(self.schema(name)).items() <= column_types(rows.schema).items():
+            # Left in the old files, a dropped column would come back to life if it were ever added again.
+            self.replace(name, conform(self.read(name), rows.schema))
+        turn = self._table(name).get("turn", 0) + 1
+        written = self._write(name, project(rows, "*", _turn=f"{turn}L"))
+        parts = self.parts(name) | {path: part | Part(turn=turn) for path, part in written.items()}
+        self._revise(name, schema=_stored_form(rows.schema), key=list(keys), turn=turn, parts=parts, epoch=_label())
+        return self._scan(name, written)
+
+    def delete(self, name: str, condition: str | Span) -> int:
+        """Remove the rows that meet the condition, or lie in the span, and count them."""
+        spans = [condition] if isinstance(condition, Span) else []
+        test = condition.condition if spans else condition
+        return self._delete(name, spans, lambda old: old.where(test), lambda old: old.where(f"({test}) IS NOT TRUE"))
+
+    def delete_matching(self, name: str, keys: DataFrame, *spans: Span) -> int:
+        """Remove the rows that equal one of the distinct `keys` in its columns. The spans say where they can be."""
+        return self._delete(
             name,
-            earlier,
-            affected=lambda old: with_parent(old.selectExpr("*", key), changed, ["_key"]),
-            change=lambda old: without_parent(old.selectExpr("*", key), changed, ["_key"]),
+            spans,
+            lambda rows: with_parent(within(rows, spans), keys, keys.columns),
+            lambda rows: without_parent(rows, keys, keys.columns),
         )
-        return stored
 
-    def rewrite(self, name: str, parts: Parts, affected: Transform, change: Transform) -> None:
-        """Pass through `change` those files of the table's `parts` in which the filter `affected` finds a row."""
-        self._begin_epoch(name)
-        if sum(parts.values()) <= self.small_bytes:
-            self._transform(name, list(parts), change)
-            return
-        found = affected(self._with_files(name, parts)).selectExpr("_file").distinct().collect()
-        self._transform(name, self._single_out(name, [row["_file"] for row in found]), change)
+    def expire(self, name: str, before: datetime) -> int:
+        """Remove the rows loaded before a time. The table keeps its epoch, and `expired_before` tells its readers."""
+        epoch = self.epoch(name)
+        if deleted := self.delete(name, Span("loaded_at", high=before - timedelta(microseconds=1))):
+            self._revise(name, epoch=epoch)
+            self.note(name, expired_before=max(plain(before), self.expired_before(name) or ""))
+        return deleted
 
-    def delete(self, name: str, condition: str) -> int:
-        """Remove the rows that meet the condition and count them. Files that go whole aren't rewritten."""
-        if not self.parts(name):
-            return 0
-        rows = self._with_files(name, self.parts(name))
-        per_file = summarise(rows, ["_file"], doomed=f"count_if({condition})", held="count(*)")
-        hits = per_file.where("doomed > 0").collect()
-        if hits:
-            self._begin_epoch(name)
-        files = dict(zip(self._single_out(name, [hit["_file"] for hit in hits]), hits, strict=True))
-        self._exchange(name, [file for file, hit in files.items() if hit.doomed == hit.held], {})
-        mixed = [file for file, hit in files.items() if hit.doomed < hit.held]
-        self._transform(name, mixed, lambda old: old.where(f"({condition}) IS NOT TRUE"))
-        return sum(hit.doomed for hit in hits)
-
-    def compact(self, name: str, min_parts: int = 2) -> None:
-        """Merge the small parts that frequent loads leave behind, if there are enough of them."""
-        small = [part for part, size in self.parts(name).items() if size <= self.small_bytes]
-        if len(small) >= min_parts:
-            self._transform(name, small, lambda rows: rows.hint("rebalance"))
+    def compact(self, name: str, target_bytes: int = TARGET_FILE_BYTES, days: Span | None = None) -> None:
+        """Drop the rows that upserts replaced, and merge small files, those of a raw table within each of the days.
+
+        What needs no merging stays untouched. No row changes, so jobs that add or upsert rows can go on meanwhile.
+        """
+        self._fold(name)
+        by_day: dict[tuple, Parts] = defaultdict(dict)
+        for path, part in (self.parts(name, days) if days else self.parts(name)).items():
+            by_day[tuple(part.get("extents", {}).get("dt", ()))][path] = part
+        merges = {day: merge for day, parts in by_day.items() if (merge := _plan_merge(parts, target_bytes))}
+        if undated := merges.pop((), None):
+            parts, files = undated
+            self._exchange(name, parts, self._write(name, self._scan(name, parts).repartition(files), target_bytes))
+        if merges:
+            outgoing = [path for parts, _ in merges.values() for path in parts]
+            merged = _deal_into_files(self._scan(name, outgoing), {day[0]: files for day, (_, files) in merges.items()})
+            self._exchange(name, outgoing, self._write(name, merged, target_bytes))
 
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
 
-    def _follow_schema(self, name: str, schema: StructType) -> None:
-        if column_types(self.schema(name)).items() <= column_types(schema).items():
-            self._set(name, schema, self.parts(name))
-        else:
-            # Left in the old files, a dropped column would come back to life if it were ever added again.
-            self.replace(name, conform(self.read(name), schema))
-
-    def _with_files(self, name: str, parts: Parts) -> DataFrame:
-        """Add `_file`, the name of each row's folder and file."""
-        return self._scan(name, parts).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
-
-    def _single_out(self, name: str, files: Sequence[str]) -> list[str]:
-        """Make a part of its own of each `_file`, by listing the folders that hold them, and return those parts."""
-        wanted = [tuple(unquote(file).split("/")) for file in files]
-        for part in self.parts(name).keys() & {f"{name}/{folder}/" for folder, _ in wanted}:
-            self._exchange(name, [part], {part + entry.name: entry.size for entry in self._folder.entries(part)})
-        by_ending = {tuple(part.split("/")[-2:]): part for part in self.parts(name)}
-        return [by_ending[ending] for ending in wanted]
-
-    def _transform(self, name: str, parts: Sequence[str], change: Transform) -> None:
-        if parts:
-            changed = conform(change(self._scan(name, parts)), self.schema(name))
-            self._exchange(name, parts, self._write(name, changed))
-
-    def _write(self, name: str, rows: DataFrame) -> Parts:
-        part = f"{name}/{uuid.uuid4().hex}/"
-        rows.write.parquet(self._folder.uri_of(part))
-        return {part: self._folder.size_of(part)}
+    def _fold(self, name: str) -> None:
+        if self._upserts(name):
+            parts = self.parts(name)
+            self._exchange(name, parts, self._write(name, self._live_rows(name, parts)))
+
+    def _delete(self, name: str, spans: Sequence[Span], doomed: Callable, spared: Callable) -> int:
+        """Only the files with doomed rows are touched, and those that go whole aren't rewritten."""
+        self._fold(name)
+        self.tables_read.add(name)
+        hits = self._count_per_file(name, self.parts(name, *spans), doomed)
+        if not hits:
+            return 0
+        files = dict(zip(hits, self._single_out(name, hits), strict=True))
+        held = self._count_per_file(name, files.values(), lambda rows: rows)
+        mixed = [path for file, path in files.items() if hits[file] < held[file]]
+        rest = self._write(name, conform(spared(self._scan(name, mixed)), self.schema(name))) if mixed else {}
+        self._exchange(name, files.values(), rest)
+        self._revise(name, epoch=_label())
+        return sum(hits.values())
+
+    def _count_per_file(self, name: str, parts: Iterable[str], choose: Callable) -> dict[tuple[str, ...], int]:
+        """A file is known by the last three names of its path."""
+        if not parts:
+            return {}
+        rows = project(self._scan(name, parts), "*", _file="substring_index(_metadata.file_path, '/', -3)")
+        counts = summarise(choose(rows), ["_file"], chosen="count(*)").collect()
+        return {tuple(unquote(file).split("/")): count for file, count in counts}
+
+    def _single_out(self, name: str, files: Iterable[tuple[str, ...]]) -> list[str]:
+        """Make a part of its own of each file, by listing the folders that hold them, and return those parts."""
+        folders = {(*file[:2], "") for file in files}
+        for path, part in self.parts(name).items():
+            if tuple(path.split("/")[-3:]) in folders:
+                entries = self._folder.entries(path)
+                self._exchange(name, [path], {path + it.name: part | Part(bytes=it.size, files=1) for it in entries})
+        by_ending = {tuple(path.split("/")[-3:]): path for path in self.parts(name)}
+        return [by_ending[file] for file in files]
+
+    def _write(self, name: str, rows: DataFrame, merged_to: int | None = None) -> Parts:
+        folder, origin = f"{name}/{_label()}/", Part(merged_to=merged_to) if merged_to else Part()
+        uri = self._folder.uri_of(folder)
+        if name not in RAW_TABLES or not {"dt": "date", "id": "bigint"}.items() <= column_types(rows.schema).items():
+            rows.write.parquet(uri)
+            return {folder: origin | Part(bytes=self._folder.size_of(folder))}
+
+        # The day is repeated so that dt stays in the files, and each day's folder can be read on its own.
+        project(rows, "*", part_day="dt").write.partitionBy("part_day").parquet(uri)
+        written = self.spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(escape_glob(uri))
+        spanned = [column for column in _SPANNED_COLUMNS if column in rows.columns]
+        days = summarise(
+            written,
+            ["split_part(_metadata.file_path, '/', -2) AS day"],
+            sizes="collect_set(struct(_metadata.file_name, _metadata.file_size)).file_size",
+            **{column: f"array(min({column}), max({column}))" for column in spanned},
+        )
+        return {
+            f"{folder}{unquote(day['day'])}/": origin
+            | Part(
+                bytes=sum(day["sizes"]),
+                files=len(day["sizes"]),
+                extents={column: list(map(plain, day[column])) for column in spanned},
+            )
+            for day in days.toArrow().to_pylist()
+        }
 
     def _exchange(self, name: str, outgoing: Iterable[str], incoming: Parts) -> None:
-        parts = self._tables[name]["parts"]
-        for part in outgoing:
-            del parts[part]
-        parts.update(incoming)
+        parts = self.parts(name)
+        for path in outgoing:
+            del parts[path]
+        self._tables[name]["parts"] = parts | incoming
 
-    def _set(self, name: str, schema: StructType, parts: Parts) -> None:
-        self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
-        self._begin_epoch(name)
+    def _start_over(self, name: str, schema: StructType, parts: Parts) -> None:
+        self._tables[name] = {"schema": _stored_form(schema), "parts": parts, "epoch": _label(), "revision": _label()}
 
-    def _begin_epoch(self, name: str) -> None:
-        self._tables[name]["epoch"] = uuid.uuid4().hex
+    def _revise(self, name: str, **changes: object) -> None:
+        """A table's revision changes whenever its rows do, which is how other writers notice."""
+        self._tables[name].update(changes, revision=_label())
 
 
 class TableStore:
-    """A folder of tables and their commits."""
+    """A folder of tables and their commits. Jobs may write at the same time if they don't rely on the same tables."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        self._commits = Folder(spark, self.folder.uri_of("_commits"))
+        self._commits = CommitLog(Folder(spark, self.folder.uri_of("_commits")))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -257,51 +346,61 @@ class TableStore:
 
     def current(self) -> StoreVersion:
         """The latest version. Read tables from one version when they have to agree with each other."""
-        return StoreVersion(self.spark, self.folder, self._manifest(self._commit_count()))
+        return StoreVersion(self.spark, self.folder, self._commits.manifest(self._commits.latest_number()))
 
-    def read(self, name: str) -> DataFrame:
-        return self.current().read(name)
+    def read(self, name: str, *spans: Span) -> DataFrame:
+        return self.current().read(name, *spans)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes if it ends without an error."""
-        number = self._commit_count()
-        transaction = Transaction(self.spark, self.folder, self._manifest(number))
-        before = json.dumps(transaction.manifest())
+        number = self._commits.latest_number()
+        transaction = Transaction(self.spark, self.folder, self._commits.manifest(number))
         yield transaction
-        after = json.dumps(transaction.manifest())
-        if after != before and not self._commits.publish_text(_commit_name(number + 1), after):
-            raise CommitConflict(f"{self.folder.uri} changed during the transaction")
+        self._commits.commit(number, transaction.manifest(), transaction.tables_read)
 
     def unused_paths(self) -> Iterator[str]:
         """What the latest version no longer reads. Once no job is running, removing it frees the space."""
         version = self.current()
-        for name in (entry.name for entry in self.folder.entries() if entry.is_folder):
-            parts = version.parts(name)
-            partly_used = {part.rpartition("/")[0] for part in parts}
-            for folder in (f"{name}/{e.name}" for e in self.folder.entries(name) if _PART_NAME.fullmatch(e.name)):
-                if folder not in partly_used:
-                    yield self.folder.uri_of(folder)
-                elif f"{folder}/" not in parts:
-                    files = (f"{folder}/{entry.name}" for entry in self.folder.entries(folder))
-                    yield from (self.folder.uri_of(file) for file in files if file not in parts)
-
-    def _commit_count(self) -> int:
-        """Commits are numbered without gaps, so the last is found without listing years of them."""
-
-        def is_missing(number: int) -> bool:
-            return not self._commits.exists(_commit_name(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    def _manifest(self, number: int) -> dict:
-        if number == 0:
-            return {"tables": {}, "marks": {}}
-        return json.loads(self._commits.read_text(_commit_name(number)))
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
+        used = {path.rstrip("/") for name in version.names() for path in version.parts(name)}
+        partly_used = {path.rsplit("/", depth)[0] for path in used for depth in (1, 2)}
+
+        def unused_in(path: str) -> Iterator[str]:
+            if path in partly_used:
+                for entry in self.folder.entries(path):
+                    yield from unused_in(f"{path}/{entry.name}")
+            elif path not in used:
+                yield self.folder.uri_of(path)
+
+        for table in (entry.name for entry in self.folder.entries() if entry.is_folder):
+            for write in (entry.name for entry in self.folder.entries(table) if _PART_NAME.fullmatch(entry.name)):
+                yield from unused_in(f"{table}/{write}")
+
+
+def _plan_merge(parts: Parts, target_bytes: int) -> tuple[Parts, int] | None:
+    """The parts to merge and the number of files to make of them, unless that would gain nothing."""
+    if _bytes_of(parts) > target_bytes:
+        parts = {path: part for path, part in parts.items() if 2 * part["bytes"] < target_bytes * part.get("files", 1)}
+    files = max(math.ceil(_bytes_of(parts) / target_bytes), 1)
+    is_merged = all(part.get("merged_to") == target_bytes for part in parts.values())
+    return None if is_merged or files >= sum(part.get("files", 1) for part in parts.values()) else (parts, files)
+
+
+def _deal_into_files(rows: DataFrame, files_per_day: dict[str | None, int]) -> DataFrame:
+    """Give each day's rows to at most so many tasks, each of which will write one file of it."""
+    counts = from_rows(rows.sparkSession, files_per_day.items(), "day string, files int")
+    sized = rows.join(project(counts, _day="date(day)", _files="files"), F.expr("dt <=> _day"))
+    dealt = sized.repartition("dt", F.expr("pmod(hash(id), _files)")).sortWithinPartitions("dt", "id")
+    return dealt.drop("_day", "_files")
+
+
+def _bytes_of(parts: Parts) -> int:
+    return sum(part["bytes"] for part in parts.values())
+
+
+def _stored_form(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()
+
+
+def _label() -> str:
+    return uuid.uuid4().hex

@@ -9,6 +9,7 @@ from ledgerloom.errors import InvalidRequest
 from ledgerloom.session import configure, fit_shuffles
 from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
+from ledgerloom.sources.spans import Span, within
 
 
 class Tables(Protocol):
@@ -16,7 +17,8 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str, *spans: Span) -> DataFrame:
+        """The table, or its rows in any of the spans."""
 
     def exists(self, name: str) -> bool: ...
 
@@ -27,7 +29,10 @@ class Tables(Protocol):
         """The bytes of the table's files."""
 
     def epoch(self, name: str) -> str:
-        """A label that stays the same for as long as rows are only added to the table."""
+        """A label that stays the same for as long as rows are only added to the table, or expire."""
+
+    def expired_before(self, name: str) -> str | None:
+        """The load time, in ISO form, before which retention has last deleted rows."""
 
 
 class ParquetFolder:
@@ -44,9 +49,9 @@ class ParquetFolder:
         """The table's declared schema."""
         return StructType.fromDDL(SOURCE_SCHEMAS[name])
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, *spans: Span) -> DataFrame:
         fit_shuffles(self.spark, self.size_of(name))
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(escape_glob(self.uri_of(name)))
+        return within(self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(escape_glob(self.uri_of(name))), spans)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with the columns that its files have, which for a hand-made one aren't the declared ones."""
@@ -69,6 +74,9 @@ class ParquetFolder:
     def epoch(self, name: str) -> str:
         return self.uri_of(name)
 
+    def expired_before(self, name: str) -> None:
+        return None
+
     def exists(self, name: str) -> bool:
         return self.folder.exists(f"{name}.parquet")
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.delivery.payloads import pending_events
-from ledgerloom.delivery.sync import Delivery, read_log, send_backlog
+from ledgerloom.delivery.sync import SYNC_LOG, Delivery, read_log, send_backlog
 from ledgerloom.models.export import export_product_events
 from ledgerloom.models.staging import event_versions
 from ledgerloom.operators.joins import with_parent
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import checkpoint
+from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.streaming.sink import StoreSink
 
 
@@ -29,4 +30,5 @@ def deliver_events(
         logged = with_parent(read_log(sink.store), events, ["insert_id"])
         send_backlog(pending_events(events, logged, delivery.start), sink.store, delivery)
 
+    sink.create({SYNC_LOG: SOURCE_SCHEMAS[SYNC_LOG]})
     return sink.start(raw_product_events, "event_delivery", deliver)

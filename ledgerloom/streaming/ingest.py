@@ -5,10 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.domains import DOMAINS
+from ledgerloom.functions.sql import listed
 from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import derive, project, summarise, union_all
+from ledgerloom.operators.sequences import with_row_number
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.landing import LandingFolder, number_lines, with_serials
+from ledgerloom.sources.schemas import raw_schema
 from ledgerloom.sources.store import StoreVersion, Transaction
 from ledgerloom.streaming.sink import StoreSink
 
@@ -21,6 +25,11 @@ _COUNTS = {
     "lines_quarantined": "count_if(outcome = 'quarantined')",
     "blank_lines": "count_if(outcome = 'blank')",
 }
+_TABLES = {
+    QUARANTINE: "object_key string, place bigint, line_text string, problem string",
+    PROGRESS: f"object_key string, {listed(f'{name} bigint' for name in _COUNTS)}",
+    **{domain.raw_table: raw_schema(domain) for domain in DOMAINS},
+}
 
 
 def ingest_files(landing: LandingFolder, sink: StoreSink, name: str = "landing_files") -> StreamingQuery:
@@ -29,6 +38,7 @@ def ingest_files(landing: LandingFolder, sink: StoreSink, name: str = "landing_f
     def load(transaction: Transaction, batch: DataFrame) -> None:
         _load(transaction, number_lines(_prepare(with_serials(batch)), "domain"), landing.origin, "line_number")
 
+    sink.create(_TABLES)
     return sink.merge(landing.stream(), name, load)
 
 
@@ -36,8 +46,10 @@ def ingest_lines(lines: DataFrame, sink: StoreSink, origin: str, name: str = "la
     """Like `ingest_files`, for a stream of rows that have a `line_id`, `object_key` and `line_text`."""
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        _load(transaction, checkpoint(_prepare(batch), "domain"), origin, "line_id")
+        lines = with_row_number(_prepare(batch).withColumnRenamed("line_id", "given_id"), [], ["given_id"], "line_id")
+        _load(transaction, checkpoint(lines, "domain"), origin, "given_id")
 
+    sink.create(_TABLES)
     return sink.merge(lines, name, load)
 
 
@@ -47,7 +59,7 @@ def ingest_totals(stored: StoreVersion) -> DataFrame:
 
 
 def _prepare(lines: DataFrame) -> DataFrame:
-    return derive(prepare(lines, line_text="payload"), line_text="nvl2(problem, line_text, NULL)")
+    return derive(prepare(lines, line_text="payload"), line_text="nvl2(problem, make_valid_utf8(line_text), NULL)")
 
 
 def _load(transaction: Transaction, lines: DataFrame, origin: str, place: str) -> None:

@@ -1,27 +1,39 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ledgerloom.operators.frames import from_rows
 from ledgerloom.session import scratch_scope
 from ledgerloom.sources.store import TableStore, Transaction
 
-_COMPACT_AT_PARTS = 50
+
+def no_rows_like(stream: DataFrame) -> DataFrame:
+    """An empty micro-batch of the stream, for working out the columns of what will be made from it."""
+    return from_rows(stream.sparkSession, [], stream.schema.toDDL())
 
 
 @dataclass(frozen=True)
 class StoreSink:
     """Where a stream writes. Without an `interval` such as '1 minute', it handles what is there and stops.
 
-    Each stream keeps its Spark checkpoint inside the store, so it resumes wherever that store left off.
+    Each stream keeps its Spark checkpoint inside the store, so it resumes wherever that store left off. A
+    micro-batch writes only its own changes. Schedule `compact` beside an endless stream to fold them in.
     """
 
     store: TableStore
     interval: str | None = None
 
+    def create(self, tables: Mapping[str, str | StructType]) -> None:
+        """Make sure that the tables can be read, even before the first row arrives."""
+        with self.store.transaction() as transaction:
+            for name, schema in tables.items():
+                transaction.create_if_missing(name, schema)
+
     def merge(self, rows: DataFrame, name: str, apply: Callable[[Transaction, DataFrame], None]) -> StreamingQuery:
         """Apply each micro-batch in one transaction. Its number is committed too, so a repeat is skipped."""
 
@@ -32,8 +44,6 @@ class StoreSink:
                 if batch_number > transaction.marks.get(mark, -1):
                     apply(transaction, batch)
                     transaction.marks[mark] = batch_number
-                    for table in transaction.names():
-                        transaction.compact(table, _COMPACT_AT_PARTS)
 
         return self.start(rows, name, apply_once)
 
@@ -44,6 +54,7 @@ class StoreSink:
             with self.store.transaction() as transaction:
                 transaction.upsert(table, batch, key)
 
+        self.create({table: totals.schema})
         return self.start(totals, table, upsert_changes)
 
     def start(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

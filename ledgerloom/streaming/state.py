@@ -13,7 +13,7 @@ from ledgerloom.operators.joins import with_parent
 from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Transaction
-from ledgerloom.streaming.sink import StoreSink
+from ledgerloom.streaming.sink import StoreSink, no_rows_like
 
 TRANSACTION_STATE = "live_transactions"
 DISTINCT_EVENTS = "live_events"
@@ -33,17 +33,20 @@ def track_transactions(raw_transactions: DataFrame, sink: StoreSink) -> Streamin
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         winners.merge(transaction, winners.pick(batch))
 
+    sink.create({TRANSACTION_STATE: winners.parse(no_rows_like(raw_transactions)).schema})
     return sink.merge(raw_transactions, TRANSACTION_STATE, merge)
 
 
 def deduplicate_events(raw_product_events: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep each event's last delivery, how often it was delivered and when first."""
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
+    def deliveries(batch: DataFrame) -> DataFrame:
         versions = staging.event_versions(batch, with_properties=False)
-        deliveries = project(versions, "event_id", *_EVENT_COLUMNS, first_loaded_at="loaded_at", delivery_count="1L")
+        return project(versions, "event_id", *_EVENT_COLUMNS, first_loaded_at="loaded_at", delivery_count="1L")
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
         merged = summarise(
-            _with_stored(transaction, DISTINCT_EVENTS, deliveries, "event_id"),
+            _with_stored(transaction, DISTINCT_EVENTS, deliveries(batch), "event_id"),
             ["event_id"],
             kept=f"max(struct({listed(_EVENT_COLUMNS)}))",
             first_loaded_at="min(first_loaded_at)",
@@ -52,6 +55,7 @@ def deduplicate_events(raw_product_events: DataFrame, sink: StoreSink) -> Stream
         events = merged.selectExpr("event_id", "kept.*", "first_loaded_at", "delivery_count")
         transaction.upsert(DISTINCT_EVENTS, events, ["event_id"])
 
+    sink.create({DISTINCT_EVENTS: deliveries(no_rows_like(raw_product_events)).schema})
     return sink.merge(raw_product_events, DISTINCT_EVENTS, merge)
 
 
@@ -62,6 +66,7 @@ def track_customer_history(raw_customers: DataFrame, sink: StoreSink) -> Streami
         states = _with_stored(transaction, CUSTOMER_HISTORY, customer_states(batch), "customer_id")
         transaction.upsert(CUSTOMER_HISTORY, complete_history(states), ["customer_id"])
 
+    sink.create({CUSTOMER_HISTORY: customer_states(no_rows_like(raw_customers)).schema.add("valid_to", "timestamp")})
     return sink.merge(raw_customers, CUSTOMER_HISTORY, merge)
 
 

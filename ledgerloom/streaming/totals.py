@@ -15,8 +15,9 @@ from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension, with_parent, without_parent
 from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.session import checkpoint
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.store import StoreVersion, Transaction
-from ledgerloom.streaming.sink import StoreSink
+from ledgerloom.streaming.sink import StoreSink, no_rows_like
 
 SLOT_ACTIVITY = "live_slot_activity"
 COUNTED_EVENTS = "live_slot_events"
@@ -36,12 +37,13 @@ def count_slot_activity(raw_product_events: DataFrame, sink: StoreSink) -> Strea
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         events = staging.event_versions(batch, with_properties=False).where("event_timestamp IS NOT NULL")
         arrivals = events.selectExpr("struct(event_id, event_name, event_timestamp) AS event").distinct()
-        if transaction.exists(COUNTED_EVENTS):
+        if transaction.parts(COUNTED_EVENTS):
             arrivals = _not_yet_counted(checkpoint(arrivals), transaction.read(COUNTED_EVENTS))
         new = transaction.append(COUNTED_EVENTS, arrivals).selectExpr("event.*")
         terms = [project(new, "event_name", slot_start=slot_start("event_timestamp"), event_count="1L")]
-        if transaction.exists(SLOT_ACTIVITY):
-            terms.append(transaction.read(SLOT_ACTIVITY))
+        if transaction.parts(SLOT_ACTIVITY) and (period := Span.of(terms[0], "slot_start")):
+            touched = terms[0].select("slot_start").distinct()
+            terms.append(with_parent(transaction.read(SLOT_ACTIVITY, period), touched, ["slot_start"]))
         slots = summarise(
             union_all(terms, fill_missing=True),
             key,
@@ -49,8 +51,14 @@ def count_slot_activity(raw_product_events: DataFrame, sink: StoreSink) -> Strea
             batch_id=batch_id_of("slot_start"),
             event_count="sum(event_count)",
         )
-        transaction.replace(SLOT_ACTIVITY, slots)
+        transaction.upsert(SLOT_ACTIVITY, slots, ["slot_start"])
 
+    sink.create(
+        {
+            COUNTED_EVENTS: "event struct<event_id: string, event_name: string, event_timestamp: timestamp>",
+            SLOT_ACTIVITY: "slot_start timestamp, event_name string, dt date, batch_id string, event_count bigint",
+        }
+    )
     return sink.merge(raw_product_events, SLOT_ACTIVITY, merge)
 
 
@@ -85,17 +93,25 @@ def track_finance_kpis(raw_transactions: DataFrame, accounts: DataFrame, sink: S
     def contribution(versions: DataFrame, sign: int) -> DataFrame:
         return project(finance.kpi_sums(transaction_facts(versions.where("is_counted"))), "*", sign=str(sign))
 
+    def arrivals(batch: DataFrame) -> DataFrame:
+        return join_dimension(winners.pick(batch), holdings, holding)
+
+    def figures(terms: list[DataFrame]) -> DataFrame:
+        added = {name: f"sum(sign * {name})" for name in finance.KPI_SUMS}
+        sums = summarise(union_all(terms, fill_missing=True), finance.DAY_AND_CURRENCY, **added)
+        return finance.with_kpis(sums.where("transactions > 0"))
+
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         before = sink.store.current()
-        newer = winners.merge(transaction, join_dimension(winners.pick(batch), holdings, holding))
+        newer = winners.merge(transaction, arrivals(batch))
         terms = [contribution(newer, 1)]
-        if before.exists(FINANCE_KPIS):
+        if before.parts(FINANCE_KPIS):
             beaten = with_parent(before.read(FINANCE_CONTRIBUTIONS), newer, ["transaction_id"])
             terms += [contribution(beaten, -1), project(before.read(FINANCE_KPIS), "*", sign="1")]
-        added = {name: f"sum(sign * {name})" for name in finance.KPI_SUMS}
-        sums = summarise(union_all(terms, fill_missing=True), finance.DAY_AND_CURRENCY, **added)
-        transaction.replace(FINANCE_KPIS, finance.with_kpis(sums.where("transactions > 0")))
+        transaction.replace(FINANCE_KPIS, figures(terms))
 
+    if not sink.store.current().exists(FINANCE_KPIS):
+        sink.create({FINANCE_KPIS: figures([contribution(arrivals(no_rows_like(raw_transactions)), 1)]).schema})
     return sink.merge(raw_transactions, FINANCE_KPIS, merge)
 
 

@@ -158,6 +158,42 @@ def stopping_before_commit() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_between_renames() -> Iterator[None]:
+    """Expect the block to fail as a job does that is killed after setting one folder aside."""
+    allowed = [Folder.rename]
+
+    def rename_once(*arguments: object) -> None:
+        if not allowed:
+            raise RuntimeError("stopped by the test")
+        allowed.pop()(*arguments)
+
+    with patch.object(Folder, "rename", rename_once), pytest.raises(RuntimeError, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def expecting_rows_written(folder: Path, count: int) -> Iterator[None]:
+    """Expect the block to add Parquet files with so many rows in all."""
+    before = set(folder.rglob("part-*.parquet"))
+    yield
+    assert sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before) == count
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt the files during the block, so that a job fails if it so much as opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def sound_batch(batch_id: str) -> dict[str, list[dict]]:
     """Six objects of one made-up record each, which refer to each other and pass every check."""
     moment = f"{date.fromisoformat(batch_id[:8])}T00:00:00Z"

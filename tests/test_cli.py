@@ -39,7 +39,8 @@ def test_every_other_command_runs(spark, run, dirty_bank, tmp_path):
     places = {name: tmp_path / name for name in ("landing", "raw", "warehouse")}
     loading = {"landing": places["landing"], "raw": places["raw"]}
     stores = {"raw": places["raw"], "warehouse": places["warehouse"]}
-    sending = {**stores, "outbox": (tmp_path / "outbox").as_uri(), "start": "2026-03-01"}
+    outbox = {"outbox": (tmp_path / "outbox").as_uri(), "start": "2026-03-01"}
+    sending = {"raw": places["raw"], "delivery": tmp_path / "delivery", **outbox}
     steps = {
         "adopt-tables": {"source": dirty_bank, "store": places["raw"]},
         "publish-lines": {"source": dirty_bank, "landing": places["landing"]},
@@ -55,6 +56,11 @@ def test_every_other_command_runs(spark, run, dirty_bank, tmp_path):
         "build": stores,
         "sync-events": {**sending, "batch_size": 5},
         "sync-backlog": sending,
+        "retry-events": sending,
+        "publish-marts": {**stores, "location": tmp_path / "marts"},
+        "reconcile-landing": loading,
+        "repair-duplicates": {"raw": places["raw"]},
+        "withdraw": {"raw": places["raw"], "dt": "2026-03-20"},
         "stream": {"job": "finance", "source": dirty_bank, "store": tmp_path / "live"},
         "migrate": {"raw": places["raw"], "domain": "merchants"},
         "retention": {"raw": places["raw"]},
@@ -64,7 +70,9 @@ def test_every_other_command_runs(spark, run, dirty_bank, tmp_path):
     }
     assert {name: run(name, **options) for name, options in steps.items()} == dict.fromkeys(steps, 0)
     assert run("check-data", **stores) == 1
-    assert set(rows_of(TableStore(spark, str(places["warehouse"])).read("sync_log"), "sync_status")) == {("success",)}
+    corrections = [run("correct-accounts", *flags, landing=places["landing"]) for flags in ([], ["--replace"], [])]
+    assert corrections == [2, 0, 0]
+    assert set(rows_of(TableStore(spark, str(sending["delivery"])).read("sync_log"), "sync_status")) == {("success",)}
 
 
 def test_a_new_store_can_be_fed_by_lookup_files_and_a_stream(run, store, tmp_path):
@@ -84,6 +92,12 @@ def test_a_listed_query_can_be_written_out(spark, run, sample_bank, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
 
 
+def test_a_long_listing_is_written_out_whole(spark, run, tmp_path):
+    landing = land(tmp_path / "landing", {f"notes/{number}.jsonl": [] for number in range(cli.ROWS_SHOWN + 5)})
+    assert run("list-files", landing=landing, output=tmp_path / "listing") == 0
+    assert spark.read.parquet(str(tmp_path / "listing")).count() == cli.ROWS_SHOWN + 5
+
+
 def test_requests_that_make_no_sense_are_refused(run, sample_bank, tmp_path):
     assert run("query", name="open_models", source=sample_bank) == 2
     assert run("ingest-batch", landing=tmp_path, raw=tmp_path, dt="2026-04-01") == 2

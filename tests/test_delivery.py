@@ -3,14 +3,27 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from ledgerloom.delivery.payloads import pending_events
 from ledgerloom.delivery.receivers import FixedReceiver, FolderReceiver
-from ledgerloom.delivery.sync import SYNC_LOG, Delivery, read_log, run_hourly_sync, send_backlog
-from ledgerloom.errors import InvalidRequest
+from ledgerloom.delivery.sync import (
+    SYNC_LOG,
+    Delivery,
+    read_log,
+    require_accepted,
+    retry_failed,
+    run_hourly_sync,
+    send_backlog,
+)
+from ledgerloom.errors import CheckFailed, InvalidRequest
 from ledgerloom.operators.frames import derive, from_rows
+from ledgerloom.plans.cycles import run_evening_cycle
+from ledgerloom.plans.warehouse import Build
+from ledgerloom.sources.files import Folder
+from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from tests.support import at, rows_of
 
@@ -56,11 +69,10 @@ def test_a_restart_sends_only_what_failed_or_was_never_logged(exported, store):
     def unreliable(payloads):
         if '"i2"' in payloads[0]:
             raise TimeoutError("no answer")
-        if '"i4"' in payloads[0]:
-            raise RuntimeError("stopped by the test")
         return 200, "y" * 2001
 
-    with pytest.raises(Exception, match="stopped by the test"):
+    commits = [Folder.publish_text]
+    with patch.object(Folder, "publish_text", lambda *arguments: commits.pop()(*arguments)), pytest.raises(IndexError):
         drain(exported, store, Delivery(unreliable, START, request_size=2, requests_per_commit=2))
     assert rows_of(read_log(store), "insert_id", "response_code", "response_body")[1:] == [
         ("i1", 200, "y" * 2000 + "...(truncated)"),
@@ -72,6 +84,47 @@ def test_a_restart_sends_only_what_failed_or_was_never_logged(exported, store):
     assert rows_of(read_log(store), "sync_status") == [("success",)] * 7
 
 
+def test_any_receiver_error_fails_only_its_own_request(exported, store, tmp_path):
+    def choosy(request):
+        with open(tmp_path / f"request {request.number}", "a") as calls:
+            calls.write("x")
+        if request.number == 2:
+            raise ValueError("unreadable answer")
+        return ("no code", None) if request.number == 3 else (200, None)
+
+    sent = drain(exported.where("insert_id <> 'i6'"), store, Delivery(choosy, START, request_size=2, senders=1))
+    assert [calls.read_text() for calls in tmp_path.glob("request *")] == ["x"] * 3
+    assert rows_of(read_log(store), "sync_status") == [("failed",)] * 4 + [("success",)] * 2
+    assert ("i2", None, "unreadable answer") in rows_of(read_log(store), "insert_id", "response_code", "response_body")
+    with pytest.raises(CheckFailed, match="4 events"):
+        require_accepted(sent)
+
+    states = retry_failed(exported.where("insert_id <> 'i5'"), store, Delivery(FixedReceiver(), START))
+    assert [row[1:] for row in rows_of(states, "insert_id", "state", "resent")] == [
+        ("untried", False),
+        *[("delivered", False)] * 2,
+        *[("delivered", True)] * 3,
+        ("orphaned", False),
+        ("untried", False),
+    ]
+
+
+def test_events_can_be_delivered_while_the_evening_cycle_runs(exported, store, empty_bank, tmp_path):
+    exported.createOrReplaceTempView("own_export")
+    sources, own_store = ParquetFolder(store.spark, empty_bank), TableStore(store.spark, str(tmp_path / "delivery"))
+    delivery, build_and_test = Delivery(FixedReceiver(), START, "own_export"), Build.build_and_test
+
+    def overtaken(*arguments):
+        run_hourly_sync(sources, own_store, delivery)
+        drain(exported, store, delivery)
+        return build_and_test(*arguments)
+
+    with patch.object(Build, "build_and_test", overtaken):
+        run_evening_cycle(sources, store)
+    assert store.current().exists("daily_finance_kpis")
+    assert read_log(store).count() == read_log(own_store).count() == 7
+
+
 def test_the_hourly_job_previews_without_sending_and_then_creates_the_log(exported, store, empty_bank, tmp_path):
     exported.createOrReplaceTempView("own_export")
     sources = ParquetFolder(store.spark, empty_bank)

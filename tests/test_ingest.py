@@ -1,5 +1,6 @@
 """The loaders on small landing zones. All records and broken lines are made up for the tests."""
 
+import json
 import os
 import uuid
 from collections import Counter
@@ -14,11 +15,13 @@ from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.payload import text
 from ledgerloom.ingest import loaders, publish, queries, triage, validation
 from ledgerloom.ingest.code_lists import load_code_lists
-from ledgerloom.ingest.envelopes import Envelope, append_records, prepare, wrap
 from ledgerloom.operators.frames import from_rows
+from ledgerloom.plans import maintenance
 from ledgerloom.quality.data_tests import TEST_RESULTS
 from ledgerloom.sources.landing import Batch, LandingFolder, number_lines
 from ledgerloom.sources.tables import ParquetFolder
+from ledgerloom.streaming import ingest as streaming
+from ledgerloom.streaming.sink import StoreSink
 from tests.support import (
     at,
     canonical,
@@ -29,6 +32,9 @@ from tests.support import (
     sound_batch,
     spec_result,
     stopping_before_commit,
+    stopping_between_renames,
+    unreadable,
+    write_tables,
 )
 
 FIRST, SECOND, THIRD = "20260401_0000", "20260402_0000", "20260403_0000"
@@ -80,13 +86,14 @@ def test_a_folder_load_stores_each_record_once_and_refuses_bad_objects_whole(sto
     assert rows_of(attempts, "rows_read", "rows_inserted", "rows_skipped") == [(2, 1, 1), (2, 1, 1)]
 
 
-def test_ids_rise_with_line_ids_however_far_apart_those_are(spark, store):
+def test_ids_rise_with_line_ids_however_far_apart_those_are(spark, store, tmp_path):
     line_ids = {"C00001": -(2**63), "C00002": 0, "C00003": 2**63 - 1}
-    key = object_key(CUSTOMERS, FIRST)
-    lines = [(line_id, key, canonical({"customer_id": name})) for name, line_id in line_ids.items()]
-    prepared = prepare(from_rows(spark, lines, "line_id long, object_key string, line_text string"))
-    with store.transaction() as transaction:
-        append_records(transaction, wrap(prepared, Envelope("s3://test-landing", at("2026-04-05"))))
+    lines = [
+        {"line_id": line_id, "object_key": object_key(CUSTOMERS, FIRST), "line_text": canonical({"customer_id": name})}
+        for name, line_id in line_ids.items()
+    ]
+    source = ParquetFolder(spark, write_tables(tmp_path / "source", landing_lines=lines))
+    streaming.ingest_lines(source.stream("landing_lines"), StoreSink(store), "s3://test-landing").awaitTermination()
     assert rows_of(store.read("raw_customers"), "id", "customer_id") == list(enumerate(line_ids, start=1))
 
 
@@ -121,14 +128,68 @@ def test_a_reload_replaces_only_its_own_batch(store, landing_of):
     with store.transaction() as transaction:
         transaction.replace("raw_customers", from_rows(store.spark, [(*row, "", "") for row in old_rows], schema))
     report = loaders.reload_batches(store, landing_of(sound_batch(FIRST) | sound_batch(SECOND)), batch_of(FIRST))
-    assert rows_of(report.where("table_name = 'raw_customers'").drop("table_name")) == [
-        (None, 1, 1, False),
-        (FIRST, 2, 1, True),
-        (SECOND, 1, 1, False),
-    ]
+    assert rows_of(report.where("table_name = 'raw_customers'").drop("table_name")) == [(FIRST, 2, 1, True)]
+    assert rows_of(store.read("raw_customers"), "id", "batch_id") == [(3, SECOND), (4, None), (5, FIRST)]
     assert store.read("raw_customers").columns == ["id", "batch_id", "source_object_key", "raw_record_hash"]
 
 
+def test_work_on_one_batch_opens_no_file_of_another_day_even_after_compaction(store, landing_of, tmp_path):
+    batch_ids = (FIRST, "20260401_0020", SECOND, THIRD)
+    objects = {key: lines for batch_id in batch_ids for key, lines in sound_batch(batch_id).items()}
+    # This record claims another day than its object's, and is stored under that day.
+    objects[object_key(TRANSACTIONS, THIRD)].append({"transaction_id": "stray", "dt": "2026-04-02"})
+    landing = landing_of(objects)
+    for batch_id in batch_ids:
+        loaders.ingest_batches(store, landing, batch_of(batch_id))
+    maintenance.compact_tables(store)
+    assert len(store.read("raw_transactions").inputFiles()) == 3
+
+    with unreadable(tmp_path.rglob("part_day=2026-04-01/*.parquet")):
+        again = loaders.ingest_batches(store, landing, batch_of(THIRD))
+        assert rows_of(again, "rows_inserted") == [(0,)] * 6
+        reloaded = loaders.reload_batches(store, landing, batch_of(THIRD))
+        assert rows_of(reloaded, "rows_before", "rows_after") == [(1, 1)] * 5 + [(2, 2)]
+        assert rows_of(maintenance.withdraw(store, day=date(2026, 4, 2)), "rows_deleted") == [(1,)] * 6
+        assert rows_of(maintenance.withdraw(store, batch_id=SECOND), "rows_deleted") == [(0,)] * 6
+    assert rows_of(store.read("raw_accounts"), "batch_id") == [(FIRST,), ("20260401_0020",), (THIRD,)]
+
+
+@pytest.mark.parametrize(
+    "line", [b'{"customer_id":"C00002","city":"M\xfcnchen"}', b'{"a":1}],"items":[{"customer_id":"C00002"}']
+)
+def test_no_single_line_stops_a_load_or_a_stream(store, landing_of, tmp_path, line):
+    good, bad = object_key(CUSTOMERS, FIRST), object_key(CUSTOMERS, SECOND)
+    landing = landing_of({good: [{"customer_id": "C00001"}], bad: []})
+    (tmp_path / "landing {1}" / bad).write_bytes(b'{"customer_id":"C00003"}\n' + line)
+    assert rows_of(loaders.ingest_folder(store, landing).refused) == [(bad, "line 2: bad_json")]
+    assert rows_of(store.read("raw_customers"), "customer_id") == [("C00001",)]
+
+    streaming.ingest_files(landing, StoreSink(store)).awaitTermination()
+    assert rows_of(store.read(streaming.QUARANTINE)) == [(bad, 2, line.decode(errors="replace"), "bad_json")]
+    assert rows_of(store.read("raw_customers"), "customer_id") == [("C00001",), ("C00003",)]
+
+
+def test_an_empty_newest_object_is_listed_and_chosen(store, landing_of, tmp_path):
+    older, newest = object_key(CUSTOMERS, FIRST), object_key(CUSTOMERS, SECOND)
+    landing = landing_of({older: [{"customer_id": "C00001"}], newest: []})
+    os.utime(tmp_path / "landing {1}" / older, (1000, 1000))
+    assert rows_of(landing.files("customers/"), "key", "size_bytes") == [(older, 26), (newest, 0)]
+    report = loaders.ingest_objects(store, landing, {CUSTOMERS: loaders.LATEST})
+    assert rows_of(report, "object_key", "rows_read", "table_rows") == [(newest, 0, 0)]
+
+
+def test_every_object_is_loaded_or_logged_however_odd_its_key(store, landing_of):
+    keys = [f"customers/{folder}/customers.jsonl" for folder in (".old", "2026-04-01T10:00", "_legacy", "legacy")]
+    escaped = "customers/escaped=a%2F%2Fb%2Fcustomers.jsonl"
+    landing = landing_of(dict.fromkeys([*keys, escaped, "customers/_notes.jsonl"], [{"id": "C00001"}]))
+    keys = sorted([*keys, "customers/a//b/customers.jsonl"])
+    log = loaders.ingest_customers(store, landing)
+    assert rows_of(log, "source_object_key", "rows_inserted") == [(key, 1) for key in keys]
+    every_key = [(key,) for key in sorted([*keys, "customers/_notes.jsonl"])]
+    assert rows_of(landing.files(), "object_key") == every_key
+    assert rows_of(loaders.ingest_folder(store, landing).refused, "source_object_key") == every_key
+
+
 def test_the_latest_object_is_the_last_uploaded(store, landing_of, tmp_path):
     landing = landing_of(sound_batch(FIRST) | sound_batch(SECOND) | {"customers/notes.jsonl": ["{}"]})
     for age, key in enumerate(["customers/notes.jsonl", object_key(CUSTOMERS, FIRST), object_key(CUSTOMERS, SECOND)]):
@@ -177,6 +238,9 @@ def test_unreadable_lines_are_quarantined_with_their_text(spark, store):
         (2, "bad_json", "{"),
         (4, "missing_id", "{}"),
     ]
+    mended = from_rows(spark, [lines[3]], "line_id long, object_key string, line_text string")
+    triage.triage_and_quarantine(mended, store)
+    assert rows_of(store.read(triage.TRIAGE_QUARANTINE), "object_key") == [("stray",)]
 
 
 def published_lines(folder: Path) -> Counter:
@@ -205,16 +269,42 @@ def test_published_folders_read_back_the_same_however_often_they_are_published(s
     assert rows_of(queries.publish_landing_files(spark, dirty_bank).drop("last_modified")) == expected
 
 
-def test_republishing_replaces_only_that_batch(spark):
+def test_a_changed_batch_is_replaced_on_request_and_else_refused(spark, tmp_path):
     def lines(city: str, *batch_ids: str):
         rows = [(object_key(CUSTOMERS, batch), canonical({"customer_id": "C1", "city": city})) for batch in batch_ids]
         return from_rows(spark, rows, "object_key string, line_text string")
 
-    destination = LandingFolder.temporary(spark)
+    def held() -> list[tuple]:
+        return rows_of(triage.records(destination.all_lines(), city=text("city")), "batch_id", "city")
+
+    destination = LandingFolder(spark, str(tmp_path))
     publish.publish_records(lines("old", FIRST, FIRST, SECOND), destination)
-    publish.publish_records(lines("new", FIRST), destination)
-    held = triage.records(destination.lines(), city=text("city"))
-    assert rows_of(held, "batch_id", "city") == [(FIRST, "new"), (SECOND, "old")]
+    with pytest.raises(InvalidRequest, match=f"differ in customers/dt=2026-04-01/batch_id={FIRST}$"):
+        publish.publish_records(lines("new", FIRST, THIRD), destination)
+    assert held() == [(FIRST, "old"), (FIRST, "old"), (SECOND, "old")]
+    publish.publish_records(lines("new", FIRST), destination, replace=True)
+    assert held() == [(FIRST, "new"), (SECOND, "old")]
+    assert published_lines(tmp_path / "_superseded").total() == 2
+
+
+def test_a_correction_fills_only_what_is_missing_and_survives_a_stop(spark, landing_of):
+    first, second = object_key(ACCOUNTS, FIRST), object_key(ACCOUNTS, SECOND)
+    complete = {"account_id": "A3", "account_type": "other", "plan_tier": "GOLD"}
+    incomplete = '{"account_id": "A1", "account_type": "PLUS", "plan_tier": "", "balance": 1.50}'
+    landing = landing_of({first: [incomplete, incomplete, "cut {", complete], second: [complete]})
+    with pytest.raises(InvalidRequest, match=FIRST):
+        publish.fill_account_defaults(landing)
+    with stopping_between_renames():
+        publish.fill_account_defaults(landing, replace=True)
+    assert publish.fill_account_defaults(landing) == []
+
+    filled = '{"account_id":"A1","account_sub_type":"standard_checking","account_type":"PLUS","balance":1.50,'
+    assert Counter(rows_of(landing.lines().where("line_text <> ''"), "object_key", "line_text")) == {
+        (first, filled + '"plan_tier":"plus"}'): 2,
+        (first, "cut {"): 1,
+        (first, json.dumps(complete)): 1,
+        (second, json.dumps(complete)): 1,
+    }
 
 
 def test_lookup_files_keep_their_values_and_have_their_codes_tested(store, tmp_path):

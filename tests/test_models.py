@@ -1,11 +1,18 @@
 """The rules of the models that are easy to get wrong, on made-up rows with results worked out by hand."""
 
+import hashlib
+from datetime import date
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.analytics.lifecycles import status_transitions
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, KYC_APPLICATIONS, MERCHANTS, PRODUCT_EVENTS, TRANSACTIONS
 from ledgerloom.ingest.queries import landing_kyc_checks
 from ledgerloom.models.graph import Models, open_models
+from ledgerloom.operators.frames import derive
+from ledgerloom.plans.audits import drift
 from ledgerloom.quality.raw_reports import row_counts
 from ledgerloom.sources.tables import ParquetFolder
 from tests.support import at, final_plan, raw_row, rows_of, write_table, write_tables
@@ -81,6 +88,106 @@ def test_only_allowed_properties_are_exported(models_of):
     assert rows_of(models.events_export, "event_name", "event_properties") == [("PIN Set", properties)]
 
 
+@pytest.fixture
+def a_day_of_payments(models_of) -> Models:
+    """Six payments to one merchant, of 10 to 60 with fees of 1 to 6. The lookup knows only 'completed'."""
+    statuses = ["COMPLETED", "succeeded", "declined", "failed", "error", "pending"]
+    payments = [
+        {
+            **HOLDING, "transaction_id": status, "status": status, "amount": 10 * number, "fee_amount": number,
+            "currency": "eur", "merchant_id": "M000001", "merchant_category": "food" if number < 6 else "travel",
+            "transaction_timestamp": f"2026-03-01T0{9 - number}:00:00Z",
+        }
+        for number, status in enumerate(statuses, start=1)
+    ]
+    return models_of(
+        raw_customers=ONE_CUSTOMER,
+        raw_accounts=ONE_ACCOUNT,
+        raw_transactions=[raw_row(TRANSACTIONS, number, payment) for number, payment in enumerate(payments)],
+        reference_codes=[{"code_set": "transaction_status", "code_value": "completed", "is_success": True}],
+    )
+
+
+def test_the_finance_reports_differ_in_what_failed_and_in_which_fees_count(a_day_of_payments):
+    day = date(2026, 3, 1)
+    # Declines stand apart from the two failures.
+    assert rows_of(a_day_of_payments.daily_finance_kpis) == [(day, "EUR", 6, 2, 1, 2, Decimal(30), 15.0, 2 / 6)]
+    # Declines are failures, and no fee is reported.
+    assert rows_of(a_day_of_payments.daily_finance_metrics) == [(day, "EUR", 6, 2, 3, Decimal(210), 0, 35.0, 2 / 6)]
+    # Only completed payments earn their fee.
+    assert rows_of(a_day_of_payments.daily_transaction_metrics) == [(day, 6, 2, 3, 1, 210, 30, 3, 35.0, 2 / 6)]
+
+
+def test_a_merchant_has_a_row_per_category_with_all_fees_and_only_listed_successes(a_day_of_payments):
+    counts = ("successful_transaction_count", "unsuccessful_transaction_count", "gross_transaction_volume")
+    assert rows_of(a_day_of_payments.merchant_performance, "merchant_category", *counts, "fee_revenue") == [
+        ("food", 1, 4, 150, 15),
+        ("travel", 0, 1, 60, 6),
+    ]
+
+
+def test_a_synonym_of_completed_activates_nobody(a_day_of_payments):
+    assert rows_of(a_day_of_payments.customer_activation, "activated_at") == [(at("2026-03-01 08:00"),)]
+
+
+def test_each_kind_of_drift_is_named_and_the_first_that_applies_wins(a_day_of_payments):
+    enriched = a_day_of_payments.transactions_enriched
+    kept = derive(
+        enriched.where("transaction_id <> 'pending'"),
+        transaction_status="IF(transaction_id = 'failed', 'pending', transaction_status)",
+        country="IF(transaction_id IN ('failed', 'error'), 'NO', country)",
+    )
+    assert rows_of(drift(kept, enriched.where("transaction_id <> 'declined'"))) == [
+        ("declined", "extra", "declined", None),
+        ("error", "stale_attributes", "error", "error"),
+        ("failed", "stale_transaction", "pending", "failed"),
+        ("pending", "missing", None, "pending"),
+    ]
+
+
+def test_transitions_follow_version_time_and_skip_repeats(models_of):
+    versions = [("a", 9, "reversed"), ("a", 0, "pending"), ("a", 1, "PENDING"), ("a", 4, "failed")]
+    versions += [("a", 4, "completed"), ("b", 0, "pending"), ("b", 2, "completed")]
+    records = [
+        {"transaction_id": name, "updated_at": f"2026-03-01T00:0{minute}:00Z", "status": status}
+        for name, minute, status in versions
+    ]
+    models = models_of(raw_transactions=[raw_row(TRANSACTIONS, *numbered) for numbered in enumerate(records)])
+    assert rows_of(status_transitions(models.raw("raw_transactions"))) == [
+        ("completed", "reversed", 1, 1, 300.0, 300.0),
+        ("pending", "completed", 2, 2, 180.0, 240.0),
+    ]
+
+
+def test_unknown_feature_use_is_null_and_a_session_counts_on_each_platform(models_of):
+    events = [("ios", "opened", None), ("web", "opened", None), ("web", "opened", "Virtual CARD")]
+    records = [
+        {**HOLDING, "event_id": place, "event_timestamp": EARLY, "session_id": "s"}
+        | dict(zip(("platform", "event_name", "feature_name"), event, strict=True))
+        for place, event in enumerate(events)
+    ]
+    raw_events = [raw_row(PRODUCT_EVENTS, *numbered) for numbered in enumerate(records)]
+    models = models_of(raw_customers=ONE_CUSTOMER, raw_product_events=raw_events)
+    flags = rows_of(models.daily_user_activity, "platform", "used_card_feature", "used_transfer_feature")
+    assert flags == [("ios", None, None), ("web", True, False)]
+    assert rows_of(models.daily_active_users, "platform", "total_sessions") == [("ios", 1), ("web", 1)]
+
+
+def test_both_kinds_of_kyc_submission_are_exported_under_their_own_insert_ids(models_of):
+    moment = "2026-03-02T02:02:03.120+01:00"
+    event = {**HOLDING, "event_id": "e", "event_name": "kyc_submitted", "event_timestamp": moment}
+    application = {**HOLDING, "kyc_application_id": "k", "submitted_at": EARLY}
+    models = models_of(
+        raw_customers=ONE_CUSTOMER,
+        raw_product_events=[raw_row(PRODUCT_EVENTS, 1, event)],
+        raw_kyc_applications=[raw_row(KYC_APPLICATIONS, 1, application)],
+    )
+    assert rows_of(models.events_export, "source_event_id", "insert_id") == [
+        ("e", hashlib.md5(b"e||KYC Submitted||C00001||2026-03-02 01:02:03.12+00||stg_product_events").hexdigest()),
+        ("k", hashlib.md5(b"k||KYC Submitted||C00001||2026-03-01 08:00:00+00||stg_kyc_applications").hexdigest()),
+    ]
+
+
 def test_merchants_fall_back_on_transactions_and_then_on_nothing(spark, tmp_path):
     def staged():
         return open_models(spark, str(tmp_path)).stg_merchants
@@ -105,7 +212,8 @@ def test_scans_read_only_what_they_need(spark, settings, sample_bank):
     settings({"spark.sql.maxMetadataStringLength": 1000})
     sources = ParquetFolder(spark, sample_bank)
     plan = final_plan(Models(sources, loaded_until=at("2026-03-01")).daily_finance_kpis)
-    assert plan.count("LessThanOrEqual(loaded_at") == plan.count("FileScan") == plan.count("from_json") == 3
+    assert plan.count("LessThanOrEqual(loaded_at") == plan.count("FileScan") == 3
+    assert plan.count("from_json(StructField(items") == 3
     assert "raw_record_hash" not in plan
     assert "payload" not in final_plan(row_counts(sources))
     assert "StringStartsWith(object_key,kyc_applications/)" in final_plan(landing_kyc_checks(spark, sample_bank))

@@ -1,14 +1,18 @@
 """What the table-keeping jobs promise beyond their results: repeats, stops, refreshes and dry runs."""
 
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.defaults import REPORTING_TIME
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, DOMAINS, MERCHANTS, TRANSACTIONS
 from ledgerloom.errors import CheckFailed, InvalidRequest
 from ledgerloom.models.graph import Models
-from ledgerloom.plans import cycles, maintenance, snapshots
+from ledgerloom.models.transactions import transaction_facts
+from ledgerloom.plans import cycles, maintenance, marts, snapshots
 from ledgerloom.plans.incremental import INCREMENTAL_TRANSACTIONS, run_incremental
 from ledgerloom.plans.warehouse import WarehouseModels, build_warehouse, refresh_tables
 from ledgerloom.plans.winners import EVENT_WINNERS
@@ -19,12 +23,15 @@ from ledgerloom.sources.tables import ParquetFolder
 from tests.support import (
     assert_same,
     at,
+    expecting_rows_written,
     land,
     raw_row,
     rows_of,
     sound_batch,
     spec_result,
     stopping_before_commit,
+    stopping_between_renames,
+    unreadable,
     write_tables,
 )
 
@@ -93,6 +100,104 @@ def test_incremental_staging_equals_a_full_refresh_whatever_happens_to_the_raw_t
         assert_same(EVENT_WINNERS.catch_up(transaction, looking_back), looking_back.stg_product_events)
 
 
+def test_after_retention_a_stale_version_steps_in_without_old_rows_being_parsed(spark, store, tmp_path):
+    def row(domain, row_id, day, **record):
+        record = {"customer_id": "C1", "account_id": "A1", **record}
+        return raw_row(domain, row_id, record, batch_id=f"202603{day:02}_0000", loaded_at=at(f"2026-03-{day:02}"))
+
+    def version(row_id, day, name, changed):
+        return row(TRANSACTIONS, row_id, day, transaction_id=name, updated_at=f"2026-02-{changed}T00:00:00Z")
+
+    versions = [(1, 1, "t", 20), (2, 1, "gone", 20), (3, 2, "t", 15), (4, 4, "t", 10), (5, 6, "young", 10)]
+    tables = {"raw_customers": [row(CUSTOMERS, 1, 1)], "raw_accounts": [row(ACCOUNTS, 1, 1)]}
+    sources = write_tables(tmp_path / "sources", raw_transactions=[version(*it) for it in versions], **tables)
+    raw = TableStore(spark, str(tmp_path / "raw"))
+    maintenance.adopt_tables(ParquetFolder(spark, sources), raw, RAW_TABLES)
+    run_incremental(Models(raw.current(), loaded_until=at("2026-03-02")), store, enrich=False)
+    run_incremental(Models(raw.current()), store, enrich=False)
+
+    for today, winning_day in ((9, 2), (10, 4)):
+        maintenance.apply_retention(raw, at(f"2026-03-{today:02}"))
+        with unreadable(tmp_path.glob("raw/raw_transactions/*/part_day=2026-03-0[1-4]/*.parquet")):
+            staged = refresh_tables(raw.current(), store, ["stg_transactions"], full_refresh=False).stg_transactions
+            assert [(name, day.day) for name, day in rows_of(staged, "transaction_id", "dt")] == [
+                ("t", winning_day),
+                ("young", 6),
+            ]
+        assert_same(staged, Models(raw.current()).stg_transactions)
+
+
+def test_a_snapshot_writes_only_the_versions_that_open_or_end(spark, store, tmp_path):
+    def record(changed_on: str) -> None:
+        current = spark.range(0, 2000, 1, 20).selectExpr("id", f"timestamp_seconds({changed_on}) AS updated_at")
+        with store.transaction() as transaction:
+            snapshots.advance_history(transaction, "history", current, "id")
+
+    record("0")
+    for second in (1, 2):
+        with expecting_rows_written(tmp_path, 40):
+            record(f"IF(id % 100 = 0, {second}, 0)")
+    intervals = store.read("history").where("id < 2").selectExpr("id", "second(valid_from)", "second(valid_to)")
+    assert rows_of(intervals) == [(0, 0, 1), (0, 1, 2), (0, 2, None), (1, 0, None)]
+
+
+def test_the_incremental_table_follows_its_models_columns(store, late_account):
+    def with_column(name: str):
+        return lambda staged: transaction_facts(staged).select("transaction_id", "loaded_at", name)
+
+    run_incremental(Models(late_account), store, enrich=False, model=with_column("amount"))
+    run_incremental(Models(late_account), store, enrich=False, model=with_column("transaction_status"))
+    kept = store.read(INCREMENTAL_TRANSACTIONS).drop("loaded_at")
+    assert rows_of(kept) == [("settling", "completed"), ("waiting", None)]
+
+
+def test_landed_files_become_figures_that_any_program_can_read(spark, store, tmp_path):
+    raw = TableStore.copy_of(ParquetFolder(spark, write_tables(tmp_path / "sources")), ["reference_codes"])
+    names = ["transaction_details", "daily_finance_kpis"]
+
+    def publish() -> dict[str, str]:
+        return marts.publish_marts(WarehouseModels(raw.current(), store.current()), str(tmp_path / "marts"), names)
+
+    def load(batch_id: str) -> cycles.FinanceRun:
+        landing = LandingFolder(spark, land(tmp_path / "landing", sound_batch(batch_id) | {"stray.jsonl": ["{}"]}))
+        return cycles.landing_to_finance(landing, raw, store)
+
+    first = load("20260401_0000")
+    assert rows_of(first.figures) == [(date(2026, 4, 1), "EUR", 1, 1, 0, 0, Decimal("12.50"), 12.5, 1.0)]
+    assert rows_of(first.refused) == [("stray.jsonl", "line 1: bad_key")]
+    addresses = publish()
+    assert [pq.read_table(tmp_path / "marts" / name).num_rows for name in names] == [1, 1]
+
+    load("20260402_0000")
+    with stopping_between_renames():
+        publish()
+    assert publish() == addresses
+    assert [pq.read_table(tmp_path / "marts" / name).num_rows for name in names] == [2, 2]
+    assert_same(spark.newSession().read.parquet(addresses[names[1]]), store.read(names[1]))
+
+
+def test_compaction_merges_within_the_chosen_days_and_only_once(spark, store, tmp_path):
+    rows = spark.range(60).selectExpr("id", "date_add(DATE '2026-03-01', int(nullif(id % 3, 2))) AS dt")
+    with store.transaction() as transaction:
+        for load in range(4):
+            transaction.append("raw_merchants", rows.where(f"id DIV 15 = {load}").coalesce(1))
+
+    def files_per_day() -> list[int]:
+        days = [Path(file).parent.name for file in store.read("raw_merchants").inputFiles()]
+        return [days.count(day) for day in sorted(set(days))]
+
+    day_bytes = store.current().size_of("raw_merchants") // 3
+    maintenance.compact_tables(store, target_bytes=day_bytes * 2 // 3, last_day=date(2026, 3, 1))
+    assert files_per_day()[0] <= 2 and files_per_day()[1:] == [4, 4]
+    with stopping_before_commit():
+        maintenance.compact_tables(store)
+    maintenance.compact_tables(store)
+    assert files_per_day() == [1, 1, 1]
+    with expecting_rows_written(tmp_path, 0):
+        maintenance.compact_tables(store)
+    assert_same(store.read("raw_merchants"), rows)
+
+
 def test_repeating_the_evening_cycle_changes_no_table(spark, store, late_account):
     cycles.run_evening_cycle(late_account, store, at("2026-03-02"))
     cycles.run_evening_cycle(late_account, store, at("2026-03-03"))

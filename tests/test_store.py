@@ -7,9 +7,9 @@ import pytest
 from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
-from ledgerloom.sources.store import SMALL_TABLE_BYTES_SETTING, TableStore
+from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
-from tests.support import assert_same, rows_of, stopping_before_commit
+from tests.support import assert_same, expecting_rows_written, rows_of, stopping_before_commit
 
 PAIRS = "key int, value string"
 
@@ -52,32 +52,87 @@ def test_a_stopped_job_changes_nothing(store):
     assert rows_of(store.read("pairs")) == [(1, "old")]
 
 
-def test_the_slower_of_two_writers_is_refused(store):
-    with pytest.raises(CommitConflict), store.transaction() as slow:
+def test_writers_of_different_tables_both_commit(store):
+    append(store, "dropped", [(0, "old")])
+    with store.transaction() as slow:
         slow.create_if_missing("slow", PAIRS)
+        slow.drop("dropped")
+        slow.marks["slow"] = 1
         append(store, "fast", [(1, "a")])
-    assert store.current().names() == ["fast"]
+        with store.transaction() as fast:
+            fast.marks["fast"] = 2
+    assert (store.current().names(), store.current().marks) == (["fast", "slow"], {"slow": 1, "fast": 2})
+
+
+@pytest.mark.parametrize(
+    "rely_on",
+    [
+        lambda slow: slow.read("pairs"),
+        lambda slow: slow.truncate("pairs"),
+        lambda slow: slow.drop("pairs"),
+        lambda slow: slow.marks.update(count=1),
+    ],
+)
+def test_a_writer_is_refused_if_another_changed_what_it_relied_on(store, rely_on):
+    append(store, "pairs", [(1, "old")])
+    with pytest.raises(CommitConflict), store.transaction() as slow:
+        slow.create_if_missing("slow", PAIRS)
+        rely_on(slow)
+        with store.transaction() as fast:
+            fast.upsert("pairs", from_rows(store.spark, [(1, "new")], PAIRS), ["key"])
+            fast.marks["count"] = 1
+    assert rows_of(store.read("pairs")) == [(1, "new")]
     with pytest.raises(InvalidRequest):
         store.read("slow")
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(store, settings, small_table_bytes):
-    settings({SMALL_TABLE_BYTES_SETTING: small_table_bytes})
+@pytest.mark.parametrize("compaction_is_slower", [False, True])
+def test_compaction_and_an_upsert_can_overlap(store, compaction_is_slower):
+    upsert(store, [(1, "a"), (2, "a")])
+    upsert(store, [(1, "b"), (2, "b")])
+    jobs = [
+        lambda change: change.upsert("pairs", from_rows(store.spark, [(2, "c")], PAIRS), ["key"]),
+        lambda change: change.compact("pairs"),
+    ]
+    with store.transaction() as slow, store.transaction() as fast:
+        jobs[compaction_is_slower](slow)
+        jobs[not compaction_is_slower](fast)
+    upsert(store, [(3, "d")])
+    assert rows_of(store.read("pairs")) == [(1, "b"), (2, "c"), (3, "d")]
+    assert len(store.current().parts("pairs")) == 3
+
+
+def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(store):
     append(store, "pairs", [(1, "a"), (1, "b"), (2, "c")], [(None, "d"), (3, "e")])
     upsert(store, [(1, "new"), (None, "new"), (4, "new")])
     assert rows_of(store.read("pairs")) == [(None, "new"), (1, "new"), (2, "c"), (3, "e"), (4, "new")]
 
 
-def test_upsert_into_a_large_table_rewrites_only_the_files_it_touches(store, settings):
-    settings({SMALL_TABLE_BYTES_SETTING: 0})
+def test_an_upsert_of_scattered_keys_writes_only_its_own_rows(store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.replace("pairs", store.spark.range(0, 2000, 1, 20).selectExpr("int(id) AS key", "'old' AS value"))
+    expected = dict.fromkeys(range(2000), "old")
+    for step in (100, 150):
+        changes = dict.fromkeys(range(0, 2000, step), f"new {step}")
+        with expecting_rows_written(tmp_path, len(changes)):
+            upsert(store, list(changes.items()))
+        expected |= changes
+    assert rows_of(store.read("pairs")) == list(expected.items())
+    assert list(store.unused_paths()) == []
+
+    compact_tables(store)
+    assert rows_of(store.read("pairs")) == list(expected.items())
+    assert len(list(store.unused_paths())) == 3
+
+
+def test_rows_that_an_upsert_replaced_never_come_back(store):
+    upsert(store, [(1, "old"), (2, "old")])
+    upsert(store, [(1, "new"), (2, "newer")])
     with store.transaction() as transaction:
-        transaction.replace("pairs", store.spark.range(0, 40, 1, 4).selectExpr("int(id) AS key", "'old' AS value"))
-    before = set(store.read("pairs").inputFiles())
-    upsert(store, [(5, "new")])
-    assert len(before & set(store.read("pairs").inputFiles())) == 3
-    assert len(list(store.unused_paths())) == 1
-    assert rows_of(store.read("pairs")) == [(key, "new" if key == 5 else "old") for key in range(40)]
+        assert transaction.delete("pairs", "value IN ('old', 'new')") == 1
+    upsert(store, [(2, "newest")])
+    append(store, "pairs", [(2, "added")])
+    assert rows_of(store.read("pairs")) == [(2, "added"), (2, "newest")]
 
 
 def test_a_dropped_column_stays_dropped_when_it_is_added_again(store):

@@ -15,6 +15,7 @@ from ledgerloom.models.customers import dim_customer_history
 from ledgerloom.models.graph import open_models
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.landing import LandingFolder
+from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from ledgerloom.streaming import ingest, queries, state, totals
@@ -136,6 +137,22 @@ def test_files_are_loaded_as_they_land_and_replayed_under_a_new_checkpoint(spark
     assert rows_of(store.read(ingest.QUARANTINE)) == [(first, 3, "made up", "bad_json")]
 
 
+@pytest.mark.parametrize("query", [query for name, query in vars(queries).items() if name.startswith("stream_")])
+def test_a_stream_over_a_folder_without_files_gives_an_empty_table(spark, tmp_path, query):
+    for name in SOURCE_SCHEMAS:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_micro_batch_rewrites_no_stored_file(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.replace("raw_accounts", spark.range(60).selectExpr("id", "date_from_unix_date(int(id)) AS dt"))
+    before = store.current().parts("raw_accounts")
+    landing = land(tmp_path / "landing", {object_key(CUSTOMERS, "20260401_0000"): [{"customer_id": "C00001"}]})
+    ingest.ingest_files(LandingFolder(spark, landing), StoreSink(store)).awaitTermination()
+    assert len(before) == 60 and store.current().parts("raw_accounts") == before
+
+
 def test_merges_can_split_skewed_joins(spark, store, dirty_bank):
     plans = []
 
