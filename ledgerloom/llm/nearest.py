@@ -1,8 +1,8 @@
 """Exact top-k search by a Voronoi kNN join (Lu, Shen, Chen and Ooi 2012).
 
-Data and queries are grouped by their nearest pivots. Small summaries of the groups bound how far any query of a group
-can be from its k-th neighbour, and by the triangle inequality a vector is sent only to the query groups that it could
-serve. Each group is then solved locally, block by block.
+Data and queries are sorted into cells by their nearest pivots. Summaries of the cells bound how far any query of a cell
+can be from its k-th neighbour. Neighbouring query cells are gathered into groups, and by the triangle inequality a
+vector is sent only to the groups that it could serve. Each group is then solved locally, block by block.
 
 The inner product is no distance, so the geometry is done on the unit sphere of one more dimension, where a larger
 inner product is a smaller distance (Bachrach et al. 2014). Scores come from the vectors as given.
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ledgerloom.errors import InvalidRequest
@@ -80,33 +81,38 @@ class VoronoiSearch:
         return run_steps(spark, steps)
 
     def replicate(self, queries: DataFrame, data: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
-        """For finite vectors: the queries with their `cell`, and the data once for each `cell` of queries among whose
-        `needed` best it could be."""
+        """For finite vectors: the queries with their `group_id`, and the data once for each group that has a query
+        among whose `needed` best it could be."""
         length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
         asked, stored = (
             summarise(side, rows="count(*)", width="max(size(embedding))", radius=f"max({length})").first()
             for side in (queries, data)
         )
         sphere = _Sphere(max(asked.width, stored.width), stored.radius)
-        # Every group of queries may need all data, so there are few of them.
-        query_groups = min(max(asked.rows // self.queries_per_block, asked.rows.bit_length()), self.max_pivots)
-        data_cells = min(2 * math.isqrt(stored.rows), self.max_pivots)
-        query_pivots = sphere.of_queries(sample_matrix(queries, asked.rows, query_groups, sphere.width))
-        data_pivots = sphere.of_data(sample_matrix(data, stored.rows, data_cells, sphere.width))
+        query_pivots = sphere.of_queries(self._sample_pivots(queries, asked.rows, sphere.width))
+        data_pivots = sphere.of_data(self._sample_pivots(data, stored.rows, sphere.width))
         queries = checkpoint(_with_cell(queries, query_pivots, sphere.of_queries, sphere.width))
         data = checkpoint(_with_cell(data, data_pivots, sphere.of_data, sphere.width))
 
-        least_useful = _least_useful_distances(queries, data, _distances(data_pivots, query_pivots), needed)
+        summaries = summarise(queries, ["cell"], queries="count(*)", radius="max(distance)").toArrow().sort_by("cell")
+        cells, counts, radii = (column.to_numpy() for column in summaries.columns)
+        groups = _gather_cells(query_pivots[cells], counts, self.queries_per_block)
+        by_cell = _least_useful_distances(data, _distances(data_pivots, query_pivots[cells]), radii, needed)
+        by_group = [by_cell[:, groups == group].min(axis=1) for group in range(groups.max() + 1)]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells, distances = batch["cell"].to_numpy(), batch["distance"].to_numpy()
-                for group, least in enumerate(least_useful.T):
-                    useful = batch.select(["vec_id", "embedding"]).filter(distances >= least[cells])
-                    yield useful.append_column("cell", pa.array(np.full(len(useful), group)))
+                cell, distance = batch["cell"].to_numpy(), batch["distance"].to_numpy()
+                for group, least_useful in enumerate(by_group):
+                    useful = batch.select(["vec_id", "embedding"]).filter(distance >= least_useful[cell])
+                    yield useful.append_column("group_id", pa.array(np.full(len(useful), group)))
 
-        schema = data.select("vec_id", "embedding", "cell").schema
-        return queries.drop("distance"), data.mapInArrow(send, schema)
+        membership = from_rows(data.sparkSession, np.column_stack([cells, groups]).tolist(), "cell long, group_id long")
+        grouped = queries.join(F.broadcast(membership), "cell").select("vec_id", "embedding", "group_id")
+        return grouped, data.mapInArrow(send, grouped.schema)
+
+    def _sample_pivots(self, vectors: DataFrame, count: int, width: int) -> np.ndarray:
+        return sample_matrix(vectors, count, min(2 * math.isqrt(count), self.max_pivots), width)
 
     def _best_of_blocks(self, queries: DataFrame, data: DataFrame, exclude_own_id: bool, kind: str) -> DataFrame:
         schema = f"query_id long, vec_id long, score {kind}"
@@ -114,8 +120,8 @@ class VoronoiSearch:
             return from_rows(data.sparkSession, [], schema)
         queries, copies = self.replicate(queries, data, self.k + exclude_own_id)
         blocks = checkpoint(
-            summarise(queries, ["cell"], query_blocks=f"ceil(count(*) / {self.queries_per_block})").join(
-                summarise(copies, ["cell"], data_blocks=f"ceil(count(*) / {self.vectors_per_block})"), "cell"
+            summarise(queries, ["group_id"], query_blocks=f"ceil(count(*) / {self.queries_per_block})").join(
+                summarise(copies, ["group_id"], data_blocks=f"ceil(count(*) / {self.vectors_per_block})"), "group_id"
             )
         )
 
@@ -124,15 +130,15 @@ class VoronoiSearch:
                 f"{own}_block": f"pmod(xxhash64(vec_id), {own}_blocks)",
                 f"{other}_block": f"explode(sequence(0L, {other}_blocks - 1))",
             }
-            sized = join_dimension(rows, blocks, ["cell"], "inner")
-            return project(sized, "vec_id", "embedding", "cell", is_query=str(own == "query"), **places)
+            sized = join_dimension(rows, blocks, ["group_id"], "inner")
+            return project(sized, "vec_id", "embedding", "group_id", is_query=str(own == "query"), **places)
 
         def solve(tile: pa.Table) -> pa.Table:
             sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
             return pa.Table.from_batches(_best_in_tile(*sides, self.k, exclude_own_id))
 
         tiles = tiled(queries, "query", "data").unionByName(tiled(copies, "data", "query"))
-        return tiles.groupBy("cell", "query_block", "data_block").applyInArrow(solve, schema)
+        return tiles.groupBy("group_id", "query_block", "data_block").applyInArrow(solve, schema)
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
@@ -159,20 +165,26 @@ def _with_cell(vectors: DataFrame, pivots: np.ndarray, place: Callable, width: i
     return vectors.mapInArrow(assign, derive(vectors, cell="vec_id", distance="double(vec_id)").schema)
 
 
-def _least_useful_distances(queries: DataFrame, data: DataFrame, between: np.ndarray, needed: int) -> np.ndarray:
-    """For each data cell and query group, how far from its pivot a vector must lie to matter to the group.
+def _gather_cells(pivots: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Each cell's group. A group is one cell, or neighbouring cells with at most so many queries together."""
+    groups, distances = np.full(len(pivots), -1), _distances(pivots, pivots)
+    while len(free := np.flatnonzero(groups < 0)):
+        nearest = free[np.argsort(distances[free[0], free])]
+        groups[nearest[: max((np.cumsum(counts[nearest]) <= most).sum(), 1)]] = groups.max() + 1
+    return groups
+
+
+def _least_useful_distances(data: DataFrame, between: np.ndarray, radii: np.ndarray, needed: int) -> np.ndarray:
+    """For each data cell and query cell, how far from its pivot a vector must lie to matter to those queries.
 
-    The summaries are each group's radius and each cell's `needed` least distances, so the pivots bound their size.
+    The summary of the data is each cell's `needed` least distances, so the pivots bound its size.
     """
-    radii = summarise(queries, ["cell"], radius="max(distance)").collect()
     central = derive(data, place="row_number() OVER (PARTITION BY cell ORDER BY distance)").where(f"place <= {needed}")
     cells, distances = (column.to_numpy() for column in central.select("cell", "distance").toArrow().columns)
-    least = np.full(between.shape, np.inf)
-    for group, radius in radii:
-        upper_bounds = np.sort(radius + between[cells, group] + distances)
-        reach = upper_bounds[needed - 1] if len(upper_bounds) >= needed else np.inf
-        least[:, group] = between[:, group] - radius - reach - _ROUNDING
-    return least
+    if len(cells) < needed:
+        return np.zeros(between.shape)
+    reach = radii + [np.partition(to_pivots[cells] + distances, needed - 1)[needed - 1] for to_pivots in between.T]
+    return between - radii - reach - _ROUNDING
 
 
 def _best_in_tile(queries: pa.Table, data: pa.Table, k: int, exclude_own_id: bool) -> Iterator[pa.RecordBatch]:

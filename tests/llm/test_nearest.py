@@ -35,7 +35,7 @@ def test_the_result_is_that_of_scoring_every_pair(spark):
 def test_clustered_data_goes_only_to_the_query_groups_near_it(spark):
     data = from_rows(spark, enumerate(clustered().tolist()), INTEGERS)
     queries, copies = VoronoiSearch(k=3, queries_per_block=4).replicate(data.where("vec_id % 10 = 0"), data, 3)
-    assert copies.count() < 0.7 * data.count() * queries.select("cell").distinct().count()
+    assert copies.count() < 0.7 * data.count() * queries.select("group_id").distinct().count()
 
 
 def test_odd_vectors_have_defined_results(spark):
