@@ -33,6 +33,8 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes such as has-sidebar or tag-cookies say nothing about what the element itself is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -64,13 +66,21 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     link_characters: int = 0
+    is_at_line_start: bool = False
 
     def add_text(self, text: str) -> None:
         if not self.open[-1].silent:
             self.pieces.append(text := unescape(text))
+            self.is_at_line_start &= not text.strip()
             if self.open[-1].in_link:
                 self.link_characters += len(text.strip())
 
+    def break_line(self) -> None:
+        if self.is_at_line_start:
+            self.end_block()
+        self.add_text(" ")
+        self.is_at_line_start = True
+
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
@@ -83,14 +93,15 @@ class _Page:
             while (around := self.open[-1].container.tag) == "p" or around in _IMPLIED_ENDS.get(tag, ()):
                 self.end(around)
         elif tag == "br":
-            self.add_text(" ")
+            self.break_line()
         elif tag == "a":
             self.end(tag)
         if tag in _VOID or (tag in _NO_PROSE and attribute_text.endswith("/")):
             return
         parent, (names, is_hidden) = self.open[-1], _read_attributes(attribute_text)
         silent = parent.silent or tag in _NO_PROSE or (is_hidden and tag not in ("html", "body"))
-        element = Element(tag, parent.container, names, parent.container.depth + 1, silent, parent.in_link or tag == "a")
+        in_link = parent.in_link or tag == "a"
+        element = Element(tag, parent.container, names, parent.container.depth + 1, silent, in_link)
         element.container = element if tag in _BLOCKS else parent.container
         if tag in _BLOCKS:
             self.containers.append(element)
@@ -114,7 +125,7 @@ class _Page:
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The page's blocks of text, and its block elements with parents before children, both in page order.
 
-    Character references are decoded, and white space, line breaks included, becomes single spaces.
+    Character references are decoded, and white space becomes single spaces. So does one <br>; two end the block.
     """
     root = Element("")
     root.container = root
@@ -144,4 +155,4 @@ def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, _NAME_PART.findall(naming))), is_hidden
+    return frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming)))), is_hidden

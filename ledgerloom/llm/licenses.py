@@ -75,7 +75,8 @@ class LicenseScan:
 
         is_beaten = "exists(matches, other -> other.family = it.family AND other.containment > it.containment)"
         best = f"filter(matches, it -> it.containment = 1 OR NOT {is_beaten})"
-        return derive(run_steps(docs.sparkSession, steps), labels=f"array_sort(array_union(phrases.label, {best}.label))")
+        labels = f"array_sort(array_union(phrases.label, {best}.label))"
+        return derive(run_steps(docs.sparkSession, steps), labels=labels)
 
     def _vocabulary(self) -> tuple[np.ndarray, list[list[int]]]:
         """The hashes of all the templates' tokens, and each template's tokens as numbers in that list."""

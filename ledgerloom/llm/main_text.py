@@ -13,12 +13,14 @@ from collections.abc import Iterator, Mapping
 from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.html_blocks import Block, Element, parse_blocks
 from ledgerloom.llm.min_cut import source_side
+from ledgerloom.llm.positive_unlabelled import sigmoid
 from ledgerloom.session import configure
 
 # The tags, and the words in classes, ids and roles, by which pages mark their furniture and their content.
@@ -35,6 +37,7 @@ _NOTICE = re.compile(r"©|all rights reserved|\bcookies?\b|privacy policy|terms
 
 # Log-odds are rounded to whole numbers of this size, so that flows are exact.
 _UNIT = 0.01
+_FITTING_STEPS = 500
 _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("log_odds", pa.float64()), ("is_content", pa.bool_())]))
 
 
@@ -53,6 +56,7 @@ class BlockFeatures(NamedTuple):
     is_notice: float
 
 
+# Set by hand. `fit_block_weights` moves them towards what labelled pages show.
 DEFAULT_WEIGHTS = BlockFeatures(
     constant=-3.0,
     in_furniture=-14.0,
@@ -91,6 +95,30 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS
     return pages.withColumn("text", F.array_join(content.getField("text"), "\n\n")).drop("html")
 
 
+def fit_block_weights(labelled: DataFrame, sample_blocks: int = 100_000) -> BlockFeatures:
+    """Fit the classifier to pages whose `html` comes with its right `text`, by logistic regression.
+
+    A block is content if the text has it. At most `sample_blocks` blocks are used, drawn by hash. The default weights
+    are the prior, so they stay where the pages say nothing, and are the result if there are no pages.
+    """
+
+    @F.arrow_udf("array<array<double>>")
+    def examples(pages: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(map(_examples, pages.to_pylist(), texts.to_pylist()), pa.list_(pa.list_(pa.float64())))
+
+    configure(labelled.sparkSession)
+    found = examples(F.make_valid_utf8("html"), F.make_valid_utf8("text"))
+    blocks = labelled.select(F.xxhash64("html").alias("page"), F.posexplode(found).alias("place", "example"))
+    sample = blocks.orderBy(F.xxhash64("page", "place")).limit(sample_blocks).toArrow()["example"]
+    table = np.array(sample.to_pylist()).reshape(-1, len(DEFAULT_WEIGHTS) + 1)
+    features, is_content, weights = table[:, :-1], table[:, -1], np.array(DEFAULT_WEIGHTS)
+    # Steps by the greatest curvature that the loss can have never overshoot.
+    step = np.linalg.inv(features.T @ features / 4 + np.eye(len(weights)))
+    for _ in range(_FITTING_STEPS):
+        weights -= step @ (features.T @ (sigmoid(features @ weights) - is_content) + weights - DEFAULT_WEIGHTS)
+    return BlockFeatures(*weights.tolist())
+
+
 def label_page(html: str, weights: BlockFeatures, smoothness: float) -> list[tuple[str, float, bool]]:
     blocks, elements = parse_blocks(html)
     log_odds = [math.fsum(map(mul, weights, features)) for features in _describe(blocks, elements)]
@@ -99,6 +127,13 @@ def label_page(html: str, weights: BlockFeatures, smoothness: float) -> list[tup
     return list(zip((block.text for block in blocks), log_odds, is_content, strict=True))
 
 
+def _examples(html: str | None, text: str | None) -> list[list[float]]:
+    """Each block's features, followed by whether it is content."""
+    (blocks, elements), content = parse_blocks(html or ""), set((text or "").split("\n\n"))
+    described = zip(blocks, _describe(blocks, elements), strict=True)
+    return [[*map(float, features), float(block.text in content)] for block, features in described]
+
+
 def _describe(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
     furniture = _furniture(blocks, elements)
     prose = [block for block in blocks if block.element not in furniture]
@@ -154,11 +189,13 @@ def _substantial(parts: list[Element], amounts: Mapping, titled: set[Element], r
 
 
 def _densest_parts(blocks: list[Block]) -> list[Element]:
-    """The element whose children hold the most prose, and its like-named siblings, which continue it."""
+    """The element whose paragraphs hold the most prose, and its like-named siblings, which continue it."""
     amounts: Counter = Counter()
+    own_blocks = Counter(block.element for block in blocks)
     titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     for block in blocks:
-        parent = block.element.parent or block.element
+        is_paragraph = own_blocks[block.element] == 1 or block.element.tag == "p"
+        parent = is_paragraph and block.element.parent or block.element
         amounts[parent] += len(block.text) * (1 - block.link_share) * (4 if parent in titled else 1)
     best = max(amounts, key=amounts.get, default=None)
     return [part for part in amounts if (part.parent, part.tag, part.names) == (best.parent, best.tag, best.names)]
@@ -191,7 +228,7 @@ def _around(parts: list[Element]) -> set[Element]:
 
 
 def _neighbours(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
-    """Blocks that follow each other, and siblings of one kind with something else between them, with their closeness."""
+    """Blocks that follow each other, and siblings of one kind with something between them, with their closeness."""
     last_of_kind: dict[tuple, int] = {}
     for place, block in enumerate(blocks):
         if place:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, label_page
+from ledgerloom.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, fit_block_weights, label_page
 from ledgerloom.llm.min_cut import source_side
 from tests.llm.corpus import documents
 from tests.support import rows_of
@@ -18,6 +18,8 @@ LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport an
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 EXPECTED = ["Flood", FIRST, "Short.", SECOND]
 
+FRAGMENTS = '<p> </p> <a> </a> <div </div> <li> <h1> </h2> <b> </b> <br> <td> < > " = <!-- & x'.split()
+
 LAYOUTS = {
     "landmarks": f"""<header><h1>Daily Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>
         <aside><p>{REMARK}</p></aside><footer>© Daily Site</footer>""",
@@ -25,6 +27,8 @@ LAYOUTS = {
         <div class="post-content">{STORY}</div><div id="comments"><h2>Comments</h2><p>{REMARK}<p>{REMARK}</div>""",
     "no hints": f"""<div class="a"><div>{LINKS}</div></div><div class="b"><div>Buy one now and get one free.</div></div>
         <div class="c">{STORY}</div><div class="d"><div><p>{REMARK}</p></div></div><div class="e">© Daily Site</div>""",
+    "line breaks": f"""<div class="a">Buy one now and get another one free.</div>
+        <div class="b has-comments"><h1>Flood</h1>{FIRST}<br><br>Short.<br/> <br/>{SECOND}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table>",
     "furniture inside the article": f"""<article><header><h1>Flood</h1><div class="share">{LINKS}</div></header>
         <p>{FIRST}<div class="ad">{REMARK}</div><p>Short.</p><form><label>Your email</label><button>Go</button></form>
@@ -71,11 +75,25 @@ def test_the_cut_is_the_cheapest_labelling(margins, edges):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <div </div> <li> <h1> </h2> <b> </b> <td> < > \" = <!-- & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_labelled(fragments):
     assert all(text == text.strip() != "" for text in content_of("".join(fragments)))
 
 
+def test_labelled_pages_teach_the_classifier_a_sites_habits(spark):
+    def page(number: int) -> tuple[str, str]:
+        sources = [f"Source {number} of part {part}" for part in range(4)]
+        listing = "".join(f'<li><a href="/">{source}</a>' for source in sources)
+        return f"<nav>{LINKS}</nav><article>{STORY}<ul>{listing}</ul></article>", "\n\n".join(EXPECTED + sources)
+
+    labelled = documents(spark, [*map(page, range(30)), (None, None)], "html string, text string")
+    html, text = page(99)
+    unseen = documents(spark, [(html,)], "html string")
+    assert rows_of(extract_main_text(unseen), "text") != [(text,)]
+    assert rows_of(extract_main_text(unseen, fit_block_weights(labelled)), "text") == [(text,)]
+    assert fit_block_weights(labelled.limit(0)) == DEFAULT_WEIGHTS
+
+
 def test_odd_pages_have_defined_results(spark):
     huge = "<div>" * 5000 + f"<p>{FIRST}" * 20_000
     rows = [(None, STORY), (1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, FIRST), (4, FIRST), (5, huge)]

@@ -61,7 +61,7 @@ def test_held_out_and_negative_labels_never_reach_the_model(spark, chance):
 
 def test_the_fit_uses_a_bounded_sample(spark, chance, monkeypatch):
     sizes = []
-    monkeypatch.setattr("ledgerloom.llm.quality.estimate_prior", lambda *samples: sizes.extend(map(len, samples)) or 0.7)
+    monkeypatch.setattr("ledgerloom.llm.quality.estimate_prior", lambda *sides: sizes.extend(map(len, sides)) or 0.7)
     docs = documents(spark, corpus(chance))
     fit_quality_model(docs, docs.where("doc_id % 4 > 0"), sample_rows=50)
     assert len(sizes) == 2 and 25 < min(sizes) <= max(sizes) <= 50
