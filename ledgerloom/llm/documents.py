@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import derive
+from ledgerloom.operators.frames import derive, summarise
 from ledgerloom.session import checkpoint_result, configure
 
 # The text as Python may decode it: null is empty, and broken bytes are replacement characters.
@@ -19,6 +19,9 @@ SOUND_TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Tells documents apart, and orders them, even where ids are null or repeated. Only true repeats share it.
 DOCUMENT_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)"
 
+# The size of the bit table that `join_few` broadcasts, in 64-bit words.
+SIEVE_WORDS = 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +36,17 @@ def without_repeats(keyed_docs: DataFrame) -> DataFrame:
     return numbered.where("repeat = 1").drop("repeat")
 
 
+def join_few(heavy: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join that spares most of the heavy rows the shuffle, by sieving them through a bit table of the keys.
+
+    The table's size is fixed. Past some tens of millions of keys it lets more and more rows through, and the join
+    becomes an ordinary one. `few` is computed twice.
+    """
+    word, bit = f"pmod(xxhash64({key}), {SIEVE_WORDS})", f"shiftleft(1L, int(shiftright(xxhash64({key}), 58)))"
+    sieve = F.broadcast(summarise(few, [f"{word} AS _word"], _bits=f"bit_or({bit})"))
+    return heavy.join(sieve, F.expr(f"_word = {word} AND _bits & {bit} <> 0"), "left_semi").join(few, key)
+
+
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Run a job whose steps are checkpoints, and keep only its result, as a table in the shared folder.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.arrays import offsets_of, run_offsets, sliced, spread
-from ledgerloom.llm.documents import DOCUMENT_KEY, keyed, run_steps, without_repeats
+from ledgerloom.llm.documents import DOCUMENT_KEY, join_few, keyed, run_steps, without_repeats
 from ledgerloom.llm.partenum import PartEnum
 from ledgerloom.llm.postings import Postings, shared_postings
 from ledgerloom.llm.tiles import Links, all_members, link_within_groups
@@ -80,7 +80,7 @@ class JaccardJoin:
     def _decide(self, docs: DataFrame) -> DataFrame:
         def steps() -> DataFrame:
             texts = self._distinct_texts(docs)
-            candidates = all_members(self._candidate_groups(texts)).join(texts, "node")
+            candidates = join_few(texts, all_members(self._candidate_groups(texts)), "node")
             load = f"greatest(1, octet_length(content) / 8192) / {self.docs_per_block}"
             members = project(candidates, "node", "content", group_id="component", load=load)
             return _per_document(docs, texts, all_members(link_within_groups(members, self._similar_pairs)))
@@ -116,13 +116,11 @@ class JaccardJoin:
         shingle_count = texts.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
         shared = checkpoint(shared_postings(texts.select("node", "content"), post, shingle_count))
         spares = texts.selectExpr("stack(2, 2 * node, own_spare, 2 * node + 1, next_spare) AS (owner, spare)")
-        exposed = summarise(shared, ["owner"], shared="count(*)").join(spares, "owner").where("shared > spare")
-        postings = shared.join(checkpoint(exposed.drop("shared")), "owner")
 
         # Any order that all owners share is safe. Most signatures have two holders, and need no row to say so.
         frequent = summarise(shared, ["signature"], holders="count(*)").where("holders > 2")
         from_last = "row_number() OVER (PARTITION BY owner ORDER BY holders DESC NULLS LAST, signature)"
-        ranked = derive(join_dimension(postings, frequent, ["signature"]), from_last=from_last)
+        ranked = derive(join_dimension(shared, frequent, ["signature"]), from_last=from_last).join(spares, "owner")
         offered = checkpoint(project(ranked.where("from_last > spare"), "signature", node="owner DIV 2"))
 
         buckets = summarise(offered, ["signature"], leader="min(node)", last="max(node)").where("leader < last")
