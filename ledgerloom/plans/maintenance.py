@@ -19,7 +19,7 @@ from ledgerloom.domains import (
 from ledgerloom.errors import CheckFailed, InvalidRequest
 from ledgerloom.functions.sql import as_utc, literal, total
 from ledgerloom.ingest.envelopes import RECORD_KEY
-from ledgerloom.operators.frames import from_rows, project, summarise, union_all
+from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension
 from ledgerloom.operators.schema import conform
 from ledgerloom.quality.raw_reports import duplicate_records
@@ -169,16 +169,17 @@ def compact_tables(
 def raw_days(before: StoreVersion, after: StoreVersion) -> DataFrame:
     """What each day of each raw table holds in a version, and in how many files it lies there and in an earlier one."""
     files = [
-        (table, day and date.fromisoformat(day), version is after, part["files"])
+        (table, day, version is after, part["files"])
         for version in (before, after)
         for table in RAW_TABLES
         for part in version.parts(table).values()
         for day in part.get("extents", {}).get("dt", [])[:1]
     ]
-    columns = "table_name string, dt date, is_after boolean, files bigint"
+    columns = "table_name string, dt string, is_after boolean, files bigint"
+    listing = derive(from_rows(after.spark, files, columns), dt="date(dt)")
     rows = [project(after.read(name), "dt", "batch_id", "id", "payload", table_name=f"'{name}'") for name in RAW_TABLES]
     return summarise(
-        union_all([*rows, from_rows(after.spark, files, columns)], fill_missing=True),
+        union_all([*rows, listing], fill_missing=True),
         ["table_name", "dt"],
         row_count="count(id)",
         batch_count="count(DISTINCT batch_id)",

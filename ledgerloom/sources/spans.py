@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import as_utc, literal
@@ -21,8 +22,8 @@ class Span(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Span | None":
         """The least span that holds the rows' values, if they have any."""
-        ends = rows.selectExpr(f"min({column}) AS low", f"max({column}) AS high").toArrow().to_pylist()[0]
-        return None if ends["low"] is None else cls(column, **ends)
+        (low,), (high,) = rows.selectExpr(f"min({column})", f"max({column})").toArrow().columns
+        return cls(column, _as_end(low), _as_end(high)) if low.is_valid else None
 
     @property
     def condition(self) -> str:
@@ -49,3 +50,11 @@ def plain(value: Value | None) -> str | int | None:
     if isinstance(value, datetime):
         return as_utc(value).isoformat(timespec="microseconds")
     return value.isoformat() if isinstance(value, date) else value
+
+
+def _as_end(value: pa.Scalar) -> Value | None:
+    """A time outside the years that Python knows leaves its end open."""
+    try:
+        return value.as_py()
+    except (OverflowError, ValueError):
+        return None

@@ -297,7 +297,7 @@ class Transaction(StoreVersion):
             ["split_part(_metadata.file_path, '/', -2) AS day"],
             sizes="collect_set(struct(_metadata.file_name, _metadata.file_size)).file_size",
             **{column: f"array(min({column}), max({column}))" for column in spanned},
-        )
+        ).withColumn("dt", F.col("dt").cast("array<string>"))
         return {
             f"{folder}{unquote(day['day'])}/": origin
             | Part(

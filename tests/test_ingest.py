@@ -307,6 +307,17 @@ def test_a_correction_fills_only_what_is_missing_and_survives_a_stop(spark, land
     }
 
 
+def test_corrected_folders_keep_their_lines_and_differ_only_where_they_were_replaced(spark, sample_bank):
+    published = rows_of(spec_result("landing_envelopes", sample_bank), "source_object_key", "raw_record_hash")
+    before = Counter((str(Path(key).parent), digest) for key, digest in published)
+    corrected = rows_of(queries.correct_published_batches(spark, sample_bank))
+    after = Counter({(folder, digest): copies for folder, digest, _, copies, _ in corrected})
+    replaced = {folder for folder, *_, republished in corrected if republished}
+    assert Counter(folder for folder, _ in after.elements()) == Counter(folder for folder, _ in before.elements())
+    assert {folder for folder, _ in after - before} == replaced != set()
+    assert all(folder.startswith("accounts/") for folder in replaced)
+
+
 def test_lookup_files_keep_their_values_and_have_their_codes_tested(store, tmp_path):
     header = "code_value,parent_code,code_label,code_group,tier_rank,is_paid,is_success,is_terminal,is_active"
     rows = ['top,," Top ""Étoile"", gold","",3,true,,,true', "top,,Again,,3,,,,false", ",,No code,,,,,,true"]

@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
+from ledgerloom.sources.spans import Span
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from tests.support import assert_same, expecting_rows_written, rows_of, stopping_before_commit
@@ -153,6 +154,14 @@ def test_delete_keeps_unknown_rows_and_rewrites_only_mixed_files(store):
     assert len(store.current().parts("pairs")) == 2
 
 
+def test_a_day_outside_the_years_that_python_knows_is_stored_like_any_other(store):
+    rows = store.spark.range(2).selectExpr("id", "IF(id = 0, DATE '0000-01-01', DATE '2026-03-01') AS dt")
+    with store.transaction() as transaction:
+        transaction.append("raw_accounts", rows)
+    assert store.read("raw_accounts", Span.of(rows, "dt")).count() == 2
+    assert len(store.read("raw_accounts", Span.of(rows.where("id = 1"), "dt")).inputFiles()) == 1
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_parts(store):
     append(store, "pairs", [(1, "a")], [(1, "a")], [(2, "b")])
     old_parts = {Path(part).name for part in store.current().parts("pairs")}
