@@ -9,6 +9,7 @@ be parsed is null, and of a repeated key the last counts.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from ledgerloom.functions.times import parse_date, parse_timestamp
 
 IS_OBJECT = "(record IS NOT NULL)"
 
+# Drawn anew in each process, so no payload can hold it. It never shows in a result.
+_SEAL = secrets.token_hex(8)
+
 _FIELD_USE = re.compile(r"\brecord\.`?(\w+)")
 _TEXT_USE = re.compile(r"\brecord\.(\w+)")
 _STRICT_JSON = (
@@ -27,7 +31,8 @@ _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?"
 _WHOLE_CENTS = r"-?\d+(?:\.\d{1,2})?"
 
 # What a JSON number, or a value with numbers inside, can look like once Spark has passed it through a double.
-_RESPELLED = r'(?m)^(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")$)'
+# Each value stands between line feeds.
+_RESPELLED = r'\n(?=[-\d"\[{])(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\n)'
 _UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -39,19 +44,18 @@ def read_payload(rows: DataFrame, keep: Sequence[str] = (), /, **columns: str) -
     """
     used = " ".join(columns.values())
     fields = list(dict.fromkeys([*_FIELD_USE.findall(used), "_seal"]))
-    # Spark stops reading at the end of the first value. Parsing the payload as the middle item of a list, between two
-    # seals that it can't know, exposes whatever else it holds.
-    seal = "string(xxhash64(payload))"
-    sealed = f"""concat('{{"items":[{{"_seal":"', seal, '"}},', payload, ',{{"_seal":"', seal, '"}}]}}')"""
-    parsed = f"from_json({sealed}, 'items array<{_schema(fields)}>, broken string', {_STRICT_JSON})"
-    intact = """it.broken IS NULL AND size(it.items) = 3 AND is_valid_utf8(payload)
-                AND get(it.items, 0)._seal = seal AND get(it.items, 2)._seal = seal"""
-    found = _with_written_numbers("get(it.items, 1)", fields, list(dict.fromkeys(_TEXT_USE.findall(used))))
+    # Spark stops reading at the end of the first value. Parsing the payload as the first item of a list whose second
+    # item is a seal exposes whatever follows it. The list's name is sealed too, so a payload can't start it afresh.
+    items = f"items_{_SEAL}"
+    sealed = f"""concat('{{"{items}":[', payload, ',{{"_seal":"{_SEAL}"}}]}}')"""
+    parsed = f"from_json({sealed}, '{items} array<{_schema(fields)}>, broken string', {_STRICT_JSON})"
+    intact = f"""it.broken IS NULL AND size(it.{items}) = 2 AND get(it.{items}, 1)._seal = '{_SEAL}'
+                 AND is_valid_utf8(payload)"""
+    found = _with_written_numbers(f"get(it.{items}, 0)", fields, list(dict.fromkeys(_TEXT_USE.findall(used))))
     # Filters can't be pushed through explode. Through a plain projection each would parse the payload again.
-    record = f"transform(array({parsed}), it -> IF({intact}, {found}, NULL))"
+    record = f"explode(transform(array({parsed}), it -> IF({intact}, {found}, NULL))) AS record"
     named = [f"{expression} AS {name}" for name, expression in columns.items()]
-    exploded = rows.selectExpr("*", f"explode(flatten(transform(array({seal}), seal -> {record}))) AS record")
-    return exploded.selectExpr(*named, *keep)
+    return rows.selectExpr("*", record).selectExpr(*named, *keep)
 
 
 def text(*fields: str) -> str:
@@ -132,9 +136,9 @@ def _with_written_numbers(record: str, fields: Sequence[str], text_fields: Seque
     put in quotes and seals, which are then taken off."""
     if not text_fields:
         return record
-    texts = f"concat_ws('\\n', {listed(f'{record}.{field}' for field in text_fields)})"
-    quoted = f"""regexp_replace(payload, {literal(_UP_TO_A_NUMBER)}, '$1"<' || seal || '>$2<' || seal || '>"')"""
-    sealed_number = """'"?<' || seal || '>([^<]*)<' || seal || '>"?'"""
+    texts = f"concat_ws('\\n', '', {listed(f'{record}.{field}' for field in text_fields)}, '')"
+    quoted = f"""regexp_replace(payload, {literal(_UP_TO_A_NUMBER)}, '$1"<{_SEAL}>$2<{_SEAL}>"')"""
+    sealed_number = literal(f'"?<{_SEAL}>([^<]*)<{_SEAL}>"?')
     restored = struct({name: f"regexp_replace(again.{name}, {sealed_number}, '$1')" for name in fields})
     exact = f"transform(array(from_json({quoted}, '{_schema(fields)}')), again -> {restored})[0]"
     return f"IF({texts} RLIKE {literal(_RESPELLED)}, {exact}, {record})"
