@@ -3,8 +3,8 @@
 A line is what lies between line feeds. It is normalised by lower-casing it, making every digit 0 and keeping only
 its words. Lines that are then equal are one line. Two different lines are linked if
 
-- their 512-bit SimHashes agree in one of 16 blocks, which by the pigeonhole principle all do that differ in at most 15
-  bits, and most do that differ in up to 45,
+- their 512-bit SimHashes agree in one of 48 blocks. Each 64 bits are cut into quarters, and any two of those make a
+  block. By the pigeonhole principle, SimHashes that differ in at most 23 bits always agree in one; most do up to 55,
 - the SimHashes differ in at most a quarter of their bits, and
 - their edit similarity reaches the threshold.
 
@@ -13,6 +13,7 @@ Of each connected group, the occurrence with the smallest doc_id and line number
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.arrays import from_binary, matrix_to_binary, mix, offsets_of, row_sums, run_starts, sliced, spread
-from ledgerloom.llm.documents import DOCUMENT_KEY, SOUND_TEXT, keyed, run_steps
+from ledgerloom.llm.documents import DOCUMENT_KEY, SOUND_TEXT, join_few, keyed, run_steps
 from ledgerloom.llm.edits import are_similar
 from ledgerloom.llm.postings import Postings, shared_postings
 from ledgerloom.llm.tiles import Links, all_members, link_pair_by_pair, link_within_groups
@@ -33,9 +34,10 @@ from ledgerloom.operators.joins import join_dimension
 from ledgerloom.session import checkpoint
 
 BITS = 512
-BLOCKS = 16
+BLOCKS = 48
 MAX_DIFFERENT_BITS = BITS // 4
 
+_BLOCK_MASKS = [np.uint64(0xFFFF << 16 * one | 0xFFFF << 16 * other) for one, other in combinations(range(4), 2)]
 _FOLD = folding(NOT_ALPHANUMERIC, fold_digits=True)
 _HAS_WORD = r"r'[0-9A-Za-z[^\x00-\x7F]]'"
 
@@ -95,7 +97,7 @@ def fingerprint(lines: pa.Array) -> Fingerprints:
 def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For pairs of SimHashes, whether they agree in a whole block and differ in few enough bits."""
     different = left ^ right
-    share_block = (different.view(np.uint32) == 0).any(axis=1)
+    share_block = ((different.view(np.uint16) == 0).reshape(-1, BITS // 64, 4).sum(axis=2) >= 2).any(axis=1)
     return share_block & (np.bitwise_count(different).sum(axis=1) <= MAX_DIFFERENT_BITS)
 
 
@@ -105,13 +107,13 @@ def _kept_lines(docs: DataFrame, min_similarity: float, lines_per_block: int) ->
     lines = _distinct_lines(texts)
 
     # Fingerprints alone narrow the corpus down to small groups, and only those lines' texts are fetched.
-    shared = shared_postings(lines.select("node", "simhash"), _post_blocks, BLOCKS * lines.count())
-    in_buckets = project(shared, group_id="signature", node="owner").join(lines, "node")
+    shared = checkpoint(shared_postings(lines.select("node", "simhash"), _post_blocks, BLOCKS * lines.count()))
+    in_buckets = join_few(lines, project(shared, group_id="signature", node="owner"), "node")
     buckets = project(in_buckets, "group_id", "node", content="simhash", load=f"1 / {lines_per_block}")
-    suspects = checkpoint(all_members(link_within_groups(buckets, _close_fingerprints)).join(lines, "node"))
+    suspects = checkpoint(join_few(lines, all_members(link_within_groups(buckets, _close_fingerprints)), "node"))
 
     wanted = summarise(suspects, ["doc_key"], wanted="collect_list(struct(component, node, simhash, line))")
-    fetched = join_dimension(texts, wanted, ["doc_key"], "inner").selectExpr(
+    fetched = join_few(texts, wanted, "doc_key").selectExpr(
         """inline(flatten(transform(array(split(text, '\n')), lines -> transform(wanted, it -> struct(
                it.component AS group_id, it.node AS node, it.simhash AS simhash, lines[it.line] AS content)))))"""
     )
@@ -188,7 +190,8 @@ def _read_simhashes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _post_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
     for batch in batches:
-        blocks = _read_simhashes(batch["simhash"]).view(np.uint32).astype(np.uint64)
+        simhashes = _read_simhashes(batch["simhash"])
+        blocks = np.hstack([simhashes & mask for mask in _BLOCK_MASKS])
         yield mix(blocks, np.arange(BLOCKS)).ravel(), np.repeat(batch["node"].to_numpy(), BLOCKS)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.edits import edit_distance
-from ledgerloom.llm.lines import BITS, BLOCKS, are_close, dedup_lines, fingerprint, normalise
+from ledgerloom.llm.lines import BITS, are_close, dedup_lines, fingerprint, normalise
 from tests.llm.corpus import components, documents, edited, prose, words
 from tests.support import rows_of
 
@@ -69,13 +69,14 @@ def test_no_documents_give_no_rows(spark):
 
 def test_fingerprints_within_the_pigeonhole_radius_share_a_block():
     generator = np.random.default_rng(1)
-    flips = generator.permuted(np.tile(np.arange(BITS) < BLOCKS - 1, (500, 1)), axis=1)
+    flips = generator.permuted(np.tile(np.arange(BITS) < 23, (500, 1)), axis=1)
     assert are_close(np.packbits(flips, axis=1).view(np.uint64), np.zeros((500, BITS // 64), np.uint64)).all()
 
 
-@pytest.mark.parametrize(("size", "least_share"), [(40, 0.7), (100, 0.9)])
+@pytest.mark.parametrize(("size", "least_share"), [(20, 0.65), (40, 0.9), (100, 0.99)])
 def test_most_lines_with_one_word_changed_become_candidates(chance, size, least_share):
     lines = [words(chance, size + 1) for _ in range(400)]
-    left, right = (fingerprint(pa.array([" ".join(line[cut]) for line in lines])) for cut in (slice(-1), slice(1, None)))
+    left = fingerprint(pa.array([" ".join(line[:-1]) for line in lines]))
+    right = fingerprint(pa.array([" ".join(line[1:]) for line in lines]))
     assert are_close(left.simhashes, right.simhashes).mean() >= least_share
     assert not are_close(left.simhashes[1:], left.simhashes[:-1]).any()
