@@ -9,6 +9,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +19,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.llm.arrays import from_binary, sliced, to_binary
+from ledgerloom.llm.arrays import from_binary, offsets_of, sliced, to_binary
 from ledgerloom.session import configure
 
-MAX_REMEMBERED_STRETCHES = 600_000
-_MAX_REMEMBERED_BYTES = 64
-_SLICE_BYTES = 2 * 2**20
+# How much each Python worker remembers of the stretches that it has encoded.
+MAX_REMEMBERED_BYTES = 96 * 2**20
+
+_SLICE_BYTES = 4 * 2**20
+_TEXT_BYTES_PER_CALL = 2**13
 
 # The normalisers and the split pattern of word-level vocabularies that drop white space.
 _WORD_NORMALISERS = [
@@ -63,7 +66,7 @@ class Encoder:
         self.end_id = end_id
         self._may_cut = _safe_cuts(json.loads(definition))
         # A worker keeps a broadcast value between tasks, and with it the tokenizer and the stretches it has met.
-        self._worker_state = configure(spark).sparkContext.broadcast({"definition": definition, "known": {}})
+        self._worker_state = configure(spark).sparkContext.broadcast({"definition": definition})
 
     def encode_batches(
         self, batches: Iterator[pa.RecordBatch]
@@ -77,8 +80,7 @@ class Encoder:
         data, text_offsets = from_binary(texts)
         cuts = self._cuts(data, text_offsets)
         stretches = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_distinct(stretches.dictionary), pa.large_binary())
-        ids, stretch_offsets = from_binary(pc.take(encoded, stretches.indices), "<u4")
+        ids, stretch_offsets = from_binary(self._encode_distinct(stretches.dictionary).take(stretches.indices), "<u4")
         offsets = stretch_offsets[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -91,22 +93,27 @@ class Encoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, stretches: pa.Array) -> list[bytes]:
-        known: dict[bytes, bytes] = self._worker_state.value["known"]
-        if len(known) > MAX_REMEMBERED_STRETCHES:
-            known.clear()
-        texts = stretches.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(known.get, texts))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), 4096):
-            places = missing[start : start + 4096]
-            new_texts = [texts[place].decode() for place in places]
-            encodings = self._tokenizer().encode_batch_fast(new_texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(texts[place]) <= _MAX_REMEMBERED_BYTES:
-                    known[texts[place]] = encoded[place]
-        return encoded
+    def _encode_distinct(self, stretches: pa.Array) -> pa.Array:
+        state = self._worker_state.value
+        known, known_ids = state.get("known", (stretches[:0], stretches[:0]))
+        met = pc.index_in(known, stretches)
+        place = np.full(len(stretches), -1)
+        place[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid().to_numpy(zero_copy_only=False))
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(known) + np.arange(len(missing))
+
+        new = stretches.take(missing)
+        known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *self._tokenize(new)])
+        ids = known_ids.take(place)
+        is_full = known.nbytes + known_ids.nbytes > MAX_REMEMBERED_BYTES
+        state["known"] = (stretches, ids) if is_full else (known, known_ids)
+        return ids
+
+    def _tokenize(self, stretches: pa.Array) -> Iterator[pa.Array]:
+        for part in sliced([pa.record_batch({"text": stretches.cast(pa.string())})], "text", _TEXT_BYTES_PER_CALL):
+            texts = part["text"].to_numpy(zero_copy_only=False).tolist()
+            ids = [encoding.ids for encoding in self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
+            yield to_binary(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), int)))
 
     def _tokenizer(self) -> Tokenizer:
         state = self._worker_state.value
