@@ -60,7 +60,7 @@ class PermutationIndex:
         """
 
         def steps() -> DataFrame:
-            rows = project(vectors, vec_id="bigint(vec_id)", embedding="CAST(embedding AS array<double>)")
+            rows = project(vectors, "embedding", vec_id="bigint(vec_id)")
             has_direction = f"{IS_FINITE} AND exists(embedding, x -> x <> 0)"
             digest = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low)"
             rows = derive(rows, digest=f"IF({has_direction}, {digest}, NULL)")
@@ -94,8 +94,8 @@ class PermutationIndex:
         def search(tile: pa.Table) -> pa.Table:
             return self._search_tile(tile, width, described_by)
 
-        schema = "node long, copies long, embedding array<double>, description binary, pivot int"
-        postings = nodes.select("node", "copies", "embedding").mapInArrow(post, schema)
+        vectors = nodes.select("node", "copies", "embedding")
+        postings = vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, description binary, pivot int")
         lists = checkpoint(summarise(postings, ["pivot"], blocks=f"ceil(count(*) / {self.vectors_per_block})"))
         blocked = derive(join_dimension(postings, lists, ["pivot"]), block="pmod(xxhash64(node), blocks)")
         tiles = with_tiles(blocked, "block", "blocks").groupBy("pivot", "low_block", "high_block")
