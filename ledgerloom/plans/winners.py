@@ -18,7 +18,7 @@ from ledgerloom.models.graph import Model, Models
 from ledgerloom.operators.frames import project, summarise, union_all
 from ledgerloom.operators.joins import join_dimension, with_parent
 from ledgerloom.operators.versions import first_per_key
-from ledgerloom.session import checkpoint
+from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.spans import Span, plain
 from ledgerloom.sources.store import StoreVersion, Transaction
 
@@ -106,10 +106,11 @@ class Winners:
     def _merge_keeping_runners_up(self, transaction: Transaction, versions: DataFrame) -> None:
         key = [self.domain.id_field]
         contest = checkpoint(self._against_stored(transaction, versions).where("_standing <> 0"))
-        winners = transaction.upsert(self.table, self._best(contest.where("_standing > 0").drop("_standing")), key)
+        winners = self._best(contest.where("_standing > 0").drop("_standing"))
         placed = join_dimension(contest, project(winners, *key, _won_at="loaded_at"), key)
         outlasting = placed.where("_won_at IS NULL OR loaded_at > _won_at").select(versions.columns)
-        transaction.upsert(self.runners_up, outlasting, ["id"])
+        changes = [(self.table, winners, key), (self.runners_up, outlasting, ["id"])]
+        concurrently(transaction.spark, lambda change: transaction.upsert(*change), changes)
 
     def _expire(self, transaction: Transaction, models: Models) -> list[DataFrame]:
         """Delete the winners that retention has taken from the raw table, and hand back the remaining runners-up."""
