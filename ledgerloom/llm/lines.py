@@ -39,7 +39,18 @@ MAX_DIFFERENT_BITS = BITS // 4
 
 _BLOCK_MASKS = [np.uint64(0xFFFF << 16 * one | 0xFFFF << 16 * other) for one, other in combinations(range(4), 2)]
 _FOLD = folding(NOT_ALPHANUMERIC, fold_digits=True)
-_HAS_WORD = r"r'[0-9A-Za-z[^\x00-\x7F]]'"
+
+# What becomes of a `document` with its `kept_lines`. Each transform of a one-item array only names a value. As columns,
+# these would be inlined into a caller's filter, and the text split again for every line.
+_OUTCOME = r"""
+    transform(array(IF(document.text <> '', split(document.text, '\n'), array())), lines ->
+    transform(array(transform(lines, (line, number) -> number)), numbers ->
+    transform(array(filter(array_except(numbers, coalesce(kept_lines, array())),
+                           number -> lines[number] RLIKE r'[0-9A-Za-z[^\x00-\x7F]]')), removed ->
+        struct(IF(size(removed) = 0, document.text,
+                  array_join(transform(array_except(numbers, removed), number -> lines[number]), '\n')) AS text,
+               size(lines) AS n_lines,
+               removed AS removed_lines))[0])[0])[0]"""
 
 # Votes are counted in the eight bytes of a number at once. So many words of weight 3 fit a byte.
 _WORDS_PER_RUN = 85
@@ -67,16 +78,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, lines_per_block: i
     if not 0 < min_similarity <= 1:
         raise InvalidRequest("min_similarity must be above 0 and at most 1")
     kept = run_steps(docs.sparkSession, lambda: _kept_lines(docs, min_similarity, lines_per_block))
-    joined = join_dimension(keyed(docs), kept, ["doc_key"])
-    split = derive(joined, lines="IF(document.text <> '', split(document.text, '\n'), array())")
-    numbers = "transform(lines, (line, number) -> number)"
-    others = f"array_except({numbers}, coalesce(kept_lines, array()))"
-    decided = derive(split, removed_lines=f"filter({others}, number -> lines[number] RLIKE {_HAS_WORD})")
-    rest = f"array_join(transform(array_except({numbers}, removed_lines), number -> lines[number]), '\n')"
-    text = F.expr(f"IF(size(removed_lines) = 0, document.text, {rest})")
-    return decided.select(
-        F.col("document").withField("text", text).alias("document"), F.size("lines").alias("n_lines"), "removed_lines"
-    )
+    decided = derive(join_dimension(keyed(docs), kept, ["doc_key"]), outcome=_OUTCOME)
+    rewritten = F.col("document").withField("text", F.col("outcome.text"))
+    return decided.select(rewritten.alias("document"), "outcome.n_lines", "outcome.removed_lines")
 
 
 def normalise(lines: pa.Array | pa.ChunkedArray) -> list[str]:
