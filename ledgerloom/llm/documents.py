@@ -27,7 +27,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def keyed(docs: DataFrame, key: str = DOCUMENT_KEY) -> DataFrame:
     """Each row's `doc_key`, and the whole row as the struct `document`."""
-    return docs.select(F.expr(key).alias("doc_key"), F.struct("*").alias("document"))
+    # With the type that it has in a checkpoint, a join needs no cast, and so no second shuffle.
+    typed = F.expr(key).cast("struct<doc_id: bigint, text_hash: bigint>")
+    return docs.select(typed.alias("doc_key"), F.struct("*").alias("document"))
 
 
 def without_repeats(keyed_docs: DataFrame) -> DataFrame:
