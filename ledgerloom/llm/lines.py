@@ -3,12 +3,16 @@
 A line is what lies between line feeds. It is normalised by lower-casing it, making every digit 0 and keeping only
 its words. Lines that are then equal are one line. Two different lines are linked if
 
-- their 512-bit SimHashes agree in one of 48 blocks. Each 64 bits are cut into quarters, and any two of those make a
-  block. By the pigeonhole principle, SimHashes that differ in at most 23 bits always agree in one; most do up to 55,
+- their 512-bit SimHashes agree in one of 48 blocks. Each lane of 64 bits is cut into quarters, and any two of those
+  make a block. By the pigeonhole principle, SimHashes that differ in at most 23 bits always agree in one,
 - the SimHashes differ in at most a quarter of their bits, and
 - their edit similarity reaches the threshold.
 
 Of each connected group, the occurrence with the smallest doc_id and line number stays.
+
+One word of a short line sways far more than 23 bits. So each lane leaves a quarter of the words out of its vote, by
+their place in four lanes and by their hash in the other four. A replaced word then leaves one of the first four
+untouched, and an added or dropped word one of the others.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.llm.arrays import from_binary, matrix_to_binary, mix, offsets_of, row_sums, run_starts, sliced, spread
+from ledgerloom.llm.arrays import from_binary, matrix_to_binary, mix, offsets_of, row_sums, run_offsets, sliced, spread
 from ledgerloom.llm.documents import DOCUMENT_KEY, SOUND_TEXT, join_few, keyed, run_steps
 from ledgerloom.llm.edits import are_similar
 from ledgerloom.llm.postings import Postings, shared_postings
@@ -56,6 +60,9 @@ _OUTCOME = r"""
 _WORDS_PER_RUN = 85
 _LOW_BITS = np.uint64(0x0101010101010101)
 
+# A lane leaves words out only if the rest weigh this much. Unrelated lines would share anything less.
+_QUORUM = 8
+
 
 class Fingerprints(NamedTuple):
     """Which of some lines have words, and for those a 128-bit digest and the SimHash, as rows of 64-bit numbers."""
@@ -95,7 +102,7 @@ def fingerprint(lines: pa.Array) -> Fingerprints:
     line, place = spread(words.counts)
     placed = mix(words.hashes, place)
     digests = np.column_stack([row_sums(placed, words.counts), row_sums(mix(placed), words.counts)])
-    return Fingerprints(worded, digests, _simhashes(words, line))
+    return Fingerprints(worded, digests, _simhashes(words, line, place))
 
 
 def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -162,24 +169,33 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _simhashes(words: Words, line: np.ndarray) -> np.ndarray:
-    """Each distinct word of a line votes on every bit. Short words, which all lines share, weigh less."""
+def _simhashes(words: Words, line: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The distinct words of each line vote, lane by lane. Short words, which all lines share, weigh less."""
     weights = np.minimum((words.lengths + 2) // 3, 3).astype(np.uint64)
-    entries = np.sort(line.astype(np.uint64) << 32 | words.hashes >> 34 << 2 | weights)
-    entries = entries[run_starts(entries)]
-    features, weights = entries & 0xFFFFFFFF, entries & 3
-    counts = np.bincount((entries >> 32).astype(np.int64), minlength=len(words.counts))
-
+    quarter = (4 * place // words.counts[line]).astype(np.uint64)
+    entries = np.sort(line.astype(np.uint64) << 34 | words.hashes >> 34 << 4 | weights << 2 | quarter)
+    repeats = run_offsets(entries >> 2)
+    first, last = entries[repeats[:-1]], entries[repeats[1:] - 1]
+    features, weights = first >> 4 & 2**30 - 1, first >> 2 & 3
+    counts = np.bincount((first >> 34).astype(np.int64), minlength=len(words.counts))
+
+    by_place = [(first == last) & (first & 3 == part) for part in range(4)]
+    by_hash = [features & 3 == part for part in range(4)]
+    lanes = []
+    for salt, left_out in enumerate(by_place + by_hash):
+        has_quorum = row_sums(weights * ~left_out, counts) >= _QUORUM
+        lanes.append(_majority(mix(features, salt), weights * ~(left_out & np.repeat(has_quorum, counts)), counts))
+    return np.hstack(lanes)
+
+
+def _majority(bits: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each line, a column of one number with those of the 64 bits that more than half its words' weight has."""
     runs = -(-counts // _WORDS_PER_RUN)
     line_of_run, run = spread(runs)
     starts = offsets_of(counts)[line_of_run] + run * _WORDS_PER_RUN
-    packed_votes = np.empty((len(starts), BITS // 8), np.uint64)
-    for salt in range(BITS // 64):
-        bits = mix(features, salt)
-        for shift in range(8):
-            packed_votes[:, 8 * salt + shift] = np.add.reduceat((bits >> shift & _LOW_BITS) * weights, starts)
+    packed_votes = [np.add.reduceat((bits >> shift & _LOW_BITS) * weights, starts) for shift in range(8)]
 
-    run_votes, first_runs = packed_votes.view(np.uint8), offsets_of(runs)[:-1]
+    run_votes, first_runs = np.column_stack(packed_votes).view(np.uint8), offsets_of(runs)[:-1]
     votes = run_votes[first_runs].astype(np.uint32)
     for run in range(1, runs.max(initial=0)):
         longer = np.flatnonzero(runs > run)

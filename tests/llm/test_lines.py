@@ -80,3 +80,21 @@ def test_most_lines_with_one_word_changed_become_candidates(chance, size, least_
     right = fingerprint(pa.array([" ".join(line[1:]) for line in lines]))
     assert are_close(left.simhashes, right.simhashes).mean() >= least_share
     assert not are_close(left.simhashes[1:], left.simhashes[:-1]).any()
+
+
+@pytest.mark.parametrize("size", [10, 20, 60])
+@pytest.mark.parametrize(("dropped", "added"), [(1, 1), (0, 1), (1, 0)])
+def test_one_edit_at_any_place_leaves_a_lane_untouched(chance, size, dropped, added):
+    lines = [words(chance, size) for _ in range(400)]
+    places = [number % size for number in range(len(lines))]
+    copies = [line[:at] + words(chance, added) + line[at + dropped :] for line, at in zip(lines, places, strict=True)]
+    left, right = (fingerprint(pa.array(map(" ".join, side))).simhashes for side in (lines, copies))
+    assert (left == right).any(axis=1).mean() >= 0.99
+    assert are_close(left, right).mean() >= 0.99
+
+
+def test_short_lines_that_share_a_word_are_not_made_candidates(chance):
+    lines = pa.array(f"chapter {word}" for word in sorted(set(words(chance, 300))) if len(word) > 6)
+    lanes = fingerprint(lines).simhashes
+    assert len(lanes) > 20
+    assert not (lanes[1:] == lanes[:-1]).any()
