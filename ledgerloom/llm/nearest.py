@@ -133,9 +133,12 @@ class VoronoiSearch:
             sized = join_dimension(rows, blocks, ["group_id"], "inner")
             return project(sized, "vec_id", "embedding", "group_id", is_query=str(own == "query"), **places)
 
+        score = pa.int64() if kind == "bigint" else pa.float64()
+        found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
+
         def solve(tile: pa.Table) -> pa.Table:
             sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
-            return pa.Table.from_batches(_best_in_tile(*sides, self.k, exclude_own_id))
+            return pa.Table.from_batches(_best_in_tile(*sides, self.k, exclude_own_id), found)
 
         tiles = tiled(queries, "query", "data").unionByName(tiled(copies, "data", "query"))
         return tiles.groupBy("group_id", "query_block", "data_block").applyInArrow(solve, schema)
@@ -188,7 +191,9 @@ def _least_useful_distances(data: DataFrame, between: np.ndarray, radii: np.ndar
 
 
 def _best_in_tile(queries: pa.Table, data: pa.Table, k: int, exclude_own_id: bool) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` best of data that is sorted by id."""
+    """Each query's `k` best of data that is sorted by id. Blocks are dealt by hash, so either side can be empty."""
+    if not len(queries) or not len(data):
+        return
     width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (queries, data))
     asked, stored = as_matrix(queries["embedding"], width), as_matrix(data["embedding"], width)
     query_ids, vec_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()

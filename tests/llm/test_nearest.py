@@ -59,3 +59,9 @@ def test_a_query_without_candidates_gives_no_rows(spark):
     alone = documents(spark, [(0, [1])], INTEGERS)
     assert VoronoiSearch(k=1).top_k(alone, alone).count() == 0
     assert VoronoiSearch(k=1).top_k(alone, alone.limit(0)).count() == 0
+
+
+def test_blocks_that_the_hash_leaves_empty_are_passed_over(spark):
+    data = documents(spark, [(number, [1, 1]) for number in range(12)], INTEGERS)
+    found = VoronoiSearch(k=1, queries_per_block=1, vectors_per_block=1).top_k(data, data)
+    assert rows_of(found) == [(number, 1, int(number == 0), 2) for number in range(12)]
