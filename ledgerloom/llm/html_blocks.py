@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Kinds of HTML elements.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
     thead tr ul""".split()
@@ -40,7 +40,10 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`names` are the words of the class, id and role. Text in a `silent` element isn't shown as prose."""
+    """`names` are the words of the class, id and role, and `inline_names` those of the nearest named inline element.
+
+    Text in a `silent` element isn't shown as prose.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -49,13 +52,17 @@ class Element:
     silent: bool = False
     in_link: bool = False
     container: "Element | None" = None
+    inline_names: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
 class Block:
+    """`inline_names` are those that cover all of the text."""
+
     text: str
     link_share: float
     element: Element
+    inline_names: frozenset[str]
 
 
 @dataclass
@@ -66,14 +73,19 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     link_characters: int = 0
+    inline_names: frozenset[str] | None = None
     is_at_line_start: bool = False
 
     def add_text(self, text: str) -> None:
-        if not self.open[-1].silent:
-            self.pieces.append(text := unescape(text))
-            self.is_at_line_start &= not text.strip()
-            if self.open[-1].in_link:
-                self.link_characters += len(text.strip())
+        element = self.open[-1]
+        if element.silent:
+            return
+        self.pieces.append(text := unescape(text))
+        if visible := len(text.strip()):
+            self.is_at_line_start = False
+            self.link_characters += visible * element.in_link
+            is_first = self.inline_names is None
+            self.inline_names = element.inline_names if is_first else self.inline_names & element.inline_names
 
     def break_line(self) -> None:
         if self.is_at_line_start:
@@ -84,14 +96,15 @@ class _Page:
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.blocks.append(Block(text, min(self.link_characters / len(text), 1), self.open[-1].container))
-            self.pieces, self.link_characters = [], 0
+                link_share = min(self.link_characters / len(text), 1)
+                self.blocks.append(Block(text, link_share, self.open[-1].container, self.inline_names))
+            self.pieces, self.link_characters, self.inline_names = [], 0, None
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            while (around := self.open[-1].container.tag) == "p" or around in _IMPLIED_ENDS.get(tag, ()):
-                self.end(around)
+            while (holder := self.open[-1].container.tag) == "p" or holder in _IMPLIED_ENDS.get(tag, ()):
+                self.end(holder)
         elif tag == "br":
             self.break_line()
         elif tag == "a":
@@ -103,15 +116,19 @@ class _Page:
         in_link = parent.in_link or tag == "a"
         element = Element(tag, parent.container, names, parent.container.depth + 1, silent, in_link)
         element.container = element if tag in _BLOCKS else parent.container
+        element.inline_names = parent.inline_names
         if tag in _BLOCKS:
             self.containers.append(element)
+        elif names or "-" in tag:
+            # A custom element, such as cookie-banner, is named by its tag.
+            element.inline_names = names.union(tag.split("-"))
         self.open.append(element)
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-        if tag in _HEADINGS and self.open[-1].container.tag in _HEADINGS:
+        if tag in HEADINGS and self.open[-1].container.tag in HEADINGS:
             tag = self.open[-1].container.tag
         if not self.open_tags[tag]:
             return
@@ -148,6 +165,35 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return page.blocks, page.containers
 
 
+def prose_within(blocks: list[Block], elements: list[Element]) -> Counter:
+    """For each element, the characters outside links that it holds at any depth."""
+    amounts: Counter = Counter()
+    for block in blocks:
+        amounts[block.element] += len(block.text) * (1 - block.link_share)
+    for element in reversed(elements):
+        amounts[element.parent] += amounts[element]
+    return amounts
+
+
+def within(parts: list[Element], elements: list[Element]) -> set[Element]:
+    """The parts and all elements inside them."""
+    inside = set(parts)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def around(parts: list[Element]) -> set[Element]:
+    """The parts and all elements that hold one."""
+    outside: set[Element] = set()
+    for element in parts:
+        while element is not None and element not in outside:
+            outside.add(element)
+            element = element.parent
+    return outside
+
+
 def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
     """The words that name an element, and whether it is hidden."""
     if not text:

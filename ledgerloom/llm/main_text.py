@@ -18,21 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.html_blocks import Block, Element, parse_blocks
+from ledgerloom.llm.html_blocks import Block, Element, around, parse_blocks, prose_within, within
 from ledgerloom.llm.min_cut import source_side
+from ledgerloom.llm.page_furniture import find_furniture, is_marked_as_content
 from ledgerloom.llm.positive_unlabelled import sigmoid
 from ledgerloom.session import configure
 
-# The tags, and the words in classes, ids and roles, by which pages mark their furniture and their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_CONTENT_TAGS = frozenset("article main".split())
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NOTICE = re.compile(r"©|all rights reserved|\bcookies?\b|privacy policy|terms of (use|service)|subscribe|sign (in|up)")
 
 # Log-odds are rounded to whole numbers of this size, so that flows are exact.
@@ -135,25 +126,21 @@ def _examples(html: str | None, text: str | None) -> list[list[float]]:
 
 
 def _describe(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
-    furniture = _furniture(blocks, elements)
-    prose = [block for block in blocks if block.element not in furniture]
-    amounts = _prose_within(prose, elements)
-    marked = [
-        element
-        for element in elements
-        if (element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES) and element.tag not in ("html", "body")
-    ]
+    furniture = find_furniture(blocks, elements)
+    prose = [block for block, is_furniture in zip(blocks, furniture, strict=True) if not is_furniture]
+    amounts = prose_within(prose, elements)
+    marked = list(filter(is_marked_as_content, elements))
     tagged = [element for element in marked if element.tag == "article"]
     # Teasers are marked as articles too, so a marked part counts only if it has a title or much of the prose.
-    titled = _around([block.element for block in prose if block.element.tag == "h1"])
+    titled = around([block.element for block in prose if block.element.tag == "h1"])
     articles = next(filter(None, (_substantial(kind, amounts, titled, elements[0]) for kind in (tagged, marked))), [])
-    in_article = _within(articles, elements)
+    in_article = within(articles, elements)
     candidates = [block for block in prose if block.element in in_article] if articles else prose
-    densest = _within(_densest_parts(candidates), elements)
-    for block in blocks:
+    densest = within(_densest_parts(candidates), elements)
+    for block, is_furniture in zip(blocks, furniture, strict=True):
         yield BlockFeatures(
             constant=1,
-            in_furniture=block.element in furniture,
+            in_furniture=is_furniture,
             in_article=block.element in in_article,
             outside_article=bool(articles) and block.element not in in_article and block.element.tag != "h1",
             in_densest_part=block.element in densest,
@@ -165,24 +152,6 @@ def _describe(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFea
         )
 
 
-def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements in menus, adverts and the like. One that wraps the article isn't furniture, whatever its name."""
-    amounts = _prose_within(blocks, elements)
-    titled = _around([element for element in elements if element.tag == "h1"])
-    cores = [element for element in elements if element.tag == "main" or element.tag == "article" and element in titled]
-    wrappers = _around(cores) | {element for element in titled if 2 * amounts[element] > amounts[elements[0]]}
-    in_core = _within(cores, elements)
-    marked = [
-        element
-        for element in elements
-        if (element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES)
-        and element.tag not in ("html", "body")
-        and element not in wrappers
-    ]
-    # An article's own header is furniture except for the title.
-    return {element for element in _within(marked, elements) if element.tag != "h1" or element not in in_core}
-
-
 def _substantial(parts: list[Element], amounts: Mapping, titled: set[Element], root: Element) -> list[Element]:
     total = sum(amounts[part] for part in parts)
     return [part for part in parts if amounts[part] and (part in titled or 4 * total >= amounts[root])]
@@ -201,32 +170,6 @@ def _densest_parts(blocks: list[Block]) -> list[Element]:
     return [part for part in amounts if (part.parent, part.tag, part.names) == (best.parent, best.tag, best.names)]
 
 
-def _prose_within(blocks: list[Block], elements: list[Element]) -> Counter:
-    amounts: Counter = Counter()
-    for block in blocks:
-        amounts[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        amounts[element.parent] += amounts[element]
-    return amounts
-
-
-def _within(parts: list[Element], elements: list[Element]) -> set[Element]:
-    inside = set(parts)
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _around(parts: list[Element]) -> set[Element]:
-    outside: set[Element] = set()
-    for element in parts:
-        while element is not None and element not in outside:
-            outside.add(element)
-            element = element.parent
-    return outside
-
-
 def _neighbours(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Blocks that follow each other, and siblings of one kind with something between them, with their closeness."""
     last_of_kind: dict[tuple, int] = {}

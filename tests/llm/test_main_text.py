@@ -37,6 +37,20 @@ LAYOUTS = {
         <article>{STORY}</article><div class="sidebar"><p>{REMARK}</p></div></div></form>""",
     "scripts and comments": f"""<title>Flood | Site</title><style>p > a {{}}</style><SCRIPT>x = "<p>no</p>"</SCRIPT>
         <!-- <p>old</p> --><noscript>Turn scripts on.</noscript><svg><text>Logo</text></svg>{STORY}<!-- open""",
+    "title in a named header": f"""<div class="site-header"><h1>Daily Site</h1></div><div class="post">
+        <div class="post-header"><h1>Flood</h1></div><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div>""",
+    "lesser title in a header": f"""<header><h1>Daily Site</h1></header><article><header><h2>Flood</h2></header>
+        <p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><footer>Filed under weather</footer></article>""",
+    "article named like furniture": f"""<nav>{LINKS}</nav><div class="sidebar-layout"><article class="comments-open">
+        {STORY.replace("h1", "h2")}</article><aside><p>More inside.</p></aside></div>""",
+    "headings name the furniture": f"""<main><div>{STORY}</div><div><h3>Related articles</h3><p>{SECOND}</p></div>
+        <section><h2>2 Comments</h2><div><p>{REMARK}</p></div><div><p>{REMARK}</p></div></section></main>""",
+    "comments without a wrapper": f"""<article>{STORY}<h3>Reader comments (2)</h3><p>{REMARK}<p>{REMARK}</article>""",
+    "inline furniture": f"""<article><h1>Flood</h1><p>{FIRST}</p><span class="advert">{REMARK}</span><p>Short.</p>
+        <div>Advertisement</div><p>{SECOND}</p><cookie-banner><p>{REMARK}</p></cookie-banner></article>""",
+    "titles of furniture": f"""<main><article>{STORY}<aside><h1>Most read</h1></aside></article>
+        <section id="comments"><article><h1>Too late</h1><p>{REMARK}</p></article></section></main>""",
+    "comment as an article": f"""<div>{STORY}</div><div class="comments"><article><p>{REMARK}</p></article></div>""",
 }
 
 
@@ -49,6 +63,13 @@ def test_only_the_article_is_kept(layout):
     assert content_of(LAYOUTS[layout]) == EXPECTED
 
 
+def test_sections_that_only_sound_like_furniture_stay():
+    html = f"""<article>{STORY}<h2 id="side-effects">Side effects</h2><p>{FIRST}</p>
+        <section id="related-work"><h2>Related work</h2>
+        <p>We <span class="share">share</span> the view.</p></section>"""
+    assert content_of(html) == [*EXPECTED, "Side effects", FIRST, "Related work", "We share the view."]
+
+
 def test_markup_references_and_white_space_are_resolved():
     html = """<article><p title="a > b">Fish &amp; <b>ch</b>ips,\n\t&#163;3 &lt;b&gt; 1 < 2<br>today.<p><i>Next
         <ul><li>one<li>two</ul></article>"""
