@@ -24,7 +24,7 @@ from ledgerloom.llm.arrays import offsets_of, run_offsets, sliced, spread
 from ledgerloom.llm.documents import DOCUMENT_KEY, join_few, keyed, run_steps, without_repeats
 from ledgerloom.llm.partenum import PartEnum
 from ledgerloom.llm.postings import Postings, shared_postings
-from ledgerloom.llm.tiles import Links, all_members, link_within_groups
+from ledgerloom.llm.tiles import Links, all_members, count_within_groups, link_within_groups
 from ledgerloom.llm.words import WHITE_SPACE, distinct_per_row, find_words, folding
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import derive, project, summarise
@@ -61,6 +61,27 @@ class JaccardJoin:
         """
         return project(self._decide(docs), doc_id="doc_key.doc_id", n_shingles="n_shingles", component_id="least_id")
 
+    def groups_with_links(self, docs: DataFrame) -> DataFrame:
+        """As `groups`, with `n_links`: how many other rows, copies and repeats included, each links with directly.
+
+        Counting compares all different texts of a crowd of near copies with each other, which `groups` need not.
+        """
+
+        def steps() -> DataFrame:
+            texts = self._distinct_texts(docs)
+            counted = summarise(project(docs, digest=_digest(_CONTENT)), ["digest"], copies="count(*)")
+            copies = checkpoint(texts.join(counted, "digest").select("node", "copies"))
+            linked = count_within_groups(self._candidates(texts).join(copies, "node"), self._similar_pairs)
+            return project(
+                _per_document(docs, texts, copies.join(linked, "node", "left"), "links", "copies"),
+                doc_id="doc_key.doc_id",
+                n_shingles="n_shingles",
+                component_id="least_id",
+                n_links="IF(n_shingles = 0, 0, coalesce(links, 0) + copies - 1)",
+            )
+
+        return run_steps(docs.sparkSession, steps)
+
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest doc_id of each group, with all its columns. Of repeated rows one stays."""
         kept = self._decide(docs).where("is_kept").select("doc_key").distinct()
@@ -80,13 +101,16 @@ class JaccardJoin:
     def _decide(self, docs: DataFrame) -> DataFrame:
         def steps() -> DataFrame:
             texts = self._distinct_texts(docs)
-            candidates = join_few(texts, all_members(self._candidate_groups(texts)), "node")
-            load = f"greatest(1, octet_length(content) / 8192) / {self.docs_per_block}"
-            members = project(candidates, "node", "content", group_id="component", load=load)
-            return _per_document(docs, texts, all_members(link_within_groups(members, self._similar_pairs)))
+            components = link_within_groups(self._candidates(texts), self._similar_pairs)
+            return _per_document(docs, texts, all_members(components))
 
         return run_steps(docs.sparkSession, steps)
 
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        candidates = join_few(texts, all_members(self._candidate_groups(texts)), "node")
+        load = f"greatest(1, octet_length(content) / 8192) / {self.docs_per_block}"
+        return project(candidates, "node", "content", group_id="component", load=load)
+
     def _distinct_texts(self, docs: DataFrame) -> DataFrame:
         scheme = PartEnum(self._ratio)
 
@@ -138,8 +162,8 @@ class JaccardJoin:
         return tuple(np.concatenate(links).T)
 
 
-def _per_document(docs: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFrame:
-    """Hand each text's group back to the rows that have the text."""
+def _per_document(docs: DataFrame, texts: DataFrame, linked: DataFrame, *carried: str) -> DataFrame:
+    """Hand each text's group, and the `carried` columns of `linked`, back to the rows that have the text."""
     texts = texts.select("node", "digest", "n_shingles", "least_id").join(linked, "node", "left")
     texts = derive(texts, component="coalesce(component, node)")
     leaders = summarise(texts, ["component"], leader="min(struct(least_id IS NULL AS no_id, least_id, digest))")
@@ -148,6 +172,7 @@ def _per_document(docs: DataFrame, texts: DataFrame, linked: DataFrame) -> DataF
         join_dimension(rows, join_dimension(texts, leaders, ["component"]), ["digest"]),
         "doc_key",
         "n_shingles",
+        *carried,
         least_id="IF(n_shingles = 0, doc_key.doc_id, leader.least_id)",
         is_kept="n_shingles = 0 OR (digest = leader.digest AND doc_key.doc_id <=> leader.least_id)",
     )

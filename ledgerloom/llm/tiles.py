@@ -58,6 +58,34 @@ def link_within_groups(members: DataFrame, find_links: LinkFinder) -> DataFrame:
     return _connect(derive(tiled, tile="xxhash64(group_id, low_block, high_block)"), find_links, known=components)
 
 
+def count_within_groups(members: DataFrame, find_all_links: LinkFinder) -> DataFrame:
+    """Each linked `node` with its `component` and `links`, the summed `copies` of the members that it links with.
+
+    `members` is as for `link_within_groups`, but a node is in one group only. Every two blocks of a group meet, so the
+    time grows with the square of its size. A tile hands on one row for each member, never the pairs.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            names = "node", "copies", "tile", "block", "low_block", "high_block"
+            nodes, copies, tile, block, low, high = (rows[name].to_numpy() for name in names)
+            left, right = find_all_links(rows, run_offsets(tile))
+            belongs_here = (block[left] != block[right]) | (low == high)[left]
+            left, right = left[belongs_here], right[belongs_here]
+            links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+            leader = nodes[least_connected(len(rows), left, right)]
+            yield pa.record_batch({"node": nodes, "links": links.astype(np.int64), "leader": leader}).filter(links > 0)
+
+    members = checkpoint(derive(members, load="least(double(load), 1)"))
+    sizes = checkpoint(summarise(members, ["group_id"], blocks="ceil(sum(load))"))
+    blocked = derive(join_dimension(members, sizes, ["group_id"]), block="pmod(xxhash64(node), blocks)")
+    tiled = derive(with_tiles(blocked, "block", "blocks"), tile="xxhash64(group_id, low_block, high_block)")
+    tiles = tiled.repartition("tile").sortWithinPartitions("tile")
+    found = checkpoint(tiles.mapInArrow(count, "node long, links long, leader long"))
+    components = connected_components(found.select("node", "leader").distinct(), "node", "leader")
+    return with_component(summarise(found, ["node"], links="sum(links)"), components)
+
+
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`, which for a node without links is itself."""
     return derive(join_dimension(rows, components, ["node"]), component="coalesce(component, node)")

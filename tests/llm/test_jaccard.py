@@ -102,3 +102,23 @@ def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().groups(documents(spark, [])).count() == 0
     with pytest.raises(InvalidRequest):
         JaccardJoin(threshold=0)
+
+
+def test_link_counts_are_those_of_comparing_every_pair(spark, chance):
+    crowd, other = prose(chance, 90), prose(chance, 300)
+    texts = [edited(chance, text, chance.randint(0, 3)) for text in [crowd] * 50 + [other] * 4]
+    texts += [prose(chance, 40), "a b", "a  b", "a b", " ", " ", "", None]
+    split = [(text or "").split() for text in texts]
+    sets = [{tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, bool(parts)))} for parts in split]
+
+    def are_linked(one: int, other: int) -> bool:
+        return one != other and 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other]) > 0
+
+    expected = [
+        (place, len(sets[place]), least, sum(are_linked(place, other) for other in range(len(texts))))
+        for place, least in enumerate(components(len(texts), are_linked))
+    ]
+    join = JaccardJoin(docs_per_block=8)
+    assert rows_of(join.groups_with_links(documents(spark, enumerate(texts)))) == expected
+    assert len({links for *_, links in expected}) > 5
+    assert join.groups_with_links(documents(spark, [])).count() == 0
