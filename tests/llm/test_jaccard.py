@@ -108,8 +108,7 @@ def test_link_counts_are_those_of_comparing_every_pair(spark, chance):
     crowd, other = prose(chance, 90), prose(chance, 300)
     texts = [edited(chance, text, chance.randint(0, 3)) for text in [crowd] * 50 + [other] * 4]
     texts += [prose(chance, 40), "a b", "a  b", "a b", " ", " ", "", None]
-    split = [(text or "").split() for text in texts]
-    sets = [{tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, bool(parts)))} for parts in split]
+    sets = [shingles_of(text or "") for text in texts]
 
     def are_linked(one: int, other: int) -> bool:
         return one != other and 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other]) > 0
