@@ -1,6 +1,9 @@
 """Deciding whether two strings are within a Levenshtein distance of each other."""
 
+import numpy as np
+
 _ANCHOR_LENGTH = 12
+_TRIGRAM_BINS = 8191
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
@@ -9,7 +12,9 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _without_common_ends(left, right)
-    return _aligns_quickly(left, right, allowed) or edit_distance(left, right) <= allowed
+    if _aligns_quickly(left, right, allowed):
+        return True
+    return not _are_plainly_apart(left, right, allowed) and edit_distance(left, right) <= allowed
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -51,6 +56,24 @@ def _aligns_quickly(left: str, right: str, allowed: int) -> bool:
     return cost <= allowed
 
 
+def _are_plainly_apart(left: str, right: str, allowed: int) -> bool:
+    """Whether a lower bound on the distance, far cheaper than the distance itself, exceeds the allowance."""
+    # Cutting equally many characters off both strings never raises their distance.
+    cut = min(len(left), len(right)) - 3 * allowed // 2 - _ANCHOR_LENGTH
+    if cut <= 0:
+        return False
+    # One edit spoils at most three trigrams.
+    surplus = _trigram_counts(left) - _trigram_counts(right)
+    if np.abs(surplus).sum() + abs(len(left) - len(right)) > 6 * allowed:
+        return True
+    return edit_distance(left[:-cut], right[:-cut]) > allowed or edit_distance(left[cut:], right[cut:]) > allowed
+
+
+def _trigram_counts(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.bincount((codes[:-2] * 961 + codes[1:-1] * 31 + codes[2:]) % _TRIGRAM_BINS, minlength=_TRIGRAM_BINS)
+
+
 def _without_common_ends(left: str, right: str) -> tuple[str, str]:
     start = _common_start(left, right)
     end = _common_start(left[start:][::-1], right[start:][::-1])

@@ -1,12 +1,13 @@
-"""Fuzzy line deduplication by SimHash (Charikar 2002; Manku et al. 2007).
+"""Fuzzy line deduplication by SimHash (Charikar 2002; Manku et al. 2007) and sketches of character n-grams.
 
 A line is what lies between line feeds. It is normalised by lower-casing it, making every digit 0 and keeping only
-its words. Lines that are then equal are one line. Two different lines are linked if
+its words. Lines that are then equal are one line. Two different lines are linked if their edit similarity reaches the
+threshold. It is worked out for two kinds of candidates:
 
-- their 512-bit SimHashes agree in one of 48 blocks. Each lane of 64 bits is cut into quarters, and any two of those
-  make a block. By the pigeonhole principle, SimHashes that differ in at most 23 bits always agree in one,
-- the SimHashes differ in at most a quarter of their bits, and
-- their edit similarity reaches the threshold.
+- lines whose sketches share a block and are close. Blocks and radius follow the threshold, see `line_sketches`;
+- lines whose 512-bit SimHashes of words agree in one of 48 blocks and differ in at most a quarter of their bits. Each
+  lane of 64 bits is cut into quarters, and any two of those make a block. By the pigeonhole principle, SimHashes that
+  differ in at most 23 bits always agree in one.
 
 Of each connected group, the occurrence with the smallest doc_id and line number stays.
 
@@ -15,7 +16,7 @@ their place in four lanes and by their hash in the other four. A replaced word t
 untouched, and an added or dropped word one of the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -30,11 +31,12 @@ from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.arrays import from_binary, matrix_to_binary, mix, offsets_of, row_sums, run_offsets, sliced, spread
 from ledgerloom.llm.documents import DOCUMENT_KEY, SOUND_TEXT, join_few, keyed, run_steps
 from ledgerloom.llm.edits import are_similar
+from ledgerloom.llm.line_sketches import LineSketcher
 from ledgerloom.llm.postings import Postings, shared_postings
 from ledgerloom.llm.tiles import Links, all_members, link_pair_by_pair, link_within_groups
 from ledgerloom.llm.words import NOT_ALPHANUMERIC, Words, find_words, folding
-from ledgerloom.operators.frames import derive, project, summarise
-from ledgerloom.operators.joins import join_dimension
+from ledgerloom.operators.frames import derive, project, summarise, union_all
+from ledgerloom.operators.joins import join_dimension, with_parent
 from ledgerloom.session import checkpoint
 
 BITS = 512
@@ -63,6 +65,9 @@ _LOW_BITS = np.uint64(0x0101010101010101)
 # A lane leaves words out only if the rest weigh this much. Unrelated lines would share anything less.
 _QUORUM = 8
 
+# All blocks at once would outweigh the corpus several times, so they cross the shuffle in passes.
+_BLOCKS_PER_PASS = 48
+
 
 class Fingerprints(NamedTuple):
     """Which of some lines have words, and for those a 128-bit digest and the SimHash, as rows of 64-bit numbers."""
@@ -115,21 +120,22 @@ def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _kept_lines(docs: DataFrame, min_similarity: float, lines_per_block: int) -> DataFrame:
     """For each `doc_key`, the numbers of its lines that are the first of their group."""
     texts = project(docs, doc_key=DOCUMENT_KEY, text=SOUND_TEXT)
-    lines = _distinct_lines(texts)
+    sketcher = LineSketcher(min_similarity)
+    lines = _distinct_lines(texts, sketcher)
 
     # Fingerprints alone narrow the corpus down to small groups, and only those lines' texts are fetched.
-    shared = checkpoint(shared_postings(lines.select("node", "simhash"), _post_blocks, BLOCKS * lines.count()))
-    in_buckets = join_few(lines, project(shared, group_id="signature", node="owner"), "node")
-    buckets = project(in_buckets, "group_id", "node", content="simhash", load=f"1 / {lines_per_block}")
-    suspects = checkpoint(join_few(lines, all_members(link_within_groups(buckets, _close_fingerprints)), "node"))
+    in_buckets = join_few(lines, _distinct_buckets(lines, sketcher), "node")
+    find_close = partial(_close_fingerprints, sketcher=sketcher)
+    buckets = project(in_buckets, "group_id", "node", content="prints", load=f"1 / {lines_per_block}")
+    suspects = checkpoint(join_few(lines, all_members(link_within_groups(buckets, find_close)), "node"))
 
-    wanted = summarise(suspects, ["doc_key"], wanted="collect_list(struct(component, node, simhash, line))")
+    wanted = summarise(suspects, ["doc_key"], wanted="collect_list(struct(component, node, prints, line))")
     fetched = join_few(texts, wanted, "doc_key").selectExpr(
         """inline(flatten(transform(array(split(text, '\n')), lines -> transform(wanted, it -> struct(
-               it.component AS group_id, it.node AS node, it.simhash AS simhash, lines[it.line] AS content)))))"""
+               it.component AS group_id, it.node AS node, it.prints AS prints, lines[it.line] AS content)))))"""
     )
     members = derive(fetched.distinct(), load=f"greatest(1, octet_length(content) / 8192) / {lines_per_block}")
-    groups = all_members(link_within_groups(members, partial(_similar_lines, min_similarity=min_similarity)))
+    groups = all_members(link_within_groups(members, partial(_similar_lines, sketcher=sketcher)))
 
     grouped = groups.join(suspects.select("node", "doc_key", "line"), "node")
     winners = summarise(grouped, ["component"], first="min(struct(doc_key, line))").select("first.*")
@@ -137,34 +143,49 @@ def _kept_lines(docs: DataFrame, min_similarity: float, lines_per_block: int) ->
     return summarise(kept, ["doc_key"], kept_lines="collect_list(line)")
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """One `node` for each normalised line, with its `simhash` and the `doc_key` and `line` where it first occurs."""
-    schema = "doc_id long, text_hash long, line int, digest binary, simhash binary"
-    occurrences = texts.select("doc_key.*", "text").mapInArrow(_occurrences, schema)
-    firsts = summarise(occurrences, ["digest"], first="min(struct(doc_id, text_hash, line, simhash))")
+def _distinct_lines(texts: DataFrame, sketcher: LineSketcher) -> DataFrame:
+    """One `node` for each normalised line, with the `doc_key` and `line` where it first occurs.
+
+    `prints` holds its SimHash and then its sketch.
+    """
+    schema = "doc_id long, text_hash long, line int, digest binary, prints binary"
+    occurrences = texts.select("doc_key.*", "text").mapInArrow(partial(_occurrences, sketcher=sketcher), schema)
+    firsts = summarise(occurrences, ["digest"], first="min(struct(doc_id, text_hash, line, prints))")
     return checkpoint(
         project(
             firsts.select("first.*"),
             "line",
-            "simhash",
+            "prints",
             doc_key="struct(doc_id, text_hash)",
             node="monotonically_increasing_id()",
         )
     )
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_buckets(lines: DataFrame, sketcher: LineSketcher) -> DataFrame:
+    """`group_id` and `node` of the lines that share a block. Near copies share many, and one of those is enough."""
+    passes = -(-(BLOCKS + max(len(scale.blocks) for scale in sketcher.scales)) // _BLOCKS_PER_PASS)
+    prints, postings = lines.select("node", "prints"), _BLOCKS_PER_PASS * lines.count()
+    posts = [partial(_post_blocks, sketcher=sketcher, part=slice(turn, None, passes)) for turn in range(passes)]
+    shared = union_all([checkpoint(shared_postings(prints, post, postings)) for post in posts])
+    buckets = summarise(shared, ["signature"], least="min(owner)", owners="bit_xor(xxhash64(owner))")
+    distinct = summarise(buckets, ["least", "owners"], signature="min(signature)")
+    return checkpoint(project(with_parent(shared, distinct, ["signature"]), group_id="signature", node="owner"))
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch], sketcher: LineSketcher) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         lines = pc.split_pattern(batch["text"], "\n")
         document, number = spread(pc.list_value_length(lines).to_numpy())
         worded, digests, simhashes = fingerprint(lines.flatten())
+        sketches = sketcher.sketch(normalise(lines.flatten().take(worded)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(document[worded]),
                 "text_hash": batch["text_hash"].take(document[worded]),
                 "line": number[worded].astype(np.int32),
                 "digest": matrix_to_binary(digests),
-                "simhash": matrix_to_binary(simhashes),
+                "prints": matrix_to_binary(np.hstack([simhashes.view(np.uint16), sketches])),
             }
         )
 
@@ -204,29 +225,36 @@ def _majority(bits: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.n
     return np.packbits(votes > half[:, None], axis=1).view(np.uint64)
 
 
-def _read_simhashes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return from_binary(column, "u8")[0].reshape(-1, BITS // 64)
+def _read_prints(column: pa.Array | pa.ChunkedArray, sketcher: LineSketcher) -> tuple[np.ndarray, np.ndarray]:
+    prints = from_binary(column, "u2")[0].reshape(-1, BITS // 16 + sketcher.width)
+    return prints[:, : BITS // 16].copy().view(np.uint64), prints[:, BITS // 16 :]
+
+
+def _post_blocks(batches: Iterator[pa.RecordBatch], sketcher: LineSketcher, part: slice) -> Iterator[Postings]:
+    for batch in sliced(batches, "prints"):
+        (simhashes, sketches), nodes = _read_prints(batch["prints"], sketcher), batch["node"].to_numpy()
+        blocks = np.hstack([simhashes & mask for mask in _BLOCK_MASKS])[:, part]
+        yield mix(blocks, np.arange(BLOCKS)[part]).ravel(), np.repeat(nodes, blocks.shape[1])
+        hashes, rows = sketcher.blocks(sketches, part)
+        yield hashes, nodes[rows]
 
 
-def _post_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
-    for batch in batches:
-        simhashes = _read_simhashes(batch["simhash"])
-        blocks = np.hstack([simhashes & mask for mask in _BLOCK_MASKS])
-        yield mix(blocks, np.arange(BLOCKS)).ravel(), np.repeat(batch["node"].to_numpy(), BLOCKS)
+def _candidate_test(prints: pa.ChunkedArray, sketcher: LineSketcher) -> Callable[..., np.ndarray]:
+    simhashes, sketches = _read_prints(prints, sketcher)
+    return lambda left, right: sketcher.are_close(sketches, left, right) | are_close(simhashes[left], simhashes[right])
 
 
-def _close_fingerprints(rows: pa.Table, offsets: np.ndarray) -> Links:
-    simhashes = _read_simhashes(rows["content"])
-    return link_pair_by_pair(rows, offsets, lambda left, right: are_close(simhashes[left], simhashes[right]))
+def _close_fingerprints(rows: pa.Table, offsets: np.ndarray, sketcher: LineSketcher) -> Links:
+    return link_pair_by_pair(rows, offsets, _candidate_test(rows["content"], sketcher))
 
 
-def _similar_lines(rows: pa.Table, offsets: np.ndarray, min_similarity: float) -> Links:
-    simhashes, lines = _read_simhashes(rows["simhash"]), normalise(rows["content"])
+def _similar_lines(rows: pa.Table, offsets: np.ndarray, sketcher: LineSketcher) -> Links:
+    are_candidates, lines = _candidate_test(rows["prints"], sketcher), normalise(rows["content"])
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = are_close(simhashes[left], simhashes[right])
+        linked = are_candidates(left, right)
         pairs = zip(left[linked].tolist(), right[linked].tolist(), strict=True)
-        linked[linked] = [are_similar(lines[one], lines[other], min_similarity) for one, other in pairs]
+        linked[linked] = [are_similar(lines[one], lines[other], sketcher.min_similarity) for one, other in pairs]
         return linked
 
     return link_pair_by_pair(rows, offsets, are_linked)

@@ -1,5 +1,7 @@
 """Fuzzy line deduplication, on made-up lines."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -19,11 +21,9 @@ def test_the_first_line_of_each_connected_group_stays(spark, chance):
     chance.shuffle(lines)
     docs = documents(spark, [(start // 4, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)])
 
-    simhashes, plain = fingerprint(pa.array(lines)).simhashes, normalise(pa.array(lines))
+    plain = normalise(pa.array(lines))
 
     def are_linked(one: int, other: int) -> bool:
-        if not are_close(simhashes[[one]], simhashes[[other]])[0]:
-            return False
         return 5 * edit_distance(plain[one], plain[other]) <= max(len(plain[one]), len(plain[other]))
 
     expected = [divmod(place, 4) for place, first in enumerate(components(len(lines), are_linked)) if place != first]
@@ -32,6 +32,29 @@ def test_the_first_line_of_each_connected_group_stays(spark, chance):
     assert len(expected) > len(lines) - len(set(lines)) + 40
 
 
+@pytest.mark.parametrize("min_similarity", [0.8, 0.65])
+def test_lines_just_above_the_threshold_are_removed(spark, chance, min_similarity):
+    def ideograph() -> str:
+        return chr(chance.randrange(0x4E00, 0x5A00))
+
+    def furthest_pair(size: int, draw: Callable[[], str], separator: str) -> str:
+        parts = [draw() for _ in range(size)]
+        line = copy = separator.join(parts)
+        for place in chance.sample(range(size), size):
+            parts[place] = draw()
+            further = separator.join(parts)
+            if 1 - edit_distance(line, further) / max(len(line), len(further)) < min_similarity:
+                break
+            copy = further
+        return f"{line}\n{copy}" if copy != line else furthest_pair(size, draw, separator)
+
+    kinds = [(size, lambda: prose(chance, 1), " ") for size in (4, 10, 20, 100, 200)]
+    kinds += [(size, ideograph, "") for size in (8, 30)]
+    docs = documents(spark, enumerate(furthest_pair(*kind) for kind in kinds for _ in range(50)))
+    removed = rows_of(dedup_lines(docs, min_similarity).where("removed_lines = array(1)").select("document.doc_id"))
+    assert np.bincount([doc_id // 50 for (doc_id,) in removed], minlength=len(kinds)).min() >= 45
+
+
 def test_odd_rows_have_defined_results(spark, chance):
     long_line = prose(chance, 40_000)
     rows = [
