@@ -36,6 +36,15 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
+    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS).select("piece.*", "sequence_id", "offset")
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The columns of `packing_plan` and each piece's `ids`. A sequence is its pieces' ids in the order of `offset`."""
+    packed = pack_pieces(_pieces(docs), SEQUENCE_TOKENS).select("piece.*", "sequence_id", "offset")
+    return packed.select(*packed.drop("ids").columns, "ids")
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     encoder = Encoder(docs.sparkSession, vocabulary_path(SEQUENCE_VOCABULARY), END_ID)
-    pieces = derive(cut_pieces(docs, encoder, SEQUENCE_TOKENS), ids_crc32="crc32(ids)").drop("ids")
-    return pack_pieces(pieces, SEQUENCE_TOKENS).select("piece.*", "sequence_id", "offset")
+    return derive(cut_pieces(docs, encoder, SEQUENCE_TOKENS), ids_crc32="crc32(ids)")

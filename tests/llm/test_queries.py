@@ -81,9 +81,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, chance):
     assert packed == mixed
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, tmp_path, chance):
+    texts = [prose(chance, size) for size in (5, 60, 900)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    tokenizer = Tokenizer.from_file(vocabulary_path(recipe.SEQUENCE_VOCABULARY))
+    sequences, read_back = {}, [[] for _ in texts]
+    for piece in packed.orderBy("offset").collect():
+        sequences.setdefault(piece.sequence_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    for piece in packed.orderBy("start").collect():
+        read_back[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    assert read_back == [[*tokenizer.encode(text, add_special_tokens=False).ids, recipe.END_ID] for text in texts]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     from_rows(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     from_rows(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.count() == 0
