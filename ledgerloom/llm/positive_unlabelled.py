@@ -9,6 +9,13 @@ from collections.abc import Callable
 
 import numpy as np
 
+# The weights and bias of a linear classifier.
+Ranker = tuple[np.ndarray, float]
+
+# Given two rankers and ascending cuts, how many rows have a score that reaches none of the cuts, one, two and so on.
+# The first ranker hasn't seen the sample's even rows, and the second its odd rows.
+Histogram = Callable[[list[Ranker], np.ndarray], np.ndarray]
+
 _STEPS = 300
 _LEARNING_RATE = 0.2
 _WEIGHT_DECAY = 2e-5
@@ -22,22 +29,26 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, histogram: Histogram | None = None) -> float:
     """The share of positives among the unlabelled rows, by best bin estimation (Garg et al. 2021).
 
     Rows are ranked by a classifier of positive against unlabelled that hasn't seen them. The top of the ranking holds
     only positives, so the share of unlabelled rows there over the share of known positives there is the prior. The cut
     with the lowest upper confidence bound on that ratio is used. Fewer than two rows on a side give 1.
+
+    If `unlabelled` is only a sample, it trains the classifier, and `histogram` counts the scores of all rows.
     """
     if min(len(positives), len(unlabelled)) < 2:
         return 1.0
     known, unknown = np.empty(len(positives)), np.empty(len(unlabelled))
-    for half in (0, 1):
-        weights, bias = _descend(positives[1 - half :: 2], unlabelled[1 - half :: 2], _telling_apart)
+    rankers = [_descend(positives[1 - half :: 2], unlabelled[1 - half :: 2], _telling_apart) for half in (0, 1)]
+    for half, (weights, bias) in enumerate(rankers):
         known[half::2], unknown[half::2] = (rows[half::2] @ weights + bias for rows in (positives, unlabelled))
     cuts = np.unique(known)
-    known_above, unknown_above = (1 - np.searchsorted(np.sort(side), cuts) / len(side) for side in (known, unknown))
-    error = sum(np.sqrt(np.log(4 / _DOUBT) / (2 * len(side))) for side in (known, unknown))
+    counts = histogram(rankers, cuts) if histogram else np.histogram(unknown, [-np.inf, *cuts, np.inf])[0]
+    known_above = 1 - np.searchsorted(np.sort(known), cuts) / len(known)
+    unknown_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    error = sum(np.sqrt(np.log(4 / _DOUBT) / (2 * size)) for size in (len(known), counts.sum()))
     best = np.argmin((unknown_above + error) / known_above)
     return float(min(unknown_above[best] / known_above[best], 1))
 

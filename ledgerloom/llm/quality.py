@@ -1,6 +1,7 @@
 """A quality classifier that learns from trusted documents and unlabelled text alone."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.arrays import from_binary, matrix_to_binary, sliced
-from ledgerloom.llm.positive_unlabelled import estimate_prior, minimise_risk, sigmoid
+from ledgerloom.llm.positive_unlabelled import Ranker, estimate_prior, minimise_risk, sigmoid
 from ledgerloom.llm.text_features import text_features
-from ledgerloom.operators.frames import project
+from ledgerloom.operators.frames import project, summarise
 from ledgerloom.session import configure
 
 _FEATURES = text_features(pa.array([""])).shape[1]
 _LOTS = 2**52
+_TEXT_HASH = "xxhash64(doc_id, text)"
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,9 @@ def fit_quality_model(
     """Learn what sets the documents whose `doc_id` is in `trusted` apart from the corpus as a whole.
 
     The model is fitted on the features of at most `sample_rows` trusted and as many unlabelled documents, drawn by
-    hash, so reruns agree. The share of good documents is estimated from them unless `prior` gives it. Null and repeated
-    trusted ids, and those without a document, are ignored. Without any trusted text every text scores 0.5.
+    hash, so reruns agree. The share of good documents is estimated from the scores of all texts unless `prior` gives
+    it. Null and repeated trusted ids, and those without a document, are ignored. Without any trusted text every text
+    scores 0.5.
     """
     if prior is not None and not 0 < prior <= 1:
         raise InvalidRequest("the prior must be above 0 and at most 1")
@@ -56,29 +59,49 @@ def fit_quality_model(
     trusted_ids = _sample(trusted.select("doc_id").dropna().distinct(), "xxhash64(doc_id)", sample_rows)
     chosen = F.broadcast(trusted_ids.orderBy("lot").limit(sample_rows))
     texts = docs.select("doc_id", "text")
-    positives = _collect_features(texts.join(chosen, "doc_id"), sample_rows)
-    unlabelled = _collect_features(_sample(texts, "xxhash64(doc_id, text)", sample_rows), sample_rows)
+    _, positives = _collect_features(texts.join(chosen, "doc_id"), sample_rows)
+    lots, unlabelled = _collect_features(_sample(texts, _TEXT_HASH, sample_rows), sample_rows)
     if not len(positives) or not len(unlabelled):
         return QualityModel((0.0,) * _FEATURES, 0.0, prior or 0.5)
-    prior = prior or estimate_prior(positives, unlabelled)
+    prior = prior or estimate_prior(positives, unlabelled, histogram=partial(_score_histogram, texts, lots))
     weights, bias = minimise_risk(positives, unlabelled, prior)
     return QualityModel(tuple(weights.tolist()), bias, prior)
 
 
 def _sample(rows: DataFrame, row_hash: str, size: int) -> DataFrame:
     """About `size` rows, each with the `lot` that chose it."""
-    drawn = project(rows, "*", lot=f"pmod({row_hash}, {_LOTS})")
-    return drawn.where(f"lot < {_LOTS * size // max(rows.count(), size)}")
+    return _with_lot(rows, row_hash).where(f"lot < {_LOTS * size // max(rows.count(), size)}")
 
 
-def _collect_features(sample: DataFrame, most: int) -> np.ndarray:
+def _with_lot(rows: DataFrame, row_hash: str) -> DataFrame:
+    return project(rows, "*", lot=f"pmod({row_hash}, {_LOTS})")
+
+
+def _score_histogram(docs: DataFrame, sample_lots: np.ndarray, rankers: list[Ranker], cuts: np.ndarray) -> np.ndarray:
+    """How many texts reach each number of the cuts. A sampled text is scored by the ranker of the other half."""
+
+    @F.arrow_udf("long")
+    def cuts_reached(texts: pa.Array, drawn: pa.Array) -> pa.Array:
+        features, lots = _features_in_slices(texts), drawn.to_numpy()
+        half = np.where(lots <= sample_lots[-1], np.searchsorted(sample_lots, lots), lots) % 2
+        scores = np.choose(half, [features @ weights + bias for weights, bias in rankers])
+        return pa.array(np.searchsorted(cuts, scores, side="right"))
+
+    ranked = _with_lot(docs.where("text <> ''"), _TEXT_HASH).select(cuts_reached("text", "lot").alias("reached"))
+    counts = summarise(ranked, ["reached"], texts="count(*)").toArrow()
+    return np.bincount(counts["reached"].to_numpy(), counts["texts"].to_numpy(), len(cuts) + 1)
+
+
+def _collect_features(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending lots of the first texts, and their features."""
+
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         return matrix_to_binary(_features_in_slices(texts))
 
     described = sample.where("text <> ''").select("lot", features("text").alias("features"))
     table = described.orderBy("lot", "features").limit(most).toArrow()
-    return from_binary(table["features"], "f4")[0].reshape(-1, _FEATURES)
+    return table["lot"].to_numpy(), from_binary(table["features"], "f4")[0].reshape(-1, _FEATURES)
 
 
 def _features_in_slices(texts: pa.Array) -> np.ndarray:

@@ -61,12 +61,25 @@ def test_held_out_and_negative_labels_never_reach_the_model(spark, chance):
 
 def test_the_fit_uses_a_bounded_sample(spark, chance, monkeypatch):
     sizes = []
-    monkeypatch.setattr("ledgerloom.llm.quality.estimate_prior", lambda *sides: sizes.extend(map(len, sides)) or 0.7)
+    monkeypatch.setattr(
+        "ledgerloom.llm.quality.estimate_prior", lambda *sides, histogram: sizes.extend(map(len, sides)) or 0.7
+    )
     docs = documents(spark, corpus(chance))
     fit_quality_model(docs, docs.where("doc_id % 4 > 0"), sample_rows=50)
     assert len(sizes) == 2 and 25 < min(sizes) <= max(sizes) <= 50
 
 
+def test_the_prior_counts_the_documents_outside_the_sample(spark, chance):
+    # Both corpora give the same samples, since only untrusted texts that aren't drawn are corrupted.
+    docs = documents(spark, corpus(chance))
+    undrawn = [f"pmod(xxhash64(doc_id, {text}), {2**52}) >= {2**51}" for text in ("text", "upper(text)")]
+    spoiled = " AND ".join(["doc_id % 4 > 1", *undrawn])
+    worse = derive(docs.select("doc_id", "text"), text=f"IF({spoiled}, upper(text), text)")
+    before, after = (fit_quality_model(it, docs.where("doc_id % 4 = 1"), sample_rows=400).prior for it in (docs, worse))
+    assert before - after == pytest.approx(docs.where(spoiled).count() / docs.count(), abs=0.04)
+    assert after < before
+
+
 def test_without_trusted_texts_nothing_is_rejected(spark):
     nobody = from_rows(spark, [], "doc_id long")
     docs = documents(spark, [(1, "some text")])
