@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.arrays import mix
-from ledgerloom.llm.edits import are_similar, edit_distance
+from ledgerloom.llm.edits import are_similar, edit_distance, may_be_similar
 from ledgerloom.llm.postings import shared_postings
 from ledgerloom.llm.prefix_sums import with_sum_before
 from ledgerloom.llm.tiles import link_pair_by_pair, link_within_groups
@@ -54,6 +54,19 @@ def test_the_shortcut_for_near_copies_never_changes_the_answer(chance):
         assert not distance or not are_similar(line, other, 1 - (distance - 1) / longer)
 
 
+def test_the_quick_bound_passes_every_similar_pair_and_stops_unrelated_ones(chance):
+    lines = [prose(chance, chance.randint(1, 60)) for _ in range(600)]
+    moved = [line[len(line) // 10 :] + "#" * (len(line) // 10) for line in lines[:150]]
+    cut = [line[len(line) // 5 :] for line in lines[150:300]]
+    texts = lines + moved + cut + [edited(chance, line, chance.randint(0, 12)) for line in lines[300:]]
+    left = np.arange(2 * len(lines))
+    right = np.roll(left, len(lines))
+    for threshold in (0.65, 0.8, 0.95):
+        similar = [are_similar(texts[one], texts[other], threshold) for one, other in zip(left, right, strict=True)]
+        assert may_be_similar(texts, left, right, threshold)[similar].all()
+    assert not may_be_similar(lines, left[:599], left[1:600], 0.8).any()
+
+
 def test_sums_carry_across_the_pieces_of_a_large_group(spark, settings):
     settings({"spark.sql.shuffle.partitions": 5})
     rows = [("hot" if place % 5 else None, place, place % 7) for place in range(200)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.errors import InvalidRequest
-from ledgerloom.llm.edits import edit_distance
+from ledgerloom.llm.edits import are_similar, edit_distance
 from ledgerloom.llm.lines import BITS, are_close, dedup_lines, fingerprint, normalise
 from tests.llm.corpus import components, documents, edited, prose, words
 from tests.support import rows_of
@@ -32,6 +32,30 @@ def test_the_first_line_of_each_connected_group_stays(spark, chance):
     assert len(expected) > len(lines) - len(set(lines)) + 40
 
 
+def test_a_chain_of_candidates_is_linked_whole_without_one_large_shuffle(spark, chance, monkeypatch):
+    # Each line overlaps the next enough to be its candidate, but not to be similar to it.
+    stream = words(chance, 1000)
+    originals = [" ".join(stream[start : start + 30]) for start in range(0, 960, 6)]
+    lines = originals + [edited(chance, line, 2) for line in originals[::4]]
+    docs = documents(spark, enumerate(lines))
+    shuffled, repartition = [], type(docs).repartition
+
+    def counting(rows, *columns):
+        shuffled.append(rows.count())
+        return repartition(rows, *columns)
+
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    monkeypatch.setattr("ledgerloom.llm.lines.MIN_PASS_BYTES", 2**19, raising=False)
+    result = dedup_lines(docs, lines_per_block=8)
+
+    plain = normalise(pa.array(lines))
+    firsts = components(len(lines), lambda one, other: are_similar(plain[one], plain[other], 0.8))
+    expected = [(place,) for place, first in enumerate(firsts) if place != first]
+    assert rows_of(result.where("size(removed_lines) > 0").select("document.doc_id")) == expected
+    assert len(expected) >= 40
+    assert max(shuffled) < 10 * len(lines)
+
+
 @pytest.mark.parametrize("min_similarity", [0.8, 0.65])
 def test_lines_just_above_the_threshold_are_removed(spark, chance, min_similarity):
     def ideograph() -> str:
