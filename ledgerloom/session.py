@@ -1,5 +1,6 @@
 """Spark sessions, the shared scratch space, and running independent Spark actions side by side."""
 
+import re
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,11 @@ TABLE_BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, tracking the shuffle's blocks costs more than spilling larger partitions does.
 MAX_SHUFFLE_PARTITIONS = 50_000
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# Spark sizes a table by its compressed files, shared out among its columns, so that the keys of millions of rows can
+# pass for a few megabytes. Every query that joins them would collect them in one place again.
+MAX_AUTO_BROADCAST_BYTES = 2**20
+
 # Settings that results or skew handling depend on. They are applied to any session that the library is given.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -88,11 +94,18 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if _as_bytes(spark.conf.get(BROADCAST_SETTING)) > MAX_AUTO_BROADCAST_BYTES:
+        spark.conf.set(BROADCAST_SETTING, str(MAX_AUTO_BROADCAST_BYTES))
     # Python helpers travel with their tasks, so executors don't need the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     return int(spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -44,3 +44,9 @@ def test_shuffles_widen_for_a_large_table_and_never_narrow(spark, settings):
     for gigabytes in (10, 1, 0):
         session.fit_shuffles(spark, gigabytes * 2**30)
     assert ", 80), ENSURE_REQUIREMENTS" in final_plan(spark.range(10).selectExpr("id % 2").distinct())
+
+
+@pytest.mark.parametrize(("given", "kept"), [("10MB", "1048576"), ("1g", "1048576"), ("256k", "256k"), ("-1", "-1")])
+def test_the_broadcast_threshold_is_lowered_and_never_raised(spark, settings, given, kept):
+    settings({session.BROADCAST_SETTING: given})
+    assert session.configure(spark).conf.get(session.BROADCAST_SETTING) == kept
