@@ -44,3 +44,7 @@ def broadcast_joins(rows: DataFrame, key: str) -> list[str]:
 
 def test_the_finance_figures_broadcast_no_upserted_keys(warehouse):
     assert not broadcast_joins(warehouse.daily_finance_kpis, "_key")
+
+
+def test_the_lineage_counts_broadcast_no_accounts(warehouse):
+    assert not broadcast_joins(audits.lineage_counts(warehouse, warehouse.stored), "account_id")
