@@ -48,3 +48,10 @@ def test_the_finance_figures_broadcast_no_upserted_keys(warehouse):
 
 def test_the_lineage_counts_broadcast_no_accounts(warehouse):
     assert not broadcast_joins(audits.lineage_counts(warehouse, warehouse.stored), "account_id")
+
+
+def test_a_snapshot_broadcasts_no_transactions(warehouse):
+    history = warehouse.snapshot_transactions
+    transaction = Mock(**{"read.return_value": history})
+    snapshots.advance_history(transaction, "history", history.drop("valid_from", "valid_to"), "transaction_id")
+    assert not broadcast_joins(transaction.upsert.call_args.args[1], "transaction_id")
