@@ -55,3 +55,9 @@ def test_a_snapshot_broadcasts_no_transactions(warehouse):
     transaction = Mock(**{"read.return_value": history})
     snapshots.advance_history(transaction, "history", history.drop("valid_from", "valid_to"), "transaction_id")
     assert not broadcast_joins(transaction.upsert.call_args.args[1], "transaction_id")
+
+
+def test_enriching_broadcasts_no_accounts_or_customers(warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "advance", lambda transaction, table, rows: rows)
+    enriched = incremental.advance_enriched(warehouse.stored, warehouse)
+    assert not broadcast_joins(enriched, "account_id") + broadcast_joins(enriched, "customer_id")
