@@ -61,3 +61,7 @@ def test_enriching_broadcasts_no_accounts_or_customers(warehouse, monkeypatch):
     monkeypatch.setattr(incremental, "advance", lambda transaction, table, rows: rows)
     enriched = incremental.advance_enriched(warehouse.stored, warehouse)
     assert not broadcast_joins(enriched, "account_id") + broadcast_joins(enriched, "customer_id")
+
+
+def test_a_mart_broadcasts_no_customers(warehouse):
+    assert not broadcast_joins(warehouse.customer_account_summary, "customer_id")
