@@ -65,3 +65,8 @@ def test_enriching_broadcasts_no_accounts_or_customers(warehouse, monkeypatch):
 
 def test_a_mart_broadcasts_no_customers(warehouse):
     assert not broadcast_joins(warehouse.customer_account_summary, "customer_id")
+
+
+def test_the_drift_audit_broadcasts_no_upserted_keys(warehouse, spark, empty_bank):
+    refreshed = open_models(spark, empty_bank).transactions_enriched
+    assert not broadcast_joins(audits.drift(warehouse.transactions_enriched, refreshed), "_key")
