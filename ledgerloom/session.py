@@ -50,6 +50,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A month or two of day folders is listed sooner than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    # A task whose rows all go to one folder then writes them as they come, without sorting them by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # The JVM doesn't compile longer methods, and the widest checks would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches for Python lie outside the heap twice, once in the executor and once in its worker.

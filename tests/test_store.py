@@ -8,9 +8,9 @@ from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.plans.maintenance import compact_tables
 from ledgerloom.sources.spans import Span
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, Transaction
 from ledgerloom.sources.tables import ParquetFolder
-from tests.support import assert_same, expecting_rows_written, rows_of, stopping_before_commit
+from tests.support import assert_same, expecting_rows_written, final_plan, rows_of, stopping_before_commit
 
 PAIRS = "key int, value string"
 
@@ -162,6 +162,20 @@ def test_a_day_outside_the_years_that_python_knows_is_stored_like_any_other(stor
     assert len(store.read("raw_accounts", Span.of(rows.where("id = 1"), "dt")).inputFiles()) == 1
 
 
+def test_compaction_gives_each_day_a_task_that_sorts_nothing(store, monkeypatch):
+    rows = store.spark.range(0, 90, 1, 3).selectExpr("id", "date_add(DATE '2026-03-01', int(nullif(id % 3, 2))) AS dt")
+    with store.transaction() as transaction:
+        transaction.append("raw_merchants", rows)
+    merges, write = [], Transaction._write
+    monkeypatch.setattr(Transaction, "_write", lambda *given: merges.append(given[2]) or write(*given))
+    compact_tables(store)
+    (merged,) = merges
+    assert "Sort" not in final_plan(merged)
+    tasks = merged.selectExpr("spark_partition_id() AS task", "dt").distinct()
+    assert rows_of(tasks, "task") == [(0,), (1,), (2,)]
+    assert_same(store.read("raw_merchants"), rows)
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_parts(store):
     append(store, "pairs", [(1, "a")], [(1, "a")], [(2, "b")])
     old_parts = {Path(part).name for part in store.current().parts("pairs")}
