@@ -56,6 +56,21 @@ def test_a_chain_of_candidates_is_linked_whole_without_one_large_shuffle(spark,
     assert max(shuffled) < 10 * len(lines)
 
 
+def test_near_copies_do_not_travel_once_for_each_of_their_buckets(spark, chance, monkeypatch):
+    originals = [prose(chance, 60) for _ in range(3)]
+    lines = [edited(chance, original, 3) for _ in range(60) for original in originals]
+    docs = documents(spark, enumerate(lines))
+    shuffled, repartition = [], type(docs).repartition
+
+    def counting(rows, *columns):
+        shuffled.append(rows.count())
+        return repartition(rows, *columns)
+
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    assert rows_of(dedup_lines(docs).where("size(removed_lines) = 0").select("document.doc_id")) == [(0,), (1,), (2,)]
+    assert sum(shuffled) < 12 * len(lines)
+
+
 @pytest.mark.parametrize("min_similarity", [0.8, 0.65])
 def test_lines_just_above_the_threshold_are_removed(spark, chance, min_similarity):
     def ideograph() -> str:
