@@ -9,6 +9,7 @@ import pytest
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.edits import are_similar, edit_distance
 from ledgerloom.llm.lines import BITS, are_close, dedup_lines, fingerprint, normalise
+from ledgerloom.llm.tiles import link_components
 from tests.llm.corpus import components, documents, edited, prose, words
 from tests.support import rows_of
 
@@ -71,6 +72,27 @@ def test_near_copies_do_not_travel_once_for_each_of_their_buckets(spark, chance,
     assert sum(shuffled) < 12 * len(lines)
 
 
+def test_lines_with_a_common_passage_are_linked_exactly_in_few_groups(spark, chance, monkeypatch):
+    passage = prose(chance, 30)
+    originals = [f"{passage} {prose(chance, 16)}" for _ in range(120)]
+    lines = originals + [edited(chance, line, 3) for line in originals[::3]]
+    memberships = []
+
+    def counting(members, *arguments):
+        memberships.append(members.count())
+        return link_components(members, *arguments)
+
+    monkeypatch.setattr("ledgerloom.llm.lines.link_components", counting)
+    result = dedup_lines(documents(spark, enumerate(lines)), lines_per_block=8)
+
+    plain = normalise(pa.array(lines))
+    firsts = components(len(lines), lambda one, other: are_similar(plain[one], plain[other], 0.8))
+    expected = [(place,) for place, first in enumerate(firsts) if place != first]
+    assert rows_of(result.where("size(removed_lines) > 0").select("document.doc_id")) == expected
+    assert len(expected) >= 40
+    assert 0 < sum(memberships) < 20 * len(lines)
+
+
 @pytest.mark.parametrize("min_similarity", [0.8, 0.65])
 def test_lines_just_above_the_threshold_are_removed(spark, chance, min_similarity):
     def ideograph() -> str:
