@@ -20,6 +20,15 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     return joined.drop("_key_hash")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep the next join of these rows from being a broadcast, which saves little where both sides are alike in size.
+
+    Spark shares a table's compressed size out among its columns, and so takes the keys of a wide table for a tenth of
+    what they weigh.
+    """
+    return rows.hint("merge")
+
+
 def with_parent(facts: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key is in `parents`, which has one row per key."""
     return join_dimension(facts, parents.selectExpr(*keys), keys, "left_semi").selectExpr(*facts.columns)

@@ -16,7 +16,7 @@ from ledgerloom.functions.sql import literal
 from ledgerloom.models import staging
 from ledgerloom.models.graph import Model, Models
 from ledgerloom.operators.frames import project, summarise, union_all
-from ledgerloom.operators.joins import join_dimension, with_parent
+from ledgerloom.operators.joins import join_dimension, shuffled, with_parent
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.spans import Span, plain
@@ -107,7 +107,7 @@ class Winners:
         key = [self.domain.id_field]
         contest = checkpoint(self._against_stored(transaction, versions).where("_standing <> 0"))
         winners = self._best(contest.where("_standing > 0").drop("_standing"))
-        placed = join_dimension(contest, project(winners, *key, _won_at="loaded_at"), key)
+        placed = join_dimension(contest, shuffled(project(winners, *key, _won_at="loaded_at")), key)
         outlasting = placed.where("_won_at IS NULL OR loaded_at > _won_at").select(versions.columns)
         changes = [(self.table, winners, key), (self.runners_up, outlasting, ["id"])]
         concurrently(transaction.spark, lambda change: transaction.upsert(*change), changes)

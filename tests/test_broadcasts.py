@@ -2,6 +2,7 @@
 
 import io
 from contextlib import redirect_stdout
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.models.graph import open_models
 from ledgerloom.plans import audits, incremental, snapshots
 from ledgerloom.plans.warehouse import WarehouseModels
+from ledgerloom.plans.winners import TRANSACTION_WINNERS
 from ledgerloom.sources.store import TableStore
 
 
@@ -34,6 +36,17 @@ def warehouse(spark, empty_bank, tmp_path_factory) -> WarehouseModels:
     return WarehouseModels(models.sources, store.current())
 
 
+@pytest.fixture(scope="module")
+def versions(spark, tmp_path_factory) -> DataFrame:
+    """Made-up versions with two megabytes of keys, which many empty columns hide from Spark's estimate."""
+    path = str(tmp_path_factory.mktemp("versions") / "rows")
+    times = (f"timestamp_seconds(0) AS {name}" for name in ("version_at", "updated_at", "loaded_at"))
+    blanks = (f"string(NULL) AS {name}" for name in ("batch_id", *(f"field_{number}" for number in range(30))))
+    columns = "id", "md5(string(id)) AS transaction_id", "date(NULL) AS dt", *times, *blanks
+    spark.range(60_000).selectExpr(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def broadcast_joins(rows: DataFrame, key: str) -> list[str]:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
@@ -70,3 +83,13 @@ def test_a_mart_broadcasts_no_customers(warehouse):
 def test_the_drift_audit_broadcasts_no_upserted_keys(warehouse, spark, empty_bank):
     refreshed = open_models(spark, empty_bank).transactions_enriched
     assert not broadcast_joins(audits.drift(warehouse.transactions_enriched, refreshed), "_key")
+
+
+def test_winners_are_not_broadcast_to_their_own_versions(spark, versions, store, empty_bank):
+    winners = replace(TRANSACTION_WINNERS, parse=lambda raw: versions, stage=lambda latest, models: latest)
+    with store.transaction() as transaction:
+        transaction.upsert = Mock(wraps=transaction.upsert)
+        winners.catch_up(transaction, open_models(spark, empty_bank))
+    written = dict(call.args[:2] for call in transaction.upsert.call_args_list)
+    assert store.read(winners.table).count() == 60_000
+    assert not broadcast_joins(written[winners.runners_up], "transaction_id")
