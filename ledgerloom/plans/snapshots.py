@@ -6,7 +6,7 @@ from ledgerloom.domains import LEDGER_DOMAINS
 from ledgerloom.models.graph import Models
 from ledgerloom.operators.frames import project
 from ledgerloom.operators.history import as_open_versions
-from ledgerloom.operators.joins import join_dimension
+from ledgerloom.operators.joins import join_dimension, shuffled
 from ledgerloom.plans.winners import IncrementalModels
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import TableStore, Transaction
@@ -40,7 +40,7 @@ def advance_history(transaction: Transaction, table: str, current: DataFrame, ke
         return transaction.replace(table, candidates)
 
     still_open = transaction.read(table).where("valid_to IS NULL")
-    compared = candidates.join(project(still_open, key, _open_since="valid_from"), key, "left")
+    compared = candidates.join(shuffled(project(still_open, key, _open_since="valid_from")), key, "left")
     opened = checkpoint(compared.where("_open_since IS NULL OR valid_from > _open_since").drop("_open_since"))
     ended = join_dimension(still_open.drop("valid_to"), project(opened, key, valid_to="valid_from"), [key], "inner")
     transaction.upsert(table, opened.unionByName(ended, allowMissingColumns=True), [key, "valid_from"])

@@ -6,7 +6,7 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerloom.models.graph import open_models
 from ledgerloom.plans import audits, incremental, snapshots
@@ -93,3 +93,18 @@ def test_winners_are_not_broadcast_to_their_own_versions(spark, versions, store,
     written = dict(call.args[:2] for call in transaction.upsert.call_args_list)
     assert store.read(winners.table).count() == 60_000
     assert not broadcast_joins(written[winners.runners_up], "transaction_id")
+
+
+def test_open_versions_are_not_broadcast_to_the_current_rows(versions, store, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with store.transaction() as transaction:
+        for _ in range(2):
+            history = snapshots.advance_history(transaction, "history", versions, "transaction_id")
+    assert history.count() == 60_000
+    assert not broadcast_joins(written[1], "transaction_id")
