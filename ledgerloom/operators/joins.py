@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import listed
+from ledgerloom.session import MAX_AUTO_BROADCAST_BYTES
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +30,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def shuffled_if_large(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """For some columns of a table that may be small: go by the size of its whole files, not by Spark's share of it."""
+    return shuffled(rows) if stored_bytes > MAX_AUTO_BROADCAST_BYTES else rows
+
+
 def with_parent(facts: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key is in `parents`, which has one row per key."""
     return join_dimension(facts, parents.selectExpr(*keys), keys, "left_semi").selectExpr(*facts.columns)

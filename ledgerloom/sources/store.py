@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructType
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.functions.sql import listed
 from ledgerloom.operators.frames import from_rows, project, summarise
-from ledgerloom.operators.joins import join_dimension, with_parent, without_parent
+from ledgerloom.operators.joins import join_dimension, shuffled_if_large, with_parent, without_parent
 from ledgerloom.operators.schema import column_types, conform
 from ledgerloom.session import configure, fit_shuffles, scratch_folder
 from ledgerloom.sources.commits import CommitLog
@@ -129,6 +129,7 @@ class StoreVersion:
         # Inside a struct, null equals null.
         key = f"struct({listed(self._table(name)['key'])}) AS _key"
         last_turns = summarise(self._scan(name, upserts, with_turn=True), [key], _last_turn="max(_turn)")
+        last_turns = shuffled_if_large(last_turns, _bytes_of(upserts))
         rows = join_dimension(self._scan(name, parts, with_turn=True).selectExpr("*", key), last_turns, ["_key"])
         return rows.where("_last_turn IS NULL OR _turn = _last_turn").drop("_key", "_turn", "_last_turn")
 

@@ -108,3 +108,12 @@ def test_open_versions_are_not_broadcast_to_the_current_rows(versions, store, mo
             history = snapshots.advance_history(transaction, "history", versions, "transaction_id")
     assert history.count() == 60_000
     assert not broadcast_joins(written[1], "transaction_id")
+
+
+@pytest.mark.parametrize(("changed", "is_broadcast"), [(100, True), (60_000, False)])
+def test_only_the_keys_of_small_upserts_are_broadcast(versions, store, changed, is_broadcast):
+    with store.transaction() as transaction:
+        for rows in (versions, versions.where(f"id < {changed}")):
+            transaction.upsert("table", rows, ["transaction_id"])
+    assert store.read("table").count() == 60_000
+    assert bool(broadcast_joins(store.read("table"), "_key")) == is_broadcast
