@@ -6,9 +6,9 @@ from ledgerloom.domains import LEDGER_DOMAINS
 from ledgerloom.models.graph import Models
 from ledgerloom.operators.frames import project
 from ledgerloom.operators.history import as_open_versions
-from ledgerloom.operators.joins import join_dimension, shuffled
+from ledgerloom.operators.joins import join_dimension, shuffled, shuffled_if_large
 from ledgerloom.plans.winners import IncrementalModels
-from ledgerloom.session import checkpoint
+from ledgerloom.session import RollingCheckpoint
 from ledgerloom.sources.store import TableStore, Transaction
 
 CUSTOMER_HISTORY = "snapshot_customers"
@@ -41,7 +41,9 @@ def advance_history(transaction: Transaction, table: str, current: DataFrame, ke
 
     still_open = transaction.read(table).where("valid_to IS NULL")
     compared = candidates.join(shuffled(project(still_open, key, _open_since="valid_from")), key, "left")
-    opened = checkpoint(compared.where("_open_since IS NULL OR valid_from > _open_since").drop("_open_since"))
-    ended = join_dimension(still_open.drop("valid_to"), project(opened, key, valid_to="valid_from"), [key], "inner")
+    stored = RollingCheckpoint()
+    opened = stored.advance(compared.where("_open_since IS NULL OR valid_from > _open_since").drop("_open_since"))
+    ends = shuffled_if_large(project(opened, key, valid_to="valid_from"), stored.size())
+    ended = join_dimension(still_open.drop("valid_to"), ends, [key], "inner")
     transaction.upsert(table, opened.unionByName(ended, allowMissingColumns=True), [key, "valid_from"])
     return transaction.read(table)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerloom.models.graph import open_models
+from ledgerloom.operators.frames import derive
 from ledgerloom.plans import audits, incremental, snapshots
 from ledgerloom.plans.warehouse import WarehouseModels
 from ledgerloom.plans.winners import TRANSACTION_WINNERS
@@ -117,3 +118,12 @@ def test_only_the_keys_of_small_upserts_are_broadcast(versions, store, changed,
             transaction.upsert("table", rows, ["transaction_id"])
     assert store.read("table").count() == 60_000
     assert bool(broadcast_joins(store.read("table"), "_key")) == is_broadcast
+
+
+def test_many_new_versions_are_not_broadcast_to_those_they_end(versions, store):
+    with store.transaction() as transaction:
+        transaction.upsert = Mock(wraps=transaction.upsert)
+        for current in (versions, derive(versions, updated_at="timestamp_seconds(1)")):
+            history = snapshots.advance_history(transaction, "history", current, "transaction_id")
+    assert history.where("valid_to IS NOT NULL").count() == 60_000
+    assert not broadcast_joins(transaction.upsert.call_args.args[1], "transaction_id")
