@@ -16,7 +16,7 @@ from ledgerloom.functions.sql import literal
 from ledgerloom.models import staging
 from ledgerloom.models.graph import Model, Models
 from ledgerloom.operators.frames import project, summarise, union_all
-from ledgerloom.operators.joins import join_dimension, shuffled, with_parent
+from ledgerloom.operators.joins import join_dimension, shuffled, shuffled_if_large, with_parent
 from ledgerloom.operators.versions import first_per_key
 from ledgerloom.session import checkpoint, concurrently
 from ledgerloom.sources.spans import Span, plain
@@ -100,6 +100,8 @@ class Winners:
             # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
             versions = checkpoint(versions)
             ranks = with_parent(ranks, versions.select(key).distinct(), key)
+        else:
+            ranks = shuffled_if_large(ranks, transaction.size_of(self.table))
         standing = f"CASE WHEN {rank} < _to_beat THEN -1 WHEN {rank} = _to_beat THEN 0 ELSE 1 END"
         return project(join_dimension(versions, ranks, key), *versions.columns, _standing=standing)
 

@@ -127,3 +127,12 @@ def test_many_new_versions_are_not_broadcast_to_those_they_end(versions, store):
             history = snapshots.advance_history(transaction, "history", current, "transaction_id")
     assert history.where("valid_to IS NOT NULL").count() == 60_000
     assert not broadcast_joins(transaction.upsert.call_args.args[1], "transaction_id")
+
+
+def test_the_ranks_of_all_stored_winners_are_not_broadcast(versions, store):
+    with store.transaction() as transaction:
+        transaction.upsert = Mock(wraps=transaction.upsert)
+        for arrivals in (versions, derive(versions, version_at="timestamp_seconds(id % 2)")):
+            better = TRANSACTION_WINNERS.merge(transaction, arrivals)
+    assert better.count() == 30_000
+    assert not broadcast_joins(transaction.upsert.call_args.args[1], "transaction_id")
