@@ -6,11 +6,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm.arrays import mix
-from ledgerloom.llm.edits import are_similar, edit_distance, may_be_similar
+from ledgerloom.llm.edits import are_plainly_similar, are_similar, edit_distance, may_be_similar, which_are_similar
 from ledgerloom.llm.postings import shared_postings
 from ledgerloom.llm.prefix_sums import with_sum_before
 from ledgerloom.llm.tiles import link_pair_by_pair, link_within_groups
@@ -67,6 +68,26 @@ def test_the_quick_bound_passes_every_similar_pair_and_stops_unrelated_ones(chan
     assert not may_be_similar(lines, left[:599], left[1:600], 0.8).any()
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "etaoin shré😀", "".join(map(chr, range(0x4E00, 0x5400)))], ids=len)
+def test_many_pairs_at_once_get_their_exact_answers(chance, alphabet):
+    def altered(text: str) -> str:
+        for _ in range(chance.randint(0, len(text) // 2 + 1)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", *chance.choices(alphabet, k=2)]) + text[at + chance.randint(0, 1) :]
+        return text
+
+    sizes = [0, 1, 2, 10, 63, 64, 65, 128, 129, 200, 330] * 30 + [1500, 4200]
+    texts = ["".join(chance.choices(alphabet, k=size)) for size in sizes]
+    pairs = [(text, altered(text)) for text in texts]
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    longer, left = np.array([max(map(len, pair)) for pair in pairs]), 2 * np.arange(len(pairs))
+    for percent in range(0, 40, 3):
+        expected, threshold = 100 * distances <= percent * longer, 1 - percent / 100
+        found = which_are_similar([text for pair in pairs for text in pair], left, left + 1, threshold)
+        assert found.tolist() == expected.tolist()
+        assert expected[[are_plainly_similar(*pair, threshold) for pair in pairs]].all()
+
+
 def test_sums_carry_across_the_pieces_of_a_large_group(spark, settings):
     settings({"spark.sql.shuffle.partitions": 5})
     rows = [("hot" if place % 5 else None, place, place % 7) for place in range(200)]

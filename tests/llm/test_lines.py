@@ -1,13 +1,17 @@
 """Fuzzy line deduplication, on made-up lines."""
 
+import re
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.errors import InvalidRequest
 from ledgerloom.llm.edits import are_similar, edit_distance
+from ledgerloom.llm.line_sketches import LENGTH_CLASSES, LENGTH_REACH, LineSketcher
 from ledgerloom.llm.lines import BITS, are_close, dedup_lines, fingerprint, normalise
 from ledgerloom.llm.tiles import link_components
 from tests.llm.corpus import components, documents, edited, prose, words
@@ -93,6 +97,40 @@ def test_lines_with_a_common_passage_are_linked_exactly_in_few_groups(spark, cha
     assert 0 < sum(memberships) < 20 * len(lines)
 
 
+def test_a_line_does_not_travel_to_buckets_where_all_others_are_too_long_or_short(spark, chance, monkeypatch):
+    # A line said twice has the words and n-grams of the line said once.
+    unlike = [said for line in (prose(chance, size) for size in range(30, 130)) for said in (line, f"{line} {line}")]
+    whole = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5 * size)) for size in range(4, 304, 6)]
+    cut = [line[: len(line) // 5 * 4] for line in whole]
+    rows = list(enumerate(cut + whole + unlike))
+    docs = documents(spark, rows + rows[:10])
+    travelling, repartition = [], type(docs).repartition
+
+    def counting(rows, *columns):
+        travelling.append(rows.select("node").distinct().count())
+        return repartition(rows, *columns)
+
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    result = dedup_lines(docs).where("size(removed_lines) > 0")
+    assert rows_of(result.select("document.doc_id")) == [(len(cut) + place,) for place in range(len(whole))]
+    assert max(travelling) < len(cut + whole) + len(unlike) / 4
+
+
+@pytest.mark.parametrize("min_similarity", [0.05, 0.5, 0.8, 0.99, 1])
+def test_lengths_that_allow_the_similarity_are_in_neighbouring_classes(min_similarity):
+    sketcher, lengths = LineSketcher(min_similarity), np.arange(1, 1300)
+    classes = sketcher.length_classes(sketcher.sketch(["a" * length for length in lengths]))
+    shorter, longer = np.nonzero((lengths[:, None] <= lengths) & (lengths[:, None] >= min_similarity * lengths - 1e-9))
+    assert ((classes[longer] - classes[shorter]) % LENGTH_CLASSES <= LENGTH_REACH).all()
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aB7É \t\n-\xa0", max_size=12), max_size=8))
+def test_a_normalised_line_has_its_words_one_space_apart(lines):
+    expected = [" ".join(re.findall("[ab0é\xa0]+", line.lower().replace("7", "0"))) for line in lines]
+    assert normalise(pa.array(["before ", *lines]).slice(1)) == expected
+
+
 @pytest.mark.parametrize("min_similarity", [0.8, 0.65])
 def test_lines_just_above_the_threshold_are_removed(spark, chance, min_similarity):
     def ideograph() -> str:
