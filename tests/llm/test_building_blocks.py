@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm.arrays import mix
 from ledgerloom.llm.edits import are_plainly_similar, are_similar, edit_distance, may_be_similar, which_are_similar
-from ledgerloom.llm.postings import shared_postings
+from ledgerloom.llm.postings import MOST_SENT, posting_lists, shared_postings
 from ledgerloom.llm.prefix_sums import with_sum_before
 from ledgerloom.llm.tiles import link_pair_by_pair, link_within_groups
 from ledgerloom.llm.words import WHITE_SPACE, find_words, folding
@@ -110,6 +110,28 @@ def test_only_the_postings_of_shared_signatures_come_back(spark):
     assert list(Counter(signature for _, signature in shared).values()) == [500, 2, 3]
 
 
+@pytest.mark.parametrize(("step", "tasks"), [(1, 1), (254, 1), (255, 1), (-3, 1), (2**40, 3)])
+def test_a_rare_signature_has_one_thinned_list_and_a_common_one_keeps_all_owners(spark, step, tasks):
+    counts = [1, 2, 3, MOST_SENT - 1, MOST_SENT, MOST_SENT + 1, 200]
+    owners = {count: sorted(step * (1000 * count + place) for place in range(count)) for count in counts}
+    postings = [(owner, count) for count in counts for owner in owners[count]]
+    rows = from_rows(spark, postings, "owner long, signature long").repartition(tasks).sortWithinPartitions("owner")
+
+    def post(batches):
+        for batch in batches:
+            yield mix(batch["signature"].to_numpy().astype(np.uint64)), batch["owner"].to_numpy()
+
+    def only_triples(owners, offsets):
+        return np.repeat(np.diff(offsets) == 3, np.diff(offsets))
+
+    lists, common = posting_lists(rows, post, len(postings), only_triples).collect(), {}
+    for row in lists:
+        if not row.is_whole:
+            common.setdefault(row.signature, []).extend(row.owners)
+    assert [sorted(row.owners) for row in lists if row.is_whole] == [owners[3]]
+    assert sorted(map(sorted, common.values()), key=len) == [owners[count] for count in counts[-3:]]
+
+
 def test_a_large_group_is_linked_exactly_in_small_tiles(spark):
     # A crowd, a chain that only neighbours hold together, and loners.
     places = [0] * 150 + list(range(1, 40)) + list(range(100, 160, 3))

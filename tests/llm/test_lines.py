@@ -116,6 +116,39 @@ def test_a_line_does_not_travel_to_buckets_where_all_others_are_too_long_or_shor
     assert max(travelling) < len(cut + whole) + len(unlike) / 4
 
 
+def test_only_outlines_travel_to_the_buckets_of_sketches(spark, chance, monkeypatch):
+    def letters(count: int) -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    # Each line is one word, so their SimHashes have nothing in common.
+    originals = [letters(300) for _ in range(40)]
+    half_alike = [line[:150] + letters(150) for line in originals]
+    similar = [line[:270] + letters(30) for line in originals]
+    docs = documents(spark, enumerate(originals + half_alike + similar))
+    sizes, repartition = [], type(docs).repartition
+
+    def weighing(rows, key):
+        if key == "home":
+            sizes.extend(size for (size,) in rows_of(rows.selectExpr("octet_length(content)")))
+        return repartition(rows, key)
+
+    monkeypatch.setattr(type(docs), "repartition", weighing)
+    result = dedup_lines(docs).where("size(removed_lines) > 0")
+    assert rows_of(result.select("document.doc_id")) == [(place,) for place in range(80, 120)]
+    assert len(sizes) > 100
+    assert np.mean(sizes) < 150
+
+
+@pytest.mark.parametrize("min_similarity", [0.05, 0.8])
+def test_an_outline_keeps_the_length_and_the_low_byte_of_each_sample(chance, min_similarity):
+    sketcher = LineSketcher(min_similarity)
+    sketches = sketcher.sketch([prose(chance, size) for size in (1, 5, 20, 100, 20_000)])
+    stored = sketcher.to_bytes(sketches)
+    outlines = sketcher.from_bytes(stored[:, : sketcher.outline_bytes])
+    assert np.array_equal(sketcher.from_bytes(stored), sketches)
+    assert np.array_equal(outlines, np.hstack([sketches[:, :2], sketches[:, 2:] % 256]))
+
+
 @pytest.mark.parametrize("min_similarity", [0.05, 0.5, 0.8, 0.99, 1])
 def test_lengths_that_allow_the_similarity_are_in_neighbouring_classes(min_similarity):
     sketcher, lengths = LineSketcher(min_similarity), np.arange(1, 1300)
