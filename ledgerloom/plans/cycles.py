daily_refresh: stage the ledger tables once per evening cycle

Symptom: Three evening cycles shuffled eight times their input.
Evidence: Staged customers, accounts and transactions were views, so every table and key test that read one repeated its joins with the upserted keys and its parents; transactions went through them three times a cycle.
Fix: The cycle writes these three to scratch once, all readers use that, and the scratch is removed when the cycle ends.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3086 -> 2411 s, shuffle 9.23 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.20 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8826 -> 6669 s, shuffle 55.11 -> 36.01 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 18.09 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 512 -> 487 MB; with hot keys, at 1 GB of input CPU 2786 -> 2070 s, shuffle 9.22 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.21 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -5,16 +5,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.domains import DOMAINS
+from ledgerloom.domains import DOMAINS, LEDGER_DOMAINS
 from ledgerloom.errors import CheckFailed
 from ledgerloom.functions.sql import literal
 from ledgerloom.ingest.envelopes import restart_ids
 from ledgerloom.ingest.loaders import ingest_folder, load_folder
-from ledgerloom.models.graph import Layer, models_in
+from ledgerloom.models.graph import Layer, Model, models_in
 from ledgerloom.operators.frames import derive, from_rows, project, summarise, union_all
 from ledgerloom.plans.warehouse import Build, refresh_tables
 from ledgerloom.quality.freshness import source_freshness
 from ledgerloom.quality.raw_reports import duplicate_records
+from ledgerloom.session import checkpoint, scratch_scope
 from ledgerloom.sources.landing import LandingFolder
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import Tables
@@ -41,6 +42,17 @@ class FinanceRun:
     refused: DataFrame
 
 
+class _EveningBuild(Build):
+    """Computes the staged customers, accounts and transactions once for all the tables and tests that read them.
+
+    They are views on their winning versions, so each reader would join the upserted keys and the parents again.
+    """
+
+    def resolve(self, model: Model) -> DataFrame:
+        rows = super().resolve(model)
+        return checkpoint(rows) if model.name in (domain.staging_model for domain in LEDGER_DOMAINS) else rows
+
+
 def run_evening_cycle(
     sources: Tables, store: TableStore, loaded_until: datetime | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -49,8 +61,8 @@ def run_evening_cycle(
     Records freshness, rebuilds the dimensions, advances the transaction and history tables and publishes the
     finance marts, all in one commit. Stale sources and failing tests are stored and don't stop the cycle.
     """
-    with store.transaction() as transaction:
-        build = Build(sources, transaction, EVENING_TABLES, now, loaded_until, full_refresh=False)
+    with scratch_scope(), store.transaction() as transaction:
+        build = _EveningBuild(sources, transaction, EVENING_TABLES, now, loaded_until, full_refresh=False)
         freshness = derive(source_freshness(sources, build.as_of, loaded_until), checked_at=literal(build.as_of))
         transaction.upsert(FRESHNESS_HISTORY, freshness, ["checked_at"])
         results = build.build_and_test(EVENING_TABLES)

@@ -16,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ledgerloom.domains import DOMAINS, Domain
 from ledgerloom.operators.sequences import MIN_PIECE_ROWS_SETTING
@@ -180,6 +180,24 @@ def expecting_rows_written(folder: Path, count: int) -> Iterator[None]:
     assert sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before) == count
 
 
+@contextmanager
+def recording_writes() -> Iterator[list[DataFrame]]:
+    """Collect the DataFrames that the block writes as Parquet."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
+def readers_of(table: str, frames: Iterable[DataFrame]) -> int:
+    """How many of the DataFrames read files of a stored table."""
+    return sum(any(f"/{table}/" in file for file in rows.inputFiles()) for rows in frames)
+
+
 @contextmanager
 def unreadable(files: Iterable[Path]) -> Iterator[None]:
     """Deliberately corrupt the files during the block, so that a job fails if it so much as opens one."""

@@ -26,6 +26,8 @@ from tests.support import (
     expecting_rows_written,
     land,
     raw_row,
+    readers_of,
+    recording_writes,
     rows_of,
     sound_batch,
     spec_result,
@@ -214,6 +216,18 @@ def test_repeating_the_evening_cycle_changes_no_table(spark, store, late_account
     assert rows_of(spark.table("daily_transaction_metrics"), "completed_transaction_volume") == [(Decimal(5),)]
 
 
+def test_the_evening_cycle_stages_each_ledger_table_once(spark, store, late_account, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.session.shared_folder", lambda spark: tmp_path / "scratch")
+    with recording_writes() as written:
+        results = cycles.run_evening_cycle(late_account, store)
+    for winners in ("latest_customers", "latest_accounts", "latest_transactions"):
+        assert readers_of(winners, written) == 1
+
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert rows_of(results.where("model = 'stg_transactions'"), "rows_tested", "passed") == [(2, True)] * 2
+    assert [len(spark.table(name).collect()) for name in cycles.FINANCE_MARTS] == [1, 1, 1, 0, 2]
+
+
 def test_a_build_stores_its_tables_and_goes_on_past_failing_tests(spark, store, dirty_bank):
     sources = ParquetFolder(spark, dirty_bank)
     inventory = build_warehouse(sources, store, ["kyc_risk", "kyc_funnel"])
