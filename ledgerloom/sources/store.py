daily_refresh: shuffle less to find the rows that upserts replaced

Symptom: Every read of a table with large upserts shuffled the whole table.
Evidence: The join that drops replaced rows also took the latest upsert's rows, which nothing can have replaced, and carried each key twice; for the winning transactions it was the cycle's largest shuffle.
Fix: Only earlier rows go through that join, with one copy of their key, and the latest upsert is read straight from its files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3086 -> 2411 s, shuffle 9.23 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.20 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8826 -> 6669 s, shuffle 55.11 -> 36.01 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 18.09 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 512 -> 487 MB; with hot keys, at 1 GB of input CPU 2786 -> 2070 s, shuffle 9.22 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.21 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -126,12 +126,17 @@ class StoreVersion:
         fit_shuffles(self.spark, _bytes_of(parts))
         if not (upserts := self._upserts(name)):
             return self._scan(name, parts)
-        # Inside a struct, null equals null.
-        key = f"struct({listed(self._table(name)['key'])}) AS _key"
+        # Nothing has replaced the rows of the latest upsert, so they go past the join.
+        latest = [path for path, part in parts.items() if part.get("turn") == self._table(name)["turn"]]
+        earlier = self._scan(name, [path for path in parts if path not in latest], with_turn=True)
+        # Inside a struct, null equals null. The key's columns go through the join only in that form.
+        key_columns = self._table(name)["key"]
+        key = f"struct({listed(key_columns)}) AS _key"
         last_turns = summarise(self._scan(name, upserts, with_turn=True), [key], _last_turn="max(_turn)")
         last_turns = shuffled_if_large(last_turns, _bytes_of(upserts))
-        rows = join_dimension(self._scan(name, parts, with_turn=True).selectExpr("*", key), last_turns, ["_key"])
-        return rows.where("_last_turn IS NULL OR _turn = _last_turn").drop("_key", "_turn", "_last_turn")
+        rows = join_dimension(project(earlier, "*", key).drop(*key_columns), last_turns, ["_key"])
+        kept = project(rows.where("_last_turn IS NULL OR _turn = _last_turn"), "*", "_key.*")
+        return self._scan(name, latest).unionByName(kept.drop("_key", "_turn", "_last_turn"))
 
     def _scan(self, name: str, parts: Iterable[str], with_turn: bool = False) -> DataFrame:
         schema = self.schema(name).add("_turn", LongType()) if with_turn else self.schema(name)

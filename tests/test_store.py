@@ -10,7 +10,7 @@ from ledgerloom.plans.maintenance import compact_tables
 from ledgerloom.sources.spans import Span
 from ledgerloom.sources.store import TableStore, Transaction
 from ledgerloom.sources.tables import ParquetFolder
-from tests.support import assert_same, expecting_rows_written, final_plan, rows_of, stopping_before_commit
+from tests.support import AS_IF_LARGE, assert_same, expecting_rows_written, final_plan, rows_of, stopping_before_commit
 
 PAIRS = "key int, value string"
 
@@ -109,6 +109,33 @@ def test_upsert_replaces_all_rows_of_a_key_even_a_null_one(store):
     assert rows_of(store.read("pairs")) == [(None, "new"), (1, "new"), (2, "c"), (3, "e"), (4, "new")]
 
 
+def test_only_the_keys_of_the_latest_upsert_are_joined(store, settings):
+    settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": 2000})
+    upsert(store, [(1, "old"), (2, "old")])
+    upsert(store, [(2, "new"), (3, "new")])
+    _, latest = (Path(part).name for part in store.current().parts("pairs"))
+    joined = final_plan(store.read("pairs")).partition("Join")[2].splitlines()
+    assert ["value#" in scan for scan in joined if latest in scan] == [False]
+    assert rows_of(store.read("pairs")) == [(1, "old"), (2, "new"), (3, "new")]
+
+
+def test_null_and_repeated_keys_survive_later_and_empty_upserts(store, settings):
+    settings(AS_IF_LARGE)
+    loads = [
+        [("a", 1, None), ("a", 1, None), ("a", None, None), ("a", None, ""), ("a", 2, "x")],
+        [("b", None, None), ("b", None, None), ("b", 2, "x")],
+        [(None, 2, "x"), ("c", 2, "x")],
+        [],
+    ]
+    expected = []
+    for rows in loads:
+        with store.transaction() as transaction:
+            arrived = from_rows(store.spark, rows, "value string, key int, kind string")
+            transaction.upsert("pairs", arrived, ["kind", "key"])
+        expected = [old for old in expected if old[1:] not in {new[1:] for new in rows}] + rows
+        assert_same(store.read("pairs"), from_rows(store.spark, expected, arrived.schema.toDDL()))
+
+
 def test_an_upsert_of_scattered_keys_writes_only_its_own_rows(store, tmp_path):
     with store.transaction() as transaction:
         transaction.replace("pairs", store.spark.range(0, 2000, 1, 20).selectExpr("int(id) AS key", "'old' AS value"))
