daily_refresh: rank arriving versions before they meet stored winners

Symptom: Each newly loaded customer and transaction was shuffled whole three times before it was stored.
Evidence: One shuffle compared all versions with the stored winners, a second ranked them by the same key, and a third found the runners-up, for which the ranking ran again.
Fix: Versions are ranked first, and each record's best one meets the stored winner in the same partitions; that outcome is written down once for winners and runners-up.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3086 -> 2411 s, shuffle 9.23 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.20 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8826 -> 6669 s, shuffle 55.11 -> 36.01 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 18.09 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 512 -> 487 MB; with hot keys, at 1 GB of input CPU 2786 -> 2070 s, shuffle 9.22 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.21 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -76,7 +76,7 @@ class Winners:
 
     def merge(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
         """Store the arriving versions, one per record, that beat the stored one, and return them."""
-        better = self._against_stored(transaction, arrivals).where("_standing > 0").drop("_standing")
+        better = self._against_stored(transaction, arrivals).where(f"{self._standing} > 0").drop("_to_beat")
         return transaction.upsert(self.table, better, [self.domain.id_field])
 
     def staged(self, stored: StoreVersion, models: Models) -> DataFrame:
@@ -90,26 +90,43 @@ class Winners:
         order = staging.LAST_CHANGED if self.is_dated else staging.LAST_LOADED
         return first_per_key(versions, [self.domain.id_field], order)
 
-    def _against_stored(self, transaction: Transaction, versions: DataFrame) -> DataFrame:
-        """Add `_standing`: 1 if a version beats the stored winner or there is none, 0 if it is that row, else -1."""
+    @property
+    def _rank(self) -> str:
+        return f"struct({'version_at, ' * self.is_dated}{_LOAD_RANK})"
+
+    @property
+    def _standing(self) -> str:
+        """1 if a version beats the stored winner or there is none, 0 if it is that row, else -1."""
+        return f"CASE WHEN {self._rank} < _to_beat THEN -1 WHEN {self._rank} = _to_beat THEN 0 ELSE 1 END"
+
+    def _against_stored(self, transaction: Transaction, leaders: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Add `_to_beat`, the rank of the stored winner, to the best arriving version of each record.
+
+        Give `keys` if the arriving keys, repeated or not, can be read without computing the leaders again.
+        """
         if not transaction.parts(self.table):
-            return project(versions, "*", _standing="1")
-        key, rank = [self.domain.id_field], f"struct({'version_at, ' * self.is_dated}{_LOAD_RANK})"
-        ranks = transaction.read(self.table).selectExpr(*key, f"{rank} AS _to_beat")
+            # A null of the rank's type.
+            return project(leaders, "*", _to_beat=f"IF(false, {self._rank}, NULL)")
+        key = [self.domain.id_field]
+        ranks = project(transaction.read(self.table), *key, _to_beat=self._rank)
         if transaction.size_of(self.table) > transaction.small_bytes:
             # Once Spark knows that the arrivals are few, it filters the table by them instead of shuffling it.
-            versions = checkpoint(versions)
-            ranks = with_parent(ranks, versions.select(key).distinct(), key)
+            if keys is None:
+                leaders = checkpoint(leaders)
+                keys = leaders.select(key)
+            ranks = with_parent(ranks, keys.distinct(), key)
         else:
             ranks = shuffled_if_large(ranks, transaction.size_of(self.table))
-        standing = f"CASE WHEN {rank} < _to_beat THEN -1 WHEN {rank} = _to_beat THEN 0 ELSE 1 END"
-        return project(join_dimension(versions, ranks, key), *versions.columns, _standing=standing)
+        # No key is hot on either side, so the leaders can stay in the partitions in which they were ranked.
+        return leaders.join(ranks, key, "left").select(*leaders.columns, "_to_beat")
 
     def _merge_keeping_runners_up(self, transaction: Transaction, versions: DataFrame) -> None:
-        key = [self.domain.id_field]
-        contest = checkpoint(self._against_stored(transaction, versions).where("_standing <> 0"))
-        winners = self._best(contest.where("_standing > 0").drop("_standing"))
-        placed = join_dimension(contest, shuffled(project(winners, *key, _won_at="loaded_at")), key)
+        key, wins = [self.domain.id_field], f"{self._standing} > 0"
+        versions = checkpoint(versions)
+        leaders = checkpoint(self._against_stored(transaction, self._best(versions), versions.select(key)))
+        winners = leaders.where(wins).drop("_to_beat")
+        outcomes = project(leaders, *key, "_to_beat", _won_at=f"IF({wins}, loaded_at, NULL)")
+        placed = join_dimension(versions, shuffled(outcomes), key).where(f"{self._standing} <> 0")
         outlasting = placed.where("_won_at IS NULL OR loaded_at > _won_at").select(versions.columns)
         changes = [(self.table, winners, key), (self.runners_up, outlasting, ["id"])]
         concurrently(transaction.spark, lambda change: transaction.upsert(*change), changes)
