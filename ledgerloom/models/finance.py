@@ -7,7 +7,7 @@ Amounts are never converted between currencies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import listed, mean, share, total
+from ledgerloom.functions.sql import listed, mean, total
 from ledgerloom.models.accounts import Lookups
 from ledgerloom.models.transactions import FAILED, MERCHANT_COLUMNS, PENDING, SUCCEEDED
 from ledgerloom.operators.frames import from_rows, project, summarise, union_all
@@ -52,35 +52,51 @@ def daily_finance_kpis(facts: DataFrame) -> DataFrame:
     return with_kpis(kpi_sums(facts)).drop(*KPI_SUMS)
 
 
-def daily_finance_metrics(facts: DataFrame) -> DataFrame:
-    """Gross figures per currency. Declines count as failures, and fees aren't booked in this report."""
+def daily_sums(facts: DataFrame) -> DataFrame:
+    """Plain sums per day and currency, from which both the finance and the transaction metrics follow."""
     return summarise(
         facts,
         DAY_AND_CURRENCY,
-        transaction_count="count(*)",
-        completed_transaction_count=f"count_if({SUCCEEDED})",
-        failed_transaction_count=f"count_if({FAILED})",
-        gross_transaction_volume="sum(amount)",
+        transactions="count(*)",
+        completed=f"count_if({SUCCEEDED})",
+        failed=f"count_if({FAILED})",
+        pending=f"count_if({PENDING})",
+        with_amount="count(amount)",
+        volume="sum(amount)",
+        completed_volume=total("amount", SUCCEEDED),
+        completed_fees=total("fee_amount", SUCCEEDED),
+    )
+
+
+def daily_finance_metrics(sums: DataFrame) -> DataFrame:
+    """Gross figures per currency. Declines count as failures, and fees aren't booked in this report."""
+    return project(
+        sums,
+        *DAY_AND_CURRENCY,
+        transaction_count="transactions",
+        completed_transaction_count="completed",
+        failed_transaction_count="failed",
+        gross_transaction_volume="volume",
         fee_revenue="CAST(0 AS decimal(28, 2))",
-        average_transaction_value=mean("amount"),
-        transaction_success_rate=share(SUCCEEDED),
+        average_transaction_value="try_divide(double(volume), with_amount)",
+        transaction_success_rate="completed / transactions",
     )
 
 
-def daily_transaction_metrics(facts: DataFrame) -> DataFrame:
+def daily_transaction_metrics(sums: DataFrame) -> DataFrame:
     """Figures over all currencies. Declines count as failures, and only completed transactions earn fees."""
     return summarise(
-        facts,
+        sums,
         ["transaction_date"],
-        transaction_count="count(*)",
-        completed_transaction_count=f"count_if({SUCCEEDED})",
-        failed_transaction_count=f"count_if({FAILED})",
-        pending_transaction_count=f"count_if({PENDING})",
-        gross_transaction_volume=total("amount"),
-        completed_transaction_volume=total("amount", SUCCEEDED),
-        fee_revenue=total("fee_amount", SUCCEEDED),
-        average_transaction_amount=mean("amount"),
-        transaction_success_rate=share(SUCCEEDED),
+        transaction_count=total("transactions"),
+        completed_transaction_count=total("completed"),
+        failed_transaction_count=total("failed"),
+        pending_transaction_count=total("pending"),
+        gross_transaction_volume=f"CAST({total('volume')} AS decimal(28, 2))",
+        completed_transaction_volume=f"CAST({total('completed_volume')} AS decimal(28, 2))",
+        fee_revenue=f"CAST({total('completed_fees')} AS decimal(28, 2))",
+        average_transaction_amount="try_divide(double(sum(volume)), sum(with_amount))",
+        transaction_success_rate="sum(completed) / sum(transactions)",
     )
 
 

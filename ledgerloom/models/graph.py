@@ -121,6 +121,9 @@ class Models:
     def export_timeline(self) -> DataFrame:
         return export.export_timeline(self.plain_events(), self.stg_kyc_applications)
 
+    def daily_sums(self) -> DataFrame:
+        return finance.daily_sums(self.transaction_facts)
+
     @Model(Layer.STAGING, "customer_id")
     def stg_customers(self) -> DataFrame:
         return staging.stage_customers(self.raw("raw_customers"))
@@ -210,11 +213,11 @@ class Models:
 
     @Model(Layer.MART, "transaction_date", "currency")
     def daily_finance_metrics(self) -> DataFrame:
-        return finance.daily_finance_metrics(self.transaction_facts)
+        return finance.daily_finance_metrics(self.daily_sums())
 
     @Model(Layer.MART, "transaction_date")
     def daily_transaction_metrics(self) -> DataFrame:
-        return finance.daily_transaction_metrics(self.transaction_facts)
+        return finance.daily_transaction_metrics(self.daily_sums())
 
     @Model(Layer.MART, "merchant_id", "merchant_category")
     def merchant_performance(self) -> DataFrame:

@@ -1,11 +1,15 @@
 """Publishing marts as plain Parquet folders, for dashboards and programs that know nothing of this library."""
 
 from collections.abc import Sequence
+from threading import Lock
 
-from ledgerloom.models.graph import Layer, Models, models_in
-from ledgerloom.session import concurrently
-from ledgerloom.sources.files import Folder
+from pyspark.sql import DataFrame
+
+from ledgerloom.models.graph import Layer, Model, Models, models_in
+from ledgerloom.session import checkpoint
+from ledgerloom.sources.files import Folder, escape_glob
 from ledgerloom.sources.publishing import Publication
+from ledgerloom.sources.tables import Tables
 
 REPORTING_MARTS = (
     *models_in(Layer.MART), "daily_finance_kpis", "snapshot_customers", "snapshot_transactions", "customer_directory",
@@ -13,6 +17,41 @@ REPORTING_MARTS = (
 )
 
 
+class _DraftModels(Models):
+    """The same models, with each of the named ones written to a draft the first time that it is asked for.
+
+    A mart that is built on another reads that one's draft. The daily sums and the accounts with their owners, which
+    are each read twice, are computed once too.
+    """
+
+    def __init__(self, models: Models, draft: Folder, names: Sequence[str]):
+        super().__init__(models.sources, models.as_of, models.loaded_until)
+        self._models, self._draft, self._names = models, draft, names
+        self._daily_sums: DataFrame | None = None
+        self._daily_sums_lock = Lock()
+
+    def has_table(self, name: str) -> bool:
+        return self._models.has_table(name)
+
+    def lookup_source(self, code_set: str) -> Tables:
+        return self._models.lookup_source(code_set)
+
+    def daily_sums(self) -> DataFrame:
+        with self._daily_sums_lock:
+            if self._daily_sums is None:
+                self._daily_sums = checkpoint(super().daily_sums())
+            return self._daily_sums
+
+    def resolve(self, model: Model) -> DataFrame:
+        is_view = model.layer is Layer.MART and not self.has_table(model.name)
+        rows = model.plan(self) if is_view else self._models.get(model.name)
+        if model.name not in self._names:
+            return checkpoint(rows) if model is Models.customer_accounts else rows
+        folder = self._draft.uri_of(model.name)
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def publish_marts(models: Models, location: str, names: Sequence[str] = REPORTING_MARTS) -> dict[str, str]:
     """Write each mart whole to the folder of its name, in place of the last publication, and return the folders.
 
@@ -20,7 +59,6 @@ def publish_marts(models: Models, location: str, names: Sequence[str] = REPORTIN
     """
     destination = Folder(models.spark, location)
     publication = Publication(models.spark, destination)
-    draft = publication.draft
-    concurrently(models.spark, lambda name: models.get(name).write.parquet(draft.uri_of(name)), names)
+    _DraftModels(models, publication.draft, names).get_all(names)
     publication.finish(names)
     return {name: destination.uri_of(name) for name in names}

@@ -193,9 +193,9 @@ def recording_writes() -> Iterator[list[DataFrame]]:
         yield written
 
 
-def readers_of(table: str, frames: Iterable[DataFrame]) -> int:
-    """How many of the DataFrames read files of a stored table."""
-    return sum(any(f"/{table}/" in file for file in rows.inputFiles()) for rows in frames)
+def readers_of(folder: str, frames: Iterable[DataFrame]) -> int:
+    """How many of the DataFrames read files below a folder of that name, such as a stored table's."""
+    return sum(any(f"/{folder}/" in file for file in rows.inputFiles()) for rows in frames)
 
 
 @contextmanager

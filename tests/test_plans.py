@@ -10,14 +10,16 @@ import pytest
 from ledgerloom.defaults import REPORTING_TIME
 from ledgerloom.domains import ACCOUNTS, CUSTOMERS, DOMAINS, MERCHANTS, TRANSACTIONS
 from ledgerloom.errors import CheckFailed, InvalidRequest
-from ledgerloom.models.graph import Models
+from ledgerloom.models.graph import Layer, Models, models_in
 from ledgerloom.models.transactions import transaction_facts
 from ledgerloom.plans import cycles, maintenance, marts, snapshots
 from ledgerloom.plans.incremental import INCREMENTAL_TRANSACTIONS, run_incremental
 from ledgerloom.plans.warehouse import WarehouseModels, build_warehouse, refresh_tables
 from ledgerloom.plans.winners import EVENT_WINNERS
 from ledgerloom.quality.data_tests import TEST_RESULTS
+from ledgerloom.sources.files import escape_glob
 from ledgerloom.sources.landing import LandingFolder
+from ledgerloom.sources.publishing import DRAFTS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ParquetFolder
 from tests.support import (
@@ -178,6 +180,34 @@ def test_landed_files_become_figures_that_any_program_can_read(spark, store, tmp
     assert_same(spark.newSession().read.parquet(addresses[names[1]]), store.read(names[1]))
 
 
+def test_a_publication_computes_once_what_its_marts_share(spark, store, dirty_bank, tmp_path):
+    models = refresh_tables(ParquetFolder(spark, dirty_bank), store, [*models_in(Layer.STAGING), "snapshot_customers"])
+    specified = [
+        "signup_funnel", "customer_activation", "daily_finance_metrics", "daily_transaction_metrics",
+        "customer_account_summary",
+    ]
+    with recording_writes() as written:
+        names = [*specified, "customer_risk_summary", "snapshot_customers"]
+        folders = marts.publish_marts(models, str(tmp_path / "the [marts]"), names)
+    # The activation, the daily sums and the account summary.
+    assert readers_of("stg_transactions", written) == 3
+    # The signup funnel and the risk summary.
+    assert readers_of(DRAFTS, written) == 2
+
+    published = {name: spark.read.parquet(escape_glob(folder)) for name, folder in folders.items()}
+    for name in specified:
+        assert_same(published[name], spec_result(name, dirty_bank))
+    for name in ("signup_funnel", "customer_risk_summary"):
+        assert_same(published[name], models.get(name))
+
+
+def test_marts_of_empty_tables_are_published_with_their_columns(spark, empty_bank, tmp_path):
+    models = Models(ParquetFolder(spark, empty_bank))
+    for name, folder in marts.publish_marts(models, str(tmp_path / "marts")).items():
+        published = spark.read.parquet(folder)
+        assert (published.dtypes, published.count()) == (models.get(name).dtypes, 0)
+
+
 def test_compaction_merges_within_the_chosen_days_and_only_once(spark, store, tmp_path):
     rows = spark.range(60).selectExpr("id", "date_add(DATE '2026-03-01', int(nullif(id % 3, 2))) AS dt")
     with store.transaction() as transaction:
