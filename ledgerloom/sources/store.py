@@ -243,9 +243,9 @@ class Transaction(StoreVersion):
             parts, files = undated
             self._exchange(name, parts, self._write(name, self._scan(name, parts).repartition(files), target_bytes))
         if merges:
-            outgoing = [path for parts, _ in merges.values() for path in parts]
+            outgoing = {path: part for parts, _ in merges.values() for path, part in parts.items()}
             merged = _deal_into_files(self._scan(name, outgoing), {day[0]: files for day, (_, files) in merges.items()})
-            self._exchange(name, outgoing, self._write(name, merged, target_bytes))
+            self._exchange(name, outgoing, self._write(name, merged, target_bytes, outgoing))
 
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
@@ -288,7 +288,7 @@ class Transaction(StoreVersion):
         by_ending = {tuple(path.split("/")[-3:]): path for path in self.parts(name)}
         return [by_ending[file] for file in files]
 
-    def _write(self, name: str, rows: DataFrame, merged_to: int | None = None) -> Parts:
+    def _write(self, name: str, rows: DataFrame, merged_to: int | None = None, old_days: Parts | None = None) -> Parts:
         folder, origin = f"{name}/{_label()}/", Part(merged_to=merged_to) if merged_to else Part()
         uri = self._folder.uri_of(folder)
         if name not in RAW_TABLES or not {"dt": "date", "id": "bigint"}.items() <= column_types(rows.schema).items():
@@ -297,6 +297,8 @@ class Transaction(StoreVersion):
 
         # The day is repeated so that dt stays in the files, and each day's folder can be read on its own.
         project(rows, "*", part_day="dt").write.partitionBy("part_day").parquet(uri)
+        if old_days:
+            return {path: origin | part for path, part in self._merged_days(folder, old_days).items()}
         written = self.spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(escape_glob(uri))
         spanned = [column for column in _SPANNED_COLUMNS if column in rows.columns]
         days = summarise(
@@ -315,6 +317,17 @@ class Transaction(StoreVersion):
             for day in days.toArrow().to_pylist()
         }
 
+    def _merged_days(self, folder: str, old_days: Parts) -> Parts:
+        """Describe merged days without reading them. They hold the old parts' rows, and so lie within their extents."""
+        by_day = defaultdict(list)
+        for path, part in old_days.items():
+            by_day[f"{folder}{path.split('/')[-2]}/"].append(part["extents"])
+        days = {}
+        for path, extents in by_day.items():
+            sizes = [file.size for file in self._folder.entries(path)]
+            days[path] = Part(bytes=sum(sizes), files=len(sizes), extents=_joint_extents(extents))
+        return days
+
     def _exchange(self, name: str, outgoing: Iterable[str], incoming: Parts) -> None:
         parts = self.parts(name)
         for path in outgoing:
@@ -402,6 +415,16 @@ def _deal_into_files(rows: DataFrame, files_per_day: dict[str | None, int]) -> D
     return sized.repartitionById(tasks, F.expr("_first + pmod(hash(id), _files)")).drop("_day", "_files", "_first")
 
 
+def _joint_extents(extents: Sequence[dict[str, list]]) -> dict[str, list]:
+    """The extents of several parts together, for the columns that all have. Those of only nulls are None."""
+    joint = {}
+    for column in _SPANNED_COLUMNS:
+        if all(column in part for part in extents):
+            ends = [end for part in extents for end in part[column] if end is not None]
+            joint[column] = [min(ends, default=None), max(ends, default=None)]
+    return joint
+
+
 def _bytes_of(parts: Parts) -> int:
     return sum(part["bytes"] for part in parts.values())
 

@@ -1,8 +1,10 @@
 """Commits, upserts and deletes."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameReader
 
 from ledgerloom.errors import CommitConflict, InvalidRequest
 from ledgerloom.operators.frames import from_rows
@@ -203,6 +205,46 @@ def test_compaction_gives_each_day_a_task_that_sorts_nothing(store, monkeypatch)
     assert_same(store.read("raw_merchants"), rows)
 
 
+@pytest.fixture
+def odd_loads(store) -> DataFrame:
+    """Three loads into three days, one of them null, with repeated ids and with batch ids partly or wholly null."""
+    rows = store.spark.range(36).selectExpr(
+        "id DIV 6 AS id",
+        "date_add(DATE '2026-03-01', int(nullif(id % 3, 2))) AS dt",
+        "IF(id < 12 OR id % 3 = 1, NULL, 'batch ' || (id DIV 12)) AS batch_id",
+        "timestamp_seconds(nullif(id, 35)) AS loaded_at",
+    )
+    with store.transaction() as transaction:
+        for load in range(3):
+            transaction.append("raw_merchants", rows.where(f"id DIV 2 = {load}").repartitionByRange(2, "id"))
+    return rows
+
+
+def test_compaction_describes_the_merged_days_without_reading_them(store, odd_loads):
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        compact_tables(store)
+    assert read.call_count == 1
+    assert_same(store.read("raw_merchants"), odd_loads)
+
+    with store.transaction() as transaction:
+        transaction.replace("raw_accounts", odd_loads)
+    measured = {Path(path).name: part["extents"] for path, part in transaction.parts("raw_accounts").items()}
+    merged = transaction.parts("raw_merchants")
+    assert {Path(path).name: part["extents"] for path, part in merged.items()} == measured
+    for path, part in merged.items():
+        (file,) = store.folder.entries(path)
+        assert (part["files"], part["bytes"]) == (1, file.size)
+
+
+def test_spans_find_every_row_after_a_delete_and_a_compaction(store, odd_loads):
+    with store.transaction() as transaction:
+        transaction.delete("raw_merchants", "id = 5")
+    compact_tables(store)
+    assert len(store.read("raw_merchants").inputFiles()) == 3
+    for span in (Span("id", 4), Span("id", 5), Span("id", high=0), Span("batch_id", "batch 2"), Span("loaded_at")):
+        assert_same(store.read("raw_merchants", span), odd_loads.where(f"id <> 5 AND {span.condition}"))
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_parts(store):
     append(store, "pairs", [(1, "a")], [(1, "a")], [(2, "b")])
     old_parts = {Path(part).name for part in store.current().parts("pairs")}
